@@ -21,8 +21,11 @@ def ignored_corrections(readings: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
+    # Few positions are sent twice, and finding them takes only the key; just those are compared in full.
+    repeated = readings.groupBy(*schemas.POSITION_KEY).count().where(F.col("count") > 1)
     versions = (
         identified(readings)
+        .join(repeated, list(schemas.POSITION_KEY), "left_semi")
         .groupBy(*schemas.POSITION_KEY, *values)
         .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
     )

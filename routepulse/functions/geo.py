@@ -1,5 +1,7 @@
 """Distances, speeds and map cells."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from routepulse.functions.times import HOUR_SEC
 
 FEET_PER_MILE = 5280
 EARTH_RADIUS_MILES = 3958.8
+# How far apart two fixes of the same spot may lie.
+FIX_ERROR_FT = 150
+
+_FEET_PER_DEGREE = math.radians(EARTH_RADIUS_MILES * FEET_PER_MILE)
 
 
 def mph(feet: Column, seconds: Column) -> Column:
@@ -44,9 +50,27 @@ def great_circle_miles(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Colum
     return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def feet_between(a: Column, b: Column) -> Column:
+    """The distance between two structs with ``latitude`` and ``longitude``, taking the city as flat."""
+    return F.hypot(*_feet_east_and_north(a, b))
+
+
+def feet_from_segment(point: Column, start: Column, end: Column) -> Column:
+    """The distance from ``point`` to the straight line between two others, all as in ``feet_between``."""
+    x, y = _feet_east_and_north(start, point)
+    dx, dy = _feet_east_and_north(start, end)
+    share = F.greatest(F.least(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(1.0)), F.lit(0.0))
+    return F.hypot(x - share * dx, y - share * dy)
+
+
 def grid_cell(cells_per_degree: int) -> dict[str, Column]:
     """The ``cell_y`` and ``cell_x`` of a reading that has a fix."""
     return {
         "cell_y": F.floor(F.col("latitude") * cells_per_degree).try_cast("int"),
         "cell_x": F.floor(F.col("longitude") * cells_per_degree).try_cast("int"),
     }
+
+
+def _feet_east_and_north(origin: Column, point: Column) -> tuple[Column, Column]:
+    east = (point["longitude"] - origin["longitude"]) * F.cos(F.radians(origin["latitude"]))
+    return east * _FEET_PER_DEGREE, (point["latitude"] - origin["latitude"]) * _FEET_PER_DEGREE

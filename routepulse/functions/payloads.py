@@ -59,6 +59,6 @@ def to_integer(text: Column) -> Column:
     return text.try_cast("int")
 
 
-def redact_keys(text: Column | str) -> Column:
+def redact_keys(text: Column) -> Column:
     """``text`` with the value of every ``key`` URL parameter replaced by ``REDACTED``."""
-    return F.regexp_replace(text, _ACCESS_KEY, "$1REDACTED")
+    return F.when(text.contains("key="), F.regexp_replace(text, _ACCESS_KEY, "$1REDACTED")).otherwise(text)

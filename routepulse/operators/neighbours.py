@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.functions.times import DAY_SEC, slot_number
@@ -14,7 +14,7 @@ def with_neighbours(
     time: str,
     carry: Sequence[str] = (),
     then_by: Sequence[str] = (),
-    block_sec: int = DAY_SEC,
+    block_sec: int | None = DAY_SEC,
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``: time and ``carry`` columns of the adjacent rows.
 
@@ -23,22 +23,20 @@ def with_neighbours(
 
     Each series is cut into blocks of time that are sorted independently. Only the first and last
     row of a block lack a neighbour afterwards, so just those two meet again in a window over the
-    whole key. Both branches read the same shuffle; the input is scanned once.
+    whole key. Both branches read the same shuffle; the input is scanned once. Series that are
+    known to be short need no blocks: pass ``block_sec=None``.
     """
     this_row = F.struct(time, *carry)
-    block = Window.partitionBy(*keys, "_block").orderBy(time, *then_by)
-    series = Window.partitionBy(*keys).orderBy(time, *then_by)
-
-    paired = (
-        rows.withColumn("_block", slot_number(time, block_sec))
-        .withColumns({"previous": F.lag(this_row).over(block), "next": F.lead(this_row).over(block)})
-        .drop("_block")
-    )
+
+    def neighbours_within(*group: str) -> dict[str, Column]:
+        in_order = Window.partitionBy(*group).orderBy(time, *then_by)
+        return {"previous": F.lag(this_row).over(in_order), "next": F.lead(this_row).over(in_order)}
+
+    if block_sec is None:
+        return rows.withColumns(neighbours_within(*keys))
+
+    blocks = rows.withColumn("_block", slot_number(time, block_sec))
+    paired = blocks.withColumns(neighbours_within(*keys, "_block")).drop("_block")
     at_edge = F.col("previous").isNull() | F.col("next").isNull()
-    stitched = paired.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(this_row).over(series)),
-            "next": F.coalesce("next", F.lead(this_row).over(series)),
-        }
-    )
-    return paired.where(~at_edge).unionByName(stitched)
+    across_blocks = {side: F.coalesce(side, other) for side, other in neighbours_within(*keys).items()}
+    return paired.where(~at_edge).union(paired.where(at_edge).withColumns(across_blocks))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.operators.parallelism import side_by_side
 from routepulse.sources.scratch import checkpointed
 from routepulse.sources.tables import Table
 from routepulse.sources.warehouse import Warehouse
@@ -30,9 +31,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
         "busiest_routes": reports.busiest_routes(current),
         "speed_heatmap": reports.speed_heatmap(gold),
     }
-    counts = {panel: panel_table(warehouse, panel).replace(rows) for panel, rows in panels.items()}
+    counts = side_by_side(warehouse.spark, lambda panel: panel_table(warehouse, panel).replace(panels[panel]), panels)
 
-    published = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())).cast("array<long>"))
-    return warehouse.spark.range(1).select(
-        F.explode(published).alias("panel", "row_count"), as_of_hour.alias("as_of_hour")
-    )
+    published = F.map_from_arrays(F.lit(list(panels)), F.lit(counts).cast("array<long>"))
+    return warehouse.spark.tvf.explode(published).toDF("panel", "row_count").withColumn("as_of_hour", as_of_hour)

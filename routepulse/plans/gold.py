@@ -70,7 +70,7 @@ def _update_vehicle_days(warehouse: Warehouse, staged: Staged) -> None:
 def _affected_hours(warehouse: Warehouse, staged: Staged) -> set[int | None]:
     """The hours to recompute, numbered from the epoch. The calendar bounds their number."""
     # A reading without a time gives the next one no speed, so it affects only the null hour.
-    hours = staged.days & {None}
+    hours = {None} & staged.days
     if days := staged.days - {None}:
         is_new = F.unix_micros("ingested_at") >= staged.ingested_from_micros
         on_these_days = warehouse.positions.read_days(days).select(

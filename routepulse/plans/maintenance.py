@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.payloads import redact_keys
 from routepulse.sources.scratch import checkpointed
-from routepulse.sources.tables import LoadTable
+from routepulse.sources.tables import DailyTable, Days, LoadTable
 from routepulse.sources.warehouse import Warehouse
 
 
@@ -19,9 +19,14 @@ def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
     return vehicles.unionByName(routes, allowMissingColumns=True)
 
 
+def compact_days(table: DailyTable, days: Days) -> int:
+    """Rewrite ``days`` in few large files, since a merge every five minutes leaves hundreds of small ones."""
+    return table.replace_days(table.read_days(days), days)
+
+
 def _scrub(table: LoadTable) -> DataFrame:
     stored = table.read_with_load_id()
-    clean = redact_keys("raw_json")
+    clean = redact_keys(F.col("raw_json"))
     changed, seen = checkpointed(
         stored.where(clean != F.col("raw_json")).withColumn("raw_json", clean), loads=F.collect_set("load_id")
     )

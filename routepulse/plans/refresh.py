@@ -1,81 +1,80 @@
 """The scheduled job: from captured responses to the gold table."""
 
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.plans.gold import rebuild_gold, refresh_changed_hours
 from routepulse.plans.ingest import land_routes, land_vehicles
-from routepulse.plans.stage import Staged, stage_positions, stage_routes
+from routepulse.plans.stage import NOTHING_STAGED, StagingRules, stage_positions, stage_routes
 from routepulse.sources.warehouse import Warehouse
 
+TASKS = ("land_vehicles", "land_routes", "stage_positions", "stage_routes", "aggregate")
+
 
 def refresh(
     warehouse: Warehouse,
     responses: DataFrame,
     runs: DataFrame,
     load_id: str,
+    rebuild: bool = False,
+    rules: StagingRules = StagingRules(),
     stop_after: str | None = None,
 ) -> dict[str, int]:
-    """Land ``responses``, stage all raw envelopes and rebuild gold. Returns the rows written per task.
+    """Land ``responses`` and carry them through to gold, as ``catch_up`` does. Returns the rows written per task.
 
-    The tasks run in order and hand over only through the stored tables; a failure stops the rest.
-    After a failure, or after ``stop_after`` a task, call it again with the same ``load_id``: the
-    tables end up as if the job had never been interrupted.
+    The ``TASKS`` run in order and pass rows on only through the stored tables; a failure stops the
+    rest. After a failure, or after ``stop_after`` a task, call it again with the same ``load_id``:
+    the tables end up as if the job had never been interrupted.
     """
-    tasks = {
-        "land_vehicles": lambda: land_vehicles(warehouse, responses, runs, load_id),
-        "land_routes": lambda: land_routes(warehouse, responses, load_id),
-        "stage_positions": lambda: stage_positions(warehouse).inserted,
-        "stage_routes": lambda: stage_routes(warehouse),
-        "rebuild_gold": lambda: rebuild_gold(warehouse),
-    }
-    if stop_after is not None and stop_after not in tasks:
-        raise ValueError(f"stop_after must be one of {', '.join(tasks)}")
+    if stop_after not in (None, *TASKS):
+        raise ValueError(f"stop_after must be one of {', '.join(TASKS)}")
+
+    def tasks() -> Iterator[tuple[str, int]]:
+        yield "land_vehicles", land_vehicles(warehouse, responses, runs, load_id)
+        yield "land_routes", land_routes(warehouse, responses, load_id)
+        yield from _stage_and_aggregate(warehouse, rebuild, rules)
+
     written = {}
-    for name, task in tasks.items():
-        written[name] = task()
-        if name == stop_after:
+    for task, rows in tasks():
+        written[task] = rows
+        if task == stop_after:
             break
     return written
 
 
-def catch_up(warehouse: Warehouse) -> dict[str, int]:
-    """Carry the raw loads that are new since the last call through to gold.
+def catch_up(warehouse: Warehouse, rebuild: bool = False, rules: StagingRules = StagingRules()) -> dict[str, int]:
+    """Bring the staged and gold tables up to date with the raw ones. Returns the rows written per task.
 
-    It leaves the same tables as staging everything and rebuilding, at a cost that follows the new
-    data instead of the history, so this is the job to run every five minutes. Loads are recorded
-    as finished last, so an interrupted call is simply repeated. Returns the rows written per task.
+    Only raw loads that have not reached gold yet are staged, and only the hours they affect are
+    recomputed, so the cost follows the new data rather than the history. With ``rebuild`` the whole
+    gold table is replaced instead. Loads are recorded as finished last, so an interrupted call is
+    simply repeated.
     """
+    return dict(_stage_and_aggregate(warehouse, rebuild, rules))
+
+
+def _stage_and_aggregate(warehouse: Warehouse, rebuild: bool, rules: StagingRules) -> Iterator[tuple[str, int]]:
+    """Run one task per step, yielding its name and the rows it wrote."""
+    pending = _unfinished_loads(warehouse)
     warehouse.positions.create()
-    warehouse.finished_loads.create()
-    finished = {load_id for (load_id,) in warehouse.finished_loads.read().collect()}
-    pending = sorted(set(warehouse.raw_vehicles.loads()) - finished)
-
-    staged = stage_positions(warehouse, warehouse.raw_vehicles.read_loads(pending)) if pending else Staged(0, set(), None)
-    written = {
-        "stage_positions": staged.inserted,
-        "stage_routes": stage_routes(warehouse),
-        "refresh_gold": refresh_changed_hours(warehouse, staged),
-    }
+    staged = NOTHING_STAGED
     if pending:
-        load_ids = F.explode(F.split(F.lit(",".join(pending)), ",")).alias("load_id")
-        warehouse.finished_loads.append(warehouse.spark.range(1, numPartitions=1).select(load_ids))
-    return written
+        staged = stage_positions(warehouse, warehouse.raw_vehicles.read_loads(pending), rules.strict, rules.source_zone)
+    yield "stage_positions", staged.inserted
+
+    yield "stage_routes", stage_routes(warehouse, skip_failed=rules.skip_failed_snapshots)
+
+    rows = rebuild_gold(warehouse) if rebuild else refresh_changed_hours(warehouse, staged)
+    if pending:
+        warehouse.finished_loads.append(warehouse.spark.tvf.explode(F.lit(pending)).toDF("load_id"))
+    yield "aggregate", rows
 
 
-def table_status(warehouse: Warehouse) -> DataFrame:
-    """The row count and the newest time of each of the five layer tables."""
-    tables = {
-        "raw_vehicles": (warehouse.raw_vehicles, "ingested_at"),
-        "raw_routes": (warehouse.raw_routes, "ingested_at"),
-        "positions": (warehouse.positions, "vehicle_timestamp"),
-        "routes": (warehouse.routes, "snapshot_at"),
-        "gold": (warehouse.performance, "hour"),
-    }
-    summaries = (
-        table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max(time).alias("newest"))
-        for name, (table, time) in tables.items()
-    )
-    return reduce(DataFrame.unionByName, summaries)
+def _unfinished_loads(warehouse: Warehouse) -> list[str]:
+    """Both lists hold one short name per delivery, like the catalog's own list of partitions."""
+    loads = set(warehouse.raw_vehicles.loads())
+    if warehouse.finished_loads.exists():
+        loads -= {load_id for (load_id,) in warehouse.finished_loads.read().collect()}
+    return sorted(loads)

@@ -1,5 +1,6 @@
 """Staging: typed positions and the route dimension from the raw tables."""
 
+from collections.abc import Set
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse import schemas
+from routepulse.operators.parallelism import spread
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms.positions import first_readings, parse_readings, untypable_values
 from routepulse.transforms.routes import current_routes, route_versions
@@ -16,6 +18,14 @@ class UntypableValuesError(ValueError):
     """Strict staging found values that it cannot type, and staged nothing."""
 
 
+class StagingRules(NamedTuple):
+    """The options of ``stage_positions`` and ``stage_routes``, for jobs that run both."""
+
+    strict: bool = False
+    source_zone: str | None = None
+    skip_failed_snapshots: bool = False
+
+
 class Staged(NamedTuple):
     """The outcome of staging positions.
 
@@ -25,10 +35,13 @@ class Staged(NamedTuple):
     """
 
     inserted: int
-    days: set[date | None]
+    days: Set[date | None]
     ingested_from_micros: int | None
 
 
+NOTHING_STAGED = Staged(0, frozenset(), None)
+
+
 def stage_positions(
     warehouse: Warehouse,
     envelopes: DataFrame | None = None,
@@ -41,8 +54,7 @@ def stage_positions(
     late. With ``strict``, values that cannot be typed are put in the quarantine table and, if there
     are any, nothing is staged.
     """
-    if envelopes is None:
-        envelopes = warehouse.raw_vehicles.read()
+    envelopes = spread(warehouse.raw_vehicles.read() if envelopes is None else envelopes)
     if strict and (rejected := warehouse.quarantine.replace(untypable_values(envelopes))):
         raise UntypableValuesError(f"{rejected} values cannot be typed; see {warehouse.quarantine.name}")
     merge = warehouse.positions.insert_new(

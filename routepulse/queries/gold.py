@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import schemas
 from routepulse.plans.gold import rebuild_gold
-from routepulse.plans.refresh import catch_up, refresh, table_status
+from routepulse.plans.refresh import catch_up, refresh
 from routepulse.plans.sql import run_sql
+from routepulse.plans.status import table_status
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.ingest import ALL_ROUTE_ENVELOPES_SQL, ALL_VEHICLE_ENVELOPES_SQL
-from routepulse.queries.inputs import CAPTURE_LOAD, read_positions, scratch_warehouse
+from routepulse.queries.inputs import CAPTURE_LOAD, IMPORTABLE, read_positions, scratch_warehouse
 from routepulse.sources.feed import read_feed
 from routepulse.transforms.positions import identified
 from routepulse.transforms.speed import with_local_time_speed, with_speed
 
 _STAGED = ("vehicle_readings", "stored_routes")
-_RAW_AND_STAGED = ("raw_vehicles", "raw_routes", *_STAGED)
 
 
 def derive_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ LATEST_HOUR_SQL = f'SELECT * FROM {sql.GOLD} QUALIFY "hour" = max("hour") OVER (
 
 def gold_refresh_changed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """An existing gold table brought up to date with the raw tables; the second refresh finds nothing to do."""
-    warehouse = scratch_warehouse(spark, data_dir, *_RAW_AND_STAGED)
+    warehouse = scratch_warehouse(spark, data_dir, *IMPORTABLE)
     rebuild_gold(warehouse)
     catch_up(warehouse)
     catch_up(warehouse)
@@ -81,9 +81,9 @@ SELECT * FROM {sql.gold(sql.merged(sql.RAW_VEHICLES), sql.route_rows(sql.newest(
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after the scheduled job has landed, staged and aggregated the captured responses."""
-    warehouse = scratch_warehouse(spark, data_dir, *_RAW_AND_STAGED)
+    warehouse = scratch_warehouse(spark, data_dir, *IMPORTABLE)
     responses, runs = read_feed(spark, data_dir, "api_responses"), read_feed(spark, data_dir, "poll_runs")
-    refresh(warehouse, responses, runs, CAPTURE_LOAD)
+    refresh(warehouse, responses, runs, CAPTURE_LOAD, rebuild=True)
     return warehouse.performance.read()
 
 
@@ -99,10 +99,10 @@ REFRESHED_GOLD_SQL = f"{_REFRESHED_TABLES} SELECT * FROM gold"
 
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and freshness of all five tables after the scheduled job was stopped twice and restarted."""
-    warehouse = scratch_warehouse(spark, data_dir, *_RAW_AND_STAGED)
+    warehouse = scratch_warehouse(spark, data_dir, *IMPORTABLE)
     responses, runs = read_feed(spark, data_dir, "api_responses"), read_feed(spark, data_dir, "poll_runs")
     for stop_after in ("land_vehicles", "stage_positions", None):
-        refresh(warehouse, responses, runs, CAPTURE_LOAD, stop_after)
+        refresh(warehouse, responses, runs, CAPTURE_LOAD, rebuild=True, stop_after=stop_after)
     return table_status(warehouse)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import schemas
+from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.sources.feed import read_feed
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms.positions import first_readings
@@ -11,12 +12,19 @@ from routepulse.transforms.positions import first_readings
 EXPORT_LOAD = "export"
 CAPTURE_LOAD = "capture"
 
+IMPORTABLE = ("raw_vehicles", "raw_routes", "vehicle_readings", "stored_routes")
+
 
 def read_positions(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """The exported readings, deduplicated, with the columns up to and including ``through``."""
     return first_readings(read_feed(spark, data_dir, "vehicle_readings"), through)
 
 
+def read_vehicle_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported vehicle envelopes, laid out for a job that parses every body."""
+    return spread(read_feed(spark, data_dir, "raw_vehicles"))
+
+
 def import_exports(warehouse: Warehouse, data_dir: str, *exports: str) -> None:
     """Store the named exports in the warehouse tables that they came from. Safe to repeat."""
     stores = {
@@ -25,8 +33,8 @@ def import_exports(warehouse: Warehouse, data_dir: str, *exports: str) -> None:
         "vehicle_readings": lambda rows: warehouse.positions.insert_new(first_readings(rows), schemas.POSITION_KEY),
         "stored_routes": warehouse.routes.replace,
     }
-    for export in exports:
-        stores[export](read_feed(warehouse.spark, data_dir, export))
+    spark = warehouse.spark
+    side_by_side(spark, lambda export: stores[export](read_feed(spark, data_dir, export)), exports)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *exports: str) -> Warehouse:

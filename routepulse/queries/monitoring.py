@@ -6,7 +6,7 @@ from routepulse import schemas
 from routepulse.analytics import feed_health, quality
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.ingest import REQUEST_BATCHES_SQL
-from routepulse.queries.inputs import read_positions
+from routepulse.queries.inputs import read_positions, read_vehicle_bodies
 from routepulse.sources.feed import read_feed
 from routepulse.transforms.positions import parse_readings
 
@@ -68,7 +68,7 @@ FROM {sql.entries(sql.RAW_VEHICLES, "error")} GROUP BY ALL"""
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type seen in vehicle entries, to spot what the declared schema loses."""
-    return feed_health.field_drift(read_feed(spark, data_dir, "raw_vehicles"))
+    return feed_health.field_drift(read_vehicle_bodies(spark, data_dir))
 
 
 FIELD_DRIFT_SQL = f"""
@@ -131,7 +131,7 @@ FROM {sql.READINGS} LEFT JOIN (SELECT DISTINCT route_id FROM stored_routes) ON r
 
 def stage_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how many raw readings a merge drops as repeats, finds already stored, or inserts."""
-    readings = parse_readings(read_feed(spark, data_dir, "raw_vehicles"))
+    readings = parse_readings(read_vehicle_bodies(spark, data_dir))
     return quality.merge_audit(readings, read_feed(spark, data_dir, "vehicle_readings"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.plans.stage import UntypableValuesError, stage_positions, stage_route_history, stage_routes
 from routepulse.queries import shared_sql as sql
-from routepulse.queries.inputs import read_positions, scratch_warehouse
+from routepulse.queries.inputs import read_positions, read_vehicle_bodies, scratch_warehouse
 from routepulse.sources.feed import read_feed
 from routepulse.transforms import reports
 from routepulse.transforms.positions import parse_readings
@@ -19,7 +19,7 @@ DEFAULT_AS_OF = datetime(2024, 3, 11, 12, tzinfo=timezone.utc)
 
 def parse_vehicle_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw vehicle envelopes as typed readings, one per bus per poll."""
-    return parse_readings(read_feed(spark, data_dir, "raw_vehicles"))
+    return parse_readings(read_vehicle_bodies(spark, data_dir))
 
 
 PARSED_READINGS_SQL = f"SELECT * FROM {sql.parsed(sql.RAW_VEHICLES)}"

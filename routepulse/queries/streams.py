@@ -15,7 +15,7 @@ from routepulse.streaming.replay import replay
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw tables, after the captured responses have streamed into them exactly once."""
     warehouse = scratch_warehouse(spark, data_dir)
-    job = partial(layers.stream_responses, warehouse, lambda: read_feed(spark, data_dir, "poll_runs"))
+    job = partial(layers.stream_responses, warehouse, read_runs=lambda: read_feed(spark, data_dir, "poll_runs"))
     replay(read_feed(spark, data_dir, "api_responses"), "requested_at", job)
     return warehouse.raw_vehicles.read().unionByName(warehouse.raw_routes.read())
 

@@ -119,7 +119,7 @@ class Table:
     def clear(self) -> None:
         """Leave the table without rows, if it exists."""
         if self.exists():
-            self._insert(self.read().limit(0), self._overwrite("static"))
+            self._insert(self._no_rows(self.spark.table(self.name).schema), self._overwrite("static"))
 
     def note(self, key: str) -> str | None:
         """The value of a table property."""
@@ -154,6 +154,9 @@ class Table:
     def _overwrite(self, mode: str) -> str:
         return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
     def _stored_schema(self, schema: StructType) -> StructType:
         partition_names = [field.name for field in self.partitioning]
         fields = [StructField(field.name, field.dataType) for field in schema if field.name not in partition_names]
@@ -168,8 +171,7 @@ class Table:
         )
 
     def _redefine(self, schema: StructType) -> None:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema(schema))
-        self.spark.range(0).select(*columns).write.saveAsTable(
+        self._no_rows(self._stored_schema(schema)).write.saveAsTable(
             self.name,
             format=self.namespace.file_format,
             mode="overwrite",
@@ -223,14 +225,17 @@ class LoadTable(Table):
     def append_once(self, rows: DataFrame, load_id: str) -> int:
         """Append ``rows`` as one load and return how many were added.
 
-        If the load was attempted before, only the rows that it still lacks are added, counting
-        repeats. Stored rows are never touched.
+        A load id must always come with the same rows. If the load was attempted before, only the
+        rows that it still lacks are added, counting repeats. Stored rows are never touched.
         """
         self.create(rows.schema)
         if folder_exists(self.spark, f"{self._location()}/load_id={plain_name(load_id)}"):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")
             self._widen(rows.schema)
-            rows = rows.exceptAll(self.read_loads([load_id]).select(*rows.columns))
+            landed = self.read_loads([load_id]).select(*rows.columns)
+            if landed.count() == rows.count():
+                return 0
+            rows = rows.exceptAll(landed)
         return self.append(rows.withColumn("load_id", F.lit(load_id)))
 
     def rewrite_loads(self, rows: DataFrame) -> int:
@@ -291,9 +296,7 @@ class DailyTable(Table):
         self.create()
         written = self._insert(rows, self._overwrite("dynamic"), days=self._distinct_days())
         for day in (self.days() & set(days)) - _days_in(written):
-            value = "NULL" if day is None else f"DATE '{day}'"
-            emptying = f"INSERT {self._overwrite('static')} PARTITION (service_day = {value}) SELECT * FROM {{rows}}"
-            self.spark.sql(emptying, rows=self.read().limit(0))
+            self._empty_day(day)
         return written["rows"]
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], retired: Column) -> None:
@@ -312,6 +315,11 @@ class DailyTable(Table):
         dated = rows.withColumn("service_day", day_of(self.time_column))
         return dated.hint("rebalance", "service_day")
 
+    def _empty_day(self, day: date | None) -> None:
+        partition = "PARTITION (service_day = NULL)" if day is None else f"PARTITION (service_day = DATE '{day}')"
+        nothing = self._no_rows(self.read().schema)
+        self.spark.sql(f"INSERT {self._overwrite('static')} {partition} SELECT * FROM {{rows}}", rows=nothing)
+
     def _distinct_days(self) -> Column:
         # Wrapped in a struct because collect_set skips nulls. The calendar bounds the set.
         return F.collect_set(F.struct(day_of(self.time_column)))

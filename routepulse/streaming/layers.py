@@ -21,10 +21,11 @@ from routepulse.streaming.runner import start_batches
 
 def stream_responses(
     warehouse: Warehouse,
-    read_runs: Callable[[], DataFrame],
     responses: DataFrame,
     checkpoint: str,
     every: str | None = None,
+    *,
+    read_runs: Callable[[], DataFrame],
 ) -> StreamingQuery:
     """Land a stream of captured responses in the two raw tables, each exactly once.
 

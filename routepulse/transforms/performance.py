@@ -64,7 +64,7 @@ def latest_hour_performance(readings: DataFrame, routes: DataFrame) -> DataFrame
         ["vehicle_id", "time_in_hour"],
         first_by=-F.unix_micros(time),
     )
-    speeds = with_speed(relevant).where(F.col("time_in_hour").isNotNull())
+    speeds = with_speed(relevant, block_sec=None).where(F.col("time_in_hour").isNotNull())
     return attach_route_names(hourly_figures(speeds), routes)
 
 

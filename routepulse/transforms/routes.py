@@ -51,21 +51,21 @@ def route_versions(raw_routes: DataFrame) -> DataFrame:
     """
     values = list(_COLUMNS.values())
     usable = raw_routes.select("ingested_at", "raw_json").where(F.array_size(listed_route_ids()) > 0)
-    snapshots = with_neighbours(smallest_per_key(usable, ["ingested_at"]), [], "ingested_at")
-    listings = smallest_per_key(
-        snapshots.select("ingested_at", F.col("next.ingested_at").alias("until"), F.inline(listed_routes()))
+    snapshots = with_neighbours(smallest_per_key(usable, ["ingested_at"]), [], "ingested_at", carry=["raw_json"])
+
+    # Most snapshots repeat the one before and are skipped. Each of the others opens its own
+    # listings and closes the previous ones; those that it repeats cancel, leaving only real changes.
+    opens = F.struct(F.lit(1).alias("step"), "raw_json")
+    closes = F.struct(F.lit(-1).alias("step"), F.col("previous.raw_json").alias("raw_json"))
+    listings = (
+        snapshots.where(~F.col("raw_json").eqNullSafe(F.col("previous.raw_json")))
+        .select(F.col("ingested_at").alias("at"), F.inline(F.array(opens, closes)))
+        .select("at", "step", F.inline(listed_routes()))
         .withColumnsRenamed(_COLUMNS)
-        .where(F.col("route_id").isNotNull()),
-        ["ingested_at", "route_id"],
+        .where(F.col("route_id").isNotNull())
     )
-
-    # A listing opens at its snapshot and closes at the next. Where the next one repeats it the two
-    # cancel, which leaves exactly the instants at which a version begins or ends.
-    opens = F.struct(F.col("ingested_at").alias("at"), F.lit(1).alias("step"))
-    closes = F.struct(F.col("until").alias("at"), F.lit(-1).alias("step"))
     changes = (
-        listings.select(*values, F.inline(F.array(opens, closes)))
-        .where(F.col("at").isNotNull())
+        smallest_per_key(listings, ["at", "step", "route_id"])
         .groupBy(*values, "at")
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.geo import forward_gain, rounded_mph
-from routepulse.functions.times import FEED_TIME_ZONE, seconds_between, wall_time_to_instant
+from routepulse.functions.times import DAY_SEC, FEED_TIME_ZONE, seconds_between, wall_time_to_instant
 from routepulse.operators.neighbours import with_neighbours
 
 
-def with_speed(positions: DataFrame) -> DataFrame:
+def with_speed(positions: DataFrame, block_sec: int | None = DAY_SEC) -> DataFrame:
     """Add ``derived_speed_mph`` and the figures behind it to deduplicated positions.
 
     A reading is compared with the same bus's previous one, across routes, trips and gaps of any
     length. Without a gain in distance the speed is null, not 0: the distance also falls back at
     the start of each trip. Averages of this speed are therefore speeds while moving.
+    See ``with_neighbours`` for ``block_sec``.
     """
-    paired = with_neighbours(positions, ["vehicle_id"], "vehicle_timestamp", carry=["pattern_dist_ft"])
+    paired = with_neighbours(positions, ["vehicle_id"], "vehicle_timestamp", ["pattern_dist_ft"], block_sec=block_sec)
     return _measured(paired, "vehicle_timestamp")
 
 
