@@ -10,7 +10,7 @@ from routepulse.functions.geo import grid_cell, has_fix
 from routepulse.functions.numbers import lower_median
 from routepulse.functions.times import day_of, seconds_between
 from routepulse.operators.components import connected_components
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_close_neighbours
 from routepulse.operators.paths import cheapest_paths
 from routepulse.sources.scratch import checkpointed
 from routepulse.transforms.positions import identified
@@ -70,12 +70,12 @@ def hub_travel_times(
     seconds = seconds_between("vehicle_timestamp", "next.vehicle_timestamp")
     reach = F.greatest(*(F.abs(F.col(f"next.{axis}") - F.col(axis)) for axis in cell))
     hop = F.when(
-        (seconds <= MAX_GAP_SEC) & reach.between(1, max_hop_cells),
+        reach.between(1, max_hop_cells),
         F.struct(F.col("next.cell_y").alias("to_y"), F.col("next.cell_x").alias("to_x"), seconds.alias("seconds")),
     )
     # Readings that start no hop stay, with no target, so that one pass yields both links and hub.
     departures, _ = checkpointed(
-        with_neighbours(fixes, ["vehicle_id"], "vehicle_timestamp", carry=cell)
+        with_close_neighbours(fixes, ["vehicle_id"], "vehicle_timestamp", MAX_GAP_SEC, carry=cell)
         .withColumn("hop", hop)
         .select(*cell, "hop.*")
         .groupBy(*cell, "to_y", "to_x")

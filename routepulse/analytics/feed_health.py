@@ -14,7 +14,7 @@ from routepulse.functions.times import (
     seconds_between,
     wall_time_to_instant,
 )
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_previous
 from routepulse.transforms.polling import request_batches
 from routepulse.transforms.positions import identified
 
@@ -45,7 +45,7 @@ def hourly_health(raw_vehicles: DataFrame) -> DataFrame:
 
 def poll_gaps(raw_vehicles: DataFrame, interval_sec: int = POLL_INTERVAL_SEC) -> DataFrame:
     """The silences of more than one and a half polling intervals, and how many polls each swallowed."""
-    polls = with_neighbours(raw_vehicles.select("ingested_at").distinct(), [], "ingested_at")
+    polls = with_previous(raw_vehicles.select("ingested_at").distinct(), [], "ingested_at")
     intervals = (F.unix_micros("ingested_at") - F.unix_micros("previous.ingested_at")) / (interval_sec * 1_000_000)
     return polls.where(intervals > 1.5).select(
         F.col("previous.ingested_at").alias("gap_start"),

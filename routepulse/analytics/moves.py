@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.geo import FEET_PER_MILE, mph
 from routepulse.functions.times import day_of, hour_of, seconds_between
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_close_neighbours
 from routepulse.transforms.positions import identified
 
 # Readings further apart than this say nothing about what the bus did between them.
@@ -22,13 +22,12 @@ def with_moves(positions: DataFrame) -> DataFrame:
     ``started``, ``from_ft``, ``gain_ft`` and ``seconds``.
     """
     carry = ["route", "destination", "pattern_dist_ft"]
-    paired = with_neighbours(identified(positions), ["vehicle_id"], "vehicle_timestamp", carry)
+    paired = with_close_neighbours(identified(positions), ["vehicle_id"], "vehicle_timestamp", MAX_GAP_SEC, carry)
     previous, distance = F.col("previous"), F.col("pattern_dist_ft")
     seconds = seconds_between(previous["vehicle_timestamp"], "vehicle_timestamp")
     gain = distance - previous["pattern_dist_ft"]
     plausible = (
-        (seconds <= MAX_GAP_SEC)
-        & (F.col("route") == previous["route"])
+        (F.col("route") == previous["route"])
         & (F.col("destination") == previous["destination"])
         & distance.between(0, MAX_DISTANCE_FT)
         & previous["pattern_dist_ft"].between(0, MAX_DISTANCE_FT)

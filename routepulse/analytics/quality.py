@@ -8,7 +8,7 @@ from routepulse.functions.geo import great_circle_miles, has_fix
 from routepulse.functions.numbers import is_finite
 from routepulse.functions.times import HOUR_SEC, day_of, hour_of
 from routepulse.operators.joins import join_null_safe
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_previous
 from routepulse.transforms.positions import identified
 from routepulse.transforms.speed import with_speed
 
@@ -109,7 +109,7 @@ def speed_source_comparison(positions: DataFrame) -> DataFrame:
 def gps_jumps(positions: DataFrame, max_mph: float = 80) -> DataFrame:
     """The changes of position between a bus's consecutive fixes that are too fast to be real."""
     fixes = identified(positions).where(has_fix())
-    paired = with_neighbours(fixes, ["vehicle_id"], "vehicle_timestamp", carry=["latitude", "longitude"])
+    paired = with_previous(fixes, ["vehicle_id"], "vehicle_timestamp", carry=["latitude", "longitude"])
     previous = F.col("previous")
     miles = great_circle_miles(previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude"))
     hours = (F.unix_micros("vehicle_timestamp") - F.unix_micros("previous_timestamp")) / (HOUR_SEC * 1_000_000)

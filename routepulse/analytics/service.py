@@ -16,7 +16,7 @@ from routepulse.functions.times import (
     slot_start,
 )
 from routepulse.operators.dedupe import smallest_per_key
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_close_neighbours
 from routepulse.transforms.positions import identified
 
 
@@ -105,7 +105,7 @@ def peak_fleet(positions: DataFrame, presence_sec: int = 10 * MINUTE_SEC) -> Dat
     )
     so_far = Window.partitionBy("route", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        with_neighbours(identified(positions), ["vehicle_id"], "vehicle_timestamp")
+        with_close_neighbours(identified(positions), ["vehicle_id"], "vehicle_timestamp", presence_sec)
         .where(F.col("route").isNotNull())
         .select("route", day_of(time).alias("day"), F.inline(steps))
         .groupBy("route", "day", "at")

@@ -13,6 +13,8 @@ MAX_TRIP_GAP_SEC = 30 * MINUTE_SEC
 # The feed's trip id for a bus that is not on a trip.
 NO_TRIP = "N/A"
 
+_BY_BUS = (["vehicle_id"], "vehicle_timestamp")
+
 
 def on_trips(positions: DataFrame) -> DataFrame:
     """The identified readings that name a trip."""
@@ -25,16 +27,14 @@ def trip_summaries(positions: DataFrame) -> DataFrame:
     A trip is ``finished`` if the bus began another soon after; otherwise it may just have gone silent.
     """
     odometer = F.when(F.col("pattern_dist_ft").isNotNull(), F.struct("vehicle_timestamp", "pattern_dist_ft"))
-    trips = _vehicle_runs(
-        on_trips(positions),
-        "trip_id",
-        MAX_TRIP_GAP_SEC,
-        first=_first("route", "destination"),
-        readings=Measure(F.sum, F.lit(1)),
-        delayed_readings=Measure(F.sum, F.when(F.col("is_delayed"), 1).otherwise(0)),
-        first_odometer=Measure(F.min, odometer),
-        last_odometer=Measure(F.max, odometer),
-    )
+    measures = {
+        "first": _first("route", "destination"),
+        "readings": Measure(F.sum, F.lit(1)),
+        "delayed_readings": Measure(F.sum, F.when(F.col("is_delayed"), 1).otherwise(0)),
+        "first_odometer": Measure(F.min, odometer),
+        "last_odometer": Measure(F.max, odometer),
+    }
+    trips = find_runs(on_trips(positions), *_BY_BUS, "trip_id", MAX_TRIP_GAP_SEC, measures)
     followed = seconds_between("run_end", "next_run.run_start") <= MAX_TRIP_GAP_SEC
     return trips.select(
         "vehicle_id",
@@ -66,12 +66,11 @@ def runtime_spread(trips: DataFrame) -> DataFrame:
 
 def delay_episodes(positions: DataFrame) -> DataFrame:
     """One row per unbroken spell of delay flags, with the time of recovery if the bus reported one."""
-    spells = _vehicle_runs(
-        identified(positions), "is_delayed", MAX_GAP_SEC, first=_first("route"), readings=Measure(F.sum, F.lit(1))
-    )
+    measures = {"first": _first("route"), "readings": Measure(F.sum, F.lit(1))}
+    spells = find_runs(identified(positions), *_BY_BUS, "is_delayed", MAX_GAP_SEC, measures, keep=F.col("is_delayed"))
     after = F.col("next_run")
     recovered = ~after["is_delayed"] & (seconds_between("run_end", after["run_start"]) <= MAX_GAP_SEC)
-    return spells.where("is_delayed").select(
+    return spells.select(
         "vehicle_id",
         F.col("run_start").alias("episode_start"),
         F.col("run_end").alias("episode_end"),
@@ -83,11 +82,11 @@ def delay_episodes(positions: DataFrame) -> DataFrame:
 
 def standstills(positions: DataFrame, min_duration_sec: int = 10 * MINUTE_SEC) -> DataFrame:
     """One row per spell in which a bus kept reporting the same distance along its route."""
-    spells = _vehicle_runs(
-        identified(positions), "pattern_dist_ft", MAX_GAP_SEC, first=_first("route", "latitude", "longitude")
-    )
+    measures = {"first": _first("route", "latitude", "longitude")}
     duration = seconds_between("run_start", "run_end")
-    return spells.where(is_finite("pattern_dist_ft") & (duration >= min_duration_sec)).select(
+    stood = is_finite("pattern_dist_ft") & (duration >= min_duration_sec)
+    spells = find_runs(identified(positions), *_BY_BUS, "pattern_dist_ft", MAX_GAP_SEC, measures, keep=stood)
+    return spells.select(
         "vehicle_id",
         F.col("run_start").alias("stand_start"),
         F.col("run_end").alias("stand_end"),
@@ -99,10 +98,6 @@ def standstills(positions: DataFrame, min_duration_sec: int = 10 * MINUTE_SEC) -
     )
 
 
-def _vehicle_runs(readings: DataFrame, label: str, max_gap_sec: int, /, **measures: Measure) -> DataFrame:
-    return find_runs(readings, ["vehicle_id"], "vehicle_timestamp", label, max_gap_sec, measures)
-
-
 def _first(*columns: str) -> Measure:
     """A struct with these columns of a run's first reading, nulls included."""
     return Measure(F.min, F.struct("vehicle_timestamp", *columns))

@@ -52,7 +52,7 @@ def great_circle_miles(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Colum
 
 def feet_between(a: Column, b: Column) -> Column:
     """The distance between two structs with ``latitude`` and ``longitude``, taking the city as flat."""
-    return F.hypot(*_feet_east_and_north(a, b))
+    return _length(*_feet_east_and_north(a, b))
 
 
 def feet_from_segment(point: Column, start: Column, end: Column) -> Column:
@@ -60,7 +60,7 @@ def feet_from_segment(point: Column, start: Column, end: Column) -> Column:
     x, y = _feet_east_and_north(start, point)
     dx, dy = _feet_east_and_north(start, end)
     share = F.greatest(F.least(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(1.0)), F.lit(0.0))
-    return F.hypot(x - share * dx, y - share * dy)
+    return _length(x - share * dx, y - share * dy)
 
 
 def grid_cell(cells_per_degree: int) -> dict[str, Column]:
@@ -71,6 +71,10 @@ def grid_cell(cells_per_degree: int) -> dict[str, Column]:
     }
 
 
+def _length(x: Column, y: Column) -> Column:
+    return F.sqrt(x**2 + y**2)
+
+
 def _feet_east_and_north(origin: Column, point: Column) -> tuple[Column, Column]:
     east = (point["longitude"] - origin["longitude"]) * F.cos(F.radians(origin["latitude"]))
     return east * _FEET_PER_DEGREE, (point["latitude"] - origin["latitude"]) * _FEET_PER_DEGREE

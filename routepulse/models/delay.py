@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.analytics.moves import MAX_GAP_SEC
-from routepulse.functions.times import seconds_between
 from routepulse.models.training import PRIOR_EXAMPLES
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_close_neighbours
 from routepulse.transforms.positions import identified
 
 # A situation is three answers, most telling first: delayed now, delayed before, standing.
@@ -65,14 +64,12 @@ def _situations(positions: DataFrame) -> DataFrame:
     def answer(flag: Column) -> Column:
         return F.when(flag, "y").when(~flag, "n").otherwise("?")
 
-    time = "vehicle_timestamp"
-    recent = F.when(seconds_between(f"previous.{time}", time) <= MAX_GAP_SEC, F.col("previous"))
-    standing = recent["pattern_dist_ft"] == F.col("pattern_dist_ft")
-    followed = seconds_between(time, f"next.{time}") <= MAX_GAP_SEC
-    paired = with_neighbours(identified(positions), ["vehicle_id"], time, carry=["is_delayed", "pattern_dist_ft"])
+    carry = ["is_delayed", "pattern_dist_ft"]
+    paired = with_close_neighbours(identified(positions), ["vehicle_id"], "vehicle_timestamp", MAX_GAP_SEC, carry)
+    standing = F.col("previous.pattern_dist_ft") == F.col("pattern_dist_ft")
     return paired.withColumns(
         {
-            "situation": F.concat(answer(F.col("is_delayed")), answer(recent["is_delayed"]), answer(standing)),
-            "next_delayed": F.when(followed, F.col("next.is_delayed").eqNullSafe(True)),
+            "situation": F.concat(answer(F.col("is_delayed")), answer(F.col("previous.is_delayed")), answer(standing)),
+            "next_delayed": F.when(F.col("next").isNotNull(), F.col("next.is_delayed").eqNullSafe(True)),
         }
     )

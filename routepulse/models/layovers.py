@@ -8,7 +8,7 @@ from routepulse.analytics.moves import MAX_GAP_SEC
 from routepulse.analytics.trips import NO_TRIP
 from routepulse.functions.geo import FIX_ERROR_FT, feet_between, grid_cell, has_fix
 from routepulse.functions.times import seconds_between
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_close_neighbours
 from routepulse.sources.scratch import checkpointed
 from routepulse.transforms.positions import identified
 
@@ -66,17 +66,13 @@ def _waits(positions: DataFrame) -> DataFrame:
     """
     time = "vehicle_timestamp"
     fixes = identified(positions).where(has_fix()).withColumn("trip", F.nullif("trip_id", F.lit(NO_TRIP)))
-    paired = with_neighbours(fixes, ["vehicle_id"], time, carry=["latitude", "longitude", "trip"])
-
-    def soon(side: str) -> Column:
-        return F.abs(seconds_between(time, f"{side}.{time}")) <= MAX_GAP_SEC
+    paired = with_close_neighbours(fixes, ["vehicle_id"], time, MAX_GAP_SEC, ["latitude", "longitude", "trip"])
 
     def same_spot(side: str) -> Column:
-        near = feet_between(F.struct("latitude", "longitude"), F.col(side)) <= FIX_ERROR_FT
-        return F.coalesce(soon(side) & near, F.lit(False))
+        return (feet_between(F.struct("latitude", "longitude"), F.col(side)) <= FIX_ERROR_FT).eqNullSafe(True)
 
     def other_trip(side: str) -> Column:
-        return ~F.coalesce(soon(side), F.lit(False)) | (F.col(f"{side}.trip") != F.col("trip"))
+        return F.col(side).isNull() | (F.col(f"{side}.trip") != F.col("trip"))
 
     stays, stayed = F.col("stays"), F.col("stayed")
     return (

@@ -43,7 +43,7 @@ class SpeedForecast:
             network_mph=sum(row.total for row in parts) / max(count, 1),
             rhythm_mph=[rhythm.get(part, 0.0) for part in range(_DAY_PARTS)],
         )
-        correction = Correction.fit(rule._with_features(history), _FEATURES, speed - F.col("rule"), count)
+        correction = Correction.fit(rule._with_features(history), _FEATURES, speed - F.col("rule"))
         return replace(rule, correction=correction)
 
     def predict(self, medians: DataFrame, since: datetime) -> DataFrame:

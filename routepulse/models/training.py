@@ -4,8 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +33,23 @@ class Correction:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: list[str], error: Column, count: int | None) -> "Correction":
-        """Ridge regression of the rule's ``error`` on ``features``, in one pass over ``count`` examples."""
+    def fit(cls, examples: DataFrame, features: list[str], error: Column) -> "Correction":
+        """Ridge regression of the rule's ``error`` on ``features``.
+
+        Their means and covariances are all it needs, so it takes a single aggregate over the examples.
+        """
+        terms = [*map(F.col, features), error]
+        count, means, covariances = examples.agg(
+            F.count("*"),
+            F.array(*map(F.avg, terms)),
+            F.array(*(F.array(*(F.covar_pop(feature, term) for term in terms)) for feature in features)),
+        ).first()
         if not count:
             return cls()
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        regression = LinearRegression(solver="normal", regParam=PRIOR_EXAMPLES / count)
-        fitted = regression.fit(assembler.transform(examples.withColumn("label", error)))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        among_features, with_error = np.array(covariances)[:, :-1], np.array(covariances)[:, -1]
+        penalty = np.diag(among_features.diagonal()) * PRIOR_EXAMPLES / count
+        weights = np.linalg.lstsq(among_features + penalty, with_error, rcond=None)[0]
+        return cls(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
 
     def applied_to(self, rule: str) -> Column:
         """The corrected estimate, never negative."""

@@ -50,21 +50,16 @@ class TripEndModel:
         """Learn from the trips that ended before ``before``."""
         history = progress.where(F.col("trip_end") < before)
         distance = F.col("pattern_dist_ft")
-        at_end = F.col("vehicle_timestamp") == F.col("trip_end")
         totals = {
-            "runtime_sec": F.when(at_end, F.col("elapsed_sec")),
-            "length_ft": F.when(at_end & distance.between(0, MAX_DISTANCE_FT), F.rint(distance / 10) * 10),
+            "runtime_sec": F.col("elapsed_sec"),
+            "length_ft": F.when(distance.between(0, MAX_DISTANCE_FT), F.rint(distance / 10) * 10),
         }
-        norms, seen = checkpointed(
-            history.withColumns(totals)
-            .groupBy("route")
-            .agg(F.count("*").alias("readings"), *(lower_median(name).alias(name) for name in totals)),
-            readings=F.sum("readings"),
-            **{name: F.avg(name) for name in totals},
-        )
+        trips = history.where(F.col("vehicle_timestamp") == F.col("trip_end")).withColumns(totals)
+        by_route = trips.groupBy("route").agg(*(lower_median(name).alias(name) for name in totals))
+        norms, seen = checkpointed(by_route, **{name: F.avg(name) for name in totals})
         rule = cls(norms, {name: seen[name] or 0.0 for name in totals})
         error = F.col("remaining_sec") - F.col("rule")
-        return replace(rule, correction=Correction.fit(rule._with_features(history), _FEATURES, error, seen["readings"]))
+        return replace(rule, correction=Correction.fit(rule._with_features(history), _FEATURES, error))
 
     def predict(self, progress: DataFrame, since: datetime) -> DataFrame:
         """``predicted_sec`` for each reading from ``since`` on, from that reading and its trip's start alone."""

@@ -33,18 +33,19 @@ def join_as_of(
     """
     details = [version_time, *(name for name in versions.columns if name not in (*keys, version_time))]
     marks = versions.select(*keys, F.col(version_time).alias("_time"), F.struct(*details).alias("_version"))
-    timeline = (
-        events.withColumn("_time", F.col(event_time))
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("_block", slot_number("_time", block_sec))
+    marks, timed = (
+        side.withColumn("_block", slot_number("_time", block_sec))
+        for side in (marks, events.withColumn("_time", F.col(event_time)))
     )
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        timeline.groupBy(*keys, "_block")
-        .agg(F.max("_version").alias("_version"))
-        .withColumn("_version", F.max("_version").over(earlier_blocks))
-        .where(F.col("_version").isNotNull())
+        marks.groupBy(*keys, "_block")
+        .agg(F.max("_version").alias("_newest"))
+        .unionByName(timed.select(*keys, "_block").distinct(), allowMissingColumns=True)
+        .withColumn("_version", F.max("_newest").over(earlier_blocks))
+        .where(F.col("_newest").isNull() & F.col("_version").isNotNull())
+        .drop("_newest")
     )
 
     is_event = F.col("_version").isNull()
@@ -54,7 +55,8 @@ def join_as_of(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
+        timed.unionByName(marks, allowMissingColumns=True)
+        .unionByName(carried_in, allowMissingColumns=True)
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
         .where(is_event)
         .select(*events.columns, "_in_force.*")

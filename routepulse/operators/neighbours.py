@@ -1,14 +1,18 @@
-"""``lag`` and ``lead`` over a time series without sending a whole series to one task."""
+"""``lag`` and ``lead`` over a time series without sending a whole series to one task.
+
+Each series is cut into blocks of time that are sorted independently. The few rows that a block
+needs from outside are copied into it as guests, and dropped again after the window.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from routepulse.functions.times import DAY_SEC, slot_number
+from routepulse.functions.times import DAY_SEC, plus_seconds, seconds_between, slot_number
 
 
-def with_neighbours(
+def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
@@ -16,27 +20,63 @@ def with_neighbours(
     then_by: Sequence[str] = (),
     block_sec: int | None = DAY_SEC,
 ) -> DataFrame:
-    """Add the structs ``previous`` and ``next``: time and ``carry`` columns of the adjacent rows.
+    """Add the struct ``previous``: the time and ``carry`` columns of the key's row before, however long before.
 
-    The result is that of a window by ``keys`` ordered by ``time``, nulls first, across gaps of any
-    length. Where a key has several rows for one time, ``then_by`` must tell them apart.
+    Its fields are null for a key's first row. A null time comes first. Where a key has several rows
+    for one time, ``then_by`` must tell them apart.
 
-    Each series is cut into blocks of time that are sorted independently. Only the first and last
-    row of a block lack a neighbour afterwards, so just those two meet again in a window over the
-    whole key. Both branches read the same shuffle; the input is scanned once. Series that are
-    known to be short need no blocks: pass ``block_sec=None``.
+    A block's guest is the last row of the block before it. These are found by an aggregate, so the
+    only window over a whole key holds one row per block. Series that are known to be short need no
+    blocks: pass ``block_sec=None``.
     """
-    this_row = F.struct(time, *carry)
-
-    def neighbours_within(*group: str) -> dict[str, Column]:
-        in_order = Window.partitionBy(*group).orderBy(time, *then_by)
-        return {"previous": F.lag(this_row).over(in_order), "next": F.lead(this_row).over(in_order)}
-
+    order = [time, *then_by]
     if block_sec is None:
-        return rows.withColumns(neighbours_within(*keys))
+        return rows.withColumn("previous", _shifted([time, *carry], 1, Window.partitionBy(*keys).orderBy(*order)))
 
     blocks = rows.withColumn("_block", slot_number(time, block_sec))
-    paired = blocks.withColumns(neighbours_within(*keys, "_block")).drop("_block")
-    at_edge = F.col("previous").isNull() | F.col("next").isNull()
-    across_blocks = {side: F.coalesce(side, other) for side, other in neighbours_within(*keys).items()}
-    return paired.where(~at_edge).union(paired.where(at_edge).withColumns(across_blocks))
+    # A plain number keeps this a hash aggregate. The row without a time has a block to itself.
+    place = F.struct(*order) if then_by else F.coalesce(F.unix_micros(time), F.lit(0))
+    guests = (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(F.max_by(name, place).alias(name) for name in (*order, *carry)))
+        .withColumns({"_block": F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block")), "_guest": F.lit(True)})
+        .where(F.col("_block").isNotNull())
+    )
+    return (
+        blocks.unionByName(guests, allowMissingColumns=True)
+        .withColumn("previous", _shifted([time, *carry], 1, Window.partitionBy(*keys, "_block").orderBy(*order)))
+        .where(F.col("_guest").isNull())
+        .drop("_block", "_guest")
+    )
+
+
+def with_close_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    within_sec: int,
+    carry: Sequence[str] = (),
+    block_sec: int = DAY_SEC,
+) -> DataFrame:
+    """Add the structs ``previous`` and ``next`` for the key's adjacent rows; null beyond ``within_sec``.
+
+    Times must be non-null and unique within a key. The guests are the rows that close to a block's
+    border, so this takes one pass and one shuffle.
+    """
+    first_block, last_block = (slot_number(plus_seconds(time, reach), block_sec) for reach in (-within_sec, within_sec))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
+
+    def neighbour(rows_back: int) -> Column:
+        close = F.abs(seconds_between(F.lag(time, rows_back).over(in_block), time)) <= within_sec
+        return F.when(close, _shifted([time, *carry], rows_back, in_block))
+
+    return (
+        rows.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+        .withColumns({"previous": neighbour(1), "next": neighbour(-1)})
+        .where(F.col("_block") == slot_number(time, block_sec))
+        .drop("_block")
+    )
+
+
+def _shifted(columns: Sequence[str], rows_back: int, window: WindowSpec) -> Column:
+    return F.struct(*(F.lag(name, rows_back).over(window).alias(name) for name in columns))

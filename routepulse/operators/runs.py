@@ -23,48 +23,48 @@ def find_runs(
     label: str,
     max_gap_sec: int,
     measures: Mapping[str, Measure],
+    keep: Column | None = None,
     block_sec: int = DAY_SEC,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal ``label`` and no longer gap.
 
     Returns the keys, the label, ``run_start``, ``run_end``, the measures, and ``next_run``: a
-    struct with the start and label of the key's following run, or null. Null labels equal each
-    other. Times must be non-null and unique within a key.
+    struct with the start and label of the key's following run, or null. With ``keep``, only the
+    runs that meet that condition. Null labels equal each other. Times must be non-null and unique
+    within a key.
 
     Runs are found inside blocks of time, so a busy key is spread over many tasks. Only the first
     and last run of a block can continue in another, and only those are brought together by key.
     """
+    keep = F.lit(True) if keep is None else keep
     measures = {"run_start": Measure(F.min, F.col(time)), "run_end": Measure(F.max, F.col(time)), **measures}
     totals = [measure.combine(name).alias(name) for name, measure in measures.items()]
-    heading = F.struct("run_start", label)
 
-    def numbered(pieces: DataFrame, order: Window, adjacent: Column) -> DataFrame:
-        close = seconds_between(F.lag("run_end").over(order), "run_start") <= max_gap_sec
-        continues = adjacent & close & F.col(label).eqNullSafe(F.lag(label).over(order))
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        opened = pieces.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        return opened.withColumn("_run", F.sum("_opens").over(so_far))
+    in_block = Window.partitionBy(*keys, "_block").orderBy("run_start")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    close = seconds_between(F.lag("run_end").over(in_block), "run_start") <= max_gap_sec
+    continues = close & F.col(label).eqNullSafe(F.lag(label).over(in_block))
+    following = F.lead(F.struct("run_start", label)).over(in_block.orderBy("_run"))
+
+    def joined(pieces: DataFrame, joins: Column, *others: Column) -> DataFrame:
+        numbered = pieces.withColumn("_opens", F.when(joins, 0).otherwise(1)).withColumn("_run", F.sum("_opens").over(so_far))
+        return numbered.groupBy(*keys, "_block", "_run", label).agg(*totals, *others)
 
-    block = Window.partitionBy(*keys, "_block").orderBy("run_start")
     single_rows = rows.select(
         *keys,
         label,
         slot_number(time, block_sec).alias("_block"),
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
-    in_blocks = (
-        numbered(single_rows, block, adjacent=F.lit(True))
-        .groupBy(*keys, "_block", "_run", label)
-        .agg(*totals)
-        .withColumn("next_run", F.lead(heading).over(block.orderBy("_run")))
-    )
+    in_blocks = joined(single_rows, continues).withColumn("next_run", following)
 
-    at_edge = (F.col("_run") == 1) | F.col("next_run").isNull()
-    series = Window.partitionBy(*keys).orderBy("run_start")
-    stitched = (
-        numbered(in_blocks.where(at_edge), series, adjacent=F.col("_run") == 1)
-        .groupBy(*keys, "_run", label)
-        .agg(*totals, F.max("next_run").alias("next_run"))
-        .withColumn("next_run", F.coalesce("next_run", F.lead(heading).over(series)))
+    # A key's edge runs move to a block of their own, where one that began its old block may join the one before.
+    began_block = F.col("_run") == 1
+    at_edge = began_block | F.col("next_run").isNull()
+    regrouped = in_blocks.where(at_edge | keep).withColumn("_block", F.when(~at_edge, F.col("_block")))
+    return (
+        joined(regrouped, continues & began_block, F.max("next_run").alias("next_run"))
+        .withColumn("next_run", F.coalesce("next_run", following))
+        .where(keep)
+        .drop("_block", "_run")
     )
-    return in_blocks.where(~at_edge).drop("_block").unionByName(stitched).drop("_run")

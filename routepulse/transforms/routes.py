@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routepulse import schemas
 from routepulse.functions.payloads import entries
 from routepulse.operators.dedupe import smallest_per_key
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_previous
 
 # Feed fields and the columns they become.
 _COLUMNS = {"rt": "route_id", "rtnm": "route_name", "rtclr": "route_color", "rtdd": "route_display"}
@@ -51,7 +51,7 @@ def route_versions(raw_routes: DataFrame) -> DataFrame:
     """
     values = list(_COLUMNS.values())
     usable = raw_routes.select("ingested_at", "raw_json").where(F.array_size(listed_route_ids()) > 0)
-    snapshots = with_neighbours(smallest_per_key(usable, ["ingested_at"]), [], "ingested_at", carry=["raw_json"])
+    snapshots = with_previous(smallest_per_key(usable, ["ingested_at"]), [], "ingested_at", carry=["raw_json"])
 
     # Most snapshots repeat the one before and are skipped. Each of the others opens its own
     # listings and closes the previous ones; those that it repeats cancel, leaving only real changes.
@@ -70,8 +70,9 @@ def route_versions(raw_routes: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
+    ends = F.col("step") < 0
     return (
-        with_neighbours(changes, values, "at")
-        .where(F.col("step") > 0)
-        .select(*values, F.col("at").alias("valid_from"), F.col("next.at").alias("valid_to"))
+        with_previous(changes, values, "at")
+        .groupBy(*values, F.when(ends, F.col("previous.at")).otherwise(F.col("at")).alias("valid_from"))
+        .agg(F.max(F.when(ends, F.col("at"))).alias("valid_to"))
     )

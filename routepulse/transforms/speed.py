@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.geo import forward_gain, rounded_mph
 from routepulse.functions.times import DAY_SEC, FEED_TIME_ZONE, seconds_between, wall_time_to_instant
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_previous
 
 
 def with_speed(positions: DataFrame, block_sec: int | None = DAY_SEC) -> DataFrame:
@@ -14,16 +14,16 @@ def with_speed(positions: DataFrame, block_sec: int | None = DAY_SEC) -> DataFra
     A reading is compared with the same bus's previous one, across routes, trips and gaps of any
     length. Without a gain in distance the speed is null, not 0: the distance also falls back at
     the start of each trip. Averages of this speed are therefore speeds while moving.
-    See ``with_neighbours`` for ``block_sec``.
+    See ``with_previous`` for ``block_sec``.
     """
-    paired = with_neighbours(positions, ["vehicle_id"], "vehicle_timestamp", ["pattern_dist_ft"], block_sec=block_sec)
+    paired = with_previous(positions, ["vehicle_id"], "vehicle_timestamp", ["pattern_dist_ft"], block_sec=block_sec)
     return _measured(paired, "vehicle_timestamp")
 
 
 def with_local_time_speed(positions: DataFrame, zone: str = FEED_TIME_ZONE) -> DataFrame:
     """Like ``with_speed``, but timed by the true instant ``reading_utc``, so clock changes do not distort it."""
     timed = positions.withColumn("reading_utc", wall_time_to_instant("vehicle_timestamp", zone))
-    paired = with_neighbours(
+    paired = with_previous(
         timed, ["vehicle_id"], "reading_utc", carry=["pattern_dist_ft"], then_by=["vehicle_timestamp"]
     )
     return _measured(paired, "reading_utc")

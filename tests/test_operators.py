@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routepulse.operators.components import connected_components
 from routepulse.operators.dedupe import smallest_per_key
 from routepulse.operators.joins import join_as_of, join_null_safe
-from routepulse.operators.neighbours import with_neighbours
+from routepulse.operators.neighbours import with_close_neighbours, with_previous
 from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.operators.paths import cheapest_paths
 from routepulse.operators.runs import Measure, find_runs
@@ -28,6 +28,12 @@ def timed(spark, series: dict, time="time", value="value"):
     return rows.select("key", F.timestamp_seconds("second").alias(time), F.col("value").alias(value))
 
 
+def with_fields(paired, *prefixes: str):
+    """The key, then the second and the value found under each prefix."""
+    fields = [field for prefix in prefixes for field in (F.unix_seconds(f"{prefix}time"), F.col(f"{prefix}value"))]
+    return paired.select("key", *(field.alias(f"field_{place}") for place, field in enumerate(fields)))
+
+
 def in_order(series: dict):
     """Each key with its (second, value) pairs, a null second first."""
     rows = sorted(series.items(), key=lambda row: (str(row[0][0]), -math.inf if row[0][1] is None else row[0][1]))
@@ -37,22 +43,33 @@ def in_order(series: dict):
 
 @few_examples
 @given(SERIES, st.sampled_from([1, 7, 25, None]))
-def test_neighbours_are_found_across_blocks_and_gaps(spark, series, block_sec):
+def test_the_previous_row_is_found_across_blocks_and_gaps(spark, series, block_sec):
     series = {**series, ("hot", None): 5, ("hot", 10**6): None}
+    expected = {(key, *row, *before) for key, rows in in_order(series) for before, row in zip([(None, None), *rows], rows)}
+
+    paired = with_previous(timed(spark, series), ["key"], "time", ["value"], block_sec=block_sec)
+    actual = values(with_fields(paired, "", "previous."))
+    assert len(actual) == len(expected) and set(actual) == expected
+
+
+@few_examples
+@given(SERIES, st.sampled_from([1, 7, 25]), st.sampled_from([2, 6, 30]))
+def test_close_neighbours_are_found_across_blocks(spark, series, block_sec, within):
     expected = set()
     for key, rows in in_order(series):
-        padded = [(None, None), *rows, (None, None)]
-        expected |= {(key, *row, *before, *after) for before, row, after in zip(padded, rows, padded[2:])}
+        padded = [(-math.inf, None), *rows, (math.inf, None)]
+        for before, row, after in zip(padded, rows, padded[2:]):
+            before, after = (other if abs(other[0] - row[0]) <= within else (None, None) for other in (before, after))
+            expected.add((key, *row, *before, *after))
 
-    paired = with_neighbours(timed(spark, series), ["key"], "time", ["value"], block_sec=block_sec)
-    fields = [field for side in ("", "previous.", "next.") for field in (F.unix_seconds(f"{side}time"), f"{side}value")]
-    actual = values(paired.select("key", *fields).toDF(*"abcdefg"))
+    paired = with_close_neighbours(timed(spark, series), ["key"], "time", within, ["value"], block_sec)
+    actual = values(with_fields(paired, "", "previous.", "next."))
     assert len(actual) == len(expected) and set(actual) == expected
 
 
 @few_examples
-@given(SERIES, st.sampled_from([1, 7, 25]), st.sampled_from([2, 6, 30]))
-def test_runs_are_joined_across_blocks(spark, series, block_sec, max_gap):
+@given(SERIES, st.sampled_from([1, 7, 25]), st.sampled_from([2, 6, 30]), st.sampled_from([1, 2]))
+def test_runs_are_joined_across_blocks(spark, series, block_sec, max_gap, min_size):
     expected = set()
     for key, rows in in_order(series):
         runs = []
@@ -62,10 +79,11 @@ def test_runs_are_joined_across_blocks(spark, series, block_sec, max_gap):
             else:
                 runs.append((value, [second]))
         for (value, seconds), (next_value, next_seconds) in zip(runs, [*runs[1:], (None, [None])]):
-            expected.add((key, value, seconds[0], seconds[-1], len(seconds), next_seconds[0], next_value))
+            if len(seconds) >= min_size:
+                expected.add((key, value, seconds[0], seconds[-1], len(seconds), next_seconds[0], next_value))
 
     size = {"size": Measure(F.sum, F.lit(1))}
-    runs = find_runs(timed(spark, series), ["key"], "time", "value", max_gap, size, block_sec)
+    runs = find_runs(timed(spark, series), ["key"], "time", "value", max_gap, size, F.col("size") >= min_size, block_sec)
     start, end, following = (F.unix_seconds(name) for name in ("run_start", "run_end", "next_run.run_start"))
     actual = values(runs.select("key", "value", start, end, "size", following, F.col("next_run.value").alias("next")))
     assert len(actual) == len(expected) and set(actual) == expected
