@@ -97,18 +97,17 @@ def field_drift(raw_vehicles: DataFrame) -> DataFrame:
         "ingested_at", F.explode(entries("raw_json", "vehicle", "map<string, variant>")).alias("members")
     )
     members = objects.select("ingested_at", F.explode("members").alias("field", "value"))
-    # The first character of a JSON value tells its type.
-    opening = F.col("opening")
+    spark_type = F.col("spark_type")
     json_type = (
-        F.when(opening == '"', "string")
-        .when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(opening.isNull() | (opening == "n"), "null")
+        F.when(spark_type == "STRING", "string")
+        .when(spark_type == "BOOLEAN", "boolean")
+        .when(spark_type.isNull() | (spark_type == "VOID"), "null")
+        .when(spark_type.startswith("OBJECT"), "object")
+        .when(spark_type.startswith("ARRAY"), "array")
         .otherwise("number")
     )
     return (
-        members.withColumn("opening", F.substring(F.to_json("value"), 1, 1))
+        members.withColumn("spark_type", F.schema_of_variant("value"))
         .groupBy("field", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),

@@ -4,6 +4,9 @@ Spark's ``date_trunc``, ``to_date`` and ``hour`` follow the session's time zone.
 epoch seconds instead, so a job gives the same answer in any session.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +58,16 @@ def plus_seconds(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 
 
+def date_literal(day: date) -> Column:
+    """``day`` as a column. Unlike ``lit`` this also takes the year 1 that a reset clock may report."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def shifted_days(days: Iterable[date], by: int) -> set[date]:
+    """Each of ``days`` moved by a number of days, but not beyond the ends of the calendar."""
+    return {date.fromordinal(min(max(day.toordinal() + by, 1), date.max.toordinal())) for day in days}
+
+
 def wall_time_to_instant(wall_time: Column | str, zone: str = FEED_TIME_ZONE) -> Column:
     """The instant at which clocks in ``zone`` showed ``wall_time``.
 

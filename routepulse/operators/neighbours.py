@@ -19,6 +19,7 @@ def with_previous(
     carry: Sequence[str] = (),
     then_by: Sequence[str] = (),
     block_sec: int | None = DAY_SEC,
+    only: Column | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: the time and ``carry`` columns of the key's row before, however long before.
 
@@ -28,10 +29,15 @@ def with_previous(
     A block's guest is the last row of the block before it. These are found by an aggregate, so the
     only window over a whole key holds one row per block. Series that are known to be short need no
     blocks: pass ``block_sec=None``.
+
+    With ``only``, just the rows that meet that condition are sorted and returned, though any row
+    can still be their previous one. It must hold for all or none of a block's rows.
     """
     order = [time, *then_by]
+    only = F.lit(True) if only is None else only
+    by_key = Window.partitionBy(*keys)
     if block_sec is None:
-        return rows.withColumn("previous", _shifted([time, *carry], 1, Window.partitionBy(*keys).orderBy(*order)))
+        return rows.withColumn("previous", _shifted([time, *carry], 1, by_key.orderBy(*order))).where(only)
 
     blocks = rows.withColumn("_block", slot_number(time, block_sec))
     # A plain number keeps this a hash aggregate. The row without a time has a block to itself.
@@ -39,11 +45,12 @@ def with_previous(
     guests = (
         blocks.groupBy(*keys, "_block")
         .agg(*(F.max_by(name, place).alias(name) for name in (*order, *carry)))
-        .withColumns({"_block": F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block")), "_guest": F.lit(True)})
+        .withColumns({"_block": F.lead("_block").over(by_key.orderBy("_block")), "_guest": F.lit(True)})
         .where(F.col("_block").isNotNull())
     )
     return (
-        blocks.unionByName(guests, allowMissingColumns=True)
+        blocks.where(only)
+        .unionByName(guests, allowMissingColumns=True)
         .withColumn("previous", _shifted([time, *carry], 1, Window.partitionBy(*keys, "_block").orderBy(*order)))
         .where(F.col("_guest").isNull())
         .drop("_block", "_guest")

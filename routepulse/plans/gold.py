@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.functions.times import HOUR_SEC, slot_number
 from routepulse.plans.stage import Staged
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms import performance
@@ -82,14 +83,19 @@ def _affected_hours(warehouse: Warehouse, staged: Staged) -> set[int | None]:
 
 
 def _readings_around(warehouse: Warehouse, days: set[date | None], hours: set[int | None]) -> DataFrame:
-    """The positions of ``days``, and each bus's last reading of every day unless it lies in ``hours``."""
-    last_of_each_day = (
+    """The positions of ``days``, and the readings of other days that may precede one in ``hours``."""
+    # Of everything before the first hour, one reading per bus is enough.
+    before_first = F.lit(min(hours - {None}, default=0) - 1)
+    predecessors = (
         warehouse.vehicle_days.read()
         .where(~performance.in_hours(F.col("last_seen"), hours))
-        .select("vehicle_id", "last_seen", "last_dist_ft")
-        .toDF("vehicle_id", "vehicle_timestamp", "pattern_dist_ft")
+        .groupBy("vehicle_id", F.greatest(slot_number("last_seen", HOUR_SEC), before_first).alias("period"))
+        .agg(
+            F.max("last_seen").alias("vehicle_timestamp"),
+            F.max_by("last_dist_ft", "last_seen").alias("pattern_dist_ft"),
+        )
     )
-    return warehouse.positions.read_days(days).unionByName(last_of_each_day, allowMissingColumns=True)
+    return warehouse.positions.read_days(days).unionByName(predecessors.drop("period"), allowMissingColumns=True)
 
 
 def _fingerprint(routes: DataFrame) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.payloads import redact_keys
+from routepulse.operators.parallelism import side_by_side
 from routepulse.sources.scratch import checkpointed
 from routepulse.sources.tables import DailyTable, Days, LoadTable
 from routepulse.sources.warehouse import Warehouse
@@ -14,8 +15,10 @@ def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
 
     Only loads that hold a key are rewritten, and the keys are never copied anywhere on the way.
     """
-    vehicles = _scrub(warehouse.raw_vehicles).select(F.lit("raw_vehicles").alias("table_name"), "*")
-    routes = _scrub(warehouse.raw_routes).select(F.lit("raw_routes").alias("table_name"), "*")
+    tables = {"raw_vehicles": warehouse.raw_vehicles, "raw_routes": warehouse.raw_routes}
+    vehicles, routes = side_by_side(
+        warehouse.spark, lambda name: _scrub(tables[name]).select(F.lit(name).alias("table_name"), "*"), tables
+    )
     return vehicles.unionByName(routes, allowMissingColumns=True)
 
 
@@ -25,11 +28,9 @@ def compact_days(table: DailyTable, days: Days) -> int:
 
 
 def _scrub(table: LoadTable) -> DataFrame:
-    stored = table.read_with_load_id()
     clean = redact_keys(F.col("raw_json"))
-    changed, seen = checkpointed(
-        stored.where(clean != F.col("raw_json")).withColumn("raw_json", clean), loads=F.collect_set("load_id")
-    )
+    leaking = table.read_loads().where(clean != F.col("raw_json"))
+    changed, seen = checkpointed(leaking.withColumn("raw_json", clean), loads=F.collect_set("load_id"))
     if seen["loads"]:
-        table.rewrite_loads(stored.where(F.col("load_id").isin(seen["loads"])).withColumn("raw_json", clean))
+        table.rewrite_loads(table.read_loads(seen["loads"]).withColumn("raw_json", clean))
     return changed.drop("load_id")

@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routepulse.plans.gold import rebuild_gold, refresh_changed_hours
 from routepulse.plans.ingest import land_routes, land_vehicles
 from routepulse.plans.stage import NOTHING_STAGED, StagingRules, stage_positions, stage_routes
+from routepulse.sources.ledger import LoadLedger
 from routepulse.sources.warehouse import Warehouse
+from routepulse.transforms.routes import latest_snapshot
 
 TASKS = ("land_vehicles", "land_routes", "stage_positions", "stage_routes", "aggregate")
 
@@ -57,24 +58,22 @@ def catch_up(warehouse: Warehouse, rebuild: bool = False, rules: StagingRules =
 
 def _stage_and_aggregate(warehouse: Warehouse, rebuild: bool, rules: StagingRules) -> Iterator[tuple[str, int]]:
     """Run one task per step, yielding its name and the rows it wrote."""
-    pending = _unfinished_loads(warehouse)
+    raw_vehicles, raw_routes = warehouse.raw_vehicles, warehouse.raw_routes
+    ledger = LoadLedger(warehouse.finished_loads)
+    vehicle_loads, route_loads = ledger.unfinished(raw_vehicles), ledger.unfinished(raw_routes)
+
     warehouse.positions.create()
     staged = NOTHING_STAGED
-    if pending:
-        staged = stage_positions(warehouse, warehouse.raw_vehicles.read_loads(pending), rules.strict, rules.source_zone)
+    if vehicle_loads:
+        staged = stage_positions(warehouse, raw_vehicles.read_loads(vehicle_loads), rules.strict, rules.source_zone)
     yield "stage_positions", staged.inserted
 
-    yield "stage_routes", stage_routes(warehouse, skip_failed=rules.skip_failed_snapshots)
+    # The load with the newest snapshot stays unfinished, so later ones are always compared with it.
+    # The last good snapshot, on the other hand, may lie in any load.
+    snapshots = raw_routes.read_loads(None if rules.skip_failed_snapshots else route_loads)
+    yield "stage_routes", stage_routes(warehouse, snapshots, rules.skip_failed_snapshots)
 
     rows = rebuild_gold(warehouse) if rebuild else refresh_changed_hours(warehouse, staged)
-    if pending:
-        warehouse.finished_loads.append(warehouse.spark.tvf.explode(F.lit(pending)).toDF("load_id"))
+    newest = {row.load_id for row in latest_snapshot(snapshots).select("load_id").collect()}
+    ledger.finish({raw_vehicles: vehicle_loads, raw_routes: route_loads - newest})
     yield "aggregate", rows
-
-
-def _unfinished_loads(warehouse: Warehouse) -> list[str]:
-    """Both lists hold one short name per delivery, like the catalog's own list of partitions."""
-    loads = set(warehouse.raw_vehicles.loads())
-    if warehouse.finished_loads.exists():
-        loads -= {load_id for (load_id,) in warehouse.finished_loads.read().collect()}
-    return sorted(loads)

@@ -101,7 +101,7 @@ VEHICLE_DAY = (
     .add("last_dist_ft", "double")
 )
 
-LOAD = StructType().add("load_id", "string")
+FINISHED_LOAD = StructType().add("raw_table", "string").add("load_id", "string")
 
 DELAY_FLAG = StructType([POSITION[name] for name in (*POSITION_KEY, "route", "is_delayed")])
 
@@ -114,7 +114,7 @@ DELAY_ALERT = (
     .add("delayed_obs_count", "long")
 )
 
-SIGHTING = StructType([*(POSITION[name] for name in POSITION_KEY), *LOAD])
+SIGHTING = StructType([POSITION[name] for name in POSITION_KEY]).add("load_id", "string")
 
 SERVICE_SESSION = (
     StructType()

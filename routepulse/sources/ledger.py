@@ -1,0 +1,36 @@
+"""Which raw loads no longer need to be read."""
+
+from collections.abc import Mapping, Set
+
+import pyarrow as pa
+
+from routepulse.sources.tables import LoadTable, Table
+
+# Every refresh adds a file; beyond this many they are packed into one.
+_MAX_FILES = 100
+
+
+class LoadLedger:
+    """The finished loads, kept in a table with one short row per delivery, like a catalog's partitions.
+
+    It only saves work: if it were lost, old loads would be merged again, to no effect.
+    """
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._finished = {tuple(row) for row in table.read().collect()} if table.exists() else set()
+
+    def unfinished(self, raw: LoadTable) -> set[str]:
+        """The loads of ``raw`` that have not been recorded here."""
+        return {load_id for load_id in raw.loads() if (raw.short_name, load_id) not in self._finished}
+
+    def finish(self, loads: Mapping[LoadTable, Set[str]]) -> None:
+        """Record some loads."""
+        added = {(raw.short_name, load_id) for raw, load_ids in loads.items() for load_id in load_ids}
+        if not added:
+            return
+        rows = pa.table(list(zip(*added)), names=self._table.schema.fieldNames())
+        self._table.append(self._table.spark.createDataFrame(rows).coalesce(1))
+        self._finished |= added
+        if len(self._table.read().inputFiles()) > _MAX_FILES:
+            self._table.replace(self._table.read().coalesce(1))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from routepulse.functions.times import day_of
+from routepulse.functions.times import date_literal, day_of
 from routepulse.operators.joins import join_null_safe
 from routepulse.sources.scratch import Tally, checkpointed, folder_exists
 
@@ -62,6 +62,7 @@ class Table:
         self.namespace = namespace
         self.spark = namespace.spark
         self.schema = schema
+        self.short_name = table
         self.name = f"{namespace.name}.`{plain_name(table)}`"
         self._new_location = f"{namespace.folder}/{table}"
 
@@ -90,7 +91,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now, without the partition column."""
-        return self._scan(F.lit(True))
+        return self._scan().drop(*(field.name for field in self.partitioning))
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number.
@@ -133,10 +134,11 @@ class Table:
         """Add the partition column to rows about to be written, and lay them out in files."""
         return rows
 
-    def _scan(self, partitions: Column) -> DataFrame:
-        self.exists()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).where(partitions).drop(*(field.name for field in self.partitioning))
+    def _scan(self) -> DataFrame:
+        """All stored columns. The file list is fetched anew, since a stream's session may have written since."""
+        if self.exists():
+            self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def _insert(self, rows: DataFrame, target: str, **aggregates: Column) -> dict:
         required = [field.name for field in self.schema or () if not field.nullable]
@@ -212,15 +214,9 @@ class LoadTable(Table):
         """The names of all stored loads, from the catalog."""
         return self._partition_values()
 
-    def read_loads(self, load_ids: Collection[str]) -> DataFrame:
-        """The rows of some loads; the files of other loads are not opened."""
-        return self._scan(F.col("load_id").isin(list(load_ids)))
-
-    def read_with_load_id(self) -> DataFrame:
-        """All rows, each with the name of its load."""
-        self.exists()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+    def read_loads(self, load_ids: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all loads, each with its ``load_id``. The files of other loads are not opened."""
+        return self._scan() if load_ids is None else self._scan().where(F.col("load_id").isin(list(load_ids)))
 
     def append_once(self, rows: DataFrame, load_id: str) -> int:
         """Append ``rows`` as one load and return how many were added.
@@ -266,12 +262,14 @@ class DailyTable(Table):
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days; the files of other days are not opened."""
-        listed = F.col("service_day").isin([day for day in days if day is not None])
-        return self._scan(listed | F.col("service_day").isNull() if None in days else listed)
+        listed = F.col("service_day").isin([date_literal(day) for day in days if day is not None])
+        if None in days:
+            listed |= F.col("service_day").isNull()
+        return self._scan().where(listed).drop("service_day")
 
     def read_from(self, first_day: date) -> DataFrame:
         """The rows of ``first_day`` and all later days."""
-        return self._scan(F.col("service_day") >= first_day)
+        return self._scan().where(F.col("service_day") >= date_literal(first_day)).drop("service_day")
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Merge:
         """Insert the rows whose key is not stored yet. Stored rows never change; null matches null.

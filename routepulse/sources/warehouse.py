@@ -44,7 +44,7 @@ class Warehouse:
 
         self.quarantine = Table(self.stage, "rejected_values")
         self.route_history = Table(self.stage, "bus_route_history")
-        self.finished_loads = Table(self.gold, "finished_loads", schemas.LOAD)
+        self.finished_loads = Table(self.gold, "finished_loads", schemas.FINISHED_LOAD)
         self.vehicle_days = DailyTable(self.gold, "vehicle_days", schemas.VEHICLE_DAY, "last_seen")
         self.speed_sketches = Table(self.gold, "daily_speed_sketches")
         self.vehicle_sketches = Table(self.gold, "hourly_vehicle_sketches")

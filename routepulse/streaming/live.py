@@ -4,7 +4,6 @@ Late readings are never dropped, and a batch reads and rewrites only the days th
 See ``start_batches`` for the ``checkpoint`` and ``every`` arguments.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -14,13 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from routepulse import schemas
 from routepulse.analytics.alerts import delay_alerts
 from routepulse.analytics.sessions import session_changes
-from routepulse.functions.times import day_of
+from routepulse.functions.times import date_literal, day_of, shifted_days
 from routepulse.sources.warehouse import Warehouse
 from routepulse.streaming.runner import start_batches
 from routepulse.transforms.positions import first_readings, identified, last_readings
 
-_ONE_DAY = timedelta(days=1)
-
 
 def stream_last_positions(
     warehouse: Warehouse, readings: DataFrame, checkpoint: str, every: str | None = None
@@ -68,10 +65,11 @@ def update_delay_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     merge = flags.insert_new(first, schemas.POSITION_KEY)
 
     # Windows reach across midnight: a reading may count in one that began the day before.
-    days = merge.days | {day - _ONE_DAY for day in merge.days}
+    days = merge.days | shifted_days(merge.days, -1)
     if days:
-        alerts = delay_alerts(flags.read_days(days | {day + _ONE_DAY for day in days}))
-        warehouse.delay_alerts.replace_days(alerts.where(day_of("window_start").isin(list(days))), days)
+        alerts = delay_alerts(flags.read_days(days | shifted_days(days, 1)))
+        starts_on_these_days = day_of("window_start").isin([date_literal(day) for day in days])
+        warehouse.delay_alerts.replace_days(alerts.where(starts_on_these_days), days)
 
 
 def update_service_sessions(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
@@ -81,5 +79,5 @@ def update_service_sessions(warehouse: Warehouse, batch: DataFrame, load_id: str
     merge = sightings.insert_new(times, schemas.POSITION_KEY)
     if merge.days:
         new_times = sightings.read_days(merge.days).where(F.col("load_id") == load_id)
-        changes = session_changes(sessions.read_from(min(merge.days) - _ONE_DAY), new_times, load_id)
+        changes = session_changes(sessions.read_from(min(shifted_days(merge.days, -1))), new_times, load_id)
         sessions.upsert(changes, ["vehicle_id", "session_end"], retired=F.col("superseded"))

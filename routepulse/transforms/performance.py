@@ -64,7 +64,7 @@ def latest_hour_performance(readings: DataFrame, routes: DataFrame) -> DataFrame
         ["vehicle_id", "time_in_hour"],
         first_by=-F.unix_micros(time),
     )
-    speeds = with_speed(relevant, block_sec=None).where(F.col("time_in_hour").isNotNull())
+    speeds = with_speed(relevant, block_sec=None, only=F.col("time_in_hour").isNotNull())
     return attach_route_names(hourly_figures(speeds), routes)
 
 
@@ -107,20 +107,11 @@ def affected_hours(readings: DataFrame) -> DataFrame:
 def figures_for_hours(readings: DataFrame, hour_numbers: Collection[int | None]) -> DataFrame:
     """``hourly_figures`` for some hours only; None is the hour of readings without a time.
 
-    ``readings`` must hold all positions of these hours and the predecessor of each. Whatever else
-    they hold is reduced to a bus's last reading per hour, and all older history to a single one.
+    ``readings`` must hold all positions of these hours and the predecessor of each. Of whatever
+    else they hold, only a bus's last reading per hour is shuffled.
     """
-    time = F.col("vehicle_timestamp")
-    wanted = in_hours(time, hour_numbers)
-    first_hour = min((number for number in hour_numbers if number is not None), default=0)
-    predecessors = (
-        readings.where(time.isNotNull() & ~wanted)
-        .groupBy("vehicle_id", F.greatest(slot_number(time, HOUR_SEC), F.lit(first_hour - 1)).alias("period"))
-        .agg(F.max(time).alias("vehicle_timestamp"), F.max_by("pattern_dist_ft", time).alias("pattern_dist_ft"))
-        .drop("period")
-    )
-    series = readings.where(wanted).unionByName(predecessors, allowMissingColumns=True)
-    return hourly_figures(with_speed(series).where(wanted))
+    wanted = in_hours(F.col("vehicle_timestamp"), hour_numbers)
+    return hourly_figures(with_speed(readings, block_sec=HOUR_SEC, only=wanted))
 
 
 def in_hours(time: Column, hour_numbers: Collection[int | None]) -> Column:

@@ -1,6 +1,6 @@
 """Speed from the distance a bus gains along its route, since most buses report none themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.geo import forward_gain, rounded_mph
@@ -8,24 +8,23 @@ from routepulse.functions.times import DAY_SEC, FEED_TIME_ZONE, seconds_between,
 from routepulse.operators.neighbours import with_previous
 
 
-def with_speed(positions: DataFrame, block_sec: int | None = DAY_SEC) -> DataFrame:
+def with_speed(positions: DataFrame, block_sec: int | None = DAY_SEC, only: Column | None = None) -> DataFrame:
     """Add ``derived_speed_mph`` and the figures behind it to deduplicated positions.
 
     A reading is compared with the same bus's previous one, across routes, trips and gaps of any
     length. Without a gain in distance the speed is null, not 0: the distance also falls back at
     the start of each trip. Averages of this speed are therefore speeds while moving.
-    See ``with_previous`` for ``block_sec``.
+    See ``with_previous`` for the options.
     """
-    paired = with_previous(positions, ["vehicle_id"], "vehicle_timestamp", ["pattern_dist_ft"], block_sec=block_sec)
-    return _measured(paired, "vehicle_timestamp")
+    time = "vehicle_timestamp"
+    paired = with_previous(positions, ["vehicle_id"], time, ["pattern_dist_ft"], block_sec=block_sec, only=only)
+    return _measured(paired, time)
 
 
 def with_local_time_speed(positions: DataFrame, zone: str = FEED_TIME_ZONE) -> DataFrame:
     """Like ``with_speed``, but timed by the true instant ``reading_utc``, so clock changes do not distort it."""
     timed = positions.withColumn("reading_utc", wall_time_to_instant("vehicle_timestamp", zone))
-    paired = with_previous(
-        timed, ["vehicle_id"], "reading_utc", carry=["pattern_dist_ft"], then_by=["vehicle_timestamp"]
-    )
+    paired = with_previous(timed, ["vehicle_id"], "reading_utc", ["pattern_dist_ft"], then_by=["vehicle_timestamp"])
     return _measured(paired, "reading_utc")
 
 
@@ -38,4 +37,4 @@ def _measured(paired: DataFrame, time: str) -> DataFrame:
         "time_delta_sec": seconds_between(previous[time], time),
     }
     speed = rounded_mph(F.col("pdist_delta_ft"), F.col("time_delta_sec"))
-    return paired.withColumns(deltas).withColumn("derived_speed_mph", speed).drop("previous", "next")
+    return paired.withColumns(deltas).withColumn("derived_speed_mph", speed).drop("previous")

@@ -11,6 +11,7 @@ from routepulse.queries import dashboard, gold
 from routepulse.queries.inputs import IMPORTABLE, scratch_warehouse
 from routepulse.plans.gold import rebuild_gold
 from routepulse.sources.feed import read_feed
+from routepulse.sources.ledger import LoadLedger
 from routepulse.transforms.performance import route_performance
 from tests.builders import at, body, entry, envelope, frame, snapshot, values
 from tests.compare import assert_same_rows, run_duckdb
@@ -68,10 +69,19 @@ def test_new_route_lists_rename_all_history_once_per_listing(running):
     assert values(running.performance.read(), "route_name") == ["Low"] * 3
 
 
+def test_a_route_list_that_lands_late_does_not_replace_a_newer_one(running):
+    for time, name in [("09:00", "Newest"), ("08:00", "Late")]:
+        list_routes(running, snapshot(time, r22=name))
+        catch_up(running)
+    assert values(running.routes.read(), "route_name") == ["Newest"]
+    assert LoadLedger(running.finished_loads).unfinished(running.raw_routes) == {"list-1"}
+
+
 def test_increments_stay_right_after_a_rebuild_in_between(running):
     deliver(running, "01-09 10:10", entry("B", "01-05 13:00", 400_000), entry(None, None, 5))
     catch_up(running, rebuild=True)
-    deliver(running, "01-02 00:00", entry("C", "01-09 09:59", 1), entry("C", None, 1))
+    reset_clocks = [{"vid": "A", "tmstmp": time, "pdist": 1} for time in ("00010101 00:00", "99991231 23:59")]
+    deliver(running, "01-02 00:00", entry("C", "01-09 09:59", 1), entry("C", None, 1), *reset_clocks)
     catch_up(running)
     assert_gold_equals_a_rebuild(running)
 

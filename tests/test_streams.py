@@ -1,5 +1,6 @@
 """The streams under late data, disorder and crashes. Every delivery is followed by a restart."""
 
+from datetime import datetime, timezone
 from functools import partial
 
 import pytest
@@ -129,6 +130,16 @@ def test_a_late_reading_joins_two_sessions_and_is_counted_once_despite_crashes(w
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [(live.stream_delay_alerts, "delay_alerts", 6), (live.stream_service_sessions, "service_sessions", 10)],
+)
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_stream(warehouse, inbox_for, job, table, rows):
+    times = [datetime(1, 1, 1, 12, tzinfo=timezone.utc), datetime(9999, 12, 31, 12, tzinfo=timezone.utc)]
+    inbox_for(job, schemas.POSITION).deliver(*(reading(bus, time, delayed=True) for bus in "ABCDE" for time in times))
+    assert getattr(warehouse, table).read().count() == rows
+
+
 def test_replay_delivers_every_row_once_with_equal_times_together(spark):
     times = ["08:00"] * 5 + [f"09:{minute:02}" for minute in range(10)] * 2
     batches = []
