@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse import schemas
+from routepulse.analytics.moves import MAX_GAP_SEC
 from routepulse.functions.geo import great_circle_miles, has_fix
 from routepulse.functions.numbers import is_finite
-from routepulse.functions.times import HOUR_SEC, day_of, hour_of
+from routepulse.functions.times import HOUR_SEC, POLL_INTERVAL_SEC, day_of, hour_of, plus_seconds, wall_time_to_instant
 from routepulse.operators.joins import join_null_safe
-from routepulse.operators.neighbours import with_previous
+from routepulse.operators.neighbours import with_close_neighbours, with_previous
+from routepulse.transforms.performance import hourly_figures
 from routepulse.transforms.positions import identified
 from routepulse.transforms.speed import with_speed
 
+# Well beyond the error of a fix.
+_CLEARLY_MOVED_MILES = 0.1
+
 
 def ignored_corrections(readings: DataFrame) -> DataFrame:
     """The positions that were sent in more than one version, and the columns in which these differ."""
@@ -123,3 +128,53 @@ def gps_jumps(positions: DataFrame, max_mph: float = 80) -> DataFrame:
         .withColumn("implied_mph", F.col("distance_miles") / hours)
         .where(F.col("implied_mph") > max_mph)
     )
+
+
+def equipment_health(positions: DataFrame, min_readings: int = 20, fault_share: float = 0.25) -> DataFrame:
+    """Per bus, how many readings show each symptom of a faulty unit on board.
+
+    ``faults`` names the symptoms that at least ``fault_share`` of its readings show, which tells a
+    broken device from the noise that every bus has. It is empty below ``min_readings``.
+    """
+    located = identified(positions).withColumn("fix", F.when(has_fix(), F.struct("latitude", "longitude")))
+    carry = ["fix", "pattern_dist_ft"]
+    paired = with_close_neighbours(located, ["vehicle_id"], "vehicle_timestamp", MAX_GAP_SEC, carry)
+    same_distance = F.col("pattern_dist_ft") == F.col("previous.pattern_dist_ft")
+    here, before = F.col("fix"), F.col("previous.fix")
+    miles = great_circle_miles(before["latitude"], before["longitude"], here["latitude"], here["longitude"])
+    symptoms = {
+        "no_fix": here.isNull(),
+        "frozen_odometer": same_distance & (miles > _CLEARLY_MOVED_MILES),
+        "no_delay_flag": F.col("is_delayed").isNull(),
+        "fast_clock": wall_time_to_instant("vehicle_timestamp") > F.col("ingested_at"),
+    }
+    readings = F.col("readings")
+    faults = (F.when((readings >= min_readings) & (F.col(name) >= readings * fault_share), name) for name in symptoms)
+    return (
+        paired.groupBy("vehicle_id")
+        .agg(F.count("*").alias("readings"), *(F.count_if(shown).alias(name) for name, shown in symptoms.items()))
+        .withColumn("faults", F.concat_ws(",", *faults))
+    )
+
+
+def restatements(positions: DataFrame, grace_sec: int = 2 * POLL_INTERVAL_SEC) -> DataFrame:
+    """The routes and hours whose gold figures changed after the hour had closed, as first shown and as they are now.
+
+    An hour closes ``grace_sec`` after its end. Its first figures are those of the readings that
+    were ingested before their own hour closed.
+    """
+    closes = plus_seconds(hour_of(wall_time_to_instant("vehicle_timestamp")), HOUR_SEC + grace_sec)
+    compared = ["observation_count", "avg_speed_mph", "delay_rate_pct"]
+
+    def figures(readings: DataFrame, version: str) -> DataFrame:
+        return hourly_figures(with_speed(readings)).select("hour", "route", F.struct(*compared).alias(version))
+
+    final = figures(identified(positions), "final")
+    first = figures(identified(positions).where(F.col("ingested_at") <= closes), "first")
+    pairs = (F.col(version)[name].alias(f"{version}_{name}") for name in compared for version in ("first", "final"))
+    return (
+        join_null_safe(final, first, ["hour", "route"], "left")
+        .where(~F.col("first").eqNullSafe(F.col("final")))
+        .select("hour", "route", *pairs)
+        .fillna(0, ["first_observation_count"])
+    )

@@ -1,6 +1,6 @@
 """The route list set against the routes that buses actually report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.times import day_of
@@ -65,3 +65,24 @@ def interlined_pools(positions: DataFrame, routes: DataFrame) -> DataFrame:
         F.min("route").alias("pool_id"), F.count("*").alias("pool_routes"), F.sum("anchored").alias("pool_vehicles")
     )
     return members.join(pools, "pool").select("route", "pool_id", "pool_routes", "pool_vehicles")
+
+
+def route_id_corrections(positions: DataFrame, routes: DataFrame) -> DataFrame:
+    """The running routes that are not listed, each with the listed id that it is a misspelling of.
+
+    Spellings match if they differ only in case, white space or leading zeros. ``listed_id`` is null
+    if no id matches, or more than one does.
+    """
+
+    def spelling(name: str) -> Column:
+        return F.regexp_replace(F.upper(F.regexp_replace(name, r"\s", "")), r"^0+(\d)", "$1")
+
+    only_id = F.when(F.min("route_id") == F.max("route_id"), F.min("route_id"))
+    listed = routes.groupBy(spelling("route_id").alias("spelling")).agg(only_id.alias("listed_id"))
+    return (
+        route_coverage(positions, routes)
+        .where(F.col("listed_times") == 0)
+        .withColumn("spelling", spelling("route"))
+        .join(listed, "spelling", "left")
+        .select("route", "listed_id", "readings", "vehicles", "last_seen")
+    )

@@ -13,7 +13,9 @@ from routepulse.functions.times import (
     day_of,
     hour_of,
     plus_seconds,
+    seconds_between,
     slot_start,
+    wall_time_to_instant,
 )
 from routepulse.operators.dedupe import smallest_per_key
 from routepulse.operators.neighbours import with_close_neighbours
@@ -114,3 +116,29 @@ def peak_fleet(positions: DataFrame, presence_sec: int = 10 * MINUTE_SEC) -> Dat
         .groupBy("route", "day")
         .agg(F.max("buses").alias("peak_buses"), F.min(F.struct(-F.col("buses"), "at"))["at"].alias("peak_at"))
     )
+
+
+def service_gaps(positions: DataFrame, min_gap_sec: int = 30 * MINUTE_SEC) -> DataFrame:
+    """The spans of more than ``min_gap_sec`` in which no bus of a route reported, overnight breaks included.
+
+    Their ends are wall times but their length is real time, so the hour skipped in spring is no gap.
+    """
+    sighting = F.struct("instant", "vehicle_timestamp")
+    # No such gap fits inside a slot of that length, so a route needs just one row per slot.
+    slots = (
+        identified(positions)
+        .where(F.col("route").isNotNull())
+        .withColumn("instant", wall_time_to_instant("vehicle_timestamp"))
+        .groupBy("route", slot_start("instant", min_gap_sec).alias("slot"))
+        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    )
+    return (
+        slots.withColumn("before", F.lag("last").over(Window.partitionBy("route").orderBy("slot")))
+        .select(
+            "route",
+            F.col("before.vehicle_timestamp").alias("gap_start"),
+            F.col("first.vehicle_timestamp").alias("gap_end"),
+            seconds_between("before.instant", "first.instant").alias("gap_sec"),
+        )
+        .where(F.col("gap_sec") > min_gap_sec)
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routepulse.analytics.moves import MAX_GAP_SEC
 from routepulse.functions.numbers import is_finite, ranked_value
 from routepulse.functions.times import MINUTE_SEC, hour_of_day, seconds_between
+from routepulse.operators.neighbours import with_close_neighbours
 from routepulse.operators.runs import Measure, find_runs
 from routepulse.transforms.positions import identified
 
@@ -80,6 +81,27 @@ def delay_episodes(positions: DataFrame) -> DataFrame:
     )
 
 
+def delay_carryover(positions: DataFrame) -> DataFrame:
+    """Per pair of routes that a bus serves one after the other, how delay survives the turnaround.
+
+    ``carryover_pct`` is the share of delayed arrivals after which the next trip began delayed too.
+    Where it is high, the layover between the two is too short to recover in.
+    """
+    paired = with_close_neighbours(on_trips(positions), *_BY_BUS, MAX_TRIP_GAP_SEC, ["trip_id", "route", "is_delayed"])
+    arrived_delayed, left_delayed = F.col("previous.is_delayed"), F.col("is_delayed")
+    return (
+        paired.where(F.col("trip_id") != F.col("previous.trip_id"))
+        .groupBy(F.col("previous.route").alias("from_route"), F.col("route").alias("to_route"))
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.count_if(arrived_delayed).alias("arrived_delayed"),
+            F.count_if(left_delayed).alias("left_delayed"),
+            F.count_if(arrived_delayed & left_delayed).alias("carried_over"),
+        )
+        .withColumn("carryover_pct", F.try_divide(100 * F.col("carried_over"), "arrived_delayed"))
+    )
+
+
 def standstills(positions: DataFrame, min_duration_sec: int = 10 * MINUTE_SEC) -> DataFrame:
     """One row per spell in which a bus kept reporting the same distance along its route."""
     measures = {"first": _first("route", "latitude", "longitude")}

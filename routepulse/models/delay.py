@@ -30,7 +30,8 @@ class DelayModel:
         """Count what followed each situation. A rare one leans on the broader situation that contains it."""
         examples = _examples(positions.where(F.col("vehicle_timestamp") < before))
         seen, delayed = Counter(), Counter()
-        for situation, count, hits in examples.groupBy("situation").agg(F.count("*"), F.count_if("next_delayed")).collect():
+        outcomes = examples.groupBy("situation").agg(F.count("*"), F.count_if("next_delayed"))
+        for situation, count, hits in outcomes.collect():
             for known in _from_broad_to_exact(situation):
                 seen[known] += count
                 delayed[known] += hits

@@ -29,10 +29,13 @@ def layover_sites(positions: DataFrame, min_stops: int = 3, min_route_share: flo
     by_route = waits.groupBy("route").agg(F.sum("stops").alias("route_stops"))
 
     # A cell is credited with its neighbours' stops too, so a site on a cell border is not split.
-    around = F.array(*(F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)))
+    def with_adjacent(axis: str) -> Column:
+        return F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1))
+
     regular_cells = (
-        by_cell.select("*", F.inline(around))
-        .groupBy("route", (F.col("cell_y") + F.col("dy")).alias("cell_y"), (F.col("cell_x") + F.col("dx")).alias("cell_x"))
+        by_cell.withColumn("cell_y", with_adjacent("cell_y"))
+        .withColumn("cell_x", with_adjacent("cell_x"))
+        .groupBy("route", *_CELL)
         .agg(F.sum("stops").alias("stops"))
         .join(by_route, "route")
         .where(F.col("stops") >= F.greatest(F.lit(min_stops), F.col("route_stops") * min_route_share))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routepulse.analytics.speed_patterns import route_speeds
 from routepulse.functions.numbers import lower_median
 from routepulse.functions.times import hour_of_day
+from routepulse.operators.parallelism import side_by_side
 from routepulse.sources.scratch import checkpointed
 
 # The profile's columns, and the hours of the day that each covers.
@@ -44,7 +45,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if not seen["routes"]:
         return profiles.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(PERIODS), outputCol="features").transform(profiles)
-    attempts = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000).fit(points) for seed in range(starts))
+    estimators = [KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=1000) for seed in range(starts)]
+    attempts = side_by_side(profiles.sparkSession, lambda estimator: estimator.fit(points), estimators)
     best = min(attempts, key=lambda model: model.summary.trainingCost)
 
     centres = [(centre.sum(), index) for index, centre in enumerate(best.clusterCenters())]

@@ -29,7 +29,7 @@ class SpeedForecast:
     @classmethod
     def fit(cls, medians: DataFrame, before: datetime) -> "SpeedForecast":
         """Learn the rhythm and the correction from the hours before ``before``."""
-        speed = F.col("median_speed_mph")
+        speed = _believable_mph()
         history = medians.where(F.col("hour") < before)
         parts = (
             history.withColumn("unusual", speed - F.avg(speed).over(Window.partitionBy("route")))
@@ -62,7 +62,7 @@ class SpeedForecast:
         return (
             medians.withColumn("hour_number", slot_number("hour", HOUR_SEC))
             .withColumn("rhythm", F.lit(list(self.rhythm_mph))[_day_part()])
-            .withColumn("steady_mph", F.col("median_speed_mph") - F.col("rhythm"))
+            .withColumn("steady_mph", _believable_mph() - F.col("rhythm"))
             .withColumn("level", F.coalesce(mean_of_last(7 * 24), F.lit(self.network_mph)))
             .withColumns(
                 {
@@ -75,5 +75,10 @@ class SpeedForecast:
         )
 
 
+def _believable_mph() -> Column:
+    """The median, held to what a bus can do, so that an hour of broken distances does not sway a week."""
+    return F.least("median_speed_mph", F.lit(80.0))
+
+
 def _day_part() -> Column:
     return hour_of_day("hour") + F.when(weekday_of("hour") > 5, 24).otherwise(0)

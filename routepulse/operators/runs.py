@@ -47,7 +47,8 @@ def find_runs(
     following = F.lead(F.struct("run_start", label)).over(in_block.orderBy("_run"))
 
     def joined(pieces: DataFrame, joins: Column, *others: Column) -> DataFrame:
-        numbered = pieces.withColumn("_opens", F.when(joins, 0).otherwise(1)).withColumn("_run", F.sum("_opens").over(so_far))
+        marked = pieces.withColumn("_opens", F.when(joins, 0).otherwise(1))
+        numbered = marked.withColumn("_run", F.sum("_opens").over(so_far))
         return numbered.groupBy(*keys, "_block", "_run", label).agg(*totals, *others)
 
     single_rows = rows.select(

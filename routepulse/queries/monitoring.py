@@ -163,12 +163,50 @@ def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gps_jumps(read_positions(spark, data_dir, through="longitude"))
 
 
+_MILES = """2 * 3958.8 * asin(sqrt(least(1, sin(radians(latitude - lat) / 2) ^ 2
+    + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ^ 2)))"""
 GPS_JUMPS_SQL = f"""
-SELECT vehicle_id, vehicle_timestamp, previous_timestamp,
-       2 * 3958.8 * asin(sqrt(least(1, sin(radians(latitude - lat) / 2) ^ 2
-           + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ^ 2))) AS distance_miles,
+SELECT vehicle_id, vehicle_timestamp, previous_timestamp, {_MILES} AS distance_miles,
        distance_miles / epoch(vehicle_timestamp - previous_timestamp) * 3600 AS implied_mph
 FROM (SELECT *, lag(vehicle_timestamp) OVER bus AS previous_timestamp, lag(latitude) OVER bus AS lat,
              lag(longitude) OVER bus AS lon
       FROM {sql.IDENTIFIED} WHERE {sql.HAS_FIX} WINDOW bus AS {sql.BY_VEHICLE})
 WHERE implied_mph > 80"""
+
+
+def vehicle_equipment_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bus, the symptoms of a faulty receiver, odometer, delay flag or clock, for the workshop's list."""
+    return quality.equipment_health(read_positions(spark, data_dir, through="is_delayed"))
+
+
+_FAULTS = ", ".join(
+    f"CASE WHEN readings >= 20 AND 4 * {name} >= readings THEN '{name}' END"
+    for name in ("no_fix", "frozen_odometer", "no_delay_flag", "fast_clock")
+)
+EQUIPMENT_HEALTH_SQL = f"""
+SELECT vehicle_id, count(*) AS readings, count(*) FILTER ({sql.HAS_FIX} IS NOT TRUE) AS no_fix,
+       count(*) FILTER (CASE WHEN unchanged AND had_fix AND {sql.HAS_FIX} THEN {_MILES} > 0.1 END) AS frozen_odometer,
+       count(*) FILTER (is_delayed IS NULL) AS no_delay_flag,
+       count(*) FILTER ({sql.CENTRAL_INSTANT} > ingested_at) AS fast_clock, concat_ws(',', {_FAULTS}) AS faults
+FROM (SELECT *, lag(latitude) OVER bus AS lat, lag(longitude) OVER bus AS lon, lag({sql.HAS_FIX}) OVER bus AS had_fix,
+             pattern_dist_ft = lag(pattern_dist_ft) OVER bus
+             AND vehicle_timestamp <= lag(vehicle_timestamp) OVER bus + INTERVAL 900 SECOND AS unchanged
+      FROM {sql.IDENTIFIED} WINDOW bus AS {sql.BY_VEHICLE})
+GROUP BY vehicle_id"""
+
+
+def late_data_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes and hours whose figures late readings changed, to show how far a fresh hour can be trusted."""
+    return quality.restatements(read_positions(spark, data_dir, through="is_delayed"))
+
+
+RESTATEMENTS_SQL = f"""
+WITH in_time AS (
+    SELECT * FROM {sql.IDENTIFIED} WHERE ingested_at <= date_trunc('hour', {sql.CENTRAL_INSTANT}) + INTERVAL 70 MINUTE)
+SELECT b.hour, b.route,
+       coalesce(a.observation_count, 0) AS first_observation_count, b.observation_count AS final_observation_count,
+       a.avg_speed_mph AS first_avg_speed_mph, b.avg_speed_mph AS final_avg_speed_mph,
+       a.delay_rate_pct AS first_delay_rate_pct, b.delay_rate_pct AS final_delay_rate_pct
+FROM {sql.figures(sql.IDENTIFIED)} b
+LEFT JOIN {sql.figures("in_time")} a ON a.hour = b.hour AND a.route IS NOT DISTINCT FROM b.route
+WHERE first_observation_count <> final_observation_count OR first_avg_speed_mph IS DISTINCT FROM final_avg_speed_mph"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse.analytics import moves, service, trips
+from routepulse.analytics import crowding, moves, service, trips
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.inputs import read_positions
+from routepulse.sources.feed import read_feed
 
 
 def travel_speed_with_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +154,49 @@ SELECT route, "day", count(*) AS peak_buses, peak_at
 FROM (SELECT DISTINCT route, "day", since AS peak_at FROM stays) JOIN stays USING (route, "day")
 WHERE since <= peak_at AND peak_at < until GROUP BY route, "day", peak_at
 QUALIFY row_number() OVER (PARTITION BY route, "day" ORDER BY count(*) DESC, peak_at) = 1"""
+
+
+def route_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of more than half an hour in which a route had no bus reporting."""
+    return service.service_gaps(read_positions(spark, data_dir, through="route"))
+
+
+SERVICE_GAPS_SQL = f"""
+SELECT route, lag(vehicle_timestamp) OVER along AS gap_start, vehicle_timestamp AS gap_end,
+       date_diff('second', lag(instant) OVER along, instant) AS gap_sec
+FROM (SELECT *, {sql.CENTRAL_INSTANT} AS instant FROM {sql.IDENTIFIED} WHERE route IS NOT NULL)
+WINDOW along AS (PARTITION BY route ORDER BY instant, vehicle_timestamp) QUALIFY gap_sec > 1800"""
+
+
+def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a bus that ends a trip delayed also begins its next one delayed, by pair of routes."""
+    return trips.delay_carryover(read_positions(spark, data_dir, through="trip_id"))
+
+
+DELAY_CARRYOVER_SQL = f"""
+SELECT from_route, route AS to_route, count(*) AS turnarounds, count(*) FILTER (was_delayed) AS arrived_delayed,
+       count(*) FILTER (is_delayed) AS left_delayed, count(*) FILTER (was_delayed AND is_delayed) AS carried_over,
+       100 * carried_over / nullif(arrived_delayed, 0) AS carryover_pct
+FROM (SELECT *, lag(route) OVER bus AS from_route, lag(is_delayed) OVER bus AS was_delayed
+      FROM {sql.IDENTIFIED} WHERE trip_id <> 'N/A' WINDOW bus AS {sql.BY_VEHICLE}
+      QUALIFY trip_id <> lag(trip_id) OVER bus
+              AND vehicle_timestamp <= lag(vehicle_timestamp) OVER bus + INTERVAL 30 MINUTE)
+GROUP BY 1, 2"""
+
+
+def route_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each route's buses were in each hour, read from the raw bodies."""
+    return crowding.hourly_crowding(read_feed(spark, data_dir, "raw_vehicles"))
+
+
+CROWDING_SQL = f"""
+WITH reports AS (
+    SELECT ingested_at, entry->>'vid' AS bus, {sql.TYPED_FIELDS["tmstmp"]} AS seen, entry->>'rt' AS route,
+           entry->>'load' AS fill
+    FROM {sql.entries(sql.RAW_VEHICLES, "vehicle")})
+SELECT route, date_trunc('hour', seen) AS "hour", count(*) FILTER (fill = 'LOW') AS low_readings,
+       count(*) FILTER (fill = 'HALF') AS half_readings, count(*) FILTER (fill = 'FULL') AS full_readings,
+       100 * full_readings / count(*) AS full_pct
+FROM (SELECT * FROM reports WHERE fill IN ('LOW', 'HALF', 'FULL') AND bus IS NOT NULL AND seen IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY bus, seen ORDER BY ingested_at, route NULLS FIRST, fill) = 1)
+GROUP BY 1, 2"""

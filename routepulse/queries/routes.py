@@ -52,3 +52,18 @@ reach(origin, here) AS (SELECT route, route FROM service UNION SELECT origin, th
 SELECT origin AS route, min(here) AS pool_id, count(DISTINCT here) AS pool_routes,
        count(DISTINCT vehicle_id) AS pool_vehicles
 FROM reach JOIN service ON here = service.route GROUP BY origin"""
+
+
+def route_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted route ids that buses send, and the listed id that each one most likely means."""
+    positions = read_positions(spark, data_dir, through="route")
+    return route_usage.route_id_corrections(positions, read_feed(spark, data_dir, "stored_routes"))
+
+
+_SPELLING = r"regexp_replace(upper(regexp_replace({}, '\s', '', 'g')), '^0+(\d)', '\1')"
+ROUTE_ID_CORRECTIONS_SQL = f"""
+SELECT route, (SELECT min(route_id) FROM stored_routes
+               WHERE {_SPELLING.format("route_id")} = {_SPELLING.format("route")}
+               HAVING count(DISTINCT route_id) = 1) AS listed_id,
+       readings, vehicles, last_seen
+FROM ({ROUTE_COVERAGE_SQL}) WHERE listed_times = 0"""

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams take a checkpoint per batch; Spark removes each once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache holds, so a stream would compile them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression is a large share of a short job's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -317,6 +317,7 @@ class DailyTable(Table):
         partition = "PARTITION (service_day = NULL)" if day is None else f"PARTITION (service_day = DATE '{day}')"
         nothing = self._no_rows(self.read().schema)
         self.spark.sql(f"INSERT {self._overwrite('static')} {partition} SELECT * FROM {{rows}}", rows=nothing)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def _distinct_days(self) -> Column:
         # Wrapped in a struct because collect_set skips nulls. The calendar bounds the set.

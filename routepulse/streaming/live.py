@@ -59,7 +59,7 @@ def update_last_positions(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def update_delay_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Remember the first flag of each reading in ``batch``, and judge the windows of its days afresh."""
+    """Remember the first flag of each reading in ``batch``, and count the windows of its days afresh."""
     flags = warehouse.delay_flags
     first = identified(first_readings(batch, through="is_delayed")).select(*flags.schema.fieldNames())
     merge = flags.insert_new(first, schemas.POSITION_KEY)

@@ -79,6 +79,8 @@ def _sometimes(rng: random.Random, usual, odd: list, share: float = 0.05):
 
 def _readings(rng: random.Random) -> list[dict]:
     rows = [row for vehicle in VEHICLES for shift in SHIFTS for row in _shift(rng, vehicle, at(shift))]
+    # A well-filled last hour, so that the rankings have something to rank.
+    rows += [{**row, "vehicle_timestamp": at(f"11-05 09:{rng.randrange(60):02}")} for row in rng.sample(rows, 120)]
     for row in rng.choices(rows, k=200):
         other = rng.choice(rows)
         changes = {name: other[name] for name in rng.sample(list(row)[3:], rng.randrange(3))}
@@ -121,7 +123,8 @@ def _raw_vehicles(rng: random.Random, readings: list[dict]) -> list[dict]:
     time, rows = at("11-04 23:00"), []
     for raw_json in rng.sample(bodies[::2], len(bodies[::2])) + bodies[1::2]:
         time += timedelta(seconds=rng.choice([0, 0, 150, 225, 225.000001, 375, 90_000]))
-        rows.append(envelope(time, raw_json, _sometimes(rng, "getvehicles", ["GetVehicles"]), rng.choice(["200", None])))
+        endpoint = _sometimes(rng, "getvehicles", ["GetVehicles"])
+        rows.append(envelope(time, raw_json, endpoint, rng.choice(["200", None])))
     return rows + rows[:4] + [envelope(time, raw_json) for raw_json in BODIES_WITHOUT_ENTRIES for _ in range(2)]
 
 
@@ -138,6 +141,7 @@ def _entry(rng: random.Random, row: dict) -> dict:
         "pdist": distance if distance is not None and math.isfinite(distance) else None,
         "dly": row["is_delayed"],
         "tatripid": row["trip_id"],
+        "load": rng.choice(["LOW", "HALF", "FULL", "full", None]),
     }
     if rng.random() < 0.6:
         field = rng.choice(list(ODD_FIELDS))

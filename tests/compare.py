@@ -29,7 +29,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for place, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _same(got, wanted), (name, actual.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist())
+                assert _same(got, wanted), (name, *(table.slice(place, 1).to_pylist() for table in (actual, expected)))
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:

@@ -127,7 +127,8 @@ def test_a_path_is_learned_through_noise_and_only_real_departures_are_flagged(sp
             aside = 1500 if bus == 0 and step in (1, 2) else 30_000 if (bus, step) == (1, 3) else 0
             reported = 15_000 if (bus, step) == (2, 1) else distance
             sign = rng.choice(["Harbour", "HARBOUR "])
-            rows.append(reading(str(bus), f"08:{5 * step:02}", reported, destination=sign, **on_the_road(distance, aside, rng)))
+            fix = on_the_road(distance, aside, rng)
+            rows.append(reading(str(bus), f"08:{5 * step:02}", reported, destination=sign, **fix))
     rows += [reading("lost", "08:00", 500, destination="Harbour", latitude=0.0, longitude=0.0)]
     rows += [reading("spike", "08:00", math.inf, destination="Harbour", **on_the_road(500))]
 
@@ -153,14 +154,15 @@ def test_terminals_and_a_timing_point_are_found_but_random_jams_are_not(spark, t
                 time += timedelta(minutes=5)
                 rows.append(reading(bus, time, None, trip_id=str(trip), **on_the_road(distance, rng=rng)))
 
-    sites = models.infer_layover_sites(spark, write_exports(tmp_path, vehicle_readings=rows)).orderBy("latitude").collect()
+    data_dir = write_exports(tmp_path, vehicle_readings=rows)
+    sites = models.infer_layover_sites(spark, data_dir).orderBy("latitude").collect()
     assert [(site.kind, site.stops, site.vehicles, site.mean_wait_sec) for site in sites] == [
         ("terminal", 18, 3, 600),
         ("waiting_place", 36, 3, 300),
         ("terminal", 18, 3, 600),
     ]
     for site, distance in zip(sites, (0, 6000, 20_000)):
-        assert {"latitude": site.latitude, "longitude": site.longitude} == pytest.approx(on_the_road(distance), abs=1e-4)
+        assert [site.latitude, site.longitude] == pytest.approx(list(on_the_road(distance).values()), abs=1e-4)
 
 
 def test_layover_sites_agree_with_the_bays_that_the_feed_names(spark, exports):

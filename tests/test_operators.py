@@ -45,7 +45,9 @@ def in_order(series: dict):
 @given(SERIES, st.sampled_from([1, 7, 25, None]))
 def test_the_previous_row_is_found_across_blocks_and_gaps(spark, series, block_sec):
     series = {**series, ("hot", None): 5, ("hot", 10**6): None}
-    expected = {(key, *row, *before) for key, rows in in_order(series) for before, row in zip([(None, None), *rows], rows)}
+    expected = set()
+    for key, rows in in_order(series):
+        expected |= {(key, *row, *before) for before, row in zip([(None, None), *rows], rows)}
 
     paired = with_previous(timed(spark, series), ["key"], "time", ["value"], block_sec=block_sec)
     actual = values(with_fields(paired, "", "previous."))
@@ -83,7 +85,8 @@ def test_runs_are_joined_across_blocks(spark, series, block_sec, max_gap, min_si
                 expected.add((key, value, seconds[0], seconds[-1], len(seconds), next_seconds[0], next_value))
 
     size = {"size": Measure(F.sum, F.lit(1))}
-    runs = find_runs(timed(spark, series), ["key"], "time", "value", max_gap, size, F.col("size") >= min_size, block_sec)
+    keep = F.col("size") >= min_size
+    runs = find_runs(timed(spark, series), ["key"], "time", "value", max_gap, size, keep, block_sec)
     start, end, following = (F.unix_seconds(name) for name in ("run_start", "run_end", "next_run.run_start"))
     actual = values(runs.select("key", "value", start, end, "size", following, F.col("next_run.value").alias("next")))
     assert len(actual) == len(expected) and set(actual) == expected
@@ -97,7 +100,8 @@ def test_as_of_join_finds_the_version_in_force(spark, events, versions, block_se
         since = max((start for owner, start in versions if owner == key and start <= second), default=None)
         expected.add((key, second, since, versions.get((key, since))))
 
-    joined = join_as_of(timed(spark, events), timed(spark, versions, "since", "name"), ["key"], "time", "since", block_sec)
+    history = timed(spark, versions, "since", "name")
+    joined = join_as_of(timed(spark, events), history, ["key"], "time", "since", block_sec)
     actual = values(joined.select("key", F.unix_seconds("time"), F.unix_seconds("since"), "name"))
     assert len(actual) == len(expected) and set(actual) == expected
 
@@ -128,7 +132,9 @@ def test_cheapest_paths_may_leave_a_tile_and_come_back(spark):
     rng = random.Random(3)
     cells = [(y, x) for y in range(-6, 6) for x in range(-6, 6)]
     links = [
-        (y, x, y + rng.randint(-2, 2), x + rng.randint(-2, 2), rng.choice([0, 1, 5, 60])) for y, x in cells for _ in range(4)
+        (y, x, y + rng.randint(-2, 2), x + rng.randint(-2, 2), rng.choice([0, 1, 5, 60]))
+        for y, x in cells
+        for _ in range(4)
     ]
     expected = {(0, 0): 0}
     for _ in cells:

@@ -68,7 +68,8 @@ def test_only_a_list_or_a_lone_object_gives_readings(spark):
     [
         ("pdist", "pattern_dist_ft", [(12, 12.0), ("12", None), ("NaN", None)]),
         ("dly", "is_delayed", [(True, True), ("true", None)]),
-        ("lat", "latitude", [(" 41.5 ", 41.5), (41.5, 41.5), ("-4e1", -40.0), ("x", None), ("NaN", None), ("1f", None)]),
+        ("lat", "latitude", [(" 41.5 ", 41.5), (41.5, 41.5), ("-4e1", -40.0)]),
+        ("lat", "latitude", [("x", None), ("NaN", None), ("1f", None)]),
         ("hdg", "heading_degrees", [(" -7 ", -7), (400, 400), ("12.5", None), ("12.0", None), ("4294967296", None)]),
         ("tmstmp", "vehicle_timestamp", [("20240229 23:59", at("02-29 23:59")), ("20240230 08:00", None)]),
         ("tmstmp", "vehicle_timestamp", [("20240101 08:05:30", None), ("20240101 08:05\n", None)]),
@@ -90,7 +91,7 @@ def test_source_zone_turns_wall_times_into_instants(spark):
 
 
 def test_the_first_poll_wins_over_a_correction(spark):
-    readings = frame(spark, [reading("A", "08:00", 1.0, ingested="08:10"), reading("A", "08:00", 2.0, ingested="08:05")])
+    readings = frame(spark, [reading("A", "08:00", 1, ingested="08:10"), reading("A", "08:00", 2, ingested="08:05")])
     assert values(first_readings(readings), "pattern_dist_ft") == [2.0]
 
 

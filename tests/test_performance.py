@@ -41,7 +41,7 @@ def gold(spark, positions, routes):
 
 def gaining(*feet: float) -> list[dict]:
     """One bus for each gain over five minutes, in which 440 feet make one mph."""
-    return [reading(str(bus), time, at_ft) for bus, gain in enumerate(feet) for time, at_ft in [("08:00", 0), ("08:05", gain)]]
+    return [reading(str(bus), *seen) for bus, gain in enumerate(feet) for seen in [("08:00", 0), ("08:05", gain)]]
 
 
 def test_speed_is_null_for_first_standing_and_backward_readings(positions):
@@ -91,7 +91,8 @@ def test_rankings_put_missing_speeds_first_and_break_ties_by_route(gold):
     assert values(reports.slowest_routes(latest), "route") == ["9", "36", "22"]
     assert values(reports.busiest_routes(latest, limit=2), "route") == ["22", "36"]
     assert values(reports.most_delayed_routes(latest, limit=2, min_observations=1), "route") == ["22", "36"]
-    assert values(reports.speed_ranking(latest, min_observations=1), "rank", "route") == [(1, "9"), (2, "36"), (3, "22")]
+    ranking = reports.speed_ranking(latest, min_observations=1)
+    assert values(ranking, "rank", "route") == [(1, "9"), (2, "36"), (3, "22")]
 
 
 def test_a_thin_latest_hour_does_not_fall_back_to_an_earlier_one(gold):

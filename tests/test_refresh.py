@@ -4,12 +4,12 @@ import pytest
 
 from routepulse import schemas
 from routepulse.plans.dashboard import panel_table, publish_dashboard
+from routepulse.plans.gold import rebuild_gold
 from routepulse.plans.refresh import catch_up, refresh
 from routepulse.plans.sql import run_sql
 from routepulse.plans.stage import StagingRules, UntypableValuesError
 from routepulse.queries import dashboard, gold
 from routepulse.queries.inputs import IMPORTABLE, scratch_warehouse
-from routepulse.plans.gold import rebuild_gold
 from routepulse.sources.feed import read_feed
 from routepulse.sources.ledger import LoadLedger
 from routepulse.transforms.performance import route_performance
@@ -25,11 +25,13 @@ def deliver(warehouse, time, *entries):
 
 
 def list_routes(warehouse, row):
-    warehouse.raw_routes.append_once(frame(warehouse.spark, [row], schemas.ENVELOPE), f"list-{len(warehouse.raw_routes.loads())}")
+    rows = frame(warehouse.spark, [row], schemas.ENVELOPE)
+    warehouse.raw_routes.append_once(rows, f"list-{len(warehouse.raw_routes.loads())}")
 
 
 def assert_gold_equals_a_rebuild(warehouse):
-    assert_same_rows(warehouse.performance.read(), route_performance(warehouse.positions.read(), warehouse.routes.read()))
+    rebuilt = route_performance(warehouse.positions.read(), warehouse.routes.read())
+    assert_same_rows(warehouse.performance.read(), rebuilt)
 
 
 def gold_files(warehouse) -> dict[str, str]:

@@ -34,7 +34,13 @@ def shuffled_rows(steps: list) -> list[int]:
 
 @pytest.mark.parametrize(
     "job",
-    [gold.derive_speed, dashboard.network_trend, speeds.route_slowdowns, operations.trip_summaries, operations.standstills],
+    [
+        gold.derive_speed,
+        dashboard.network_trend,
+        speeds.route_slowdowns,
+        operations.trip_summaries,
+        operations.standstills,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_readings_are_scanned_once_and_stay_in_the_jvm(job, spark, small_exports):
@@ -56,7 +62,7 @@ def test_planning_requests_needs_no_shuffle(spark, small_exports):
 
 def test_copies_of_one_reading_are_reduced_before_the_shuffle(spark):
     template = frame(spark, [reading("hot", "08:00")])
-    constant = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(template.schema, template.first())}
+    constant = {name: F.lit(value).cast(kind) for (name, kind), value in zip(template.dtypes, template.first())}
     copies = spark.range(50_000, numPartitions=4).withColumns({**constant, "pattern_dist_ft": F.col("id") * 1.0})
     assert shuffled_rows(executed_steps(first_readings(copies))) == [4]
 
@@ -69,14 +75,14 @@ def test_one_bus_with_all_the_readings_is_spread_over_the_tasks(spark):
         F.timestamp_seconds(F.col("id") * 60).alias("vehicle_timestamp"),
         (F.col("id") * 88.0).alias("pattern_dist_ft"),
     )
-    tasks = with_speed(readings).groupBy(F.spark_partition_id()).agg(F.sum("derived_speed_mph").alias("speeds")).collect()
+    by_task = with_speed(readings).groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.sum("derived_speed_mph").alias("speeds")).collect()
     assert sum(task.speeds for task in tasks) == 100_000 - 2
     assert max(task.speeds for task in tasks) < 25_000
 
 
-def test_a_merge_does_not_open_the_files_of_other_days(spark, warehouse):
+def test_reading_a_day_does_not_open_the_files_of_other_days(spark, warehouse):
     warehouse.positions.append(frame(spark, [reading("A", f"01-0{day} 08:00") for day in range(1, 6)]))
-    (scan,) = [
-        step for step in executed_steps(warehouse.positions.read_days({at("08:00").date()})) if "Scan" in step.nodeName()
-    ]
+    steps = executed_steps(warehouse.positions.read_days({at("08:00").date()}))
+    (scan,) = [step for step in steps if "Scan" in step.nodeName()]
     assert scan.metrics().apply("numFiles").value() == 1

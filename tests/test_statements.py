@@ -62,9 +62,12 @@ STATEMENTS = {
     monitoring.stage_merge_audit: monitoring.MERGE_AUDIT_SQL,
     monitoring.speed_source_comparison: monitoring.SPEED_SOURCE_COMPARISON_SQL,
     monitoring.gps_jumps: monitoring.GPS_JUMPS_SQL,
+    monitoring.vehicle_equipment_health: monitoring.EQUIPMENT_HEALTH_SQL,
+    monitoring.late_data_restatements: monitoring.RESTATEMENTS_SQL,
     routes.route_coverage: routes.ROUTE_COVERAGE_SQL,
     routes.route_names_as_of: routes.HISTORIC_NAME_ACTIVITY_SQL,
     routes.interlined_route_groups: routes.INTERLINED_POOLS_SQL,
+    routes.route_id_corrections: routes.ROUTE_ID_CORRECTIONS_SQL,
     speeds.performance_rollup: speeds.PERFORMANCE_ROLLUP_SQL,
     speeds.weekly_speed_profile: speeds.WEEKLY_PROFILE_SQL,
     speeds.route_speed_change: speeds.SPEED_CHANGES_SQL,
@@ -80,6 +83,9 @@ STATEMENTS = {
     operations.headway_regularity: operations.HEADWAYS_SQL,
     operations.bus_bunching: operations.BUNCHING_SQL,
     operations.peak_fleet: operations.PEAK_FLEET_SQL,
+    operations.route_service_gaps: operations.SERVICE_GAPS_SQL,
+    operations.delay_carryover: operations.DELAY_CARRYOVER_SQL,
+    operations.route_crowding: operations.CROWDING_SQL,
     city_map.congestion_zones: city_map.CONGESTION_ZONES_SQL,
     city_map.hub_travel_times: city_map.HUB_TRAVEL_TIMES_SQL,
 }
@@ -100,5 +106,7 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_result_of_its_statement(job, data_dir, results):
-    assert_same_rows(results[job].result(), run_duckdb(STATEMENTS[job], data_dir), ordered=job in IN_ORDER)
+def test_job_gives_the_result_of_its_statement(job, data_dir, results, empty_exports):
+    expected = run_duckdb(STATEMENTS[job], data_dir)
+    assert_same_rows(results[job].result(), expected, ordered=job in IN_ORDER)
+    assert expected.num_rows or data_dir == empty_exports

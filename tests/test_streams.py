@@ -95,7 +95,7 @@ def test_a_late_reading_revises_two_hours_even_if_the_stream_dies_after_staging_
 
 def test_last_positions_ignore_older_readings_and_prefer_the_earlier_poll(warehouse, inbox_for):
     inbox = inbox_for(live.stream_last_positions, schemas.POSITION)
-    inbox.deliver(reading("A", "08:00", 1), reading("B", "01-02 08:00", 1, ingested="09:00"), reading("C", "01-02 08:00", 1))
+    inbox.deliver(reading("A", "08:00", 1), *(reading(bus, "01-02 08:00", 1, ingested="09:00") for bus in "BC"))
     inbox.deliver(
         reading("A", "01-03 08:00", 2),
         reading("B", "01-02 08:00", 2, ingested="08:00"),
@@ -103,7 +103,8 @@ def test_last_positions_ignore_older_readings_and_prefer_the_earlier_poll(wareho
         reading(None, "01-09 08:00", 2),
         crashing_after=[warehouse.last_positions],
     )
-    assert sorted(values(warehouse.last_positions.read(), "vehicle_id", "pattern_dist_ft")) == [("A", 2), ("B", 2), ("C", 1)]
+    last_seen = values(warehouse.last_positions.read(), "vehicle_id", "pattern_dist_ft")
+    assert sorted(last_seen) == [("A", 2), ("B", 2), ("C", 1)]
 
 
 def test_late_readings_withdraw_alerts_also_across_midnight(warehouse, inbox_for):
