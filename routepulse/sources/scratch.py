@@ -31,12 +31,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` exists, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 class Tally:
     """Aggregates gathered while ``rows`` are being written, which saves a second pass over them."""
 

@@ -17,7 +17,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from routepulse.functions.times import date_literal, day_of
 from routepulse.operators.joins import join_null_safe
-from routepulse.sources.scratch import Tally, checkpointed, folder_exists
+from routepulse.sources.folders import folder_exists, make_folder
+from routepulse.sources.scratch import Tally, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -166,6 +167,7 @@ class Table:
 
     def _register(self, schema: StructType) -> None:
         self.namespace.create()
+        make_folder(self.spark, self._new_location)
         layout = "".join(f" PARTITIONED BY ({field.name})" for field in self.partitioning)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self._stored_schema(schema).toDDL()}) "
