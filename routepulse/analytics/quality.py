@@ -19,18 +19,18 @@ _CLEARLY_MOVED_MILES = 0.1
 
 
 def ignored_corrections(readings: DataFrame) -> DataFrame:
-    """The positions that were sent in more than one version, and the columns in which these differ."""
+    """The positions that were sent in more than one version, and the columns in which these differ.
+
+    Both steps are aggregates, so a position may have any number of copies and of versions.
+    """
     values = [name for name in schemas.POSITION.fieldNames() if name not in ("ingested_at", *schemas.POSITION_KEY)]
 
     def differs(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
+        # A 64-bit hash stands in for the value: it covers null, and spares Spark the sort that text would need.
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
-    # Few positions are sent twice, and finding them takes only the key; just those are compared in full.
-    repeated = readings.groupBy(*schemas.POSITION_KEY).count().where(F.col("count") > 1)
     versions = (
         identified(readings)
-        .join(repeated, list(schemas.POSITION_KEY), "left_semi")
         .groupBy(*schemas.POSITION_KEY, *values)
         .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
     )

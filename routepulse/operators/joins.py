@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.times import DAY_SEC, slot_number
 
+# At eight bytes a hash, this many make a broadcast of 16 MB before overhead.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equal ``keys`` in which null matches null."""
@@ -15,6 +18,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def without_stored_keys(batch: DataFrame, batch_size: int, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch``, which has ``batch_size`` of them, whose key is not in ``stored``.
+
+    An anti join cannot broadcast its left side, so a small batch would still shuffle every stored
+    key. If the batch is small enough, the hashes of its keys thin those out first, where they lie.
+    """
+    stored = stored.select(*keys)
+    if batch_size <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return join_null_safe(batch, stored, keys, "left_anti")
+
+
 def join_as_of(
     events: DataFrame,
     versions: DataFrame,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.payloads import redact_keys
 from routepulse.operators.parallelism import side_by_side
+from routepulse.sources.daily import DailyTable, Days
+from routepulse.sources.loads import LoadTable
 from routepulse.sources.scratch import checkpointed
-from routepulse.sources.tables import DailyTable, Days, LoadTable
 from routepulse.sources.warehouse import Warehouse
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from routepulse.plans.gold import rebuild_gold, refresh_changed_hours
 from routepulse.plans.ingest import land_routes, land_vehicles
 from routepulse.plans.stage import NOTHING_STAGED, StagingRules, stage_positions, stage_routes
-from routepulse.sources.ledger import LoadLedger
+from routepulse.sources.loads import LoadLedger
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms.routes import latest_snapshot
 

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame
 from routepulse.sources.warehouse import Warehouse
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the tables available in this session as ``positions``, ``routes`` and ``gold``."""
-    views = {"positions": warehouse.positions, "routes": warehouse.routes, "gold": warehouse.performance}
-    for name, table in views.items():
-        table.read().createOrReplaceTempView(name)
+def register_views(positions: DataFrame, routes: DataFrame, gold: DataFrame) -> None:
+    """Make the three available to SQL in their session, under the names of these arguments."""
+    for name, rows in {"positions": positions, "routes": routes, "gold": gold}.items():
+        rows.createOrReplaceTempView(name)
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Answer ``statement``, which may use the three views."""
-    register_views(warehouse)
+    """Answer ``statement``, in which the stored tables are ``positions``, ``routes`` and ``gold``."""
+    register_views(warehouse.positions.read(), warehouse.routes.read(), warehouse.performance.read())
     return warehouse.spark.sql(statement)

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from routepulse import schemas
 from routepulse.plans.gold import rebuild_gold
 from routepulse.plans.refresh import catch_up, refresh
-from routepulse.plans.sql import run_sql
+from routepulse.plans.sql import register_views
 from routepulse.plans.status import table_status
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.ingest import ALL_ROUTE_ENVELOPES_SQL, ALL_VEHICLE_ENVELOPES_SQL
 from routepulse.queries.inputs import CAPTURE_LOAD, IMPORTABLE, read_positions, scratch_warehouse
 from routepulse.sources.feed import read_feed
+from routepulse.sources.scratch import checkpointed
+from routepulse.transforms.performance import route_performance
 from routepulse.transforms.positions import identified
 from routepulse.transforms.speed import with_local_time_speed, with_speed
 
-_STAGED = ("vehicle_readings", "stored_routes")
-
 
 def derive_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's speed, from the distance gained since the bus's previous reading."""
@@ -48,7 +48,7 @@ FROM {sql.speeds("timed", "reading_utc")}"""
 
 def gold_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of hourly figures per route, rebuilt from the staged tables."""
-    warehouse = scratch_warehouse(spark, data_dir, *_STAGED)
+    warehouse = scratch_warehouse(spark, data_dir, "vehicle_readings", "stored_routes")
     rebuild_gold(warehouse)
     return warehouse.performance.read()
 
@@ -56,11 +56,14 @@ def gold_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 ROUTE_PERFORMANCE_SQL = f"SELECT * FROM {sql.GOLD}"
 
 
-def latest_hour_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows of the latest hour, asked for in SQL as an analyst would."""
-    warehouse = scratch_warehouse(spark, data_dir, *_STAGED)
-    rebuild_gold(warehouse)
-    return run_sql(warehouse, "SELECT * FROM gold WHERE hour = (SELECT max(hour) FROM gold)")
+def latest_hour_sql(
+    spark: SparkSession, data_dir: str, statement: str = "SELECT * FROM gold WHERE hour = (SELECT max(hour) FROM gold)"
+) -> DataFrame:
+    """An analyst's ``statement`` over the views positions, routes and gold; by default, the latest hour's rows."""
+    routes = read_feed(spark, data_dir, "stored_routes")
+    gold, _ = checkpointed(route_performance(read_positions(spark, data_dir, through="is_delayed"), routes))
+    register_views(read_positions(spark, data_dir), routes, gold)
+    return spark.sql(statement)
 
 
 LATEST_HOUR_SQL = f'SELECT * FROM {sql.GOLD} QUALIFY "hour" = max("hour") OVER ()'

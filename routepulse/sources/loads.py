@@ -1,0 +1,75 @@
+"""Append-only tables that are written one delivery at a time, and the record of which deliveries are done."""
+
+from collections.abc import Collection, Mapping, Set
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
+
+from routepulse.sources.tables import Table, plain_name
+
+# Every refresh adds a file to the ledger; beyond this many they are packed into one.
+_MAX_FILES = 100
+
+
+class LoadTable(Table):
+    """A log partitioned by load: the caller's name for one delivery of rows.
+
+    Rows have no key and may repeat, so only the load can tell a retry from new data.
+    """
+
+    partitioning = (StructField("load_id", StringType()),)
+
+    def loads(self) -> list[str]:
+        """The names of all stored loads, from the catalog."""
+        return self._partition_values()
+
+    def read_loads(self, load_ids: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all loads, each with its ``load_id``. The files of other loads are not opened."""
+        return self._scan() if load_ids is None else self._scan().where(F.col("load_id").isin(list(load_ids)))
+
+    def append_once(self, rows: DataFrame, load_id: str) -> int:
+        """Append ``rows`` as one load and return how many were added.
+
+        A load id must always come with the same rows. If the load was attempted before, only the
+        rows that it still lacks are added, counting repeats. Stored rows are never touched.
+        """
+        self.create(rows.schema)
+        if self._adopt_partitions([plain_name(load_id)]):
+            self._widen(rows.schema)
+            landed = self.read_loads([load_id]).select(*rows.columns)
+            if landed.count() == rows.count():
+                return 0
+            rows = rows.exceptAll(landed)
+        return self.append(rows.withColumn("load_id", F.lit(load_id)))
+
+    def rewrite_loads(self, rows: DataFrame) -> int:
+        """Replace the loads that occur in the ``load_id`` of ``rows``; other loads keep their files."""
+        return self._insert(rows, self._overwrite("dynamic"))["rows"]
+
+
+class LoadLedger:
+    """The finished loads, kept in a table with one short row per delivery, like a catalog's partitions.
+
+    It only saves work: if it were lost, old loads would be merged again, to no effect.
+    """
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._finished = {tuple(row) for row in table.read().collect()} if table.exists() else set()
+
+    def unfinished(self, raw: LoadTable) -> set[str]:
+        """The loads of ``raw`` that have not been recorded here."""
+        return {load_id for load_id in raw.loads() if (raw.short_name, load_id) not in self._finished}
+
+    def finish(self, loads: Mapping[LoadTable, Set[str]]) -> None:
+        """Record some loads."""
+        added = {(raw.short_name, load_id) for raw, load_ids in loads.items() for load_id in load_ids}
+        if not added:
+            return
+        rows = pa.table(list(zip(*added)), names=self._table.schema.fieldNames())
+        self._table.append(self._table.spark.createDataFrame(rows).coalesce(1))
+        self._finished |= added
+        if len(self._table.read().inputFiles()) > _MAX_FILES:
+            self._table.replace(self._table.read().coalesce(1))

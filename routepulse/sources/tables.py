@@ -6,24 +6,19 @@ every write here can also be repeated after the whole application has failed.
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from routepulse.functions.times import date_literal, day_of
-from routepulse.operators.joins import join_null_safe
 from routepulse.sources.folders import folder_exists, make_folder
 from routepulse.sources.scratch import Tally, checkpointed
 
 log = logging.getLogger(__name__)
 
-Days = Collection[date | None]
-
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_][A-Za-z0-9_.-]*")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -142,6 +137,7 @@ class Table:
         return self.spark.table(self.name)
 
     def _insert(self, rows: DataFrame, target: str, **aggregates: Column) -> dict:
+        """Run ``INSERT target``, matching columns by name. Returns the number of ``rows`` and the aggregates."""
         required = [field.name for field in self.schema or () if not field.nullable]
         checked = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required}
         tally = Tally(self._arrange(rows.withColumns(checked)), rows=F.count("*"), **aggregates)
@@ -155,6 +151,7 @@ class Table:
         return seen
 
     def _overwrite(self, mode: str) -> str:
+        """The mode is set per statement, since the session's own setting is shared with other threads."""
         return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
 
     def _no_rows(self, schema: StructType) -> DataFrame:
@@ -198,136 +195,24 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return [row.data_type for row in details if row.col_name == "Location"][-1]
 
-    def _partition_values(self) -> list[str]:
-        if not self.exists():
-            return []
-        return [row.partition.split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-
-
-class LoadTable(Table):
-    """A log partitioned by load: the caller's name for one delivery of rows.
-
-    Rows have no key and may repeat, so only the load can tell a retry from new data.
-    """
-
-    partitioning = (StructField("load_id", StringType()),)
-
-    def loads(self) -> list[str]:
-        """The names of all stored loads, from the catalog."""
-        return self._partition_values()
-
-    def read_loads(self, load_ids: Collection[str] | None = None) -> DataFrame:
-        """The rows of some or all loads, each with its ``load_id``. The files of other loads are not opened."""
-        return self._scan() if load_ids is None else self._scan().where(F.col("load_id").isin(list(load_ids)))
-
-    def append_once(self, rows: DataFrame, load_id: str) -> int:
-        """Append ``rows`` as one load and return how many were added.
-
-        A load id must always come with the same rows. If the load was attempted before, only the
-        rows that it still lacks are added, counting repeats. Stored rows are never touched.
-        """
-        self.create(rows.schema)
-        if folder_exists(self.spark, f"{self._location()}/load_id={plain_name(load_id)}"):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")
-            self._widen(rows.schema)
-            landed = self.read_loads([load_id]).select(*rows.columns)
-            if landed.count() == rows.count():
-                return 0
-            rows = rows.exceptAll(landed)
-        return self.append(rows.withColumn("load_id", F.lit(load_id)))
-
-    def rewrite_loads(self, rows: DataFrame) -> int:
-        """Replace the loads that occur in the ``load_id`` of ``rows``; other loads keep their files."""
-        return self._insert(rows, self._overwrite("dynamic"))["rows"]
-
-
-class Merge(NamedTuple):
-    """What ``DailyTable.insert_new`` did. All but ``inserted`` stay the same when it is repeated."""
-
-    inserted: int
-    days: set[date | None]
-    offered: dict
-
-
-class DailyTable(Table):
-    """A table partitioned by the date of ``time_column``, so that updates touch only their own days."""
-
-    partitioning = (StructField("service_day", DateType()),)
-
-    def __init__(self, namespace: Namespace, table: str, schema: StructType, time_column: str):
-        super().__init__(namespace, table, schema)
-        self.time_column = time_column
-
-    def days(self) -> set[date | None]:
-        """The days that have been written, from the catalog. None stands for rows without a time."""
-        return {None if day == _NULL_PARTITION else date.fromisoformat(day) for day in self._partition_values()}
-
-    def read_days(self, days: Days) -> DataFrame:
-        """The rows of some days; the files of other days are not opened."""
-        listed = F.col("service_day").isin([date_literal(day) for day in days if day is not None])
-        if None in days:
-            listed |= F.col("service_day").isNull()
-        return self._scan().where(listed).drop("service_day")
-
-    def read_from(self, first_day: date) -> DataFrame:
-        """The rows of ``first_day`` and all later days."""
-        return self._scan().where(F.col("service_day") >= date_literal(first_day)).drop("service_day")
-
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Merge:
-        """Insert the rows whose key is not stored yet. Stored rows never change; null matches null.
-
-        ``rows`` hold each key once, and ``keys`` include the time column, so only the days of
-        ``rows`` need to be searched. ``aggregates`` are taken over all the rows offered.
-        """
-        self.create()
-        if not self.days():
-            offered = self._insert(rows, f"INTO {self.name}", days=self._distinct_days(), **aggregates)
-            return Merge(offered["rows"], _days_in(offered), offered)
-        rows, offered = checkpointed(rows, days=self._distinct_days(), **aggregates)
-        days = _days_in(offered)
-        unseen = join_null_safe(rows, self.read_days(days).select(*keys), keys, "left_anti")
-        return Merge(self.append(unseen), days, offered)
-
-    def replace_days(self, rows: DataFrame, days: Days) -> int:
-        """Make ``rows`` the whole content of ``days``, and return their number.
-
-        Spark writes them aside and swaps the days in at the end, so they may derive from this table.
-        """
-        self.create()
-        written = self._insert(rows, self._overwrite("dynamic"), days=self._distinct_days())
-        for day in (self.days() & set(days)) - _days_in(written):
-            self._empty_day(day)
-        return written["rows"]
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], retired: Column) -> None:
-        """Store ``rows`` in place of those with the same key; ``retired`` rows only remove theirs.
-
-        ``keys`` include the time column. Only the days of ``rows`` are rewritten.
-        """
-        self.create()
-        rows, seen = checkpointed(rows, days=self._distinct_days())
-        if days := _days_in(seen):
-            kept = join_null_safe(self.read_days(days), rows.select(*keys), keys, "left_anti")
-            self.replace_days(kept.unionByName(rows.where(~retired).select(*kept.columns)), days)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing merges small days and splits large ones, so files come out evenly sized.
-        dated = rows.withColumn("service_day", day_of(self.time_column))
-        return dated.hint("rebalance", "service_day")
-
-    def _empty_day(self, day: date | None) -> None:
-        partition = "PARTITION (service_day = NULL)" if day is None else f"PARTITION (service_day = DATE '{day}')"
-        nothing = self._no_rows(self.read().schema)
-        self.spark.sql(f"INSERT {self._overwrite('static')} {partition} SELECT * FROM {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
-
-    def _distinct_days(self) -> Column:
-        # Wrapped in a struct because collect_set skips nulls. The calendar bounds the set.
-        return F.collect_set(F.struct(day_of(self.time_column)))
+    def _partition(self, value: str | date | None) -> str:
+        return f"PARTITION ({self.partitioning[0].name} = {'NULL' if value is None else _quoted(str(value))})"
 
+    def _adopt_partitions(self, values: Collection[str | date | None]) -> bool:
+        """Whether any of these partitions has a folder, which is registered in case its write died before that."""
+        if not values:
+            return False
+        prefix = f"{self._location()}/{self.partitioning[0].name}="
+        found = [value for value in values if folder_exists(self.spark, f"{prefix}{value or _NULL_PARTITION}")]
+        if found:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition, found))}")
+        return bool(found)
 
-def _days_in(seen: dict) -> set[date | None]:
-    return {day for (day,) in seen["days"] or ()}
+    def _partition_values(self) -> list[str | None]:
+        if not self.exists():
+            return []
+        values = (row.partition.split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        return [None if value == _NULL_PARTITION else value for value in values]
 
 
 def _quoted(text: str) -> str:

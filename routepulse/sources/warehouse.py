@@ -5,8 +5,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 from routepulse import schemas
+from routepulse.sources.daily import DailyTable
+from routepulse.sources.loads import LoadTable
 from routepulse.sources.scratch import new_folder
-from routepulse.sources.tables import DailyTable, LoadTable, Namespace, Table
+from routepulse.sources.tables import Namespace, Table
 
 
 class Warehouse:

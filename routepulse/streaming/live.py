@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routepulse import schemas
-from routepulse.analytics.alerts import delay_alerts
+from routepulse.analytics.alerts import SLIDE_SEC, WINDOW_SEC, delay_alerts
 from routepulse.analytics.sessions import session_changes
-from routepulse.functions.times import date_literal, day_of, shifted_days
+from routepulse.functions.times import date_literal, day_of, plus_seconds, shifted_days
+from routepulse.sources.daily import days_in, distinct_days
 from routepulse.sources.warehouse import Warehouse
 from routepulse.streaming.runner import start_batches
 from routepulse.transforms.positions import first_readings, identified, last_readings
@@ -62,10 +63,10 @@ def update_delay_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Remember the first flag of each reading in ``batch``, and count the windows of its days afresh."""
     flags = warehouse.delay_flags
     first = identified(first_readings(batch, through="is_delayed")).select(*flags.schema.fieldNames())
-    merge = flags.insert_new(first, schemas.POSITION_KEY)
-
     # Windows reach across midnight: a reading may count in one that began the day before.
-    days = merge.days | shifted_days(merge.days, -1)
+    earliest_window = plus_seconds("vehicle_timestamp", SLIDE_SEC - WINDOW_SEC)
+    merge = flags.insert_new(first, schemas.POSITION_KEY, earlier_days=distinct_days(earliest_window))
+    days = merge.days | days_in(merge.offered["earlier_days"])
     if days:
         alerts = delay_alerts(flags.read_days(days | shifted_days(days, 1)))
         starts_on_these_days = day_of("window_start").isin([date_literal(day) for day in days])

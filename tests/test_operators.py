@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from routepulse.operators.components import connected_components
 from routepulse.operators.dedupe import smallest_per_key
-from routepulse.operators.joins import join_as_of, join_null_safe
+from routepulse.operators.joins import MAX_BROADCAST_KEYS, join_as_of, without_stored_keys
 from routepulse.operators.neighbours import with_close_neighbours, with_previous
 from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.operators.paths import cheapest_paths
@@ -112,9 +112,11 @@ def test_smallest_row_is_kept_whole_with_nulls_first_and_nan_last(spark):
     assert set(values(kept)) == {("a", 9.0, "y"), (None, None, "z")}
 
 
-def test_null_safe_join_matches_null_keys(spark):
-    left = spark.createDataFrame([(1, None), (None, None), (2, 2)], "a int, b int")
-    assert values(join_null_safe(left, left.where("b IS NULL"), ["a", "b"], "left_anti")) == [(2, 2)]
+@pytest.mark.parametrize("batch_size", [4, MAX_BROADCAST_KEYS + 1])
+def test_stored_keys_are_matched_exactly_with_or_without_a_broadcast(spark, batch_size):
+    batch = spark.createDataFrame([(1, None), (None, 1), (None, None), (2, 2)], "a int, b int")
+    unseen = without_stored_keys(batch, batch_size, batch.where("b IS NULL"), ["a", "b"])
+    assert set(values(unseen)) == {(None, 1), (2, 2)}
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

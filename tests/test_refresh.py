@@ -1,5 +1,10 @@
 """The batch jobs: incremental equals full, and an interrupted job can be run again."""
 
+import random
+import shutil
+import uuid
+from urllib.parse import urlparse
+
 import pytest
 
 from routepulse import schemas
@@ -11,8 +16,9 @@ from routepulse.plans.stage import StagingRules, UntypableValuesError
 from routepulse.queries import dashboard, gold
 from routepulse.queries.inputs import IMPORTABLE, scratch_warehouse
 from routepulse.sources.feed import read_feed
-from routepulse.sources.ledger import LoadLedger
+from routepulse.sources.loads import LoadLedger
 from routepulse.transforms.performance import route_performance
+from tests import awkward_feed
 from tests.builders import at, body, entry, envelope, frame, snapshot, values
 from tests.compare import assert_same_rows, run_duckdb
 from tests.faults import Crash, crash_after_write
@@ -38,9 +44,10 @@ def gold_files(warehouse) -> dict[str, str]:
     return {file.split("service_day=")[1].split("/")[0]: file for file in warehouse.performance.read().inputFiles()}
 
 
-@pytest.fixture
-def running(warehouse):
+@pytest.fixture(scope="module")
+def history(spark):
     """A warehouse that has been refreshed twice. Bus A is silent for a week while bus B runs."""
+    warehouse = Warehouse.scratch(spark)
     list_routes(warehouse, snapshot("00:00", r22="Main"))
     deliver(warehouse, "01-09 10:00", entry("A", "08:50", 0), entry("A", "01-09 09:03", 900_000))
     catch_up(warehouse)
@@ -49,7 +56,17 @@ def running(warehouse):
     return warehouse
 
 
+@pytest.fixture
+def running(history, spark, tmp_path):
+    """The files of ``history`` without its catalog entries, as a new application would find them."""
+    names = [f"{layer}_{uuid.uuid4().hex}" for layer in ("raw", "stage", "gold")]
+    for layer, name in zip((history.raw, history.stage, history.gold), names):
+        shutil.copytree(urlparse(layer.folder).path, tmp_path / name)
+    return Warehouse(spark, str(tmp_path), None, *names)
+
+
 def test_a_late_reading_rewrites_its_own_day_and_its_successors_but_no_other(running):
+    catch_up(running)
     before = gold_files(running)
     deliver(running, "01-09 10:10", entry("A", "08:58", 800_000), entry("B", "01-05 12:00", 7))
     assert catch_up(running)["stage_positions"] == 1
@@ -97,6 +114,17 @@ def test_catching_up_survives_a_crash_after_any_write(running):
         assert_gold_equals_a_rebuild(running)
 
 
+def test_increments_in_any_order_add_up_to_a_rebuild(spark, warehouse):
+    envelopes = awkward_feed.tables(seed=2)["raw_vehicles"]
+    random.Random(2).shuffle(envelopes)
+    list_routes(warehouse, snapshot("00:00", r1="Main"))
+    for number, delivery in enumerate([envelopes[:-12], envelopes[-12:-3], envelopes[-3:]]):
+        warehouse.raw_vehicles.append_once(frame(spark, delivery, schemas.ENVELOPE), str(number))
+        assert catch_up(warehouse)["stage_positions"]
+    assert_gold_equals_a_rebuild(warehouse)
+    assert sum(values(warehouse.performance.read(), "observation_count")) == warehouse.positions.read().count()
+
+
 def test_the_whole_job_survives_crashes_and_later_tasks_wait(spark, awkward_exports):
     warehouse = scratch_warehouse(spark, awkward_exports, *IMPORTABLE)
     captured = [read_feed(spark, awkward_exports, table) for table in ("api_responses", "poll_runs")]

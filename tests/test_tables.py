@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routepulse import schemas
 from routepulse.plans.ingest import land_response_files
 from routepulse.plans.maintenance import compact_days, scrub_access_keys
+from routepulse.sources import loads
 from routepulse.sources.scratch import shared_folder
 from routepulse.sources.warehouse import Warehouse
 from tests.builders import at, envelope, frame, reading, route, values
@@ -36,6 +37,17 @@ def test_a_load_that_died_while_committing_is_completed(spark, warehouse):
     assert sorted(values(raw.read(), "raw_json")) == ["a", "a", "b"]
 
 
+def test_the_ledger_keeps_its_loads_when_its_files_are_packed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "_MAX_FILES", 1)
+    raw = warehouse.raw_vehicles
+    for load_id in "abc":
+        raw.append_once(envelopes(spark, "{}"), load_id)
+    for load_id in "ab":
+        loads.LoadLedger(warehouse.finished_loads).finish({raw: {load_id}, warehouse.raw_routes: {"c"}})
+    assert loads.LoadLedger(warehouse.finished_loads).unfinished(raw) == {"c"}
+    assert len(warehouse.finished_loads.read().inputFiles()) == 1
+
+
 def test_a_new_column_comes_last_and_leaves_earlier_files_alone(spark, warehouse):
     raw = warehouse.raw_vehicles
     raw.append_once(envelopes(spark, "old"), "first")
@@ -76,6 +88,16 @@ def test_insert_new_keeps_stored_rows_and_matches_null_keys(spark, warehouse):
     assert sorted(values(warehouse.positions.read(), "pattern_dist_ft")) == [1, 1, 1, 2]
 
 
+def test_a_merge_that_died_before_registering_its_day_is_not_doubled(spark, warehouse):
+    table = warehouse.positions
+    table.create()
+    for day, time in [("2024-01-01", "08:00"), ("2024-01-02", "01-02 08:00"), ("__HIVE_DEFAULT_PARTITION__", None)]:
+        rows = [reading("A", time), reading("B", time)]
+        frame(spark, rows[:1]).write.parquet(f"{warehouse.stage.folder}/{table.short_name}/service_day={day}")
+        assert table.insert_new(frame(spark, rows), KEY).inserted == 1
+    assert table.read().count() == 6
+
+
 @pytest.mark.parametrize("session_default", ["static", "dynamic"])
 def test_replace_days_empties_and_rewrites_only_the_named_days(spark, session_default):
     session = spark.newSession()
