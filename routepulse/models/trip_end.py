@@ -20,7 +20,9 @@ _FEATURES = ["rule", "behind", "delayed", "rush"]
 
 def trip_progress(positions: DataFrame) -> DataFrame:
     """The readings of finished trips, with the seconds since the trip began and until it ended."""
-    readings = on_trips(positions).select("vehicle_id", "vehicle_timestamp", "route", "pattern_dist_ft", "is_delayed")
+    needed = ["vehicle_id", "vehicle_timestamp", "route", "pattern_dist_ft", "is_delayed"]
+    positions, _ = checkpointed(on_trips(positions).select(*needed, "destination", "trip_id"))
+    readings = positions.select(*needed)
     trips, _ = checkpointed(trip_summaries(positions).select("vehicle_id", "trip_start", "trip_end", "finished"))
     return (
         join_as_of(readings, trips, ["vehicle_id"], "vehicle_timestamp", "trip_start")

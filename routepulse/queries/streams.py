@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse import schemas
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.inputs import scratch_warehouse
 from routepulse.sources.feed import read_feed
 from routepulse.streaming import layers, live
 from routepulse.streaming.replay import replay
+from routepulse.transforms.positions import columns_through
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ SELECT * FROM {sql.IDENTIFIED} QUALIFY vehicle_timestamp = max(vehicle_timestamp
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of routes whose buses were mostly delayed during a sliding quarter of an hour."""
     warehouse = scratch_warehouse(spark, data_dir)
-    readings = read_feed(spark, data_dir, "vehicle_readings")
+    readings = read_feed(spark, data_dir, "vehicle_readings").select(*columns_through("is_delayed"))
     replay(readings, "ingested_at", partial(live.stream_delay_alerts, warehouse))
     return warehouse.delay_alerts.read()
 
@@ -84,7 +84,7 @@ GROUP BY ALL HAVING observation_count >= 5 AND 2 * delayed_obs_count >= observat
 def stream_service_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of when each bus entered and left service."""
     warehouse = scratch_warehouse(spark, data_dir)
-    readings = read_feed(spark, data_dir, "vehicle_readings").select("ingested_at", *schemas.POSITION_KEY)
+    readings = read_feed(spark, data_dir, "vehicle_readings").select(*columns_through("vehicle_timestamp"))
     replay(readings, "ingested_at", partial(live.stream_service_sessions, warehouse))
     return warehouse.service_sessions.read().drop("load_id")
 

@@ -59,7 +59,7 @@ class DailyTable(Table):
             # A first load that died may have left days that the catalog was never told about.
             self.spark.catalog.recoverPartitions(self.name)
         if not self.days():
-            offered = self._insert(rows, f"INTO {self.name}", days=distinct_days(self.time_column), **aggregates)
+            offered = self._insert(rows, self._target(), days=distinct_days(self.time_column), **aggregates)
             return Merge(offered["rows"], days_in(offered["days"]), offered)
 
         rows, offered = checkpointed(rows, rows=F.count("*"), days=distinct_days(self.time_column), **aggregates)
@@ -74,7 +74,7 @@ class DailyTable(Table):
         Spark writes them aside and swaps the days in at the end, so they may derive from this table.
         """
         self.create()
-        written = self._insert(rows, self._overwrite("dynamic"), days=distinct_days(self.time_column))
+        written = self._insert(rows, self._target(overwrite="dynamic"), days=distinct_days(self.time_column))
         for day in (self.days() & set(days)) - days_in(written["days"]):
             self._empty_day(day)
         return written["rows"]
@@ -98,7 +98,7 @@ class DailyTable(Table):
     def _empty_day(self, day: date | None) -> None:
         partition = self._partition(day)
         nothing = self._no_rows(self.read().schema)
-        self.spark.sql(f"INSERT {self._overwrite('static')} {partition} SELECT * FROM {{rows}}", rows=nothing)
+        self.spark.sql(f"INSERT {self._target(overwrite='static')} {partition} SELECT * FROM {{rows}}", rows=nothing)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
 

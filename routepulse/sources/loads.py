@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from routepulse.sources.tables import Table, plain_name
+from routepulse.sources.tables import SMALL_ROW_GROUPS, Table, plain_name
 
 # Every refresh adds a file to the ledger; beyond this many they are packed into one.
 _MAX_FILES = 100
@@ -20,6 +20,7 @@ class LoadTable(Table):
     """
 
     partitioning = (StructField("load_id", StringType()),)
+    write_options = SMALL_ROW_GROUPS
 
     def loads(self) -> list[str]:
         """The names of all stored loads, from the catalog."""
@@ -46,7 +47,7 @@ class LoadTable(Table):
 
     def rewrite_loads(self, rows: DataFrame) -> int:
         """Replace the loads that occur in the ``load_id`` of ``rows``; other loads keep their files."""
-        return self._insert(rows, self._overwrite("dynamic"))["rows"]
+        return self._insert(rows, self._target(overwrite="dynamic"))["rows"]
 
 
 class LoadLedger:

@@ -6,7 +6,7 @@ every write here can also be repeated after the whole application has failed.
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +19,9 @@ from routepulse.sources.scratch import Tally, checkpointed
 
 log = logging.getLogger(__name__)
 
+# A row group is the least that one task can read. These suit files that cost far more to process than to scan.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_][A-Za-z0-9_.-]*")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +56,7 @@ class Table:
     """An unpartitioned table. Without a declared ``schema`` it takes that of the rows first written."""
 
     partitioning: tuple[StructField, ...] = ()
+    write_options: Mapping[str, str] = {}
 
     def __init__(self, namespace: Namespace, table: str, schema: StructType | None = None):
         self.namespace = namespace
@@ -97,7 +101,7 @@ class Table:
         """
         self.create(rows.schema)
         self._widen(rows.schema)
-        return self._insert(rows, f"INTO {self.name}")["rows"]
+        return self._insert(rows, self._target())["rows"]
 
     def replace(self, rows: DataFrame) -> int:
         """Replace both rows and schema, and return the number of rows.
@@ -111,12 +115,12 @@ class Table:
                 self._redefine(rows.schema)
         else:
             self._register(rows.schema)
-        return self._insert(rows, self._overwrite("static"))["rows"]
+        return self._insert(rows, self._target(overwrite="static"))["rows"]
 
     def clear(self) -> None:
         """Leave the table without rows, if it exists."""
         if self.exists():
-            self._insert(self._no_rows(self.spark.table(self.name).schema), self._overwrite("static"))
+            self._insert(self._no_rows(self.spark.table(self.name).schema), self._target(overwrite="static"))
 
     def note(self, key: str) -> str | None:
         """The value of a table property."""
@@ -150,9 +154,14 @@ class Table:
         log.info("wrote %d rows to %s", seen["rows"], self.name)
         return seen
 
-    def _overwrite(self, mode: str) -> str:
-        """The mode is set per statement, since the session's own setting is shared with other threads."""
-        return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
+    def _target(self, overwrite: str | None = None) -> str:
+        """What follows ``INSERT``: an append, or a static or dynamic overwrite.
+
+        The mode is set per statement, since the session's own setting is shared with other threads.
+        """
+        options = {**self.write_options, "partitionOverwriteMode": overwrite or "static"}
+        listed = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in options.items())
+        return f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({listed})"
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

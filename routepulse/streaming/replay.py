@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routepulse.sources.scratch import new_folder
+from routepulse.sources.tables import SMALL_ROW_GROUPS
 from routepulse.streaming.runner import read_folder_stream
 
 
@@ -33,6 +34,6 @@ def replay(
     until = [*((time <= cut) | time.isNull() for cut in cuts), F.lit(True)]
 
     for is_after, is_until in zip(after, until):
-        history.where(is_after & is_until).write.parquet(f"{folder}/inbox", mode="append")
+        history.where(is_after & is_until).write.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/inbox", mode="append")
         stream = read_folder_stream(spark, f"{folder}/inbox", history.schema)
         start_job(stream, f"{folder}/progress").awaitTermination()

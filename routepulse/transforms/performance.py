@@ -9,6 +9,7 @@ from routepulse import schemas
 from routepulse.functions.numbers import lower_median, mean_of_tenths, rounded_ratio
 from routepulse.functions.times import DAY_SEC, HOUR_SEC, hour_of, slot_number
 from routepulse.operators.dedupe import smallest_per_key
+from routepulse.transforms.positions import columns_through
 from routepulse.transforms.speed import with_speed
 
 _NAMES = ["route_name", "route_color"]
@@ -52,20 +53,23 @@ def detach_route_names(gold: DataFrame) -> DataFrame:
 def latest_hour_performance(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """The gold rows of the newest hour, straight from readings that are not yet deduplicated.
 
-    Of all earlier history only each bus's last reading matters. Every task reduces its share to
-    that before the shuffle, so the shuffle grows with the fleet and not with the history.
+    Of all earlier history only each bus's last reading matters. A pass over ids and times finds how
+    far back those lie, so the other columns are read only from there on. Every task then reduces
+    its share before the shuffle, which grows with the fleet and not with the history.
     """
-    time = F.col("vehicle_timestamp")
-    names = schemas.POSITION.fieldNames()
-    timed = readings.select(*names[: names.index("is_delayed") + 1]).where(time.isNotNull())
+    time, in_hour = F.col("vehicle_timestamp"), F.col("time_in_hour").isNotNull()
     hour_start = readings.agg(hour_of(F.max(time))).scalar()
-    relevant = smallest_per_key(
-        timed.withColumn("time_in_hour", F.when(time >= hour_start, time)),
-        ["vehicle_id", "time_in_hour"],
-        first_by=-F.unix_micros(time),
+    marked = readings.select(*columns_through("is_delayed"), F.when(time >= hour_start, time).alias("time_in_hour"))
+    oldest_needed = (
+        marked.groupBy("vehicle_id")
+        .agg(F.min("time_in_hour").alias("time_in_hour"), F.max(F.when(~in_hour, time)).alias("time_before"))
+        .where(in_hour)
+        .agg(F.min(F.least("time_before", "time_in_hour")))
+        .scalar()
     )
-    speeds = with_speed(relevant, block_sec=None, only=F.col("time_in_hour").isNotNull())
-    return attach_route_names(hourly_figures(speeds), routes)
+    recent = marked.where(time >= oldest_needed)
+    relevant = smallest_per_key(recent, ["vehicle_id", "time_in_hour"], first_by=-F.unix_micros(time))
+    return attach_route_names(hourly_figures(with_speed(relevant, block_sec=None, only=in_hour)), routes)
 
 
 def vehicle_days(positions: DataFrame) -> DataFrame:

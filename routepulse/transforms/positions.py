@@ -71,10 +71,14 @@ def first_readings(readings: DataFrame, through: str | None = None) -> DataFrame
     ``through`` names the last column that the caller needs. Columns after it can only separate
     readings that agree on everything before, so leaving them unread does not change the result.
     """
-    names = schemas.POSITION.fieldNames()
-    needed = names if through is None else names[: names.index(through) + 1]
     # Time goes first because it tells rows apart sooner when they are sorted.
-    return smallest_per_key(readings.select(*needed), ["vehicle_timestamp", "vehicle_id"])
+    return smallest_per_key(readings.select(*columns_through(through)), ["vehicle_timestamp", "vehicle_id"])
+
+
+def columns_through(last: str | None) -> list[str]:
+    """The position columns in their order, up to and including ``last``, or all of them."""
+    names = schemas.POSITION.fieldNames()
+    return names if last is None else names[: names.index(last) + 1]
 
 
 def identified(readings: DataFrame) -> DataFrame:
