@@ -67,8 +67,8 @@ def with_close_neighbours(
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next`` for the key's adjacent rows; null beyond ``within_sec``.
 
-    Times must be non-null and unique within a key. The guests are the rows that close to a block's
-    border, so this takes one pass and one shuffle.
+    Times must be non-null and unique within a key. The guests are the rows within that time of a
+    block's border, so this takes one pass and one shuffle.
     """
     first_block, last_block = (slot_number(plus_seconds(time, reach), block_sec) for reach in (-within_sec, within_sec))
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)

@@ -59,7 +59,8 @@ def find_runs(
     )
     in_blocks = joined(single_rows, continues).withColumn("next_run", following)
 
-    # A key's edge runs move to a block of their own, where one that began its old block may join the one before.
+    # The same step runs again on the runs themselves. All edge runs of a key now share one block, the
+    # null one, where a run that began its old block may join the one before. Inner runs pass unchanged.
     began_block = F.col("_run") == 1
     at_edge = began_block | F.col("next_run").isNull()
     regrouped = in_blocks.where(at_edge | keep).withColumn("_block", F.when(~at_edge, F.col("_block")))

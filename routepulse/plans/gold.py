@@ -73,6 +73,7 @@ def _affected_hours(warehouse: Warehouse, staged: Staged) -> set[int | None]:
     # A reading without a time gives the next one no speed, so it affects only the null hour.
     hours = {None} & staged.days
     if days := staged.days - {None}:
+        # A backfill of old envelopes also marks the newer readings of its days, which costs time but no accuracy.
         is_new = F.unix_micros("ingested_at") >= staged.ingested_from_micros
         on_these_days = warehouse.positions.read_days(days).select(
             "vehicle_id", "vehicle_timestamp", is_new.alias("is_new")

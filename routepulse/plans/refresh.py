@@ -50,8 +50,8 @@ def catch_up(warehouse: Warehouse, rebuild: bool = False, rules: StagingRules =
 
     Only raw loads that have not reached gold yet are staged, and only the hours they affect are
     recomputed, so the cost follows the new data rather than the history. With ``rebuild`` the whole
-    gold table is replaced instead. Loads are recorded as finished last, so an interrupted call is
-    simply repeated.
+    gold table is replaced instead, as it must be after positions were added from anywhere but the
+    raw table. Loads are recorded as finished last, so an interrupted call is simply repeated.
     """
     return dict(_stage_and_aggregate(warehouse, rebuild, rules))
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse import schemas
@@ -70,9 +70,8 @@ def route_versions(raw_routes: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
-    ends = F.col("step") < 0
     return (
-        with_previous(changes, values, "at")
-        .groupBy(*values, F.when(ends, F.col("previous.at")).otherwise(F.col("at")).alias("valid_from"))
-        .agg(F.max(F.when(ends, F.col("at"))).alias("valid_to"))
+        changes.withColumn("valid_to", F.lead("at").over(Window.partitionBy(*values).orderBy("at")))
+        .where(F.col("step") > 0)
+        .select(*values, F.col("at").alias("valid_from"), "valid_to")
     )
