@@ -32,6 +32,13 @@ def test_import_refresh_and_report(run, warehouse, small_exports):
     assert "most_delayed_routes" in run("status")
 
 
+def test_a_stream_can_follow_the_raw_table(run, warehouse, small_exports, tmp_path):
+    run("import", small_exports, "--tables", "raw_vehicles")
+    run("stream", "positions", f"{warehouse.raw.folder}/bus_vehicles", str(tmp_path))
+    run("compact", "2024-03-11")
+    assert_same_rows(warehouse.positions.read(), run_duckdb(stage.STAGED_POSITIONS_SQL, small_exports))
+
+
 def test_a_ready_made_report_is_written_to_a_new_folder_only(run, spark, small_exports, tmp_path):
     arguments = ("run", "route_listing", small_exports, f"--output={tmp_path}/listing")
     run(*arguments)

@@ -100,7 +100,7 @@ def data_dir(request):
 def results(request, spark, data_dir):
     """The selected jobs, started a few at a time, since on small data each one mostly waits for planning."""
     selected = (item.callspec.params["job"] for item in request.session.items if item.module is request.module)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 

@@ -1,5 +1,6 @@
 """The write rules of stored tables."""
 
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -152,6 +153,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_gets_a_temporary_folder_only_if_none_is_named():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    named = shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"}))
+    temporary = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [named, temporary] and named == "hdfs:///shared" and os.path.isdir(temporary)
+
+
 def test_scrubbing_rewrites_only_the_loads_with_a_key(spark, warehouse):
     # The key is made up for the test.
     raw = warehouse.raw_vehicles
