@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,3 +63,26 @@ def checkpointed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, d
         return rows.checkpoint(), {}
     tally = Tally(rows, **aggregates)
     return tally.rows.checkpoint(), tally.result()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
+
+    This suits large results better than a checkpoint: it is compressed, and readers fetch only their
+    columns. The shuffle files behind it are released at once, since nothing will read them again.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
