@@ -19,13 +19,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Column | str) -> DataFrame:
+    """Join ``rows`` to ``table`` by broadcast if that measures small, and else as :func:`salted_join` does."""
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, spread_by)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Column | str) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a ``table`` that has few rows per key.
 
-    A table that measures small is broadcast. Otherwise the rows of each key are salted by
-    ``spread_by``, and a table row is copied only to the salts that its key uses.
+    The rows of each key are salted by ``spread_by``, and a table row is copied only to the salts that its key uses.
     """
-    if fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table), keys, how)
     salted = _salted(rows, spread_by)
     table = join_null_safe(table, salted.groupBy(*keys).agg(_salts_in_use()), keys, "inner")
     return _join_by_salt(salted, table, keys, how)

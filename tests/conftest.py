@@ -36,15 +36,26 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+def _shared_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_exports():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def exports():
     """Two and a half days of the feed, with a clock change in them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _shared_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_exports():
+    return _shared_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
