@@ -50,3 +50,9 @@ def least_count(histogram: Iterable[tuple[int, int]], room: int) -> int:
         if room < 0:
             return count + 1
     return 1
+
+
+def commonest(counted: DataFrame, room: int) -> DataFrame:
+    """At most ``room`` rows with the highest ``count``. Rows tied at the edge all stay out, so nothing is sorted."""
+    histogram = counted.groupBy("count").agg(F.count("*")).collect()
+    return counted.where(F.col("count") >= least_count(histogram, room))

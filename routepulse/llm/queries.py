@@ -8,12 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routepulse.llm.class_bigrams import score_texts, train_class_model
 from routepulse.llm.corpus import in_fold, read_table
 from routepulse.llm.decontamination import find_contamination
 from routepulse.llm.language_id import identify_languages, train_language_model
 from routepulse.llm.mixing import Mix, mix_sources, repeating_weights
+from routepulse.llm.near_duplicates import MinHash, find_near_duplicates
+from routepulse.llm.permutation_index import build_index, search
+from routepulse.llm.personal_data import KINDS, find_personal_data
 from routepulse.llm.repeated_passages import remove_repeated_passages
 from routepulse.llm.secret_ledger import BASE_RULES, SecretLedger
+from routepulse.llm.toxicity import score_toxicity, train_toxicity_model
 from routepulse.operators.parallelism import spread
 from routepulse.sources.scratch import new_folder
 
@@ -37,6 +42,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under class bigrams, and under unigrams as a base. A seventh is held out."""
+    docs, held_out = _documents(spark, folder), in_fold(2, 7)
+    model = train_class_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed from each document, and what is left, when all repeats of 400 bytes go."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -49,6 +70,30 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: what the rules find, by kind, and all spans with the learned ones."""
+    found = find_personal_data(_documents(spark, folder))
+    return _span_report(found, F.filter("spans", lambda span: ~span["learned"]), KINDS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth of the documents are held out."""
+    docs, held_out = _documents(spark, folder), in_fold(0, 5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their five-word shingles, and whether it stands for the group."""
+    return find_near_duplicates(_documents(spark, folder), MinHash(min_percent=85))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document, scanned into a new ledger."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
