@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routepulse import schemas
 from routepulse.functions.numbers import half_up, ranked_value
-from routepulse.functions.payloads import entries, member, parse_json
+from routepulse.functions.payloads import entries, member, parse_json, whole_json
 from routepulse.functions.times import (
     FEED_TIME_ZONE,
     POLL_INTERVAL_SEC,
@@ -26,7 +26,7 @@ def hourly_health(raw_vehicles: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("readings") > 0, "with_vehicles")
         .when(member("raw_json", "error").isNotNull(), "api_errors")
-        .when(parse_json("raw_json", "struct<error: string>")["error"].isNotNull(), "http_errors")
+        .when(parse_json(whole_json("raw_json"), "struct<error: string>")["error"].isNotNull(), "http_errors")
         .otherwise("other")
     )
     kinds = ("with_vehicles", "api_errors", "http_errors", "other")

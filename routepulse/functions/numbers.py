@@ -35,6 +35,17 @@ def mean_of_tenths(name: str) -> Column:
     return half_up(F.avg(F.rint(F.col(name) * 10))) / 10
 
 
+def rounded_mean(name: str) -> Column:
+    """Aggregate: the mean of values with any number of decimals, rounded half up to one.
+
+    They are summed as the decimals that they print as, which is exact in any order. Only a group with
+    a value that no such decimal holds, like an infinity, is summed in doubles.
+    """
+    exact, count = F.col(name).try_cast("decimal(28,18)"), F.count(name)
+    in_decimals = F.when(F.count(exact) == count, F.round(F.try_divide(F.try_sum(exact), count), 1))
+    return F.coalesce(in_decimals.cast("double"), rounded_ratio(F.sum(name), count))
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient rounded half up to one decimal; null if the denominator is 0."""
     return half_up(F.try_divide(numerator * 10, denominator)) / 10

@@ -1,5 +1,7 @@
 """Reading the feed's JSON bodies. Bad input becomes null and never fails a job."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ READING_TIME_FORMAT = "yyyyMMdd HH:mm"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _READING_TIME = r"\A(?!0000)\d{8} \d\d:\d\d\z"
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _ACCESS_KEY = r"([?&]key=)[A-Za-z0-9_-]+"
 
 
@@ -18,31 +21,50 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     return F.from_json(text, data_type, _STRICT_JSON)
 
 
+def whole_json(body: Column | str) -> Column:
+    """``body`` if nothing but white space follows its first JSON value, and else null.
+
+    Spark's parsers stop after that value. So the body is put first in a list whose second item it
+    cannot imitate, its own hash, and that item must still be found in its place.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    return F.when(F.get_json_object(sealed, "$[1]") == seal, body)
+
+
 def member(body: Column | str, name: str, data_type: str = "string") -> Column:
     """One member of the answer in ``body``. As a string, a list or an object keeps its JSON text."""
     wrapper = f"struct<`{RESPONSE_MEMBER}`: struct<`{name}`: {data_type}>>"
-    return parse_json(body, wrapper)[RESPONSE_MEMBER][name]
+    return parse_json(whole_json(body), wrapper)[RESPONSE_MEMBER][name]
 
 
-def as_list(json_text: Column) -> Column:
-    """JSON text with a lone object put in brackets: the feed sometimes omits them for one entry."""
-    return F.regexp_replace(json_text, r"(?s)\A\{.*", "[$0]")
+def is_json_string(variant: Column) -> Column:
+    """Whether a value that was read as a variant stood in quotes. Never null."""
+    return F.schema_of_variant(variant).eqNullSafe("STRING")
 
 
 def entries(body: Column | str, name: str, entry_type: str) -> Column:
     """The entries of the list ``name`` in ``body``, as an array; null if there is no such list.
 
-    A well-formed list is read in one pass over the text. Only if that gives nothing is the body
-    taken apart entry by entry, which recovers a lone object and lists that hold stray values.
-    A field of the wrong type is null, and leaves the entry's other fields intact.
+    A well-formed list is decoded at once. Only if that gives nothing is the body taken apart entry
+    by entry, which recovers a lone object and lists that hold stray values. A string is neither a list
+    nor an entry, whatever it spells. A field of the wrong type is null, and leaves the others intact.
     """
-    entry_texts = parse_json(as_list(member(body, name)), "array<string>")
+    text = F.when(~is_json_string(member(body, name, "variant")), member(body, name))
+    entry_texts = parse_json(F.regexp_replace(text, r"(?s)\A\{.*", "[$0]"), "array<string>")
+    variants = F.coalesce(member(body, name, "array<variant>"), F.array())
     return F.coalesce(
         member(body, name, f"array<{entry_type}>"),
-        F.transform(entry_texts, lambda text: parse_json(text, entry_type)),
+        F.zip_with(entry_texts, variants, lambda text, value: F.when(~is_json_string(value), parse_json(text, entry_type))),
     )
 
 
+def quote_numbers(body: Column | str, fields: Iterable[str]) -> Column:
+    """``body`` with the bare numbers of some ``fields`` in quotes, so that parsing keeps their spelling."""
+    return F.regexp_replace(body, rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+
+
 def to_reading_time(text: Column) -> Column:
     """A time written exactly in the feed's format, read as UTC; otherwise null."""
     in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(READING_TIME_FORMAT + "X"))

@@ -1,10 +1,10 @@
 """From raw vehicle envelopes to typed readings, and from readings to one position per bus and time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse import schemas
-from routepulse.functions.payloads import entries, to_integer, to_number, to_reading_time
+from routepulse.functions.payloads import entries, is_json_string, quote_numbers, to_integer, to_number, to_reading_time
 from routepulse.functions.times import wall_time_to_instant
 from routepulse.operators.dedupe import smallest_per_key
 
@@ -29,11 +29,9 @@ _SOURCE_FIELDS = {
 }
 
 
-def flatten_vehicles(raw_vehicles: DataFrame) -> DataFrame:
-    """One row per entry of each envelope's vehicle list: ``ingested_at``, its place ``pos`` and its fields."""
-    vehicles = entries("raw_json", "vehicle", schemas.VEHICLE_ENTRY)
-    flat = raw_vehicles.select("ingested_at", F.posexplode(vehicles).alias("pos", "entry"))
-    return flat.select("ingested_at", "pos", "entry.*")
+def flatten_vehicles(raw_vehicles: DataFrame, entry_type: str = schemas.VEHICLE_ENTRY) -> DataFrame:
+    """One row per entry of each envelope's vehicle list: ``ingested_at``, its place ``pos`` and its ``entry``."""
+    return raw_vehicles.select("ingested_at", F.posexplode(entries("raw_json", "vehicle", entry_type)).alias("pos", "entry"))
 
 
 def parse_readings(raw_vehicles: DataFrame, source_zone: str | None = None) -> DataFrame:
@@ -42,26 +40,43 @@ def parse_readings(raw_vehicles: DataFrame, source_zone: str | None = None) -> D
     The feed's times carry no zone and are kept as they read. Give ``source_zone`` to store true
     instants instead.
     """
-    typed = {
-        name: _CONVERTERS[field](F.col(field)) if field in _CONVERTERS else F.col(field)
-        for name, field in _SOURCE_FIELDS.items()
-    }
+    return flatten_vehicles(raw_vehicles).select(*_position_columns(source_zone))
+
+
+def undeclared_field_values(raw_vehicles: DataFrame, field: str, source_zone: str | None = None) -> DataFrame:
+    """The distinct typed readings whose entry holds a string under the name ``field``, with the smallest such ``value``."""
+    if not field.isidentifier() or field.lower() in schemas.VEHICLE_FIELDS:
+        raise ValueError(f"{field!r} is not the name of an undeclared field")
+    value = F.col("entry")[field]
+    return (
+        flatten_vehicles(raw_vehicles, f"{schemas.VEHICLE_ENTRY.removesuffix('>')}, `{field}`: variant>")
+        .where(is_json_string(value))
+        .groupBy(*_position_columns(source_zone))
+        .agg(F.min(value.cast("string")).alias("value"))
+    )
+
+
+def _position_columns(source_zone: str | None) -> list[Column]:
+    sent = {name: F.col("entry")[field] for name, field in _SOURCE_FIELDS.items()}
+    typed = sent | {name: _CONVERTERS[field](sent[name]) for name, field in _SOURCE_FIELDS.items() if field in _CONVERTERS}
     if source_zone is not None:
         typed["vehicle_timestamp"] = wall_time_to_instant(typed["vehicle_timestamp"], source_zone)
-    return flatten_vehicles(raw_vehicles).select("ingested_at", *(value.alias(name) for name, value in typed.items()))
+    return [F.col("ingested_at"), *(value.alias(name) for name, value in typed.items())]
 
 
 def untypable_values(raw_vehicles: DataFrame) -> DataFrame:
-    """One row per value that the feed sent but ``parse_readings`` would turn into null."""
+    """One row per value that the feed sent but ``parse_readings`` would turn into null, spelled as it was sent."""
+    entry = F.col("entry")
     findings = [
         F.when(
-            F.col(field).isNotNull() & convert(F.col(field)).isNull(),
-            F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value")),
+            entry[field].isNotNull() & convert(entry[field]).isNull(),
+            F.struct(F.lit(field).alias("field"), entry[field].alias("raw_value")),
         )
         for field, convert in _CONVERTERS.items()
     ]
-    return flatten_vehicles(raw_vehicles).select(
-        "ingested_at", "pos", F.col("vid").alias("vehicle_id"), F.inline(F.array_compact(F.array(*findings)))
+    quoted = raw_vehicles.withColumn("raw_json", quote_numbers("raw_json", _CONVERTERS))
+    return flatten_vehicles(quoted).select(
+        "ingested_at", "pos", entry["vid"].alias("vehicle_id"), F.inline(F.array_compact(F.array(*findings)))
     )
 
 

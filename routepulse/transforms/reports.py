@@ -7,7 +7,7 @@ route without any speed counts as the slowest, and every order has tie-breaks th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routepulse.functions.numbers import mean_of_tenths, rounded_ratio
+from routepulse.functions.numbers import mean_of_tenths, rounded_mean
 from routepulse.functions.payloads import member
 
 _ROUTE_ORDER = ("route", "route_name", "route_color")
@@ -100,7 +100,7 @@ def route_profile(positions: DataFrame, limit: int = 20) -> DataFrame:
         F.count("*").alias("position_records"),
         F.min("vehicle_timestamp").alias("earliest"),
         F.max("vehicle_timestamp").alias("latest"),
-        rounded_ratio(F.sum("speed_mph"), F.count("speed_mph")).alias("avg_speed_mph"),
+        rounded_mean("speed_mph").alias("avg_speed_mph"),
         F.when(F.count("is_delayed") > 0, F.count_if("is_delayed")).alias("delayed_count"),
     )
     return profiles.orderBy(F.desc("position_records"), "route").limit(limit)

@@ -5,9 +5,11 @@ import json
 import pytest
 
 from routepulse import schemas
+from routepulse.analytics.feed_health import api_errors, field_drift, hourly_health
 from routepulse.transforms.envelopes import route_envelopes, to_envelopes, vehicle_envelopes
 from routepulse.transforms.polling import request_batches, requested_routes
 from routepulse.transforms.positions import first_readings, parse_readings, untypable_values
+from routepulse.transforms.reports import route_profile, snapshot_history
 from routepulse.transforms.routes import current_routes, route_versions
 from tests.builders import at, body, entry, envelope, frame, reading, snapshot, values
 from tests.compare import assert_same_rows
@@ -125,3 +127,43 @@ def test_a_version_outlasts_an_outage_but_not_a_snapshot_without_it(spark):
         ("22", "High", at("04:00"), at("01-09 05:00")),
         ("22", "Main", at("01-09 05:00"), None),
     }
+
+
+LISTS = {"vehicle": [entry("A", "08:00")], "routes": [{"rt": "9"}], "error": [{"msg": "none"}]}
+
+
+def rows_from_each_list(raw) -> list[int]:
+    return [rows.count() for rows in (parse_readings(raw), current_routes(raw, skip_failed=True), api_errors(raw))]
+
+
+def test_a_body_with_anything_after_it_is_broken(spark):
+    tails = ["<html>502</html>", "}", "]", "] junk", ",", ",0]", ',"0"]', " null", body(**LISTS), "," + body(**LISTS)]
+    raw = envelopes(spark, *(start + tail for tail in tails for start in (body(**LISTS), '{"error": "down"}')))
+    assert rows_from_each_list(raw) == [0, 0, 0] and field_drift(raw).isEmpty()
+    assert values(hourly_health(raw), "envelopes", "other", "readings") == [(20, 20, 0)]
+    assert set(values(snapshot_history(raw, limit=20), "route_count")) == {None}
+    assert rows_from_each_list(envelopes(spark, f" {body(**LISTS)}\r\n\t")) == [1, 1, 1]
+
+
+def test_a_string_that_spells_a_list_or_an_entry_is_neither(spark):
+    spelled = (body(**{name: json.dumps(pick(items)) for name, items in LISTS.items()}) for pick in (list, min))
+    raw = envelopes(spark, *spelled)
+    assert rows_from_each_list(raw) == [0, 0, 0]
+    assert values(hourly_health(raw), "with_vehicles", "api_errors") == [(0, 2)]
+    mixed = envelopes(spark, body(vehicle=[json.dumps(entry("quoted", "08:00")), entry("real", "08:00")]))
+    assert values(parse_readings(mixed), "vehicle_id") == [None, "real"]
+
+
+def test_bare_numbers_are_quarantined_as_they_were_spelled(spark):
+    vehicle = r'{"vid": "A", "hdg" : 12.50, "tmstmp":2.0240101E7, "lat": 1e0, "des": "\"hdg\":1.0"}'
+    raw = envelopes(spark, *(body(vehicle=["?"]).replace('"?"', text) for text in (vehicle, '{"hdg": 012.5}')))
+    assert values(untypable_values(raw), "field", "raw_value") == [("tmstmp", "2.0240101E7"), ("hdg", "12.50")]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_mean_speed_on_an_exact_half_rounds_up(spark, partitions):
+    speeds = {str(tenths): [tenths / 10, (tenths + 1) / 10] for tenths in range(800)}
+    speeds |= {"fine": [10.149, 10.151], "huge": [1e300, 3e300], "silent": [None]}
+    rows = [reading("A", None, route=name, speed_mph=speed) for name, pair in speeds.items() for speed in pair]
+    found = dict(values(route_profile(frame(spark, rows).repartition(partitions), limit=999), "route", "avg_speed_mph"))
+    assert found == {name: pair[-1] for name, pair in speeds.items()} | {"fine": 10.2, "huge": 2e300}
