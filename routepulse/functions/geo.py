@@ -12,8 +12,7 @@ FEET_PER_MILE = 5280
 EARTH_RADIUS_MILES = 3958.8
 # How far apart two fixes of the same spot may lie.
 FIX_ERROR_FT = 150
-
-_FEET_PER_DEGREE = math.radians(EARTH_RADIUS_MILES * FEET_PER_MILE)
+FEET_PER_DEGREE = math.radians(EARTH_RADIUS_MILES * FEET_PER_MILE)
 
 
 def mph(feet: Column, seconds: Column) -> Column:
@@ -77,4 +76,4 @@ def _length(x: Column, y: Column) -> Column:
 
 def _feet_east_and_north(origin: Column, point: Column) -> tuple[Column, Column]:
     east = (point["longitude"] - origin["longitude"]) * F.cos(F.radians(origin["latitude"]))
-    return east * _FEET_PER_DEGREE, (point["latitude"] - origin["latitude"]) * _FEET_PER_DEGREE
+    return east * FEET_PER_DEGREE, (point["latitude"] - origin["latitude"]) * FEET_PER_DEGREE

@@ -35,19 +35,22 @@ def speed_profiles(positions: DataFrame, min_speeds: int = 30) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3, max_steps: int = 1_000) -> DataFrame:
     """Add a ``cluster`` to each of the ``speed_profiles``, numbered from the slowest.
 
     K-means runs until no centre moves, so every route ends nearest to its own cluster's mean. The
-    tightest of several starts is kept.
+    tightest of the starts that settle within ``max_steps`` is kept; if none does, that is an error.
     """
     profiles, seen = checkpointed(profiles.sortWithinPartitions("route"), routes=F.count("*"))
     if not seen["routes"]:
         return profiles.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(PERIODS), outputCol="features").transform(profiles)
-    estimators = [KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=1000) for seed in range(starts)]
+    estimators = [KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=max_steps + 1) for seed in range(starts)]
     attempts = side_by_side(profiles.sparkSession, lambda estimator: estimator.fit(points), estimators)
-    best = min(attempts, key=lambda model: model.summary.trainingCost)
+    settled = [model for model in attempts if model.summary.numIter <= max_steps]
+    if not settled:
+        raise RuntimeError(f"K-means has not settled after {max_steps} steps")
+    best = min(settled, key=lambda model: model.summary.trainingCost)
 
     centres = [(centre.sum(), index) for index, centre in enumerate(best.clusterCenters())]
     numbers = [sorted(centres).index(centre) for centre in centres]

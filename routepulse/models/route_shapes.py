@@ -1,27 +1,39 @@
 """Each route's path on the map, learned from where its buses are seen, and the buses that leave it."""
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.analytics.moves import MAX_DISTANCE_FT
-from routepulse.functions.geo import FEET_PER_MILE, FIX_ERROR_FT, feet_between, feet_from_segment, has_fix
+from routepulse.functions.geo import FEET_PER_DEGREE, FEET_PER_MILE, FIX_ERROR_FT, feet_between, feet_from_segment, has_fix
 from routepulse.functions.times import POLL_INTERVAL_SEC
 from routepulse.operators.runs import Measure, find_runs
+from routepulse.operators.skew import lookup
+from routepulse.sources.scratch import checkpointed
 from routepulse.transforms.positions import identified
 
-# A path has at most one point per stretch, and so at most MAX_DISTANCE_FT / STRETCH_FT points.
+# A path has about one point per stretch.
 STRETCH_FT = 440
+MAX_PIECE_FT = 2 * FEET_PER_MILE
+# It takes this many fixes to trace a path without an odometer.
+MIN_TRACED_FIXES = 30
 
+_CELLS_PER_DEGREE = 200
 _PATH = ["route", "direction"]
-_POINT = ["distance_ft", "latitude", "longitude"]
+_AXES = ["latitude", "longitude"]
+_POINT = ["distance_ft", *_AXES]
+_CELL = ["route", "cell_y", "cell_x"]
 
 
 def route_fixes(positions: DataFrame) -> DataFrame:
-    """The readings that have a fix, a route and a ``direction``; ``stretch`` is null without a usable distance."""
+    """The readings that have a fix and a route, with a ``direction``; ``stretch`` is null without a usable distance."""
     distance = F.col("pattern_dist_ft")
     return (
         identified(positions)
-        .where(has_fix())
+        .where(has_fix() & F.col("route").isNotNull())
         .select(
             "vehicle_id",
             "vehicle_timestamp",
@@ -29,24 +41,37 @@ def route_fixes(positions: DataFrame) -> DataFrame:
             F.upper(F.trim("destination")).alias("direction"),
             F.when(distance.between(0, MAX_DISTANCE_FT), F.floor(distance / STRETCH_FT)).alias("stretch"),
             distance.alias("distance_ft"),
-            "latitude",
-            "longitude",
+            *_AXES,
+            "heading_degrees",
         )
-        .dropna(subset=_PATH)
     )
 
 
 def learn_paths(fixes: DataFrame) -> DataFrame:
     """The points of each route and direction, to be joined in the order of ``distance_ft``.
 
-    A point is the median of the ``route_fixes`` in one stretch of the route, which a minority of
-    stray fixes or detours cannot move. Where a stretch has few fixes the median may itself be a
-    stray, so a point is kept only if a road could join it to two of its four nearest points.
+    The odometer puts the ``route_fixes`` in order. Where the path that this gives accounts for less than
+    half of a route's fixes, because its odometers are frozen, silent or wild, it is traced on the map instead.
+    """
+    fixes = fixes.where(F.col("direction").isNotNull())
+    measured, _ = checkpointed(_paths_by_odometer(fixes))
+    explained = measured.groupBy("route").agg(F.sum("readings").alias("explained"))
+    sound = explained.join(fixes.groupBy("route").count(), "route").where(2 * F.col("explained") >= F.col("count"))
+    sound, _ = checkpointed(sound.select("route"))
+    others = lookup(fixes, sound, ["route"], "left_anti", "vehicle_timestamp")
+    return measured.join(sound, "route").unionByName(_paths_by_map(others))
+
+
+def _paths_by_odometer(fixes: DataFrame) -> DataFrame:
+    """A point is the median of the fixes in one stretch, which a minority of strays or detours cannot move.
+
+    Where a stretch has few fixes the median may itself be a stray, so a point is kept only if a road
+    could join it to two of its four nearest points.
     """
     # On a grid of about a yard, the medians need only a short histogram however many fixes there are.
     medians = (
         F.median(F.rint("distance_ft")).alias("distance_ft"),
-        *((F.median(F.rint(F.col(axis) * 1e5)) / 1e5).alias(axis) for axis in ("latitude", "longitude")),
+        *((F.median(F.rint(F.col(axis) * 1e5)) / 1e5).alias(axis) for axis in _AXES),
     )
     in_order = Window.partitionBy(*_PATH).orderBy("stretch")
     return (
@@ -60,40 +85,114 @@ def learn_paths(fixes: DataFrame) -> DataFrame:
     )
 
 
+def _paths_by_map(fixes: DataFrame) -> DataFrame:
+    """Pool the fixes in map cells, join those by the shortest links, and take the longest way through them.
+
+    Strays end up on side branches or out of reach. The buses' headings tell which end is the start.
+    """
+    feet_per_degree, max_link_ft = FEET_PER_DEGREE, MAX_PIECE_FT / 4
+
+    # Defined here so that it is shipped by value and executors need not have this package installed.
+    def trace(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["readings", "latitude", "longitude"], ascending=False)
+        east_scale = math.cos(math.radians(cells["latitude"].iloc[0]))
+        places = (cells["longitude"] * east_scale + 1j * cells["latitude"]).to_numpy() * feet_per_degree
+
+        def longest_way_from(start: int) -> list[int]:
+            """Grow a minimum spanning tree, and return its way that passes the most cells, far end first."""
+            link, parent, depth = np.abs(places - places[start]), np.full(len(places), start), np.full(len(places), -1)
+            while link[cell := link.argmin()] <= max_link_ft:
+                depth[cell], link[cell] = depth[parent[cell]] + 1, np.inf
+                offered = np.abs(places - places[cell])
+                nearer = (offered < link) & (depth < 0)
+                link[nearer], parent[nearer] = offered[nearer], cell
+            way = [depth.argmax()]
+            while depth[way[-1]]:
+                way.append(parent[way[-1]])
+            return way
+
+        way = longest_way_from(longest_way_from(0)[0])
+        headings = (cells["east"] + 1j * cells["north"]).fillna(0).to_numpy()
+        if np.vdot(headings[way[1:]], np.diff(places[way])).real < 0:
+            way.reverse()
+        path = cells.iloc[way].assign(distance_ft=np.abs(np.diff(places[way], prepend=places[way[0]])).cumsum().round())
+        return path.drop(columns=["east", "north"]).head(len(way) if len(way) > 2 else 0)
+
+    cell = (F.floor(F.col(axis) * FEET_PER_DEGREE / STRETCH_FT) for axis in _AXES)
+    heading, readings, whole_path = F.radians("heading_degrees"), F.col("readings"), Window.partitionBy(*_PATH)
+    total = F.sum(readings).over(whole_path)
+    # Given enough readings, strays touch every cell of the map, but each far less often than the road's.
+    usual = F.exp(F.sum(F.sqrt(readings) * F.log(readings)).over(whole_path) / F.sum(F.sqrt(readings)).over(whole_path))
+    return (
+        fixes.groupBy(*_PATH, *cell)
+        .agg(
+            *(F.avg(axis).alias(axis) for axis in _AXES),
+            F.count("*").alias("readings"),
+            F.avg(F.sin(heading)).alias("east"),
+            F.avg(F.cos(heading)).alias("north"),
+        )
+        .withColumn("on_road", (total >= MIN_TRACED_FIXES) & (20 * readings >= usual))
+        .where("on_road")
+        .select(*_PATH, *_AXES, "readings", "east", "north")
+        .groupBy(*_PATH)
+        .applyInPandas(trace, fixes.select(*_PATH, *_POINT).schema.add("readings", "long"))
+    )
+
+
+def routes_without_path(fixes: DataFrame, paths: DataFrame) -> DataFrame:
+    """The routes whose fixes cannot be judged because no path was learned, with their number of ``readings``."""
+    return fixes.groupBy("route").agg(F.count("*").alias("readings")).join(paths, "route", "left_anti")
+
+
 def off_route_fixes(fixes: DataFrame, paths: DataFrame, tolerance_ft: float = 500) -> DataFrame:
-    """The ``route_fixes`` that lie further than the tolerance from their path, with that ``offset_ft``.
+    """The ``route_fixes`` that lie further than the tolerance from every path of their route, with that ``offset_ft``.
 
-    Nearly every fix lies on the piece of path that its reported distance names. Only the others are
-    measured against the whole path, since their distance may be wrong rather than their position.
-    Fixes on a part of the route that has not been learned are not judged.
+    Every fix of a route that has a path is judged, by its position alone. It meets only the pieces
+    that come near its map cell. Far from all of them, its offset is estimated from an outline of the route.
     """
-    start, end = F.col("start"), F.col("end")
-    # The road between two points can bulge as far as its length along the route allows.
-    along = end["distance_ft"] - start["distance_ft"]
-    bulge = F.sqrt(F.greatest(along**2 - feet_between(start, end) ** 2, F.lit(0.0))) / 2
-    pieces = (
-        paths.select(*_PATH, F.struct(*_POINT).alias("start"))
-        .withColumn("end", F.lead("start").over(Window.partitionBy(*_PATH).orderBy("start")))
-        .where(_road_could_join(start, end))
-        .withColumn("piece", F.struct(start, end, bulge.alias("bulge_ft")))
+    pieces = _pieces(paths)
+    start, end, reach = F.col("piece.start"), F.col("piece.end"), F.col("piece.slack_ft") + tolerance_ft
+
+    def cells_near(axis: str, degrees: Column) -> Column:
+        low, high = F.least(start[axis], end[axis]) - degrees, F.greatest(start[axis], end[axis]) + degrees
+        return F.explode(F.sequence(F.floor(low * _CELLS_PER_DEGREE), F.floor(high * _CELLS_PER_DEGREE)))
+
+    east_scale = F.greatest(F.cos(F.radians(start["latitude"])), F.lit(0.01))
+    by_cell, _ = checkpointed(
+        pieces.withColumn("cell_y", cells_near("latitude", reach / FEET_PER_DEGREE))
+        .withColumn("cell_x", cells_near("longitude", reach / FEET_PER_DEGREE / east_scale))
+        .groupBy(*_CELL)
+        .agg(F.collect_list("piece").alias("nearby"))
     )
-    first, last = (F.floor(side["distance_ft"] / STRETCH_FT) for side in (start, end))
-    by_stretch = (
-        pieces.select(*_PATH, F.explode(F.sequence(first, last)).alias("stretch"), "piece")
-        .groupBy(*_PATH, "stretch")
-        .agg(F.max("piece").alias("piece"))
+    landmarks = pieces.groupBy("route", *(F.floor(start[axis] * _CELLS_PER_DEGREE / 2) for axis in _AXES))
+    outlines, _ = checkpointed(
+        landmarks.agg(F.min("piece").alias("piece")).groupBy("route").agg(F.collect_list("piece").alias("outline"))
     )
-    whole_paths = pieces.groupBy(*_PATH).agg(F.collect_list("piece").alias("pieces"))
 
     def clearance(piece: Column) -> Column:
-        return feet_from_segment(F.struct("latitude", "longitude"), piece["start"], piece["end"]) - piece["bulge_ft"]
+        return feet_from_segment(F.struct(*_AXES), piece["start"], piece["end"]) - piece["slack_ft"]
+
+    placed = fixes.withColumns({name: F.floor(F.col(axis) * _CELLS_PER_DEGREE) for name, axis in zip(_CELL[1:], _AXES)})
+    on_path = F.exists("nearby", lambda piece: clearance(piece) <= tolerance_ft).eqNullSafe(True)
+    astray = lookup(placed, by_cell, _CELL, "left", "vehicle_timestamp").where(~on_path)
+    offset = F.least(*(F.array_min(F.transform(name, clearance)) for name in ("nearby", "outline")))
+    judged = lookup(astray, outlines, ["route"], "inner", "vehicle_timestamp")
+    return judged.select(*fixes.columns, F.rint(offset).alias("offset_ft"))
+
 
+def _pieces(paths: DataFrame) -> DataFrame:
+    """A straight ``piece`` from each point to the next that a road could join, or else of that point alone.
+
+    The road between two points can bulge as far as its length along the route allows; that is its ``slack_ft``.
+    """
+    start, end = F.col("start"), F.col("end")
+    along = end["distance_ft"] - start["distance_ft"]
+    slack = F.sqrt(F.greatest(along**2 - feet_between(start, end) ** 2, F.lit(0.0))) / 2
     return (
-        fixes.join(by_stretch, [*_PATH, "stretch"])
-        .where(clearance(F.col("piece")) > tolerance_ft)
-        .join(whole_paths, _PATH)
-        .select(*fixes.columns, F.rint(F.array_min(F.transform("pieces", clearance))).alias("offset_ft"))
-        .where(F.col("offset_ft") > tolerance_ft)
+        paths.select(*_PATH, F.struct(*_POINT).alias("start"))
+        .withColumn("end", F.lead("start").over(Window.partitionBy(*_PATH).orderBy("start")))
+        .withColumn("end", F.when(_road_could_join(start, end), end).otherwise(start))
+        .select("route", F.struct(start, end, slack.alias("slack_ft")).alias("piece"))
     )
 
 
@@ -122,4 +221,4 @@ def excursions(off_route: DataFrame) -> DataFrame:
 def _road_could_join(a: Column, b: Column) -> Column:
     """Two points are within two miles along the route, no further on the map, and not much closer."""
     along = F.abs(b["distance_ft"] - a["distance_ft"])
-    return (along <= 2 * FEET_PER_MILE) & feet_between(a, b).between(along / 2 - FIX_ERROR_FT, along + FIX_ERROR_FT)
+    return (along <= MAX_PIECE_FT) & feet_between(a, b).between(along / 2 - FIX_ERROR_FT, along + FIX_ERROR_FT)

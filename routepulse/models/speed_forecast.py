@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routepulse.functions.numbers import to_tenths
 from routepulse.functions.times import HOUR_SEC, hour_of_day, slot_number, weekday_of
 from routepulse.models.training import PRIOR_EXAMPLES, Correction
 
@@ -19,7 +20,8 @@ _FEATURES = ["last_hour", "last_3_hours", "from_network"]
 class SpeedForecast:
     """The route's level over the past week, plus the network's daily rhythm, corrected by its latest hours.
 
-    Both methods take ``hourly_medians``: one row per route and hour.
+    Both methods take ``hourly_medians``: one row per route and hour. Level and rhythm are medians, so
+    that an hour of broken distances does not sway a week.
     """
 
     network_mph: float
@@ -29,21 +31,19 @@ class SpeedForecast:
     @classmethod
     def fit(cls, medians: DataFrame, before: datetime) -> "SpeedForecast":
         """Learn the rhythm and the correction from the hours before ``before``."""
-        speed = _believable_mph()
-        history = medians.where(F.col("hour") < before)
+        speed, history = F.col("median_speed_mph"), medians.where(F.col("hour") < before)
         parts = (
-            history.withColumn("unusual", speed - F.avg(speed).over(Window.partitionBy("route")))
-            .groupBy(_day_part().alias("part"))
-            .agg(F.count("*").alias("hours"), F.sum("unusual").alias("unusual"), F.sum(speed).alias("total"))
+            history.withColumn("unusual", to_tenths(speed - F.median(speed).over(Window.partitionBy("route"))))
+            .rollup(_day_part().alias("part"))
+            .agg(F.count("*").alias("hours"), F.median("unusual").alias("unusual"), F.median(speed).alias("speed"))
             .collect()
         )
-        count = sum(row.hours for row in parts)
-        rhythm = {row.part: row.unusual / (row.hours + PRIOR_EXAMPLES) for row in parts}
+        rhythm = {row.part: row.unusual * row.hours / (row.hours + PRIOR_EXAMPLES) for row in parts}
         rule = cls(
-            network_mph=sum(row.total for row in parts) / max(count, 1),
+            network_mph=next((row.speed for row in parts if row.part is None), 0.0),
             rhythm_mph=[rhythm.get(part, 0.0) for part in range(_DAY_PARTS)],
         )
-        correction = Correction.fit(rule._with_features(history), _FEATURES, speed - F.col("rule"))
+        correction = Correction.fit(rule._with_features(history), _FEATURES, rule._damped(speed - F.col("rule")))
         return replace(rule, correction=correction)
 
     def predict(self, medians: DataFrame, since: datetime) -> DataFrame:
@@ -56,28 +56,29 @@ class SpeedForecast:
         route_hours = Window.partitionBy("route").orderBy("hour_number")
         level = F.col("level")
 
-        def mean_of_last(hours: int) -> Column:
-            return F.avg("steady_mph").over(route_hours.rangeBetween(-hours, -1))
+        def median_of_last(hours: int) -> Column:
+            # At this accuracy the sketch holds every value of a week; the exact median cannot take a frame.
+            return F.percentile_approx("steady_mph", 0.5, 1_000).over(route_hours.rangeBetween(-hours, -1))
 
         return (
             medians.withColumn("hour_number", slot_number("hour", HOUR_SEC))
             .withColumn("rhythm", F.lit(list(self.rhythm_mph))[_day_part()])
-            .withColumn("steady_mph", _believable_mph() - F.col("rhythm"))
-            .withColumn("level", F.coalesce(mean_of_last(7 * 24), F.lit(self.network_mph)))
+            .withColumn("steady_mph", F.col("median_speed_mph") - F.col("rhythm"))
+            .withColumn("level", F.coalesce(median_of_last(7 * 24), F.lit(self.network_mph)))
             .withColumns(
                 {
                     "rule": level + F.col("rhythm"),
-                    "last_hour": F.coalesce(mean_of_last(1), level) - level,
-                    "last_3_hours": F.coalesce(mean_of_last(3), level) - level,
-                    "from_network": level - self.network_mph,
+                    "last_hour": self._damped(F.coalesce(median_of_last(1), level) - level),
+                    "last_3_hours": self._damped(F.coalesce(median_of_last(3), level) - level),
+                    "from_network": self._damped(level - self.network_mph),
                 }
             )
         )
 
-
-def _believable_mph() -> Column:
-    """The median, held to what a bus can do, so that an hour of broken distances does not sway a week."""
-    return F.least("median_speed_mph", F.lit(80.0))
+    def _damped(self, difference: Column) -> Column:
+        """Nearly unchanged if small beside the network's speed, and ever flatter beyond, for a robust regression."""
+        scale = self.network_mph or 1.0
+        return scale * F.tanh(difference / scale)
 
 
 def _day_part() -> Column:

@@ -12,6 +12,7 @@ from routepulse.functions.numbers import lower_median
 from routepulse.functions.times import hour_of_day, seconds_between, weekday_of
 from routepulse.models.training import Correction
 from routepulse.operators.joins import join_as_of
+from routepulse.operators.skew import lookup
 from routepulse.sources.scratch import checkpointed
 
 _RUSH_HOURS = (7, 8, 16, 17)
@@ -57,7 +58,7 @@ class TripEndModel:
             "length_ft": F.when(distance.between(0, MAX_DISTANCE_FT), F.rint(distance / 10) * 10),
         }
         trips = history.where(F.col("vehicle_timestamp") == F.col("trip_end")).withColumns(totals)
-        by_route = trips.groupBy("route").agg(*(lower_median(name).alias(name) for name in totals))
+        by_route = trips.dropna(subset="route").groupBy("route").agg(*(lower_median(name).alias(name) for name in totals))
         norms, seen = checkpointed(by_route, **{name: F.avg(name) for name in totals})
         rule = cls(norms, {name: seen[name] or 0.0 for name in totals})
         error = F.col("remaining_sec") - F.col("rule")
@@ -76,7 +77,7 @@ class TripEndModel:
         share = F.when(by_distance.between(0, 1.2), by_distance).otherwise(F.try_divide("elapsed_sec", runtime))
         in_rush = hour_of_day("vehicle_timestamp").isin(*_RUSH_HOURS) & (weekday_of("vehicle_timestamp") <= 5)
         return (
-            progress.join(self.route_norms, "route", "left")
+            lookup(progress, self.route_norms, ["route"], "left", "vehicle_timestamp")
             .fillna(self.network_norms)
             .withColumn("done", F.least(share, F.lit(1.0)))
             .withColumn("rule", runtime * (1 - done))

@@ -54,13 +54,16 @@ def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows of ``kind`` path are the points of a route and direction, to be joined in the order of
     ``distance_ft``. Those of kind detour and stray_fix each name a bus, when it was off its path,
-    and the fix at which it was farthest from it.
+    and the fix at which it was farthest from it. A row of kind no_path names a route with too few
+    fixes to learn from, whose buses therefore cannot be judged.
     """
     fixes = route_shapes.route_fixes(read_positions(spark, data_dir, through="pattern_dist_ft"))
     fixes, _ = checkpointed(fixes)
     paths, _ = checkpointed(route_shapes.learn_paths(fixes))
     excursions = route_shapes.excursions(route_shapes.off_route_fixes(fixes, paths))
-    return paths.select(F.lit("path").alias("kind"), "*").unionByName(excursions, allowMissingColumns=True)
+    unmapped = route_shapes.routes_without_path(fixes, paths).withColumn("kind", F.lit("no_path"))
+    points = paths.select(F.lit("path").alias("kind"), "*")
+    return points.unionByName(excursions, allowMissingColumns=True).unionByName(unmapped, allowMissingColumns=True)
 
 
 def infer_layover_sites(spark: SparkSession, data_dir: str) -> DataFrame:

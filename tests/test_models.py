@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from routepulse.models.route_clusters import PERIODS, cluster_profiles
+from routepulse.models.speed_forecast import SpeedForecast
 from routepulse.queries import models
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.operations import TRIP_SUMMARIES_SQL
@@ -143,6 +145,58 @@ def test_a_path_is_learned_through_noise_and_only_real_departures_are_flagged(sp
     assert flagged == {("detour", "0", at("08:05"), at("08:10")), ("stray_fix", "1", at("08:15"), at("08:15"))}
 
 
+ODOMETER_FAULTS = {
+    "frozen": lambda rng: 0.0,
+    "silent": lambda rng: None,
+    "spiked": lambda rng: rng.choice([-5.0, 9e8, rng.uniform(1e5, 1e6)]),
+}
+
+
+@pytest.mark.parametrize("faulty_buses", [1, 60], ids=["one bus", "all buses"])
+def test_a_detour_is_flagged_whatever_the_odometers_say(spark, tmp_path, faulty_buses):
+    rng = random.Random(6)
+    rows = [reading("rare", "08:00", 0, route="rare", destination="Harbour", **on_the_road(0))]
+    for fault, reported in ODOMETER_FAULTS.items():
+        for bus in range(60):
+            for step, distance in enumerate(range(rng.randrange(2000), 20_000, 2000)):
+                fix = on_the_road(distance, 1500 if bus == 0 and step in (1, 2) else 0, rng)
+                fix |= {"heading_degrees": 90 * (distance > 10_000), "destination": "Harbour" if bus else None}
+                odometer = reported(rng) if bus < faulty_buses else distance
+                rows.append(reading(f"{fault}{bus}", f"08:{5 * step:02}", odometer, route=fault, **fix))
+
+    result = models.infer_route_shapes(spark, write_exports(tmp_path, vehicle_readings=rows)).collect()
+    flagged = {(row.kind, row.route, row.vehicle_id, row.readings) for row in result if row.kind != "path"}
+    assert flagged == {("detour", fault, f"{fault}0", 2) for fault in ODOMETER_FAULTS} | {("no_path", "rare", None, 1)}
+    for fault in ODOMETER_FAULTS:
+        path = sorted(row[3:6] for row in result if (row.kind, row.route) == ("path", fault))
+        assert path[0][1:] == pytest.approx(tuple(on_the_road(0).values()), abs=2e-3)
+        assert path[-1][0] == pytest.approx(20_000, rel=0.1)
+
+
+def test_every_well_observed_route_has_a_path_and_few_of_its_fixes_are_off_it(spark, exports):
+    result = models.infer_route_shapes(spark, exports).toPandas()
+    busy = run_duckdb("SELECT route, count(*) FROM vehicle_readings WHERE route <> '' GROUP BY 1 HAVING count(*) > 300", exports)
+    off_route = result[result["vehicle_id"].notna()].groupby("route")["readings"].sum()
+    for route, readings in zip(*busy.to_pydict().values()):
+        assert ((result["route"] == route) & (result["kind"] == "path")).sum() >= 40
+        assert off_route.get(route, 0) <= 0.03 * readings
+
+
+def test_an_hour_of_broken_distances_sways_neither_the_fit_nor_the_forecast(spark):
+    speeds = [1e9 if hour in (30, 90) else 100.0 + hour % 2 for hour in range(100)]
+    rows = [("express", at("00:00") + timedelta(hours=hour), speed) for hour, speed in enumerate(speeds)]
+    medians = spark.createDataFrame(rows, "route string, hour timestamp, median_speed_mph double")
+    forecasts = SpeedForecast.fit(medians, before=rows[80][1]).predict(medians, since=rows[80][1]).collect()
+    assert len(forecasts) == 20 and all(95 < row.forecast_mph < 106 for row in forecasts)
+
+
+def test_clusters_that_have_not_settled_are_refused(spark):
+    points = np.random.default_rng(1).random((300, 4)).tolist()
+    profiles = spark.createDataFrame([(str(n), *point) for n, point in enumerate(points)], ["route", *PERIODS])
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(profiles, max_steps=1)
+
+
 def test_terminals_and_a_timing_point_are_found_but_random_jams_are_not(spark, tmp_path):
     rng = random.Random(8)
     rows = []
