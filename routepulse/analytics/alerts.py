@@ -1,15 +1,21 @@
 """Alerts for routes whose buses are mostly delayed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.functions.times import MINUTE_SEC, slot_start
+from routepulse.functions.times import MINUTE_SEC, plus_seconds, slot_start
 from routepulse.transforms.positions import identified
 
 WINDOW_SEC = 15 * MINUTE_SEC
 SLIDE_SEC = 5 * MINUTE_SEC
 
 
+def window_starts(time: Column) -> Column:
+    """One row with a ``window_start`` for each window that holds ``time``."""
+    starts = (plus_seconds(slot_start(time, SLIDE_SEC), -back) for back in range(0, WINDOW_SEC, SLIDE_SEC))
+    return F.explode(F.array(*starts)).alias("window_start")
+
+
 def delay_alerts(positions: DataFrame, min_observations: int = 5) -> DataFrame:
     """One row per route and sliding quarter of an hour in which at least half the readings were delayed."""
     # Counting per slide first means that counts, not readings, are copied to the overlapping windows.

@@ -19,12 +19,11 @@ def hourly_crowding(raw_vehicles: DataFrame) -> DataFrame:
     """Per route and hour, how many buses and times reported each load, and the percentage that were full.
 
     The raw layer keeps whole bodies, so this reaches back to the field's first day without staging
-    anything again. Of repeated reports the first counts.
+    anything again. Of repeated reports the first counts. Loads of any other wording are ``other_readings``.
     """
     reports = (
-        raw_vehicles.where(F.col("raw_json").contains('"load"'))
-        .select("ingested_at", F.inline(entries("raw_json", "vehicle", _ENTRY)))
-        .where(F.col("load").isin(*LOAD_LEVELS))
+        raw_vehicles.select("ingested_at", F.inline(entries("raw_json", "vehicle", _ENTRY)))
+        .where(F.col("load").isNotNull())
         .withColumn("tmstmp", to_reading_time(F.col("tmstmp")))
         .toDF("ingested_at", "vehicle_id", "vehicle_timestamp", "route", "load")
     )
@@ -33,6 +32,7 @@ def hourly_crowding(raw_vehicles: DataFrame) -> DataFrame:
         .groupBy("route", hour_of("vehicle_timestamp").alias("hour"))
         .agg(
             *(F.count_if(F.col("load") == level).alias(f"{level.lower()}_readings") for level in LOAD_LEVELS),
+            F.count_if(~F.col("load").isin(*LOAD_LEVELS)).alias("other_readings"),
             percent_true(F.col("load") == "FULL").alias("full_pct"),
         )
     )

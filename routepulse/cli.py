@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import queries, schemas
 from routepulse.plans import maintenance
-from routepulse.plans.dashboard import publish_dashboard
+from routepulse.plans.cycles import run_cycle
+from routepulse.plans.dashboard import publish_dashboard, publish_scorecard
 from routepulse.plans.ingest import land_response_files
 from routepulse.plans.refresh import catch_up, refresh
 from routepulse.plans.sql import run_sql
 from routepulse.plans.stage import StagingRules
 from routepulse.plans.status import layer_reports
-from routepulse.queries.inputs import IMPORTABLE, import_exports
+from routepulse.queries.inputs import EXPORT_LOAD, IMPORTABLE, import_exports
 from routepulse.session import build_session
 from routepulse.sources.feed import read_feed
 from routepulse.sources.warehouse import Warehouse
@@ -38,6 +39,9 @@ STREAMS = {
     "service-sessions": (live.stream_service_sessions, schemas.POSITION),
 }
 
+# The tables that gain a file with every poll.
+PACKABLE = ("positions", "raw_vehicles", "raw_routes", "delay_flags", "sightings", "cycle_log")
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs and reports of the ``queries`` package, by name."""
@@ -70,13 +74,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _import(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Start the warehouse from exported tables."""
-    import_exports(warehouse, args.exports, *args.tables)
+    import_exports(warehouse, args.exports, *args.tables, load_id=args.load_id)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, int]:
     """Land captured responses and carry them through to gold."""
-    responses, runs = (read_feed(warehouse.spark, args.exports, table) for table in ("api_responses", "poll_runs"))
-    return refresh(warehouse, responses, runs, args.load_id, args.rebuild, _staging_rules(args))
+    return refresh(warehouse, *_captured(warehouse, args), args.load_id, args.rebuild, _staging_rules(args))
+
+
+def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Refresh from one poll, and log what changed and the network's counters."""
+    return run_cycle(warehouse, *_captured(warehouse, args), args.load_id, _staging_rules(args))
 
 
 def _land_files(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -94,6 +102,11 @@ def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return publish_dashboard(warehouse)
 
 
+def _scorecard(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Publish each route's daily service report."""
+    return publish_scorecard(warehouse)
+
+
 def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show short reports on every layer."""
     for name, report in layer_reports(warehouse).items():
@@ -102,7 +115,7 @@ def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Answer a statement over the views positions, routes and gold."""
+    """Answer a statement over the views positions, routes, gold and latest_hour."""
     return run_sql(warehouse, args.statement)
 
 
@@ -112,8 +125,13 @@ def _scrub_keys(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Pack the small files of some days of the position table."""
-    return maintenance.compact_days(warehouse.positions, args.days)
+    """Pack the small files of some days, or of all."""
+    return maintenance.compact_days(getattr(warehouse, args.table), args.days or None)
+
+
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Add a text field of the feed to the position table, filled from the raw bodies."""
+    return maintenance.backfill_field(warehouse, args.field, args.column, args.source_zone)
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -123,13 +141,17 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         if not args.exports:
             raise SystemExit("The responses stream needs --exports, the folder that holds poll_runs.parquet")
         start = partial(start, read_runs=lambda: read_feed(warehouse.spark, args.exports, "poll_runs"))
-    arrivals = read_folder_stream(warehouse.spark, args.inbox, schema)
+    arrivals = read_folder_stream(warehouse.spark, args.inbox, schema, args.batch_bytes)
     start(warehouse, arrivals, args.checkpoint, args.every).awaitTermination()
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made job or report over a folder of exports."""
-    return ready_made_queries()[args.name](warehouse.spark, args.exports)
+    """Run a ready-made job or report over the stored tables, or over a folder of exports."""
+    return ready_made_queries()[args.name](warehouse.spark, args.exports or warehouse)
+
+
+def _captured(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame]:
+    return [read_feed(warehouse.spark, args.exports, table) for table in ("api_responses", "poll_runs")]
 
 
 def _staging_rules(args: argparse.Namespace) -> StagingRules:
@@ -156,27 +178,36 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    command("import", _import, "exports").add_argument("--tables", nargs="+", choices=IMPORTABLE, default=IMPORTABLE)
-    for job in (command("refresh", _refresh, "exports", "load_id"), command("catch-up", _catch_up)):
+    importer = command("import", _import, "exports")
+    importer.add_argument("--tables", nargs="+", choices=IMPORTABLE, default=IMPORTABLE)
+    importer.add_argument("--load-id", default=EXPORT_LOAD, help="a new name for each further set of exports")
+    refreshes = [command("refresh", _refresh, "exports", "load_id"), command("catch-up", _catch_up)]
+    for job in refreshes:
         job.add_argument("--rebuild", action="store_true", help="replace the whole gold table")
+    for job in (*refreshes, command("cycle", _cycle, "exports", "load_id")):
         job.add_argument("--strict", action="store_true", help="refuse to stage if any value cannot be typed")
         job.add_argument("--source-zone", help="store reading times as instants, read in this time zone")
         job.add_argument("--skip-failed-snapshots", action="store_true", help="keep routes through a feed outage")
     command("land-files", _land_files, "folder", "load_id")
     command("dashboard", _dashboard)
+    command("scorecard", _scorecard)
     command("status", _status)
     command("sql", _sql, "statement")
     command("scrub-keys", _scrub_keys)
-    command("compact", _compact).add_argument("days", nargs="+", type=date.fromisoformat)
+    compact = command("compact", _compact)
+    compact.add_argument("days", nargs="*", type=date.fromisoformat)
+    compact.add_argument("--table", default="positions", choices=PACKABLE)
+    command("backfill", _backfill, "field", "column").add_argument("--source-zone", help="as given when staging")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("checkpoint")
     stream.add_argument("--every", nargs="?", const=EVERY_POLL, help="keep running at this interval, not until drained")
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     stream.add_argument("--exports", help="for responses: the folder that holds poll_runs.parquet")
 
     run = command("run", _run)
     run.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    run.add_argument("exports")
+    run.add_argument("exports", nargs="?")
     return parser

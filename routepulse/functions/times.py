@@ -4,8 +4,10 @@ Spark's ``date_trunc``, ``to_date`` and ``hour`` follow the session's time zone.
 epoch seconds instead, so a job gives the same answer in any session.
 """
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection, Iterable
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ DAY_SEC = 86400
 POLL_INTERVAL_SEC = 5 * MINUTE_SEC
 FEED_TIME_ZONE = "US/Central"
 
+# Beyond this many, a filter on separate spans of time costs more to plan than it saves.
+_MAX_PUSHED_SPANS = 32
+
 
 def slot_number(time: Column | str, length_sec: int) -> Column:
     """How many whole slots of the given length lie between the epoch and ``time``."""
@@ -68,6 +73,26 @@ def shifted_days(days: Iterable[date], by: int) -> set[date]:
     return {date.fromordinal(min(max(day.toordinal() + by, 1), date.max.toordinal())) for day in days}
 
 
+def days_of_hours(hour_numbers: Iterable[int | None]) -> set[date | None]:
+    """The dates of some hours, which are numbered from the epoch."""
+    return {None if hour is None else date(1970, 1, 1) + timedelta(days=hour // 24) for hour in hour_numbers}
+
+
+def in_hours(time: str, hour_numbers: Collection[int | None]) -> Column:
+    """Whether ``time`` lies in one of the hours, None being that of null times. Never null.
+
+    The hours are stated as spans of time, by which a scan can skip files.
+    """
+    hours, column = set(hour_numbers) - {None}, F.col(time)
+    starts, ends = sorted(hours - {hour + 1 for hour in hours}), sorted({hour + 1 for hour in hours} - hours)
+    listed = column.isNotNull()
+    if len(starts) > _MAX_PUSHED_SPANS:
+        starts, ends, listed = starts[:1], ends[-1:], listed & slot_number(time, HOUR_SEC).isin(hours)
+    edges = ((F.timestamp_seconds(F.lit(hour * HOUR_SEC)) for hour in span) for span in zip(starts, ends))
+    listed &= reduce(or_, ((column >= start) & (column < end) for start, end in edges), F.lit(False))
+    return listed | column.isNull() if None in hour_numbers else listed
+
+
 def wall_time_to_instant(wall_time: Column | str, zone: str = FEED_TIME_ZONE) -> Column:
     """The instant at which clocks in ``zone`` showed ``wall_time``.
 

@@ -1,8 +1,9 @@
-"""Publishing the dashboard's data sets as tables beside the gold table."""
+"""Publishing the dashboard's data sets and the daily scorecard as tables beside the gold table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.analytics.scorecard import daily_scorecard
 from routepulse.operators.parallelism import side_by_side
 from routepulse.sources.scratch import checkpointed
 from routepulse.sources.tables import Table
@@ -35,3 +36,9 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 
     published = F.map_from_arrays(F.lit(list(panels)), F.lit(counts).cast("array<long>"))
     return warehouse.spark.tvf.explode(published).toDF("panel", "row_count").withColumn("as_of_hour", as_of_hour)
+
+
+def publish_scorecard(warehouse: Warehouse) -> DataFrame:
+    """Replace the table of daily route reports from the stored positions and routes, and return it."""
+    warehouse.scorecard.replace(daily_scorecard(warehouse.positions.read(), warehouse.routes.read()))
+    return warehouse.scorecard.read()

@@ -1,102 +1,118 @@
-"""The gold table of hourly route performance: rebuilt in full, or brought up to date."""
+"""The gold table of hourly route performance: rebuilt in full, or brought up to date.
+
+A note beside the table says which positions and which route list it reflects. The note is taken
+away while the table is being written, so that a refresh after a failed write knows to rebuild.
+"""
 
 import logging
-from datetime import date, timedelta
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.functions.times import HOUR_SEC, slot_number
-from routepulse.plans.stage import Staged
+from routepulse import schemas
+from routepulse.functions.times import days_of_hours, in_hours
+from routepulse.operators.joins import join_null_safe
+from routepulse.operators.parallelism import side_by_side
+from routepulse.sources.logs import Added
+from routepulse.sources.scratch import Tally, checkpointed
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms import performance
 
 log = logging.getLogger(__name__)
 
-# The table property that says which route list the stored names come from.
-_NAMED_FROM = "routepulse.route_list"
+
+class Refreshed(NamedTuple):
+    """The gold ``rows`` written, and the ``hours`` recomputed, numbered from the epoch; None if it was all of them."""
+
+    rows: int
+    hours: set[int | None] | None
 
 
 def rebuild_gold(warehouse: Warehouse) -> int:
     """Replace the gold table from all staged positions, and return its number of rows."""
-    gold = warehouse.performance
-    rows = performance.route_performance(warehouse.positions.read(), warehouse.routes.read())
-    # What refresh_changed_hours remembers may be out of date after this; it fills both in again.
-    warehouse.vehicle_days.clear()
-    if gold.exists():
-        gold.set_note(_NAMED_FROM, "")
-    return gold.replace(rows)
+    mark, positions, routes = warehouse.positions.mark(), warehouse.positions.read(), warehouse.routes.read()
+    reflects = {"positions": mark, "routes": _fingerprint(routes)}
+    written = _write(
+        warehouse,
+        lambda: warehouse.performance.replace(performance.route_performance(positions, routes)),
+        lambda: warehouse.handovers.replace(performance.handovers(positions).select(*schemas.HANDOVER.fieldNames())),
+    )
+    warehouse.performance.set_note("reflects", reflects | {"rows": written, "changed": written})
+    return written
 
 
-def refresh_changed_hours(warehouse: Warehouse, staged: Staged) -> int:
-    """Make a gold table that was current before ``staged`` equal to a full rebuild again.
+def refresh_changed_hours(warehouse: Warehouse) -> Refreshed:
+    """Make the gold table equal to a full rebuild, starting from the positions inserted since it last was.
 
     A new reading changes its own hour, and the speed of that bus's next reading, however much
-    later. Only those hours are recomputed, and only their days are read and rewritten: readings on
-    other days are represented by the small ``vehicle_days`` table. All days are rewritten only if
-    the route list has changed. Returns the number of rows written. Safe to repeat.
+    later. Only those hours are read and recomputed, and only their days rewritten; the ``handovers``
+    table stands in for all earlier readings. All days are rewritten only if the route list has changed.
     """
     gold = warehouse.performance
-    if not gold.days():
-        return rebuild_gold(warehouse)
-
-    _update_vehicle_days(warehouse, staged)
-    hours = _affected_hours(warehouse, staged)
-    days = {None if hour is None else date(1970, 1, 1) + timedelta(days=hour // 24) for hour in hours}
-    routes = warehouse.routes.read()
-    route_list = _fingerprint(routes)
-    renamed = route_list != gold.note(_NAMED_FROM)
+    reflected = gold.note("reflects")
+    if reflected is None or not warehouse.handovers.exists():
+        return Refreshed(rebuild_gold(warehouse), None)
+
+    added, routes = warehouse.positions.added_since(reflected["positions"]), warehouse.routes.read()
+    reflects = {"positions": added.mark, "routes": _fingerprint(routes)}
+    handovers, hours = _handovers_with(warehouse, added)
+    renamed = reflects["routes"] != reflected["routes"]
     log.info("%d hours are affected; the route list has %s", len(hours), "changed" if renamed else "not changed")
     if not hours and not renamed:
-        return 0
-
-    rewritten_days = days | gold.days() if renamed else days
-    kept = gold.read_days(rewritten_days).where(~performance.in_hours(F.col("hour"), hours))
-    recomputed = performance.figures_for_hours(_readings_around(warehouse, days, hours), hours)
-    figures = performance.detach_route_names(kept).unionByName(recomputed)
-
-    gold.set_note(_NAMED_FROM, "")
-    written = gold.replace_days(performance.attach_route_names(figures, routes), rewritten_days)
-    gold.set_note(_NAMED_FROM, route_list)
-    return written
+        gold.set_note("reflects", reflected | reflects | {"changed": 0})
+        return Refreshed(0, hours)
+
+    predecessors = handovers.where(in_hours("next_hour", hours) & ~in_hours("vehicle_timestamp", hours))
+    readings = warehouse.positions.read_hours(hours).unionByName(predecessors, allowMissingColumns=True)
+    gold_days = days_of_hours(hours) | (gold.days() if renamed else set())
+    old = gold.read_days(gold_days)
+    figures = performance.detach_route_names(old.where(~in_hours("hour", hours)))
+    new = performance.attach_route_names(figures.unionByName(performance.figures_for_hours(readings, hours)), routes)
+    compared = join_null_safe(new, old.distinct().withColumn("known", F.lit(True)), new.columns, "left")
+    tally, rows_elsewhere = Tally(compared, known=F.count("known")), reflected["rows"] - old.count()
+
+    # Whole days are rewritten, and the null hour, which holds each bus's last reading of all.
+    handover_hours = {None} | {hour // 24 * 24 + n for hour in hours - {None} for n in range(24)}
+    changed_handovers = handovers.where(in_hours("next_hour", handover_hours))
+    written = _write(
+        warehouse,
+        lambda: gold.replace_days(tally.rows.drop("known"), gold_days),
+        lambda: warehouse.handovers.replace_days(changed_handovers, days_of_hours(handover_hours)),
+    )
+    changed = written - (tally.result()["known"] or 0)
+    gold.set_note("reflects", reflects | {"rows": rows_elsewhere + written, "changed": changed})
+    return Refreshed(written, hours)
+
+
+def gold_counts(warehouse: Warehouse) -> tuple[int, int]:
+    """The rows of the gold table, and how many of them its last refresh made or changed. A rebuild makes them all."""
+    reflects = warehouse.performance.note("reflects")
+    return reflects["rows"], reflects["changed"]
+
+
+def _handovers_with(warehouse: Warehouse, added: Added) -> tuple[DataFrame, set[int | None]]:
+    """The handovers from the first day of the ``added`` positions on, with those worked in, and the affected hours."""
+    if not added.days:
+        return warehouse.handovers.read_days([]), set()
+    first_day = min(added.days - {None}, default=None)
+    later_days = {day for day in warehouse.handovers.days() if day is None or (first_day and day >= first_day)}
+    readings = added.rows.withColumn("is_new", F.lit(True))
+    readings = readings.unionByName(warehouse.handovers.read_days(later_days), allowMissingColumns=True)
+    # The calendar bounds the number of hours.
+    handovers, seen = checkpointed(
+        performance.handovers(readings, F.col("is_new")),
+        own=F.collect_set("affects_own"),
+        next=F.collect_set("affects_next"),
+    )
+    return handovers.select(*schemas.HANDOVER.fieldNames()), {hour for found in seen.values() for (hour,) in found or ()}
 
 
-def _update_vehicle_days(warehouse: Warehouse, staged: Staged) -> None:
-    warehouse.vehicle_days.create()
-    never_summarised = warehouse.positions.days() - warehouse.vehicle_days.days()
-    if days := (staged.days | never_summarised) - {None}:
-        warehouse.vehicle_days.replace_days(performance.vehicle_days(warehouse.positions.read_days(days)), days)
-
-
-def _affected_hours(warehouse: Warehouse, staged: Staged) -> set[int | None]:
-    """The hours to recompute, numbered from the epoch. The calendar bounds their number."""
-    # A reading without a time gives the next one no speed, so it affects only the null hour.
-    hours = {None} & staged.days
-    if days := staged.days - {None}:
-        # A backfill of old envelopes also marks the newer readings of its days, which costs time but no accuracy.
-        is_new = F.unix_micros("ingested_at") >= staged.ingested_from_micros
-        on_these_days = warehouse.positions.read_days(days).select(
-            "vehicle_id", "vehicle_timestamp", is_new.alias("is_new")
-        )
-        first_of_each_day = warehouse.vehicle_days.read_from(min(days)).select("vehicle_id", "first_seen", F.lit(False))
-        hours |= {hour for (hour,) in performance.affected_hours(on_these_days.union(first_of_each_day)).collect()}
-    return hours
-
-
-def _readings_around(warehouse: Warehouse, days: set[date | None], hours: set[int | None]) -> DataFrame:
-    """The positions of ``days``, and the readings of other days that may precede one in ``hours``."""
-    # Of everything before the first hour, one reading per bus is enough.
-    before_first = F.lit(min(hours - {None}, default=0) - 1)
-    predecessors = (
-        warehouse.vehicle_days.read()
-        .where(~performance.in_hours(F.col("last_seen"), hours))
-        .groupBy("vehicle_id", F.greatest(slot_number("last_seen", HOUR_SEC), before_first).alias("period"))
-        .agg(
-            F.max("last_seen").alias("vehicle_timestamp"),
-            F.max_by("last_dist_ft", "last_seen").alias("pattern_dist_ft"),
-        )
-    )
-    return warehouse.positions.read_days(days).unionByName(predecessors.drop("period"), allowMissingColumns=True)
+def _write(warehouse: Warehouse, write_gold: Callable[[], int], write_handovers: Callable[[], int]) -> int:
+    warehouse.performance.create()
+    warehouse.performance.set_note("reflects", None)
+    return side_by_side(warehouse.spark, lambda write: write(), [write_gold, write_handovers])[0]
 
 
 def _fingerprint(routes: DataFrame) -> str:

@@ -1,7 +1,8 @@
 """Landing captured responses in the append-only raw tables.
 
 Every job takes a ``load_id`` that names its delivery, such as the scheduler's run id, and returns
-the number of envelopes appended. Running it again with the same id and input appends nothing.
+the number of envelopes appended. Running it again with the same id and input appends nothing;
+other input under a used id either lands in full or is refused.
 """
 
 from pyspark.sql import DataFrame

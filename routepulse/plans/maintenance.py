@@ -1,20 +1,25 @@
-"""Housekeeping on stored tables."""
+"""Housekeeping on stored tables. Each job rewrites only the days that need it, and is safe to repeat."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from routepulse import schemas
 from routepulse.functions.payloads import redact_keys
-from routepulse.operators.parallelism import side_by_side
-from routepulse.sources.daily import DailyTable, Days
-from routepulse.sources.loads import LoadTable
-from routepulse.sources.scratch import checkpointed
+from routepulse.functions.times import day_of
+from routepulse.operators.joins import join_null_safe
+from routepulse.operators.parallelism import side_by_side, spread
+from routepulse.sources.daily import Days, days_in, distinct_days
+from routepulse.sources.logs import ROWS_PER_FILE, LogTable
+from routepulse.sources.scratch import checkpointed, stored
 from routepulse.sources.warehouse import Warehouse
+from routepulse.transforms.positions import undeclared_field_values
 
 
 def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
     """Remove access keys from both raw tables, and return the envelopes that changed, as now stored.
 
-    Only loads that hold a key are rewritten, and the keys are never copied anywhere on the way.
+    The keys are never copied anywhere on the way.
     """
     tables = {"raw_vehicles": warehouse.raw_vehicles, "raw_routes": warehouse.raw_routes}
     vehicles, routes = side_by_side(
@@ -23,15 +28,46 @@ def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
     return vehicles.unionByName(routes, allowMissingColumns=True)
 
 
-def compact_days(table: DailyTable, days: Days) -> int:
-    """Rewrite ``days`` in few large files, since a merge every five minutes leaves hundreds of small ones."""
-    return table.replace_days(table.read_days(days), days)
+def compact_days(table: LogTable, days: Days | None = None) -> int:
+    """Pack those of ``days``, by default all, that have more files than their rows need. Returns the rows rewritten.
+
+    A merge every five minutes leaves hundreds of small files in a day.
+    """
+    finished = table.finish_rewrite()
+    rows = table.read() if days is None else table.read_days(days)
+    needed = rows.groupBy(day_of(table.time_column).alias("day")).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("needed"))
+    scattered = join_null_safe(needed, table.files_by_day(), ["day"], "inner").where(F.col("files") > F.col("needed"))
+    return finished + table.rewrite_days(days_in(scattered.select("day").collect()))
+
+
+def backfill_field(warehouse: Warehouse, field: str, column: str, source_zone: str | None = None) -> int:
+    """Add the feed's undeclared text ``field`` to the positions as ``column``. Returns the rows rewritten.
+
+    A position takes the value from the raw readings that equal it in every declared column; of several
+    values the smallest. Positions that are merged later have null until this is run again.
+    """
+    positions, declared = warehouse.positions, schemas.POSITION.fieldNames()
+    if not column.isidentifier() or column.lower() in (*declared, *positions.hidden_columns()):
+        raise ValueError(f"{column!r} cannot be the name of a new position column")
+    positions.finish_rewrite()
+    positions.add_columns(StructType().add(column, "string"))
+    values = stored(undeclared_field_values(spread(warehouse.raw_vehicles.read()), field, source_zone), "field-values")
+
+    def with_values(rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, values.withColumnRenamed("value", "_value"), declared, "left")
+
+    def days_of(rows: DataFrame) -> Days:
+        return days_in(rows.agg(distinct_days("vehicle_timestamp")).first()[0])
+
+    filled = F.coalesce("_value", column)
+    outdated = with_values(positions.read_days(days_of(values))).where(~filled.eqNullSafe(F.col(column)))
+    return positions.rewrite_days(days_of(outdated), lambda rows: with_values(rows).withColumn(column, filled).drop("_value"))
 
 
-def _scrub(table: LoadTable) -> DataFrame:
+def _scrub(table: LogTable) -> DataFrame:
+    table.finish_rewrite()
     clean = redact_keys(F.col("raw_json"))
-    leaking = table.read_loads().where(clean != F.col("raw_json"))
-    changed, seen = checkpointed(leaking.withColumn("raw_json", clean), loads=F.collect_set("load_id"))
-    if seen["loads"]:
-        table.rewrite_loads(table.read_loads(seen["loads"]).withColumn("raw_json", clean))
-    return changed.drop("load_id")
+    leaking = table.read().where(clean != F.col("raw_json"))
+    changed, seen = checkpointed(leaking.withColumn("raw_json", clean), days=distinct_days("ingested_at"))
+    table.rewrite_days(days_in(seen["days"]), lambda rows: rows.withColumn("raw_json", clean))
+    return changed

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 
 from routepulse.plans.gold import rebuild_gold, refresh_changed_hours
 from routepulse.plans.ingest import land_routes, land_vehicles
-from routepulse.plans.stage import NOTHING_STAGED, StagingRules, stage_positions, stage_routes
-from routepulse.sources.loads import LoadLedger
+from routepulse.plans.stage import StagingRules, stage_new_envelopes, stage_routes
 from routepulse.sources.warehouse import Warehouse
-from routepulse.transforms.routes import latest_snapshot
 
 TASKS = ("land_vehicles", "land_routes", "stage_positions", "stage_routes", "aggregate")
 
@@ -48,32 +46,15 @@ def refresh(
 def catch_up(warehouse: Warehouse, rebuild: bool = False, rules: StagingRules = StagingRules()) -> dict[str, int]:
     """Bring the staged and gold tables up to date with the raw ones. Returns the rows written per task.
 
-    Only raw loads that have not reached gold yet are staged, and only the hours they affect are
-    recomputed, so the cost follows the new data rather than the history. With ``rebuild`` the whole
-    gold table is replaced instead, as it must be after positions were added from anywhere but the
-    raw table. Loads are recorded as finished last, so an interrupted call is simply repeated.
+    Only envelopes that have not been staged yet are parsed, and only the hours that new positions affect
+    are recomputed, so the cost follows the new data rather than the history. With ``rebuild`` the whole
+    gold table is replaced instead. Each task records its progress last, so an interrupted call is simply repeated.
     """
     return dict(_stage_and_aggregate(warehouse, rebuild, rules))
 
 
 def _stage_and_aggregate(warehouse: Warehouse, rebuild: bool, rules: StagingRules) -> Iterator[tuple[str, int]]:
     """Run one task per step, yielding its name and the rows it wrote."""
-    raw_vehicles, raw_routes = warehouse.raw_vehicles, warehouse.raw_routes
-    ledger = LoadLedger(warehouse.finished_loads)
-    vehicle_loads, route_loads = ledger.unfinished(raw_vehicles), ledger.unfinished(raw_routes)
-
-    warehouse.positions.create()
-    staged = NOTHING_STAGED
-    if vehicle_loads:
-        staged = stage_positions(warehouse, raw_vehicles.read_loads(vehicle_loads), rules.strict, rules.source_zone)
-    yield "stage_positions", staged.inserted
-
-    # The load with the newest snapshot stays unfinished, so later ones are always compared with it.
-    # The last good snapshot, on the other hand, may lie in any load.
-    snapshots = raw_routes.read_loads(None if rules.skip_failed_snapshots else route_loads)
-    yield "stage_routes", stage_routes(warehouse, snapshots, rules.skip_failed_snapshots)
-
-    rows = rebuild_gold(warehouse) if rebuild else refresh_changed_hours(warehouse, staged)
-    newest = {row.load_id for row in latest_snapshot(snapshots).select("load_id").collect()}
-    ledger.finish({raw_vehicles: vehicle_loads, raw_routes: route_loads - newest})
-    yield "aggregate", rows
+    yield "stage_positions", stage_new_envelopes(warehouse, rules.strict, rules.source_zone)
+    yield "stage_routes", stage_routes(warehouse, skip_failed=rules.skip_failed_snapshots)
+    yield "aggregate", rebuild_gold(warehouse) if rebuild else refresh_changed_hours(warehouse).rows

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from routepulse.plans.status import latest_stored_hour
 from routepulse.sources.warehouse import Warehouse
 
 
@@ -12,6 +13,10 @@ def register_views(positions: DataFrame, routes: DataFrame, gold: DataFrame) ->
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Answer ``statement``, in which the stored tables are ``positions``, ``routes`` and ``gold``."""
+    """Answer ``statement``, in which the stored tables are ``positions``, ``routes`` and ``gold``.
+
+    The view ``latest_hour`` holds the newest gold rows, and costs the same however long the history is.
+    """
+    latest_stored_hour(warehouse).createOrReplaceTempView("latest_hour")
     register_views(warehouse.positions.read(), warehouse.routes.read(), warehouse.performance.read())
     return warehouse.spark.sql(statement)

@@ -1,11 +1,9 @@
 """Staging: typed positions and the route dimension from the raw tables."""
 
-from collections.abc import Set
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routepulse import schemas
 from routepulse.operators.parallelism import spread
@@ -26,43 +24,32 @@ class StagingRules(NamedTuple):
     skip_failed_snapshots: bool = False
 
 
-class Staged(NamedTuple):
-    """The outcome of staging positions.
-
-    Every inserted position lies in ``days`` and was ingested at or after ``ingested_from_micros``.
-    Both describe the envelopes rather than this attempt, so they also cover what an interrupted
-    attempt inserted.
-    """
-
-    inserted: int
-    days: Set[date | None]
-    ingested_from_micros: int | None
-
-
-NOTHING_STAGED = Staged(0, frozenset(), None)
-
-
 def stage_positions(
     warehouse: Warehouse,
     envelopes: DataFrame | None = None,
     strict: bool = False,
     source_zone: str | None = None,
-) -> Staged:
+) -> int:
     """Insert the readings of ``envelopes``, by default all raw ones, whose bus and time are new.
 
-    The table is created on first use. A stored position is never corrected, and no reading is too
-    late. With ``strict``, values that cannot be typed are put in the quarantine table and, if there
-    are any, nothing is staged.
+    Returns their number. The table is created on first use. A stored position is never corrected, and
+    no reading is too late. With ``strict``, values that cannot be typed are put in the quarantine table
+    and, if there are any, nothing is staged.
     """
     envelopes = spread(warehouse.raw_vehicles.read() if envelopes is None else envelopes)
     if strict and (rejected := warehouse.quarantine.replace(untypable_values(envelopes))):
         raise UntypableValuesError(f"{rejected} values cannot be typed; see {warehouse.quarantine.name}")
-    merge = warehouse.positions.insert_new(
-        first_readings(parse_readings(envelopes, source_zone)),
-        schemas.POSITION_KEY,
-        ingested_from=F.min(F.unix_micros("ingested_at")),
-    )
-    return Staged(merge.inserted, merge.days, merge.offered["ingested_from"])
+    return warehouse.positions.insert_new(first_readings(parse_readings(envelopes, source_zone)), schemas.POSITION_KEY)
+
+
+def stage_new_envelopes(warehouse: Warehouse, strict: bool = False, source_zone: str | None = None) -> int:
+    """Run ``stage_positions`` on the raw envelopes that have landed since this last succeeded."""
+    warehouse.positions.create()
+    warehouse.raw_vehicles.create()
+    landed = warehouse.raw_vehicles.added_since(warehouse.positions.note("envelopes"))
+    inserted = stage_positions(warehouse, landed.rows, strict, source_zone) if landed.days else 0
+    warehouse.positions.set_note("envelopes", landed.mark)
+    return inserted
 
 
 def stage_routes(
@@ -76,7 +63,7 @@ def stage_routes(
     Returns the number of routes. See ``current_routes`` for the options.
     """
     if snapshots is None:
-        snapshots = warehouse.raw_routes.read()
+        snapshots = warehouse.raw_routes.read() if as_of else _recent_snapshots(warehouse, skip_failed)
     return warehouse.routes.replace(current_routes(snapshots, skip_failed, as_of))
 
 
@@ -85,3 +72,13 @@ def stage_route_history(warehouse: Warehouse, snapshots: DataFrame | None = None
     if snapshots is None:
         snapshots = warehouse.raw_routes.read()
     return warehouse.route_history.replace(route_versions(snapshots))
+
+
+def _recent_snapshots(warehouse: Warehouse, skip_failed: bool) -> DataFrame:
+    """The newest day of raw snapshots or, with ``skip_failed``, as many days as it takes to get past an outage."""
+    days, reach = sorted(warehouse.raw_routes.days()), 1
+    while True:
+        snapshots = warehouse.raw_routes.read_days(days[-reach:])
+        if not skip_failed or reach >= len(days) or not current_routes(snapshots, skip_failed).isEmpty():
+            return snapshots
+        reach *= 2

@@ -9,6 +9,11 @@ from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms import reports
 
 
+def latest_stored_hour(warehouse: Warehouse) -> DataFrame:
+    """The gold rows of the greatest hour. Only the newest day's files are listed and read."""
+    return reports.latest_hour(warehouse.performance.read_newest_day())
+
+
 def table_status(warehouse: Warehouse) -> DataFrame:
     """The row count and the newest time of each of the five layer tables."""
     tables = {
@@ -27,14 +32,14 @@ def table_status(warehouse: Warehouse) -> DataFrame:
 
 def layer_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Short reports on the raw, staged and gold tables, by name."""
-    gold = warehouse.performance.read()
+    current = latest_stored_hour(warehouse)
     return {
         "table_status": table_status(warehouse),
         "ingestion_summary": reports.ingestion_summary(warehouse.raw_vehicles.read()),
         "snapshot_history": reports.snapshot_history(warehouse.raw_routes.read()),
         "route_profile": reports.route_profile(warehouse.positions.read()),
         "route_listing": reports.route_listing(warehouse.routes.read()),
-        "slowest_routes": reports.slowest_routes(reports.latest_hour(gold)),
-        "most_delayed_routes": reports.most_delayed_routes(reports.latest_hour(gold), limit=10),
-        "network_trend": reports.network_trend(gold),
+        "slowest_routes": reports.slowest_routes(current),
+        "most_delayed_routes": reports.most_delayed_routes(current, limit=10),
+        "network_trend": reports.network_trend(warehouse.performance.read()),
     }

@@ -1,7 +1,8 @@
 """Ready-made jobs and reports over a folder of feed exports.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables do so in a new
-scratch warehouse inside the cluster's shared folder; ``data_dir`` is only ever read.
+scratch warehouse inside the cluster's shared folder; ``data_dir`` is only ever read. A ``Warehouse`` may
+be given in its place, to report on the tables that the refresh maintains.
 
 The ``..._SQL`` constant after a function states the same result independently, in DuckDB's SQL,
 without regard for scale. The tests compare the two.

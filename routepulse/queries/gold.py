@@ -1,8 +1,11 @@
 """Derived speed, the gold table, and the jobs that run through all layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routepulse import schemas
+from routepulse.functions.times import POLL_INTERVAL_SEC, slot_number
+from routepulse.plans.cycles import run_cycle
 from routepulse.plans.gold import rebuild_gold
 from routepulse.plans.refresh import catch_up, refresh
 from routepulse.plans.sql import register_views
@@ -115,3 +118,59 @@ UNION ALL SELECT 'raw_routes', count(*), max(ingested_at) FROM all_snapshots
 UNION ALL SELECT 'positions', count(*), max(vehicle_timestamp) FROM positions
 UNION ALL SELECT 'routes', count(*), max(snapshot_at) FROM routes
 UNION ALL SELECT 'gold', count(*), max("hour") FROM gold"""
+
+
+def refresh_poll_cycles(spark: SparkSession, data_dir: str, polls: int = 3) -> DataFrame:
+    """The log of the schedule: one cycle that catches up, then one for each of the latest five-minute ``polls``."""
+    warehouse = scratch_warehouse(spark, data_dir, *IMPORTABLE)
+    runs = read_feed(spark, data_dir, "poll_runs")
+    responses = read_feed(spark, data_dir, "api_responses").join(runs.select("run_id", "started_at"), "run_id", "left")
+    responses = responses.withColumn("slot", slot_number(F.coalesce("started_at", "requested_at"), POLL_INTERVAL_SEC))
+    slots = sorted(slot for (slot,) in responses.select("slot").distinct().orderBy(F.desc("slot")).take(polls + 1))
+
+    log = spark.createDataFrame([], schemas.CYCLE).limit(0).select(F.lit(0).alias("cycle"), "*")
+    for number, slot in enumerate(slots, 1):
+        captured = responses.where(F.greatest("slot", F.lit(slots[0])) == slot).drop("slot", "started_at")
+        log = log.unionByName(run_cycle(warehouse, captured, runs, f"poll-{slot}").withColumn("cycle", F.lit(number)))
+    return log.drop("load_id", "finished_at")
+
+
+def _cycle_sql(age: int) -> str:
+    """The tables after the slot that has ``age`` later ones."""
+    landed = f"(SELECT * FROM envelopes WHERE age >= {age} AND endpoint = '{{}}')"
+    return f"""
+    positions_{age} AS {sql.merged(landed.format("getvehicles"))},
+    gold_{age} AS {sql.gold(f"positions_{age}", sql.route_rows(sql.newest(landed.format("getroutes"))))},
+    cycle_{age} AS (
+        SELECT {age} AS age, (SELECT count(*) FROM envelopes WHERE age = {age}) AS envelopes_landed,
+               (SELECT count(*) FROM positions_{age}) AS positions, (SELECT count(*) FROM gold_{age}) AS gold_rows,
+               (SELECT list(to_json(g)::VARCHAR) FROM gold_{age} g) AS content,
+               max("hour") AS as_of_hour, count(DISTINCT route) AS routes_active,
+               sum(unique_vehicles)::BIGINT AS total_buses,
+               {sql.mean_of_tenths("avg_speed_mph")} AS network_avg_speed_mph,
+               {sql.mean_of_tenths("delay_rate_pct")} AS network_delay_rate_pct
+        FROM gold_{age} WHERE "hour" = (SELECT max("hour") FROM gold_{age}))"""
+
+
+POLL_CYCLES_SQL = f"""
+WITH calls AS (
+    SELECT *, least(dense_rank() OVER (
+        ORDER BY time_bucket(INTERVAL 5 MINUTE, coalesce(started_at, requested_at)) DESC) - 1, 3) AS age
+    FROM {sql.RESPONSES} LEFT JOIN {sql.POLL_RUNS} USING (run_id)),
+envelopes AS (
+    SELECT if(endpoint = 'getvehicles', coalesce(started_at, requested_at), requested_at) AS ingested_at, endpoint,
+           coalesce(body, '{{"error":""}}') AS raw_json, age
+    FROM calls WHERE endpoint IN ('getvehicles', 'getroutes')
+    UNION ALL SELECT ingested_at, 'getvehicles', raw_json, 4 FROM {sql.RAW_VEHICLES}
+    UNION ALL SELECT ingested_at, 'getroutes', raw_json, 4 FROM {sql.RAW_ROUTES}),
+{",".join(map(_cycle_sql, range(4)))},
+cycles AS (
+    SELECT row_number() OVER in_turn::INTEGER AS "cycle", *, lag(content) OVER in_turn AS content_before,
+           coalesce(lag(positions) OVER in_turn, (SELECT count(*) FROM {sql.POSITIONS})) AS positions_before
+    FROM ({" UNION ALL ".join(f"FROM cycle_{age}" for age in range(4))})
+    WHERE age IN (SELECT age FROM calls) WINDOW in_turn AS (ORDER BY age DESC))
+SELECT "cycle", envelopes_landed, positions - positions_before AS positions_inserted, gold_rows,
+       (SELECT count(*) FROM unnest(content) t(line) WHERE line NOT IN (SELECT unnest(content_before)))
+           AS gold_rows_changed,
+       as_of_hour, routes_active, total_buses, network_avg_speed_mph, network_delay_rate_pct
+FROM cycles"""

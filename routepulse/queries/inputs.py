@@ -6,7 +6,7 @@ from routepulse import schemas
 from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.sources.feed import read_feed
 from routepulse.sources.warehouse import Warehouse
-from routepulse.transforms.positions import first_readings
+from routepulse.transforms.positions import columns_through, first_readings
 
 # The loads under which exported envelopes and newly captured responses are landed.
 EXPORT_LOAD = "export"
@@ -15,9 +15,12 @@ CAPTURE_LOAD = "capture"
 IMPORTABLE = ("raw_vehicles", "raw_routes", "vehicle_readings", "stored_routes")
 
 
-def read_positions(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
-    """The exported readings, deduplicated, with the columns up to and including ``through``."""
-    return first_readings(read_feed(spark, data_dir, "vehicle_readings"), through)
+def read_positions(spark: SparkSession, data_dir: str | Warehouse, through: str | None = None) -> DataFrame:
+    """One reading per bus and time, with the columns up to and including ``through``."""
+    readings = read_feed(spark, data_dir, "vehicle_readings")
+    if isinstance(data_dir, Warehouse):
+        return readings.select(*columns_through(through))
+    return first_readings(readings, through)
 
 
 def read_vehicle_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +28,11 @@ def read_vehicle_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_feed(spark, data_dir, "raw_vehicles"))
 
 
-def import_exports(warehouse: Warehouse, data_dir: str, *exports: str) -> None:
-    """Store the named exports in the warehouse tables that they came from. Safe to repeat."""
+def import_exports(warehouse: Warehouse, data_dir: str, *exports: str, load_id: str = EXPORT_LOAD) -> None:
+    """Store the named exports in the tables that they came from. Safe to repeat; other exports need another id."""
     stores = {
-        "raw_vehicles": lambda rows: warehouse.raw_vehicles.append_once(rows, EXPORT_LOAD),
-        "raw_routes": lambda rows: warehouse.raw_routes.append_once(rows, EXPORT_LOAD),
+        "raw_vehicles": lambda rows: warehouse.raw_vehicles.append_once(rows, load_id),
+        "raw_routes": lambda rows: warehouse.raw_routes.append_once(rows, load_id),
         "vehicle_readings": lambda rows: warehouse.positions.insert_new(first_readings(rows), schemas.POSITION_KEY),
         "stored_routes": warehouse.routes.replace,
     }

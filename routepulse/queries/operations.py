@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.analytics import crowding, moves, service, trips
+from routepulse.plans.dashboard import publish_scorecard
+from routepulse.plans.stage import stage_positions, stage_routes
 from routepulse.queries import shared_sql as sql
-from routepulse.queries.inputs import read_positions
+from routepulse.queries.inputs import read_positions, scratch_warehouse
 from routepulse.sources.feed import read_feed
 
 
@@ -196,7 +198,38 @@ WITH reports AS (
     FROM {sql.entries(sql.RAW_VEHICLES, "vehicle")})
 SELECT route, date_trunc('hour', seen) AS "hour", count(*) FILTER (fill = 'LOW') AS low_readings,
        count(*) FILTER (fill = 'HALF') AS half_readings, count(*) FILTER (fill = 'FULL') AS full_readings,
+       count(*) FILTER (fill NOT IN ('LOW', 'HALF', 'FULL')) AS other_readings,
        100 * full_readings / count(*) AS full_pct
-FROM (SELECT * FROM reports WHERE fill IN ('LOW', 'HALF', 'FULL') AND bus IS NOT NULL AND seen IS NOT NULL
+FROM (SELECT * FROM reports WHERE fill IS NOT NULL AND bus IS NOT NULL AND seen IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY bus, seen ORDER BY ingested_at, route NULLS FIRST, fill) = 1)
 GROUP BY 1, 2"""
+
+
+def daily_route_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's daily service report, published from the stored tables once the raw ones have been staged."""
+    warehouse = scratch_warehouse(spark, data_dir, "vehicle_readings", "stored_routes")
+    stage_positions(warehouse, read_feed(spark, data_dir, "raw_vehicles"))
+    stage_routes(warehouse, read_feed(spark, data_dir, "raw_routes"))
+    return publish_scorecard(warehouse)
+
+
+def _on_staged(statement: str) -> str:
+    return f"({statement.replace(sql.POSITIONS, 'staged')})"
+
+
+SCORECARD_SQL = f"""
+WITH staged AS {sql.merged(sql.RAW_VEHICLES)}
+SELECT route, "day", route_name, peak_buses, coalesce(trips, 0) AS trips, coalesce(finished, 0) AS finished_trips,
+       coalesce(episodes, 0) AS episodes, coalesce(seconds, 0)::BIGINT AS service_sec,
+       coalesce(feet, 0) / 5280 AS miles, bunched_pct
+FROM {_on_staged(PEAK_FLEET_SQL)}
+LEFT JOIN (SELECT route_id AS route, min(route_name) AS route_name
+           FROM {sql.route_rows(sql.newest(sql.RAW_ROUTES))} GROUP BY ALL) USING (route)
+LEFT JOIN (SELECT route, trip_start::DATE AS "day", count(*) AS trips, count(*) FILTER (finished) AS finished
+           FROM {_on_staged(TRIP_SUMMARIES_SQL)} GROUP BY ALL) USING (route, "day")
+LEFT JOIN (SELECT route, episode_start::DATE AS "day", count(*) AS episodes
+           FROM {_on_staged(DELAY_EPISODES_SQL)} GROUP BY ALL) USING (route, "day")
+LEFT JOIN (SELECT route, "hour"::DATE AS "day", sum(elapsed_sec) AS seconds, sum(distance_ft) AS feet
+           FROM {_on_staged(TRAVEL_SPEEDS_SQL)} GROUP BY ALL) USING (route, "day")
+LEFT JOIN (SELECT route, "hour"::DATE AS "day", 100 * sum(bunched_pairs) / sum(pairs) AS bunched_pct
+           FROM {_on_staged(BUNCHING_SQL)} GROUP BY ALL) USING (route, "day")"""

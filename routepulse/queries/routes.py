@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.analytics import route_usage
+from routepulse.analytics.transfers import transfer_waits
 from routepulse.queries import shared_sql as sql
 from routepulse.queries.inputs import read_positions
 from routepulse.queries.stage import ROUTE_HISTORY_SQL
@@ -67,3 +68,24 @@ SELECT route, (SELECT min(route_id) FROM stored_routes
                HAVING count(DISTINCT route_id) = 1) AS listed_id,
        readings, vehicles, last_seen
 FROM ({ROUTE_COVERAGE_SQL}) WHERE listed_times = 0"""
+
+
+def route_transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which routes riders can change within a quarter mile and half an hour, and how long they wait."""
+    return transfer_waits(read_positions(spark, data_dir, through="longitude"))
+
+
+TRANSFER_WAITS_SQL = f"""
+WITH placed AS (
+    SELECT *, epoch_us(vehicle_timestamp) AS micros, floor(micros / 1.8e9) AS half_hour
+    FROM {sql.IDENTIFIED} WHERE route IS NOT NULL AND {sql.HAS_FIX}),
+waits AS (
+    SELECT a.route AS from_route, b.route AS to_route, min(b.micros - a.micros) // 1000000 AS wait
+    FROM (SELECT *, half_hour + unnest([0, 1]) AS reached FROM placed) a JOIN placed b ON b.half_hour = reached
+    WHERE a.route <> b.route AND a.vehicle_id <> b.vehicle_id AND b.micros - a.micros BETWEEN 0 AND 1800000000
+      AND sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
+          * sin(radians(b.longitude - a.longitude) / 2) ** 2 <= sin(0.25 / 3958.8 / 2) ** 2
+    GROUP BY 1, 2, a.vehicle_id, a.micros)
+SELECT from_route, to_route, count(*) AS connections, {sql.at_place("wait", 1, 2)} AS median_wait_sec,
+       {sql.at_place("wait", 9, 10)} AS p90_wait_sec
+FROM waits GROUP BY ALL"""

@@ -78,8 +78,8 @@ TYPED_FIELDS = {
 }
 
 
-def parsed(envelopes: str) -> str:
-    """The typed readings of vehicle envelopes."""
+def parsed(envelopes: str, extra: str = "") -> str:
+    """The typed readings of vehicle envelopes, and any ``extra`` columns from each one's ``entry``."""
     number = "CASE WHEN json_type(entry, '$.{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (entry->>'{0}')::DOUBLE END"
     return f"""(
         SELECT ingested_at, entry->>'vid' AS vehicle_id, {TYPED_FIELDS["tmstmp"]} AS vehicle_timestamp,
@@ -88,7 +88,7 @@ def parsed(envelopes: str) -> str:
                {TYPED_FIELDS["hdg"]} AS heading_degrees,
                {number.format("spd")} AS speed_mph, {number.format("pdist")} AS pattern_dist_ft,
                CASE WHEN json_type(entry, '$.dly') = 'BOOLEAN' THEN (entry->>'dly') = 'true' END AS is_delayed,
-               entry->>'tatripid' AS trip_id, entry->>'tablockid' AS block_id, entry->>'zone' AS "zone"
+               entry->>'tatripid' AS trip_id, entry->>'tablockid' AS block_id, entry->>'zone' AS "zone", {extra}
         FROM {entries(envelopes, "vehicle")})"""
 
 

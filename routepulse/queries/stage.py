@@ -5,9 +5,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routepulse import schemas
+from routepulse.plans.ingest import land_vehicles
+from routepulse.plans.maintenance import backfill_field
 from routepulse.plans.stage import UntypableValuesError, stage_positions, stage_route_history, stage_routes
 from routepulse.queries import shared_sql as sql
-from routepulse.queries.inputs import read_positions, read_vehicle_bodies, scratch_warehouse
+from routepulse.queries.ingest import ALL_VEHICLE_ENVELOPES_SQL
+from routepulse.queries.inputs import CAPTURE_LOAD, read_positions, read_vehicle_bodies, scratch_warehouse
 from routepulse.sources.feed import read_feed
 from routepulse.transforms import reports
 from routepulse.transforms.positions import parse_readings
@@ -67,13 +71,34 @@ def stage_positions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, "vehicle_readings")
     envelopes = read_feed(spark, data_dir, "raw_vehicles")
     for attempt in ("first", "second"):
-        log.info("the %s merge inserted %d positions", attempt, stage_positions(warehouse, envelopes).inserted)
+        log.info("the %s merge inserted %d positions", attempt, stage_positions(warehouse, envelopes))
     return warehouse.positions.read()
 
 
 MERGED_POSITIONS_SQL = f"SELECT * EXCLUDE (arrival) FROM {sql.merged(sql.RAW_VEHICLES)}"
 
 
+def backfill_position_field(
+    spark: SparkSession, data_dir: str, field: str = "load", column: str = "passenger_load"
+) -> DataFrame:
+    """The position table after it has gained a ``column``, filled from a ``field`` that only the raw bodies kept."""
+    warehouse = scratch_warehouse(spark, data_dir, "vehicle_readings", "raw_vehicles")
+    responses, runs = read_feed(spark, data_dir, "api_responses"), read_feed(spark, data_dir, "poll_runs")
+    land_vehicles(warehouse, responses, runs, CAPTURE_LOAD)
+    stage_positions(warehouse)
+    backfill_field(warehouse, field, column)
+    return warehouse.positions.read()
+
+
+_QUOTED_LOAD = "CASE WHEN json_type(entry, '$.load') = 'VARCHAR' THEN entry->>'load' END AS passenger_load"
+POSITIONS_WITH_LOAD_SQL = f"""
+WITH envelopes AS ({ALL_VEHICLE_ENVELOPES_SQL})
+SELECT p.* EXCLUDE (arrival), min(passenger_load) AS passenger_load
+FROM {sql.merged("envelopes")} p LEFT JOIN {sql.parsed("envelopes", _QUOTED_LOAD)} r
+ON {" AND ".join(f'p."{name}" IS NOT DISTINCT FROM r."{name}"' for name in schemas.POSITION.fieldNames())}
+GROUP BY ALL"""
+
+
 def stage_routes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored route dimension after it has been replaced by the newest snapshot."""
     warehouse = scratch_warehouse(spark, data_dir, "stored_routes")
@@ -131,7 +156,7 @@ def route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_PROFILE_SQL = f"""
 SELECT route, count(*) AS position_records, min(vehicle_timestamp) AS earliest, max(vehicle_timestamp) AS latest,
-       round(10 * sum(speed_mph) / count(speed_mph)) / 10 AS avg_speed_mph,
+       round(sum(round(speed_mph * 1e6)) / (count(speed_mph) * 1e5)) / 10 AS avg_speed_mph,
        sum(is_delayed::INTEGER)::BIGINT AS delayed_count
 FROM {sql.POSITIONS} GROUP BY route ORDER BY position_records DESC, route NULLS FIRST LIMIT 20"""
 

@@ -93,16 +93,23 @@ ROUTE_PERFORMANCE = (
     .add("delayed_obs_count", "long")
 )
 
-VEHICLE_DAY = (
+HANDOVER = StructType([POSITION[name] for name in (*POSITION_KEY, "pattern_dist_ft")]).add("next_hour", "timestamp")
+
+CYCLE = (
     StructType()
-    .add("vehicle_id", "string")
-    .add("first_seen", "timestamp")
-    .add("last_seen", "timestamp")
-    .add("last_dist_ft", "double")
+    .add("load_id", "string")
+    .add("finished_at", "timestamp")
+    .add("envelopes_landed", "long")
+    .add("positions_inserted", "long")
+    .add("gold_rows", "long")
+    .add("gold_rows_changed", "long")
+    .add("as_of_hour", "timestamp")
+    .add("routes_active", "long")
+    .add("total_buses", "long")
+    .add("network_avg_speed_mph", "double")
+    .add("network_delay_rate_pct", "double")
 )
 
-FINISHED_LOAD = StructType().add("raw_table", "string").add("load_id", "string")
-
 DELAY_FLAG = StructType([POSITION[name] for name in (*POSITION_KEY, "route", "is_delayed")])
 
 DELAY_ALERT = (
@@ -114,7 +121,7 @@ DELAY_ALERT = (
     .add("delayed_obs_count", "long")
 )
 
-SIGHTING = StructType([POSITION[name] for name in POSITION_KEY]).add("load_id", "string")
+SIGHTING = StructType([POSITION[name] for name in POSITION_KEY])
 
 SERVICE_SESSION = (
     StructType()

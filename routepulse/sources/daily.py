@@ -1,27 +1,22 @@
-"""Tables partitioned by day: merges and rewrites that leave the rest of the history unread."""
+"""Tables partitioned by day: reads and rewrites that leave the rest of the history alone."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from routepulse.functions.times import date_literal, day_of
-from routepulse.operators.joins import join_null_safe, without_stored_keys
+from routepulse.functions.times import date_literal, day_of, days_of_hours, in_hours
+from routepulse.operators.joins import join_null_safe
+from routepulse.sources.folders import folder_exists, names_in
 from routepulse.sources.scratch import checkpointed
 from routepulse.sources.tables import Namespace, Table
 
 Days = Collection[date | None]
 
-
-class Merge(NamedTuple):
-    """What ``DailyTable.insert_new`` did. All but ``inserted`` stay the same when it is repeated."""
-
-    inserted: int
-    days: set[date | None]
-    offered: dict
+_DAY_FOLDER = "service_day="
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DailyTable(Table):
@@ -32,63 +27,92 @@ class DailyTable(Table):
     def __init__(self, namespace: Namespace, table: str, schema: StructType, time_column: str):
         super().__init__(namespace, table, schema)
         self.time_column = time_column
+        self._first_location = self.folder
+        self._catalogued_days: set[date | None] = set()
+
+    def exists(self) -> bool:
+        """Whether the table exists. Days that lie in its folder without a note are taken in, schema and all."""
+        if super().exists():
+            return True
+        if not folder_exists(self.spark, self.folder):
+            return False
+        schema = self.schema
+        if self.spark.read.load(self.folder, "binaryFile").inputFiles():
+            schema = self.spark.read.load(self.folder, self.namespace.file_format, mergeSchema=True).schema
+        self._register(schema, self.folder)
+        return True
 
     def days(self) -> set[date | None]:
-        """The days that have been written, from the catalog. None stands for rows without a time."""
-        return {day and date.fromisoformat(day) for day in self._partition_values()}
+        """The days that have been written. None stands for rows without a time.
+
+        The folders decide, and the catalog is told of any that a write which died early left unannounced.
+        """
+        if not self.exists():
+            return set()
+        names = (name for name in names_in(self.spark, self._location()) if name.startswith(_DAY_FOLDER))
+        values = (name.removeprefix(_DAY_FOLDER) for name in names)
+        days = {None if value == _NULL_DAY else date.fromisoformat(value) for value in values}
+        if unannounced := days - self._catalogued_days:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition, unannounced))}")
+        self._catalogued_days = set(days)
+        return days
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days; the files of other days are not opened."""
-        listed = F.col("service_day").isin([date_literal(day) for day in days if day is not None])
-        if None in days:
-            listed |= F.col("service_day").isNull()
-        return self._scan().where(listed).drop("service_day")
+        return self._visible(self._scan_days(days))
 
-    def read_from(self, first_day: date) -> DataFrame:
-        """The rows of ``first_day`` and all later days."""
-        return self._scan().where(F.col("service_day") >= date_literal(first_day)).drop("service_day")
+    def read_hours(self, hour_numbers: Collection[int | None]) -> DataFrame:
+        """The rows of some hours, numbered from the epoch. Files are skipped by their range of times."""
+        return self.read_days(days_of_hours(hour_numbers)).where(in_hours(self.time_column, hour_numbers))
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Merge:
-        """Insert the rows whose key is not stored yet. Stored rows never change; null matches null.
+    def read_newest_day(self) -> DataFrame:
+        """The rows of the greatest day, among which are those with the greatest time."""
+        return self.read_days(sorted(self.days() - {None})[-1:])
 
-        ``rows`` hold each key once, and ``keys`` include the time column, so only the days of
-        ``rows`` need to be searched. ``aggregates`` are taken over all the rows offered.
-        """
-        self.create()
-        if not self.days():
-            # A first load that died may have left days that the catalog was never told about.
-            self.spark.catalog.recoverPartitions(self.name)
-        if not self.days():
-            offered = self._insert(rows, self._target(), days=distinct_days(self.time_column), **aggregates)
-            return Merge(offered["rows"], days_in(offered["days"]), offered)
-
-        rows, offered = checkpointed(rows, rows=F.count("*"), days=distinct_days(self.time_column), **aggregates)
-        days = days_in(offered["days"])
-        self._adopt_partitions(days - self.days())
-        unseen = without_stored_keys(rows, offered["rows"] or 0, self.read_days(days), keys)
-        return Merge(self.append(unseen), days, offered)
+    def replace(self, rows: DataFrame) -> int:
+        """Replace both rows and schema, and return the number of rows. See ``replace_days``."""
+        self.create(rows.schema)
+        if rows.dtypes != self.read().dtypes:
+            rows, _ = checkpointed(rows)
+            self.replace_days(self.read().limit(0), self.days())
+            self._redefine(rows.schema, self._location())
+        return self.replace_days(rows, self.days())
 
     def replace_days(self, rows: DataFrame, days: Days) -> int:
         """Make ``rows`` the whole content of ``days``, and return their number.
 
-        Spark writes them aside and swaps the days in at the end, so they may derive from this table.
+        Spark writes them aside and swaps the days in at the end, so they may derive from this table,
+        and a write that fails leaves the old rows.
         """
         self.create()
-        written = self._insert(rows, self._target(overwrite="dynamic"), days=distinct_days(self.time_column))
+        written = self._insert(self._arrange(rows), "dynamic", days=distinct_days(self.time_column))
         for day in (self.days() & set(days)) - days_in(written["days"]):
             self._empty_day(day)
         return written["rows"]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], retired: Column) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], retired: Column, **aggregates: Column) -> dict:
         """Store ``rows`` in place of those with the same key; ``retired`` rows only remove theirs.
 
-        ``keys`` include the time column. Only the days of ``rows`` are rewritten.
+        ``keys`` include the time column. Only the days of ``rows`` are rewritten. Returns ``aggregates`` of them.
         """
         self.create()
-        rows, seen = checkpointed(rows, days=distinct_days(self.time_column))
-        if days := days_in(seen["days"]):
+        rows, seen = checkpointed(rows, days=distinct_days(self.time_column), **aggregates)
+        if days := days_in(seen.pop("days")):
             kept = join_null_safe(self.read_days(days), rows.select(*keys), keys, "left_anti")
             self.replace_days(kept.unionByName(rows.where(~retired).select(*kept.columns)), days)
+        return seen
+
+    def _scan(self) -> DataFrame:
+        self.days()
+        return super()._scan()
+
+    def _scan_days(self, days: Days) -> DataFrame:
+        listed = F.col("service_day").isin([date_literal(day) for day in days if day is not None])
+        return self._scan().where(listed | F.col("service_day").isNull() if None in days else listed)
+
+    def _register(self, schema: StructType, location: str) -> None:
+        super()._register(schema, location)
+        self._catalogued_days = set()
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small days and splits large ones, so files come out evenly sized.
@@ -96,10 +120,11 @@ class DailyTable(Table):
         return dated.hint("rebalance", "service_day")
 
     def _empty_day(self, day: date | None) -> None:
-        partition = self._partition(day)
-        nothing = self._no_rows(self.read().schema)
-        self.spark.sql(f"INSERT {self._target(overwrite='static')} {partition} SELECT * FROM {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        columns = self.spark.table(self.name).drop("service_day").schema
+        nothing = self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in columns))
+        self.spark.sql(f"INSERT {self._target('static')} {_partition(day)} SELECT * FROM {{rows}}", rows=nothing)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(day)}")
+        self._catalogued_days.discard(day)
 
 
 def distinct_days(time: Column | str) -> Column:
@@ -111,3 +136,7 @@ def distinct_days(time: Column | str) -> Column:
 def days_in(collected: list | None) -> set[date | None]:
     """The result of ``distinct_days`` as a set."""
     return {day for (day,) in collected or ()}
+
+
+def _partition(day: date | None) -> str:
+    return "PARTITION (service_day = NULL)" if day is None else f"PARTITION (service_day = '{day}')"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import schemas
+from routepulse.sources.warehouse import Warehouse
 
 FEED_TABLES = {
     "poll_runs": schemas.POLL_RUN,
@@ -14,6 +15,19 @@ FEED_TABLES = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``folder``/``table``.parquet, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(FEED_TABLES[table]).parquet(f"{folder}/{table}.parquet")
+def read_feed(spark: SparkSession, source: str | Warehouse, table: str) -> DataFrame:
+    """Read ``source``/``table``.parquet, a file or a folder of files, with its declared schema.
+
+    Given a warehouse instead of a folder, read the stored table that such an export comes from.
+    """
+    if not isinstance(source, Warehouse):
+        return spark.read.schema(FEED_TABLES[table]).parquet(f"{source}/{table}.parquet")
+    stored = {
+        "raw_vehicles": source.raw_vehicles,
+        "raw_routes": source.raw_routes,
+        "vehicle_readings": source.positions,
+        "stored_routes": source.routes,
+    }
+    if table not in stored:
+        raise ValueError(f"A warehouse does not keep {table}; name a folder of exports")
+    return stored[table].read().select(*FEED_TABLES[table].fieldNames())

@@ -1,7 +1,13 @@
-"""Folders on any file system that Spark can reach. PySpark has no call for this, so Hadoop's is used."""
+"""Folders and small files on any file system that Spark can reach. PySpark has no call for this, so Hadoop's is used."""
 
+import json
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_A_TORN_FILE = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` exists."""
@@ -9,6 +15,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system and from the root, so that the catalog and the file system read it alike."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` if it is missing, and return its full URI."""
     file_system, path = _locate(spark, folder)
@@ -16,6 +28,40 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``; none if it is missing."""
+    file_system, path = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def write_json(spark: SparkSession, file: str, value: Any) -> None:
+    """Make ``value`` the content of ``file``."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(json.dumps([value]).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, file: str) -> Any:
+    """What ``write_json`` put in ``file``; None if it is missing or was not written to the end."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())[0]
+    except ValueError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() not in _SIGNS_OF_A_TORN_FILE:
+            raise
+        return None
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,16 +6,16 @@ every write here can also be repeated after the whole application has failed.
 
 import logging
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from routepulse.sources.folders import folder_exists, make_folder
-from routepulse.sources.scratch import Tally, checkpointed
+from routepulse.sources.folders import make_folder, read_json, write_json
+from routepulse.sources.scratch import Tally
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_][A-Za-z0-9_.-]*")
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def plain_name(name: str) -> str:
@@ -55,80 +54,89 @@ class Namespace:
 class Table:
     """An unpartitioned table. Without a declared ``schema`` it takes that of the rows first written."""
 
+    # Stored columns that readers do not see.
     partitioning: tuple[StructField, ...] = ()
+    bookkeeping: tuple[StructField, ...] = ()
     write_options: Mapping[str, str] = {}
 
     def __init__(self, namespace: Namespace, table: str, schema: StructType | None = None):
         self.namespace = namespace
         self.spark = namespace.spark
         self.schema = schema
-        self.short_name = table
         self.name = f"{namespace.name}.`{plain_name(table)}`"
-        self._new_location = f"{namespace.folder}/{table}"
+        self.folder = f"{namespace.folder}/{table}"
+        self._first_location = f"{self.folder}/a"
+        self._known_location: str | None = None
 
     def exists(self) -> bool:
         """Whether the table exists.
 
-        Spark's default catalog forgets its tables when the application ends, so files that an
-        earlier application left in the table's folder are registered again here.
+        Spark's default catalog forgets its tables when the application ends, so one that an earlier
+        application made is registered again here, from its note and without a look at its files.
         """
         if self.spark.catalog.tableExists(self.name):
             return True
-        if not folder_exists(self.spark, self._new_location):
-            return False
-        schema = self._schema_of_files() or self.schema
-        if schema is None:
-            return False
-        self._register(schema)
-        if self.partitioning:
-            self.spark.catalog.recoverPartitions(self.name)
-        return True
+        if definition := self.note("definition"):
+            self._register(StructType.fromJson(definition["schema"]), self.folder + definition["subfolder"])
+        return definition is not None
 
     def create(self, schema: StructType | None = None) -> None:
         """Create the table, and its namespace, if missing."""
         if not self.exists():
-            self._register(self.schema or schema)
+            self._register(self.schema or schema, self._first_location)
+
+    def hidden_columns(self) -> list[str]:
+        """The names of the stored columns that ``read`` leaves out."""
+        return [field.name for field in (*self.bookkeeping, *self.partitioning)]
 
     def read(self) -> DataFrame:
-        """The rows stored now, without the partition column."""
-        return self._scan().drop(*(field.name for field in self.partitioning))
+        """The rows stored now."""
+        return self._visible(self._scan())
+
+    def add_columns(self, schema: StructType) -> None:
+        """Create the table if need be, and add at its end the columns that it lacks. No row is rewritten."""
+        self.create(schema)
+        stored = self.spark.table(self.name).schema
+        added = [field for field in self._stored_schema(schema) if field.name not in stored.names]
+        if added:
+            self._note_definition(StructType([*stored, *added]), self._location())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number.
 
-        Columns that the table lacks are added at its end; earlier rows read them as null and are
-        not rewritten. A null in a column declared non-null fails the write.
+        Columns that the table lacks are added, and earlier rows read them as null. A null in a
+        column declared non-null fails the write.
         """
-        self.create(rows.schema)
-        self._widen(rows.schema)
-        return self._insert(rows, self._target())["rows"]
+        self.add_columns(rows.schema)
+        return self._insert(self._arrange(rows))["rows"]
 
     def replace(self, rows: DataFrame) -> int:
         """Replace both rows and schema, and return the number of rows.
 
-        The new rows are computed in full first, so they may derive from this table, and a failure
-        in computing them leaves it untouched.
+        The table takes turns between two folders, and is pointed at the other one only once that has
+        been written. So the new rows may derive from the old, and a failure leaves the old in place.
         """
-        if self.exists():
-            rows, _ = checkpointed(rows)
-            if rows.dtypes != self.read().dtypes:
-                self._redefine(rows.schema)
+        self.create(rows.schema)
+        self._known_location = None
+        spare = f"{self.folder}/{'b' if self._location().endswith('/a') else 'a'}"
+        tally = Tally(self._checked(rows), rows=F.count("*"))
+        tally.rows.write.save(spare, self.namespace.file_format, "overwrite")
+        if rows.dtypes == self.spark.table(self.name).dtypes:
+            self._note_definition(rows.schema, spare)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(spare)}")
+            self._known_location = None
         else:
-            self._register(rows.schema)
-        return self._insert(rows, self._target(overwrite="static"))["rows"]
+            self._redefine(rows.schema, spare)
+        return self._written(tally)["rows"]
 
-    def clear(self) -> None:
-        """Leave the table without rows, if it exists."""
-        if self.exists():
-            self._insert(self._no_rows(self.spark.table(self.name).schema), self._target(overwrite="static"))
-
-    def note(self, key: str) -> str | None:
-        """The value of a table property."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+    def note(self, key: str) -> Any:
+        """A small value kept in a file beside the table's data, so that it outlives any catalog; None if unset."""
+        return read_json(self.spark, f"{self.folder}/_notes/{plain_name(key)}.json")
 
-    def set_note(self, key: str, value: str) -> None:
-        """Set a table property."""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
+    def set_note(self, key: str, value: Any) -> None:
+        """Keep a value that JSON can express."""
+        write_json(self.spark, f"{self.folder}/_notes/{plain_name(key)}.json", value)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column to rows about to be written, and lay them out in files."""
@@ -140,21 +148,28 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _insert(self, rows: DataFrame, target: str, **aggregates: Column) -> dict:
-        """Run ``INSERT target``, matching columns by name. Returns the number of ``rows`` and the aggregates."""
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*self.hidden_columns())
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
         required = [field.name for field in self.schema or () if not field.nullable]
-        checked = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required}
-        tally = Tally(self._arrange(rows.withColumns(checked)), rows=F.count("*"), **aggregates)
-        columns = ", ".join(
-            f"`{name}`" if name in tally.rows.columns else "NULL" for name in self.spark.table(self.name).columns
-        )
-        rows.sparkSession.sql(f"INSERT {target} SELECT {columns} FROM {{rows}}", rows=tally.rows)
+        return rows.withColumns({name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required})
+
+    def _insert(self, rows: DataFrame, overwrite: str | None = None, **aggregates: Column) -> dict:
+        """Insert arranged ``rows``, matching columns by name. Returns the number of ``rows`` and the aggregates."""
+        tally = Tally(self._checked(rows), rows=F.count("*"), **aggregates)
+        given = set(rows.columns)
+        columns = ", ".join(f"`{name}`" if name in given else "NULL" for name in self.spark.table(self.name).columns)
+        rows.sparkSession.sql(f"INSERT {self._target(overwrite)} SELECT {columns} FROM {{rows}}", rows=tally.rows)
+        return self._written(tally)
+
+    def _written(self, tally: Tally) -> dict:
         seen = tally.result()
         seen["rows"] = seen["rows"] or 0
         log.info("wrote %d rows to %s", seen["rows"], self.name)
         return seen
 
-    def _target(self, overwrite: str | None = None) -> str:
+    def _target(self, overwrite: str | None) -> str:
         """What follows ``INSERT``: an append, or a static or dynamic overwrite.
 
         The mode is set per statement, since the session's own setting is shared with other threads.
@@ -163,65 +178,37 @@ class Table:
         listed = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in options.items())
         return f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({listed})"
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
     def _stored_schema(self, schema: StructType) -> StructType:
-        partition_names = [field.name for field in self.partitioning]
-        fields = [StructField(field.name, field.dataType) for field in schema if field.name not in partition_names]
-        return StructType([*fields, *self.partitioning]).toNullable()
+        hidden = self.hidden_columns()
+        fields = [StructField(field.name, field.dataType) for field in schema if field.name not in hidden]
+        return StructType([*fields, *self.bookkeeping, *self.partitioning]).toNullable()
 
-    def _register(self, schema: StructType) -> None:
+    def _register(self, schema: StructType, location: str) -> None:
         self.namespace.create()
-        make_folder(self.spark, self._new_location)
+        make_folder(self.spark, location)
+        self._note_definition(schema, location)
         layout = "".join(f" PARTITIONED BY ({field.name})" for field in self.partitioning)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self._stored_schema(schema).toDDL()}) "
-            f"USING {plain_name(self.namespace.file_format)}{layout} LOCATION {_quoted(self._new_location)}"
+            f"USING {plain_name(self.namespace.file_format)}{layout} LOCATION {_quoted(location)}"
         )
+        self._known_location = location
 
-    def _redefine(self, schema: StructType) -> None:
-        self._no_rows(self._stored_schema(schema)).write.saveAsTable(
-            self.name,
-            format=self.namespace.file_format,
-            mode="overwrite",
-            partitionBy=[field.name for field in self.partitioning],
-            path=self._location(),
-        )
-
-    def _widen(self, schema: StructType) -> None:
-        stored = self.spark.table(self.name).columns
-        added = StructType([field for field in self._stored_schema(schema) if field.name not in stored])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+    def _redefine(self, schema: StructType, location: str) -> None:
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self._register(schema, location)
 
-    def _schema_of_files(self) -> StructType | None:
-        if not self.spark.read.load(self._new_location, "binaryFile").inputFiles():
-            return None
-        return self.spark.read.load(self._new_location, self.namespace.file_format, mergeSchema=True).schema
+    def _note_definition(self, schema: StructType, location: str) -> None:
+        subfolder = "" if self.partitioning else f"/{location.rpartition('/')[2]}"
+        definition = {"schema": self._stored_schema(schema).jsonValue(), "subfolder": subfolder}
+        if definition != self.note("definition"):
+            self.set_note("definition", definition)
 
     def _location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return [row.data_type for row in details if row.col_name == "Location"][-1]
-
-    def _partition(self, value: str | date | None) -> str:
-        return f"PARTITION ({self.partitioning[0].name} = {'NULL' if value is None else _quoted(str(value))})"
-
-    def _adopt_partitions(self, values: Collection[str | date | None]) -> bool:
-        """Whether any of these partitions has a folder, which is registered in case its write died before that."""
-        if not values:
-            return False
-        prefix = f"{self._location()}/{self.partitioning[0].name}="
-        found = [value for value in values if folder_exists(self.spark, f"{prefix}{value or _NULL_PARTITION}")]
-        if found:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition, found))}")
-        return bool(found)
-
-    def _partition_values(self) -> list[str | None]:
-        if not self.exists():
-            return []
-        values = (row.partition.split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return [None if value == _NULL_PARTITION else value for value in values]
+        if self._known_location is None:
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+            self._known_location = [row.data_type for row in details if row.col_name == "Location"][-1]
+        return self._known_location
 
 
 def _quoted(text: str) -> str:

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from routepulse import schemas
 from routepulse.sources.daily import DailyTable
-from routepulse.sources.loads import LoadTable
+from routepulse.sources.folders import full_path
+from routepulse.sources.logs import LoadTable, LogTable
 from routepulse.sources.scratch import new_folder
 from routepulse.sources.tables import Namespace, Table
 
@@ -14,8 +15,8 @@ from routepulse.sources.tables import Namespace, Table
 class Warehouse:
     """Names every table that the jobs share. Nothing is created until a job writes.
 
-    New tables are placed in ``root``/schema/table. ``root`` defaults to Spark's warehouse folder
-    and ``catalog`` to the session's current catalog.
+    Tables and their notes are placed in ``root``/schema/table. ``root`` defaults to Spark's warehouse
+    folder and ``catalog`` to the session's current catalog.
     """
 
     def __init__(
@@ -31,23 +32,24 @@ class Warehouse:
         if raw_schema.lower() == stage_schema.lower():
             raise ValueError("The raw and stage schemas must differ: both have a table named bus_routes")
         self.spark = spark
-        self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self.root = full_path(spark, root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         catalog = catalog or spark.catalog.currentCatalog()
         self.raw, self.stage, self.gold = (
             Namespace(spark, catalog, schema, f"{self.root}/{schema}", file_format)
             for schema in (raw_schema, stage_schema, gold_schema)
         )
 
-        self.raw_vehicles = LoadTable(self.raw, "bus_vehicles", schemas.ENVELOPE)
-        self.raw_routes = LoadTable(self.raw, "bus_routes", schemas.ENVELOPE)
-        self.positions = DailyTable(self.stage, "bus_vehicle_positions", schemas.POSITION, "vehicle_timestamp")
+        self.raw_vehicles = LoadTable(self.raw, "bus_vehicles", schemas.ENVELOPE, "ingested_at")
+        self.raw_routes = LoadTable(self.raw, "bus_routes", schemas.ENVELOPE, "ingested_at")
+        self.positions = LogTable(self.stage, "bus_vehicle_positions", schemas.POSITION, "vehicle_timestamp")
         self.routes = Table(self.stage, "bus_routes", schemas.ROUTE)
         self.performance = DailyTable(self.gold, "agg_route_performance", schemas.ROUTE_PERFORMANCE, "hour")
 
         self.quarantine = Table(self.stage, "rejected_values")
         self.route_history = Table(self.stage, "bus_route_history")
-        self.finished_loads = Table(self.gold, "finished_loads", schemas.FINISHED_LOAD)
-        self.vehicle_days = DailyTable(self.gold, "vehicle_days", schemas.VEHICLE_DAY, "last_seen")
+        self.handovers = DailyTable(self.gold, "hour_handovers", schemas.HANDOVER, "next_hour")
+        self.scorecard = Table(self.gold, "daily_route_scorecard")
+        self.cycle_log = LogTable(self.gold, "refresh_cycles", schemas.CYCLE, "finished_at")
         self.speed_sketches = Table(self.gold, "daily_speed_sketches")
         self.vehicle_sketches = Table(self.gold, "hourly_vehicle_sketches")
 
@@ -55,8 +57,8 @@ class Warehouse:
         self.last_positions = DailyTable(self.gold, "last_positions", schemas.POSITION, "vehicle_timestamp")
         self.delay_alerts = DailyTable(self.gold, "delay_alerts", schemas.DELAY_ALERT, "window_start")
         self.service_sessions = DailyTable(self.gold, "service_sessions", schemas.SERVICE_SESSION, "session_end")
-        self.delay_flags = DailyTable(self.stage, "delay_flags", schemas.DELAY_FLAG, "vehicle_timestamp")
-        self.sightings = DailyTable(self.stage, "sightings", schemas.SIGHTING, "vehicle_timestamp")
+        self.delay_flags = LogTable(self.stage, "delay_flags", schemas.DELAY_FLAG, "vehicle_timestamp")
+        self.sightings = LogTable(self.stage, "sightings", schemas.SIGHTING, "vehicle_timestamp")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

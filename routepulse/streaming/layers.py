@@ -54,7 +54,8 @@ def stream_performance(
     """Stage a stream of vehicle envelopes, and revise the gold hours that each batch affects."""
 
     def absorb(batch: DataFrame, _: str) -> None:
-        refresh_changed_hours(warehouse, stage_positions(warehouse, batch))
+        stage_positions(warehouse, batch)
+        refresh_changed_hours(warehouse)
 
     return start_batches(envelopes, absorb, checkpoint, every)
 

@@ -1,6 +1,6 @@
 """Live tables for operations staff, kept current from a stream of typed readings.
 
-Late readings are never dropped, and a batch reads and rewrites only the days that it touches.
+Late readings are never dropped, and a batch works only on the routes, buses and times that it touches.
 See ``start_batches`` for the ``checkpoint`` and ``every`` arguments.
 """
 
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routepulse import schemas
-from routepulse.analytics.alerts import SLIDE_SEC, WINDOW_SEC, delay_alerts
-from routepulse.analytics.sessions import session_changes
-from routepulse.functions.times import date_literal, day_of, plus_seconds, shifted_days
-from routepulse.sources.daily import days_in, distinct_days
+from routepulse.analytics.alerts import WINDOW_SEC, delay_alerts, window_starts
+from routepulse.analytics.sessions import MAX_SILENCE_SEC, session_changes
+from routepulse.functions.times import HOUR_SEC, day_of, plus_seconds, shifted_days, slot_number
+from routepulse.operators.skew import lookup
+from routepulse.sources.daily import DailyTable
+from routepulse.sources.logs import Added, LogTable
+from routepulse.sources.scratch import checkpointed
 from routepulse.sources.warehouse import Warehouse
 from routepulse.streaming.runner import start_batches
 from routepulse.transforms.positions import first_readings, identified, last_readings
@@ -60,25 +63,58 @@ def update_last_positions(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def update_delay_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Remember the first flag of each reading in ``batch``, and count the windows of its days afresh."""
-    flags = warehouse.delay_flags
+    """Remember the first flag of each reading in ``batch``, and count afresh the windows that gained one."""
+    flags, alerts = warehouse.delay_flags, warehouse.delay_alerts
     first = identified(first_readings(batch, through="is_delayed")).select(*flags.schema.fieldNames())
-    # Windows reach across midnight: a reading may count in one that began the day before.
-    earliest_window = plus_seconds("vehicle_timestamp", SLIDE_SEC - WINDOW_SEC)
-    merge = flags.insert_new(first, schemas.POSITION_KEY, earlier_days=distinct_days(earliest_window))
-    days = merge.days | days_in(merge.offered["earlier_days"])
-    if days:
-        alerts = delay_alerts(flags.read_days(days | shifted_days(days, 1)))
-        starts_on_these_days = day_of("window_start").isin([date_literal(day) for day in days])
-        warehouse.delay_alerts.replace_days(alerts.where(starts_on_these_days), days)
+    flags.insert_new(first, schemas.POSITION_KEY)
+    added = flags.added_since(alerts.note("flags"))
+    if added.days:
+        alerts.upsert(recounted_windows(flags, added), ["route", "window_start"], retired=F.col("window_end").isNull())
+        alerts.set_note("flags", added.mark)
+
+
+def recounted_windows(flags: LogTable, added: Added) -> DataFrame:
+    """Each route's windows that hold an ``added`` flag, with the columns of their alert, or nulls if they have none."""
+    time = F.col("vehicle_timestamp")
+    windows = added.rows.select("route", window_starts(time)).dropna().distinct()
+    reach = (slot_number(plus_seconds("window_start", seconds), HOUR_SEC) for seconds in (0, WINDOW_SEC - 1))
+    windows, seen = checkpointed(windows, hours=F.collect_set(F.array(*reach)))
+    nearby = flags.read_hours({hour for pair in seen["hours"] or () for hour in pair})
+    alerts = delay_alerts(lookup(nearby, windows.select("route").distinct(), ["route"], "left_semi", "vehicle_id"))
+    return windows.join(alerts, ["route", "window_start"], "left")
 
 
 def update_service_sessions(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
     """Fold the times that ``batch`` is the first to report into the sessions around them."""
     sightings, sessions = warehouse.sightings, warehouse.service_sessions
-    times = identified(batch).select(*schemas.POSITION_KEY).distinct().withColumn("load_id", F.lit(load_id))
-    merge = sightings.insert_new(times, schemas.POSITION_KEY)
-    if merge.days:
-        new_times = sightings.read_days(merge.days).where(F.col("load_id") == load_id)
-        changes = session_changes(sessions.read_from(min(shifted_days(merge.days, -1))), new_times, load_id)
-        sessions.upsert(changes, ["vehicle_id", "session_end"], retired=F.col("superseded"))
+    sightings.insert_new(identified(batch).select(*schemas.POSITION_KEY).distinct(), schemas.POSITION_KEY)
+    sessions.create()
+    progress = sessions.note("progress")
+    added = sightings.added_since(progress and progress["sightings"])
+    if not added.days:
+        return
+    if progress is None:
+        # All sightings are about to be counted, so none may have been counted already.
+        sessions.replace_days(sessions.read().limit(0), sessions.days())
+    longest_days = progress["longest_days"] if progress else 0
+    seen = sessions.upsert(
+        session_changes(sessions_near(sessions, added, longest_days), added.rows, load_id),
+        ["vehicle_id", "session_end"],
+        retired=F.col("superseded"),
+        longest_days=F.max(F.datediff(day_of("session_end"), day_of("session_start"))),
+    )
+    sessions.set_note("progress", {"sightings": added.mark, "longest_days": max(longest_days, seen["longest_days"] or 0)})
+
+
+def sessions_near(sessions: DailyTable, added: Added, longest_days: int) -> DataFrame:
+    """The sessions that the ``added`` times of their bus may touch, given that none spans more than ``longest_days``."""
+    end_days = set().union(*(shifted_days(added.days, by) for by in range(-1, longest_days + 2)))
+    reach = added.rows.groupBy("vehicle_id").agg(
+        plus_seconds(F.min("vehicle_timestamp"), -MAX_SILENCE_SEC).alias("earliest"),
+        plus_seconds(F.max("vehicle_timestamp"), MAX_SILENCE_SEC).alias("latest"),
+    )
+    return (
+        lookup(sessions.read_days(end_days), checkpointed(reach)[0], ["vehicle_id"], "inner", "session_end")
+        .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
+        .drop("earliest", "latest")
+    )

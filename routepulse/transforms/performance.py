@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routepulse import schemas
 from routepulse.functions.numbers import lower_median, mean_of_tenths, rounded_ratio
-from routepulse.functions.times import DAY_SEC, HOUR_SEC, hour_of, slot_number
+from routepulse.functions.times import HOUR_SEC, hour_of, in_hours, slot_number
 from routepulse.operators.dedupe import smallest_per_key
 from routepulse.transforms.positions import columns_through
 from routepulse.transforms.speed import with_speed
@@ -72,40 +72,32 @@ def latest_hour_performance(readings: DataFrame, routes: DataFrame) -> DataFrame
     return attach_route_names(hourly_figures(with_speed(relevant, block_sec=None, only=in_hour)), routes)
 
 
-def vehicle_days(positions: DataFrame) -> DataFrame:
-    """Per bus and day, its first time and its last time and distance.
+def handovers(readings: DataFrame, is_new: Column | None = None) -> DataFrame:
+    """Each bus's last reading of each hour, and the ``next_hour`` in which it reports; null if there is none yet.
 
-    This is all that one day needs to know of another in order to pair readings across the gap.
+    That reading is all that the next hour needs to know of the past. If some readings are marked by
+    ``is_new``, the numbers of the hours whose figures they change stand in the structs ``affects_own``
+    and ``affects_next``. Handovers may stand in for the readings that they were made from.
     """
-    time = F.col("vehicle_timestamp")
+    time, last_new = F.col("vehicle_timestamp"), F.col("last_new")
+    micros = F.coalesce(F.unix_micros(time), F.lit(0))
+    # A reading without a time gives the next one no speed, so it is handed to no hour.
+    following = F.lead("hour").over(Window.partitionBy("vehicle_id").orderBy(F.asc_nulls_last("hour")))
     return (
-        positions.where(time.isNotNull())
-        .groupBy("vehicle_id", slot_number(time, DAY_SEC))
+        readings.groupBy("vehicle_id", slot_number(time, HOUR_SEC).alias("hour"))
         .agg(
-            F.min(time).alias("first_seen"),
-            F.max(time).alias("last_seen"),
-            F.max_by("pattern_dist_ft", time).alias("last_dist_ft"),
+            F.max(time).alias("vehicle_timestamp"),
+            F.max_by("pattern_dist_ft", time).alias("pattern_dist_ft"),
+            F.max(F.when(F.lit(False) if is_new is None else is_new, micros)).alias("last_new"),
+        )
+        .withColumns(
+            {
+                "next_hour": F.timestamp_seconds(following * HOUR_SEC),
+                "affects_own": F.when(last_new.isNotNull(), F.struct("hour")),
+                "affects_next": F.when((last_new == micros) & following.isNotNull(), F.struct(following)),
+            }
         )
-        .select(*schemas.VEHICLE_DAY.fieldNames())
-    )
-
-
-def affected_hours(readings: DataFrame) -> DataFrame:
-    """The ``hour_number`` of each reading marked ``is_new``, and of the same bus's next reading.
-
-    ``readings`` must include that next reading. They are reduced to one row per bus and hour
-    before they are ordered.
-    """
-    time = F.col("vehicle_timestamp")
-    by_hour = (
-        readings.where(time.isNotNull())
-        .groupBy("vehicle_id", slot_number(time, HOUR_SEC).alias("hour_number"))
-        .agg(F.max(time).alias("last"), F.max(F.when(F.col("is_new"), time)).alias("last_new"))
     )
-    ends_with_new = F.col("last") == F.col("last_new")
-    follows_new = F.lag(ends_with_new).over(Window.partitionBy("vehicle_id").orderBy("hour_number"))
-    marked = by_hour.withColumn("affected", F.col("last_new").isNotNull() | follows_new)
-    return marked.where("affected").select("hour_number").distinct()
 
 
 def figures_for_hours(readings: DataFrame, hour_numbers: Collection[int | None]) -> DataFrame:
@@ -114,11 +106,5 @@ def figures_for_hours(readings: DataFrame, hour_numbers: Collection[int | None])
     ``readings`` must hold all positions of these hours and the predecessor of each. Of whatever
     else they hold, only a bus's last reading per hour is shuffled.
     """
-    wanted = in_hours(F.col("vehicle_timestamp"), hour_numbers)
+    wanted = in_hours("vehicle_timestamp", hour_numbers)
     return hourly_figures(with_speed(readings, block_sec=HOUR_SEC, only=wanted))
-
-
-def in_hours(time: Column, hour_numbers: Collection[int | None]) -> Column:
-    """Whether ``time`` lies in one of the hours, which are numbered from the epoch. Never null."""
-    listed = slot_number(time, HOUR_SEC).isin([number for number in hour_numbers if number is not None])
-    return F.when(time.isNull(), None in hour_numbers).otherwise(listed)

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from routepulse import cli
-from routepulse.queries import gold, stage
+from routepulse.queries import gold, operations, stage
+from routepulse.sources.logs import ReusedLoadError
+from tests.builders import envelope, values, write_exports
 from tests.compare import assert_same_rows, run_duckdb
 
 
@@ -30,6 +32,28 @@ def test_import_refresh_and_report(run, warehouse, small_exports):
     assert f"{expected.num_rows}|" in run("sql", "SELECT count(*) FROM gold")
     assert "speed_heatmap" in run("dashboard")
     assert "most_delayed_routes" in run("status")
+    assert "bunched_pct" in run("scorecard")
+
+
+def test_a_study_of_the_stored_tables_sees_what_the_refresh_added(run, spark, small_exports, tmp_path):
+    run("import", small_exports)
+    run("run", "trip_summaries", f"--output={tmp_path}/before")
+    assert "gold_rows_changed" in run("cycle", small_exports, "first")
+    run("run", "trip_summaries", f"--output={tmp_path}/after")
+    before, after = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("before", "after"))
+    assert_same_rows(before, run_duckdb(operations.TRIP_SUMMARIES_SQL, small_exports))
+    assert max(values(after, "trip_end")) > max(values(before, "trip_end"))
+    with pytest.raises(ValueError, match="does not keep poll_runs"):
+        run("run", "resolve_route_ids")
+
+
+def test_a_second_export_of_equal_size_needs_its_own_load_id(run, warehouse, tmp_path_factory):
+    first, second = (write_exports(tmp_path_factory.mktemp(text), raw_vehicles=[envelope("08:00", text)]) for text in "ab")
+    run("import", first)
+    with pytest.raises(ReusedLoadError):
+        run("import", second)
+    run("import", second, "--load-id=second")
+    assert sorted(values(warehouse.raw_vehicles.read(), "raw_json")) == ["a", "b"]
 
 
 def test_a_stream_can_follow_the_raw_table(run, warehouse, small_exports, tmp_path):

@@ -8,32 +8,33 @@ from urllib.parse import urlparse
 import pytest
 
 from routepulse import schemas
+from routepulse.plans.cycles import run_cycle
 from routepulse.plans.dashboard import panel_table, publish_dashboard
-from routepulse.plans.gold import rebuild_gold
+from routepulse.plans.gold import rebuild_gold, refresh_changed_hours
+from routepulse.plans.maintenance import backfill_field
 from routepulse.plans.refresh import catch_up, refresh
 from routepulse.plans.sql import run_sql
-from routepulse.plans.stage import StagingRules, UntypableValuesError
+from routepulse.plans.stage import StagingRules, UntypableValuesError, stage_new_envelopes
 from routepulse.queries import dashboard, gold
 from routepulse.queries.inputs import IMPORTABLE, scratch_warehouse
 from routepulse.sources.feed import read_feed
-from routepulse.sources.loads import LoadLedger
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms.performance import route_performance
 from tests import awkward_feed
-from tests.builders import at, body, entry, envelope, frame, snapshot, values
+from tests.builders import at, body, entry, envelope, frame, reading, snapshot, values
 from tests.compare import assert_same_rows, run_duckdb
-from tests.faults import Crash, crash_after_write
+from tests.faults import Crash, crash_after_write, crash_while_swapping, failing_in_a_task
 
 
 def deliver(warehouse, time, *entries):
     """Land one poll as a load of its own."""
     rows = frame(warehouse.spark, [envelope(time, body(vehicle=list(entries)))], schemas.ENVELOPE)
-    warehouse.raw_vehicles.append_once(rows, f"poll-{len(warehouse.raw_vehicles.loads())}")
+    warehouse.raw_vehicles.append_once(rows, uuid.uuid4().hex)
 
 
 def list_routes(warehouse, row):
     rows = frame(warehouse.spark, [row], schemas.ENVELOPE)
-    warehouse.raw_routes.append_once(rows, f"list-{len(warehouse.raw_routes.loads())}")
+    warehouse.raw_routes.append_once(rows, uuid.uuid4().hex)
 
 
 def assert_gold_equals_a_rebuild(warehouse):
@@ -67,7 +68,6 @@ def running(history, spark, tmp_path):
 
 
 def test_a_late_reading_rewrites_its_own_day_and_its_successors_but_no_other(running):
-    catch_up(running)
     before = gold_files(running)
     deliver(running, "01-09 10:10", entry("A", "08:58", 800_000), entry("B", "01-05 12:00", 7))
     assert catch_up(running)["stage_positions"] == 1
@@ -79,6 +79,69 @@ def test_a_late_reading_rewrites_its_own_day_and_its_successors_but_no_other(run
     assert gold_files(running) == before
 
 
+def recomputed_hours(warehouse) -> set:
+    stage_new_envelopes(warehouse)
+    return refresh_changed_hours(warehouse).hours
+
+
+def hours(*times) -> set:
+    return {time and int(at(time).timestamp()) // 3600 for time in times}
+
+
+def test_only_the_hours_of_inserted_readings_and_of_their_successors_are_recomputed(running):
+    deliveries = [
+        ([entry("A", "08:50", 0), entry("A", "01-09 09:03", 900_000)], hours()),
+        ([entry("A", "08:40", 0)], hours("08:00")),
+        ([entry("A", "01-04 17:10", 5)], hours("01-04 17:00", "01-09 09:00")),
+        ([entry("B", "03-01 00:00", 10**9), entry("new", None, 1)], hours("03-01 00:00", None)),
+        ([entry("A", "03-01 00:59", 10**9)], hours("03-01 00:00")),
+    ]
+    for entries, affected in deliveries:
+        deliver(running, "01-09 10:00", *entries)
+        assert recomputed_hours(running) == affected
+    assert_gold_equals_a_rebuild(running)
+
+
+def test_positions_added_by_any_route_reach_gold(running):
+    running.positions.insert_new(frame(running.spark, [reading("B", "01-06 12:00", 9)]), schemas.POSITION_KEY)
+    assert recomputed_hours(running) == hours("01-06 12:00", "01-09 09:00")
+    assert_gold_equals_a_rebuild(running)
+
+
+def test_a_new_application_opens_no_file_of_earlier_days_even_right_after_a_rebuild(running, tmp_path):
+    rebuild_gold(running)
+    for layer in (running.raw, running.stage, running.gold):
+        layer.create()
+        for table in running.spark.catalog.listTables(layer.schema):
+            running.spark.sql(f"DROP TABLE {layer.name}.{table.name}")
+    # The history is made unreadable on purpose.
+    for file in tmp_path.glob("*/*/service_day=2024-01-*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+
+    list_routes(running, snapshot("02-01 00:00", r22="Main"))
+    deliver(running, "02-01 09:05", entry("A", "02-01 09:03", 900_000 + 23 * 24 * 5280))
+    assert catch_up(running) == {"stage_positions": 1, "stage_routes": 1, "aggregate": 1}
+    assert values(run_sql(running, "SELECT route_name, avg_speed_mph FROM latest_hour")) == [("Main", 1.0)]
+
+
+def test_a_rebuild_that_fails_inside_its_write_leaves_gold_and_is_made_good(running):
+    before = running.performance.read().toArrow()
+    deliver(running, "01-09 10:10", entry("A", "01-03 08:00", 200_000))
+    with failing_in_a_task(running.performance), pytest.raises(Exception, match="failed on purpose"):
+        catch_up(running, rebuild=True)
+    assert_same_rows(running.performance.read(), before)
+    catch_up(running)
+    assert_gold_equals_a_rebuild(running)
+
+
+def test_a_gold_day_lost_in_the_middle_of_a_swap_comes_back(running):
+    deliver(running, "01-09 11:10", entry("A", "01-09 11:00", 990_000))
+    with crash_while_swapping(running.performance, "2024-01-09"), pytest.raises(Crash):
+        catch_up(running)
+    catch_up(running)
+    assert_gold_equals_a_rebuild(running)
+
+
 def test_new_route_lists_rename_all_history_once_per_listing(running):
     twice = [{"rt": "22", "rtnm": "High"}, {"rt": "22", "rtnm": "High"}]
     list_routes(running, envelope("01:00", body(routes=twice)))
@@ -94,7 +157,13 @@ def test_a_route_list_that_lands_late_does_not_replace_a_newer_one(running):
         list_routes(running, snapshot(time, r22=name))
         catch_up(running)
     assert values(running.routes.read(), "route_name") == ["Newest"]
-    assert LoadLedger(running.finished_loads).unfinished(running.raw_routes) == {"list-1"}
+
+
+def test_the_last_good_route_list_is_found_behind_days_of_outage(running):
+    for day in range(2, 5):
+        list_routes(running, envelope(f"01-0{day} 00:00", '{"error": "down"}'))
+    catch_up(running, rules=StagingRules(skip_failed_snapshots=True))
+    assert values(running.routes.read(), "route_name") == ["Main"]
 
 
 def test_increments_stay_right_after_a_rebuild_in_between(running):
@@ -107,7 +176,7 @@ def test_increments_stay_right_after_a_rebuild_in_between(running):
 
 
 def test_catching_up_survives_a_crash_after_any_write(running):
-    for minute, table in enumerate([running.positions, running.vehicle_days, running.performance]):
+    for minute, table in enumerate([running.positions, running.handovers, running.performance]):
         deliver(running, "01-09 10:10", entry("A", f"01-03 08:0{minute}", 200_000 * (minute + 1)))
         with crash_after_write(table), pytest.raises(Crash):
             catch_up(running)
@@ -141,6 +210,31 @@ def test_the_whole_job_survives_crashes_and_later_tasks_wait(spark, awkward_expo
     assert_same_rows(warehouse.performance.read(), run_duckdb(gold.REFRESHED_GOLD_SQL, awkward_exports))
 
 
+def test_a_cycle_is_logged_once_with_what_it_changed(spark, running):
+    call = {"run_id": 1, "requested_at": at("01-09 10:10"), "endpoint": "getvehicles"}
+    responses = frame(spark, [call | {"body": body(vehicle=[entry("C", "01-09 09:40", route="9")])}], schemas.RESPONSE)
+    runs, counters = frame(spark, [], schemas.POLL_RUN), schemas.CYCLE.fieldNames()[2:9]
+    assert values(run_cycle(running, responses, runs, "poll"), *counters) == [(1, 1, 4, 1, at("01-09 09:00"), 2, 3)]
+    before = gold_files(running)
+    assert values(run_cycle(running, responses, runs, "poll"), *counters) == [(0, 0, 4, 0, at("01-09 09:00"), 2, 3)]
+    assert gold_files(running) == before and values(running.cycle_log.read(), "load_id") == ["poll"]
+
+
+def test_a_backfill_takes_the_smallest_quoted_value_of_the_very_reading(running):
+    sent = [entry("C", "01-09 10:00", load=load) for load in ("LOW", "FULL", 1)] + [entry("D", "01-09 10:00", load=2)]
+    deliver(running, "01-09 10:10", *sent, entry(None, None, load=""))
+    deliver(running, "01-09 10:15", entry("D", "01-09 10:00", load="HALF"))
+    catch_up(running)
+    assert backfill_field(running, "load", "passenger_load") == 5
+    assert backfill_field(running, "load", "passenger_load") == 0
+
+    deliver(running, "01-09 10:20", entry("E", "01-09 10:00"))
+    assert catch_up(running)["stage_positions"] == 1
+    positions = running.positions.read()
+    assert positions.columns == [*schemas.POSITION.fieldNames(), "passenger_load"] and positions.count() == 8
+    assert set(values(positions.dropna(subset="passenger_load"), "vehicle_id", "passenger_load")) == {("C", "FULL"), (None, "")}
+
+
 def test_strict_staging_quarantines_and_stages_nothing(warehouse):
     list_routes(warehouse, snapshot("00:00", r22="Main"))
     deliver(warehouse, "08:05", entry("A", "08:00"))

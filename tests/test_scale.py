@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routepulse import schemas
+from routepulse.analytics.sessions import session_changes
+from routepulse.plans.status import latest_stored_hour
 from routepulse.queries import dashboard, gold, ingest, operations, speeds
 from routepulse.sources.feed import read_feed
+from routepulse.streaming import live
 from routepulse.transforms.positions import first_readings
 from routepulse.transforms.speed import with_speed
 from tests.builders import at, frame, reading
@@ -86,3 +90,39 @@ def test_reading_a_day_does_not_open_the_files_of_other_days(spark, warehouse):
     steps = executed_steps(warehouse.positions.read_days({at("08:00").date()}))
     (scan,) = [step for step in steps if "Scan" in step.nodeName()]
     assert scan.metrics().apply("numFiles").value() == 1
+
+
+def scanned_files(steps: list) -> list[int]:
+    return [step.metrics().apply("numFiles").value() for step in steps if step.nodeName().startswith("Scan parquet")]
+
+
+def test_the_latest_hour_of_stored_gold_opens_one_day(spark, warehouse):
+    hours = [{"hour": at(f"01-0{day} 08:00")} for day in range(1, 6)]
+    warehouse.performance.append(frame(spark, [*hours, {"hour": None}], schemas.ROUTE_PERFORMANCE))
+    assert scanned_files(executed_steps(latest_stored_hour(warehouse))) == [1]
+
+
+@pytest.fixture
+def fleet(spark):
+    """Forty delayed buses on ten routes, each reporting once an hour for five days."""
+    times = [f"01-0{day} {hour:02}:30" for day in range(1, 6) for hour in range(24)]
+    return frame(spark, [reading(str(bus), time, route=str(bus % 10), delayed=True) for bus in range(40) for time in times])
+
+
+def test_one_late_flag_shuffles_only_its_own_route_and_hour(spark, warehouse, fleet):
+    flags = warehouse.delay_flags
+    flags.append(fleet.select(*flags.schema.fieldNames()))
+    mark = flags.mark()
+    flags.append(frame(spark, [reading("7", "01-03 08:25", route="7")]).select(*flags.schema.fieldNames()))
+    steps = executed_steps(live.recounted_windows(flags, flags.added_since(mark)))
+    # Of 480 flags on that route, five are counted: in two slides, which lie in four windows.
+    assert max(shuffled_rows(steps)) == 4
+
+
+def test_one_late_sighting_shuffles_only_the_sessions_next_to_it(spark, warehouse, fleet):
+    live.update_service_sessions(warehouse, fleet, "history")
+    sightings, mark = warehouse.sightings, warehouse.sightings.mark()
+    sightings.append(frame(spark, [reading("7", "09:00")]).select(*schemas.POSITION_KEY))
+    added = sightings.added_since(mark)
+    steps = executed_steps(session_changes(live.sessions_near(warehouse.service_sessions, added, 0), added.rows, "late"))
+    assert max(shuffled_rows(steps)) == 3 and max(scanned_files(steps)) == 2

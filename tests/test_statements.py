@@ -86,6 +86,10 @@ STATEMENTS = {
     operations.route_service_gaps: operations.SERVICE_GAPS_SQL,
     operations.delay_carryover: operations.DELAY_CARRYOVER_SQL,
     operations.route_crowding: operations.CROWDING_SQL,
+    operations.daily_route_scorecard: operations.SCORECARD_SQL,
+    routes.route_transfer_waits: routes.TRANSFER_WAITS_SQL,
+    stage.backfill_position_field: stage.POSITIONS_WITH_LOAD_SQL,
+    gold.refresh_poll_cycles: gold.POLL_CYCLES_SQL,
     city_map.congestion_zones: city_map.CONGESTION_ZONES_SQL,
     city_map.hub_travel_times: city_map.HUB_TRAVEL_TIMES_SQL,
 }

@@ -151,3 +151,12 @@ def test_replay_delivers_every_row_once_with_equal_times_together(spark):
     replay(frame(spark, [reading("A", None, ingested=time) for time in times]), "ingested_at", start, batches=3)
     assert len(batches) == 3 and sorted(sum(batches, [])) == sorted(map(at, times))
     assert all(max(earlier) < min(later) for earlier, later in zip(batches, batches[1:]))
+
+
+def test_a_backlog_can_be_worked_off_in_batches_of_bounded_size(spark, inbox_for):
+    inbox, batches = inbox_for(None, schemas.POSITION), []
+    for bus in "ABC":
+        inbox.put(reading(bus, "08:00"))
+    stream = read_folder_stream(spark, inbox.files, inbox.schema, batch_bytes=1)
+    start_batches(stream, lambda rows, _: batches.append(rows.count()), inbox.checkpoint).awaitTermination()
+    assert batches == [1, 1, 1]

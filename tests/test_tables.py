@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,42 +12,57 @@ from pyspark.sql import functions as F
 from routepulse import schemas
 from routepulse.plans.ingest import land_response_files
 from routepulse.plans.maintenance import compact_days, scrub_access_keys
-from routepulse.sources import loads
+from routepulse.sources.logs import ReusedLoadError
 from routepulse.sources.scratch import shared_folder
 from routepulse.sources.warehouse import Warehouse
 from tests.builders import at, envelope, frame, reading, route, values
+from tests.faults import Crash, crash_while_swapping, failing_in_a_task
 
 KEY = schemas.POSITION_KEY
 
 
-def envelopes(spark, *bodies):
-    return frame(spark, [envelope("08:00", raw_json) for raw_json in bodies], schemas.ENVELOPE)
+def envelopes(spark, *bodies, time="08:00"):
+    return frame(spark, [envelope(time, raw_json) for raw_json in bodies], schemas.ENVELOPE)
 
 
 def test_a_load_lands_once_but_another_load_may_repeat_its_rows(spark, warehouse):
     raw, rows = warehouse.raw_vehicles, envelopes(spark, "a", "a", "b")
     assert [raw.append_once(rows, load_id) for load_id in ("007", "007", "7")] == [3, 0, 3]
-    assert sorted(raw.loads()) == ["007", "7"]
-    assert sorted(values(raw.read_loads(["007"]), "raw_json")) == ["a", "a", "b"]
+    assert sorted(values(raw.read(), "raw_json")) == [*"aaaabb"]
+
+
+def test_other_rows_under_a_used_load_id_are_refused_or_land_in_full(spark, warehouse):
+    raw = warehouse.raw_vehicles
+    raw.append_once(envelopes(spark, "a", "b"), "export")
+    for bodies in ("cd", "efg", "a"):
+        with pytest.raises(ReusedLoadError):
+            raw.append_once(envelopes(spark, *bodies), "export")
+    assert raw.append_once(envelopes(spark, "c", "d", time="01-02 08:00"), "export") == 2
+    assert sorted(values(raw.read(), "raw_json")) == [*"abcd"]
 
 
 def test_a_load_that_died_while_committing_is_completed(spark, warehouse):
     raw = warehouse.raw_vehicles
     raw.create()
-    envelopes(spark, "a").write.parquet(f"{warehouse.raw.folder}/bus_vehicles/load_id=first")
+    envelopes(spark, "a").withColumn("load_id", F.lit("first")).write.parquet(f"{raw.folder}/service_day=2024-01-01")
     assert raw.append_once(envelopes(spark, "a", "a", "b"), "first") == 2
     assert sorted(values(raw.read(), "raw_json")) == ["a", "a", "b"]
 
 
-def test_the_ledger_keeps_its_loads_when_its_files_are_packed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(loads, "_MAX_FILES", 1)
+def test_a_reader_gets_each_row_once_even_if_a_note_is_torn(spark, warehouse):
     raw = warehouse.raw_vehicles
-    for load_id in "abc":
-        raw.append_once(envelopes(spark, "{}"), load_id)
-    for load_id in "ab":
-        loads.LoadLedger(warehouse.finished_loads).finish({raw: {load_id}, warehouse.raw_routes: {"c"}})
-    assert loads.LoadLedger(warehouse.finished_loads).unfinished(raw) == {"c"}
-    assert len(warehouse.finished_loads.read().inputFiles()) == 1
+    raw.append_once(envelopes(spark, "a"), "first")
+    seen = raw.added_since(None)
+    raw.append_once(envelopes(spark, "b", time="01-02 08:00"), "second")
+    assert raw.added_since(seen.mark).days == {date(2024, 1, 2)}
+
+    # The note is cut off on purpose.
+    Path(raw.folder.removeprefix("file:"), "_notes", "batches.json").write_text('[{"comp')
+    assert raw.added_since(seen.mark).mark == seen.mark
+    raw.append_once(envelopes(spark, "c"), "third")
+    added = raw.added_since(seen.mark)
+    assert sorted(values(added.rows, "raw_json")) == ["b", "c"]
+    assert raw.added_since(added.mark).days == set()
 
 
 def test_a_new_column_comes_last_and_leaves_earlier_files_alone(spark, warehouse):
@@ -78,14 +94,16 @@ def test_a_failed_replace_keeps_the_old_rows(spark, warehouse):
     with pytest.raises(Exception, match="on purpose"):
         warehouse.routes.replace(spark.range(1).select(F.raise_error("on purpose").cast("string")))
     assert values(warehouse.routes.read(), "route_name") == ["Lake"]
+    with failing_in_a_task(warehouse.routes), pytest.raises(Exception, match="on purpose"):
+        warehouse.routes.replace(frame(spark, [route("9", "New")], schemas.ROUTE))
+    assert values(warehouse.routes.read(), "route_name") == ["Lake"]
 
 
 def test_insert_new_keeps_stored_rows_and_matches_null_keys(spark, warehouse):
     first = [reading("A", "08:00", 1), reading(None, "08:00", 1), reading("A", None, 1)]
     again = [{**row, "pattern_dist_ft": 2} for row in first] + [reading("A", "01-05 08:00", 2)]
-    merges = [warehouse.positions.insert_new(frame(spark, rows), KEY) for rows in (first, again, again)]
-    assert [merge.inserted for merge in merges] == [3, 1, 0]
-    assert merges[1].days == merges[2].days == {None, date(2024, 1, 1), date(2024, 1, 5)}
+    assert [warehouse.positions.insert_new(frame(spark, rows), KEY) for rows in (first, again, again)] == [3, 1, 0]
+    assert warehouse.positions.days() == {None, date(2024, 1, 1), date(2024, 1, 5)}
     assert sorted(values(warehouse.positions.read(), "pattern_dist_ft")) == [1, 1, 1, 2]
 
 
@@ -94,8 +112,8 @@ def test_a_merge_that_died_before_registering_its_day_is_not_doubled(spark, ware
     table.create()
     for day, time in [("2024-01-01", "08:00"), ("2024-01-02", "01-02 08:00"), ("__HIVE_DEFAULT_PARTITION__", None)]:
         rows = [reading("A", time), reading("B", time)]
-        frame(spark, rows[:1]).write.parquet(f"{warehouse.stage.folder}/{table.short_name}/service_day={day}")
-        assert table.insert_new(frame(spark, rows), KEY).inserted == 1
+        frame(spark, rows[:1]).write.parquet(f"{table.folder}/service_day={day}")
+        assert table.insert_new(frame(spark, rows), KEY) == 1
     assert table.read().count() == 6
 
 
@@ -119,7 +137,24 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     for bus in "ABC":
         table.append(frame(spark, [reading(bus, "08:00")]))
     assert compact_days(table, table.days()) == 3
-    assert len(table.read().inputFiles()) == 1 and sorted(values(table.read(), "vehicle_id")) == ["A", "B", "C"]
+    (packed,) = table.read().inputFiles()
+    assert sorted(values(table.read(), "vehicle_id")) == ["A", "B", "C"]
+    assert compact_days(table) == 0 and table.read().inputFiles() == [packed]
+
+
+@pytest.mark.parametrize("merge_first", [False, True])
+def test_packing_that_dies_with_a_day_swapped_out_loses_and_doubles_nothing(spark, warehouse, merge_first):
+    table = warehouse.positions
+    table.append(frame(spark, [reading("A", "08:00"), reading("A", None)]))
+    mark = table.mark()
+    table.append(frame(spark, [reading("B", "08:00"), reading("B", None)]))
+    with crash_while_swapping(table, "2024-01-01"), pytest.raises(Crash):
+        compact_days(table)
+    if merge_first:
+        assert table.insert_new(frame(spark, [reading("A", "08:00")]), KEY) == 0
+    compact_days(table)
+    assert sorted(values(table.read(), "vehicle_id")) == [*"AABB"] and len(table.read().inputFiles()) == 2
+    assert values(table.added_since(mark).rows, "vehicle_id") == ["B", "B"]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -131,9 +166,8 @@ def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, tmp_p
     for table in (warehouse.raw_vehicles, warehouse.positions):
         spark.sql(f"DROP TABLE {table.name}")
 
-    assert warehouse.raw_vehicles.loads() == ["007"]
     assert values(warehouse.raw_vehicles.read(), "raw_json", "asked") == [("a", "9")]
-    assert warehouse.positions.insert_new(frame(spark, [reading("A", "08:00"), reading("B", None)]), KEY).inserted == 0
+    assert warehouse.positions.insert_new(frame(spark, [reading("A", "08:00"), reading("B", None)]), KEY) == 0
 
 
 def test_reading_a_missing_table_is_an_error(warehouse):
@@ -142,7 +176,7 @@ def test_reading_a_missing_table_is_an_error(warehouse):
 
 
 @pytest.mark.parametrize("load_id", ["", "..", "a/b", "it's"])
-def test_load_ids_that_could_leave_their_folder_are_refused(spark, warehouse, load_id):
+def test_load_ids_must_be_plain_names(spark, warehouse, load_id):
     with pytest.raises(ValueError):
         warehouse.raw_vehicles.append_once(envelopes(spark, "a"), load_id)
 
@@ -161,13 +195,13 @@ def test_a_single_machine_gets_a_temporary_folder_only_if_none_is_named():
     assert chosen == [named, temporary] and named == "hdfs:///shared" and os.path.isdir(temporary)
 
 
-def test_scrubbing_rewrites_only_the_loads_with_a_key(spark, warehouse):
+def test_scrubbing_rewrites_only_the_days_with_a_key(spark, warehouse):
     # The key is made up for the test.
     raw = warehouse.raw_vehicles
     raw.append_once(envelopes(spark, "/v2?key=made-up&rt=9", "plain"), "leaky")
-    raw.append_once(envelopes(spark, "monkey=1"), "clean")
+    raw.append_once(envelopes(spark, "monkey=1", time="01-02 08:00"), "clean")
     warehouse.raw_routes.create()
-    clean_files = {file for file in raw.read().inputFiles() if "load_id=clean" in file}
+    clean_files = {file for file in raw.read().inputFiles() if "2024-01-02" in file}
 
     assert values(scrub_access_keys(warehouse), "table_name", "raw_json") == [("raw_vehicles", "/v2?key=REDACTED&rt=9")]
     assert sorted(values(raw.read(), "raw_json")) == ["/v2?key=REDACTED&rt=9", "monkey=1", "plain"]
