@@ -10,6 +10,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -31,13 +32,15 @@ _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12)
 _FEATURES = 4
 # The log-likelihood ratio by which a word must belong to one class to enter its dictionary.
 _MIN_EVIDENCE = 9.0
+# It stays there only if it is among this many of the most telling words of some text.
+_WORDS_PER_TEXT = 3
 
 
 class Dictionaries(NamedTuple):
-    """The contents of two zstandard dictionaries."""
+    """The contents of two zstandard dictionaries: word codes, the most telling last, where they are cheapest."""
 
-    ordinary: bytes
-    toxic: bytes
+    ordinary: np.ndarray
+    toxic: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,10 @@ def train_toxicity_model(
     sample = stored(sample.select("text", "toxic", (F.crc32("text") % _FOLDS).alias("fold")).distinct(), "examples")
 
     codes, uses = _document_frequencies(sample)
-    left_out = [_choose_words(codes, uses.sum(axis=0) - uses[fold], dictionary_words) for fold in range(_FOLDS)]
-    measured = sample.mapInArrow(partial(_measure_folds, left_out=left_out), "toxic int, features array<double>").toArrow()
+    drafts = [_choose_words(codes, uses.sum(axis=0) - left_out, dictionary_words) for left_out in (*uses, 0)]
+    *without_fold, dictionaries = _without_passengers(sample, drafts)
+    measure = partial(_measure_folds, without_fold=without_fold)
+    measured = sample.mapInArrow(measure, "toxic int, features array<double>").toArrow()
     is_toxic = measured["toxic"].to_numpy()
     features = measured["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(_THRESHOLDS), _FEATURES)
 
@@ -81,7 +86,7 @@ def train_toxicity_model(
     importance = class_sizes[is_toxic] / np.bincount(is_toxic)[is_toxic] * len(is_toxic) / max(class_sizes.sum(), 1)
     fits = [_fit_logistic(features[:, choice], is_toxic, importance) for choice in range(len(_THRESHOLDS))]
     best = int(np.argmin([loss for loss, _ in fits]))
-    return ToxicityModel(_choose_words(codes, uses.sum(axis=0), dictionary_words), _THRESHOLDS[best], fits[best][1])
+    return ToxicityModel(dictionaries, _THRESHOLDS[best], fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -104,15 +109,20 @@ def _document_frequencies(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["code"].to_numpy(), uses.transpose(1, 2, 0)
 
 
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text and a word in it, both by number, and the words' codes."""
+    words = letter_words(texts)
+    pairs = np.sort(owners(words.offsets) << 32 | words.codes)
+    return *np.divmod(pairs[changes(pairs)], 1 << 32), word_hashes(words.vocabulary).view(np.int64)
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
-        words = letter_words(batch["text"])
-        pairs = np.sort(owners(words.offsets) << 32 | words.codes)
-        text, word = np.divmod(pairs[changes(pairs)], 1 << 32)
+        text, word, codes = _distinct_words(batch["text"])
         cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
         keys, texts = np.unique(word * 2 * _FOLDS + cells[text], return_counts=True)
         word, cell = np.divmod(keys, 2 * _FOLDS)
-        yield pa.record_batch({"code": word_hashes(words.vocabulary).view(np.int64)[word], "cell": cell, "texts": texts})
+        yield pa.record_batch({"code": codes[word], "cell": cell, "texts": texts})
 
 
 def _choose_words(codes: np.ndarray, uses: np.ndarray, room: int) -> Dictionaries:
@@ -122,12 +132,35 @@ def _choose_words(codes: np.ndarray, uses: np.ndarray, room: int) -> Dictionarie
     evidence = (uses * np.log(np.maximum(uses, 1) / expected)).sum(axis=0)
     ranked = np.argsort(evidence, kind="stable")
     typical = ((uses > 2 * expected) | (2 * uses[::-1] < expected[::-1])) & (evidence >= _MIN_EVIDENCE)
-    return Dictionaries(*(codes[ranked[chosen[ranked]][-room:]].tobytes() for chosen in typical))
+    return Dictionaries(*(codes[ranked[chosen[ranked]][-room:]] for chosen in typical))
 
 
-def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
+def _without_passengers(sample: DataFrame, drafts: list[Dictionaries]) -> list[Dictionaries]:
+    """Drop the words that only ever accompany more telling ones, such as the harmless rest of a much copied text."""
+    needed = sample.mapInArrow(partial(_most_telling, drafts=drafts), "draft long, toxic long, code long")
+    draft, label, code = (column.to_numpy() for column in needed.distinct().toArrow().columns)
+    return [
+        Dictionaries(*(words[np.isin(words, code[(draft == n) & (label == c)])] for c, words in enumerate(pair)))
+        for n, pair in enumerate(drafts)
+    ]
+
+
+def _most_telling(batches: Batches, drafts: list[Dictionaries]) -> Batches:
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        text, word, codes = _distinct_words(batch["text"])
+        folds, labels = batch["fold"].to_numpy(), batch["toxic"].to_numpy()
+        for draft, toxic in np.ndindex(len(drafts), 2):
+            place = pd.Index(drafts[draft][toxic]).get_indexer(codes)[word]
+            teaches = (place >= 0) & ((folds != draft) & (labels == toxic))[text]
+            places = pd.Series(place[teaches], text[teaches]).sort_values().groupby(level=0).tail(_WORDS_PER_TEXT)
+            code = drafts[draft][toxic][places.unique()]
+            columns = [np.full_like(code, draft), np.full_like(code, toxic), code]
+            yield pa.record_batch(columns, ["draft", "toxic", "code"])
+
+
+def _compressed_lengths(windows: np.ndarray, content: np.ndarray) -> np.ndarray:
     # The last bytes of a dictionary are not searched, hence the filler.
-    dictionary = zstandard.ZstdCompressionDict(content + b"\xff" * 16, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content.tobytes() + b"\xff" * 16, zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=17, hash_log=16, chain_log=16, search_log=4
     )
@@ -152,12 +185,12 @@ def _measure(texts: pa.Array, dictionaries: Dictionaries, thresholds: Sequence[i
     return np.stack(np.broadcast_arrays(1.0, np.log1p(lengths)[:, None], np.log1p(total), np.log1p(largest)), axis=-1)
 
 
-def _measure_folds(batches: Batches, left_out: list[Dictionaries]) -> Batches:
+def _measure_folds(batches: Batches, without_fold: list[Dictionaries]) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
             rows = batch.filter(folds == fold)
-            features = _measure(rows["text"], left_out[fold], _THRESHOLDS)
+            features = _measure(rows["text"], without_fold[fold], _THRESHOLDS)
             offsets = np.arange(rows.num_rows + 1) * features[0].size
             yield pa.record_batch({"toxic": rows["toxic"], "features": lists(offsets, features.ravel())})
 

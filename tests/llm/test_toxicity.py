@@ -38,10 +38,20 @@ def test_new_texts_are_told_apart(spark, model):
 def test_the_end_of_a_very_long_text_counts(spark, model):
     rng = random.Random(3)
     long = prose(rng, 400_000)
-    rows = by_id(score_toxicity(documents(spark, [long, " ".join([long, *(example(rng, True) for _ in range(500))])]), model))
+    rude_end = " ".join(example(rng, True) for _ in range(500))
+    rows = by_id(score_toxicity(documents(spark, [long, f"{long} {rude_end}"]), model))
     assert (rows[0].predicted, rows[1].predicted) == (0, 1)
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    rng = random.Random(4)
+    harmless = prose(rng, 100, "pe du wa xi")
+    texts = [example(rng, n % 4 == 0) for n in range(400)] + [f"{harmless} grok blarg zûrp {n}" for n in range(20)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0 or n >= 400)) for n in range(420)], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert score_toxicity(documents(spark, [harmless]), model).first().predicted == 0
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ["GROK blarg zûrp"] * 2 + [None, "", "123"], [1, 1, None, None, 2]))
     rows = score_toxicity(docs, model).collect()
