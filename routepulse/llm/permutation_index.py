@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 from routepulse.llm.arrays import Batches, changes, lists, ranges
 from routepulse.sources.scratch import stored
 
-_SHARD_SCHEMA = """shard long, ids array<long>, vectors array<double>,
-    file_offsets array<long>, posted_rows array<int>, posted_positions array<short>"""
+# How far a search looks beyond its last find, in standard deviations of the shard's footrule distances.
+_LOOK_AHEAD = 0.7
+# The arrays that make up a shard, and the types of their elements.
+_SHARD_ARRAYS = {
+    "ids": "long",
+    "vectors": "double",
+    "file_offsets": "long",
+    "posted_rows": "int",
+    "posted_positions": "short",
+}
+_SHARD_SCHEMA = "shard long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _SHARD_ARRAYS.items())
 
 
 @dataclass(frozen=True)
@@ -37,7 +46,7 @@ def build_index(
 ) -> PermutationIndex:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``) by its ``listed_pivots`` nearest pivots.
 
-    The pivots are a sample of at most ``n_pivots`` distinct vectors, drawn by hash. Rows are dealt by
+    Up to ``n_pivots`` pivots are chosen from a sample of at most four times as many rows. Rows are dealt by
     hash into shards of about ``shard_rows``, so equal vectors crowd no shard.
 
     A row is not usable if its id is null, or its vector is null, zero, holds a null or non-finite
@@ -48,8 +57,9 @@ def build_index(
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors = vectors.where(F.size("vector") == length)
-    sample = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(n_pivots).toArrow()
-    pivots = _matrix(sample["vector"], length)
+    sample_rows = 4 * n_pivots
+    sample = vectors.where(_part(max(rows // sample_rows, 1)) == 0).orderBy(_row_hash(), "vector").limit(sample_rows)
+    pivots = _spread_out(_matrix(sample.toArrow()["vector"], length), n_pivots)
 
     listed, n_shards = min(listed_pivots, len(pivots)), max(math.ceil(rows / shard_rows), 1)
     by_shard = vectors.withColumn("shard", _part(n_shards)).groupBy("shard")
@@ -66,7 +76,7 @@ def search(
     to the smaller id, and an id with several vectors counts once, at its least distance.
 
     Each block of about ``block_rows`` queries meets each shard. There the ``shortlist`` best rows by
-    footrule are measured exactly, and the list is doubled for as long as that brings nearer neighbours.
+    footrule are measured exactly, and the list is lengthened for as long as that brings nearer neighbours.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -98,8 +108,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & finite & nonzero).distinct()
 
 
+def _row_hash() -> Column:
+    return F.xxhash64("vec_id", "vector")
+
+
 def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))
+    return F.pmod(_row_hash(), F.lit(parts))
 
 
 def _each_of(parts: int) -> Column:
@@ -110,6 +124,20 @@ def _matrix(column: pa.ChunkedArray, length: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, length)
 
 
+def _spread_out(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Draw up to half of ``sample``, each with a chance that grows with its distance from those drawn before.
+
+    A crowd of near copies would otherwise supply many pivots, which fill the lists and tell nothing apart.
+    """
+    rng, drawn, gaps = np.random.default_rng(0), [], np.ones(len(sample))
+    squares = (sample**2).sum(axis=1)
+    while len(drawn) < min(n_pivots, len(sample) / 2) and gaps.sum() > 0:
+        drawn.append(rng.choice(len(sample), p=gaps / gaps.sum()))
+        to_latest = np.maximum(squares + squares[drawn[-1]] - 2 * (sample @ sample[drawn[-1]]), 0)
+        gaps = np.minimum(gaps, to_latest) if len(drawn) > 1 else to_latest
+    return sample[drawn]
+
+
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.ndarray:
     return np.argsort((pivots**2).sum(axis=1) - 2 * vectors @ pivots.T, axis=1)[:, :listed].astype(np.int32)
 
@@ -127,42 +155,62 @@ def _post(rows: pa.Table, pivots: np.ndarray, listed: int) -> pa.Table:
         "posted_rows": (postings // listed).astype(np.int32),
         "posted_positions": (postings % listed).astype(np.int16),
     }
-    return pa.table({"shard": rows["shard"][:1]} | {name: lists([0, len(items)], items) for name, items in contents.items()})
+    packed = {name: lists([0, len(items)], items) for name, items in contents.items()}
+    return pa.table({"shard": rows["shard"][:1], **packed})
 
 
 def _search_shards(batches: Batches, pivots: np.ndarray, listed: int, k: int, shortlist: int) -> Batches:
     for batch in batches:
-        for meeting in range(batch.num_rows):
-            ids, vectors, file_offsets, posted_rows, posted_positions = (
-                batch[name][meeting].values.to_numpy()
-                for name in ("ids", "vectors", "file_offsets", "posted_rows", "posted_positions")
-            )
-            query_ids, sought = batch["queries"][meeting].values.flatten()
+        for meeting in batch.to_struct_array():
+            ids, vectors, *files = (meeting[name].values.to_numpy() for name in _SHARD_ARRAYS)
+            query_ids, sought = meeting["queries"].values.flatten()
             vectors, sought = (flat.reshape(-1, pivots.shape[1]) for flat in (vectors, sought.flatten().to_numpy()))
+            footrules = _footrules(_nearest_pivots(sought, pivots, listed), len(ids), *files)
             found = []
-            for query_id, query, order in zip(query_ids.to_numpy(), sought, _nearest_pivots(sought, pivots, listed)):
-                starts, stops = file_offsets[order], file_offsets[order + 1]
-                postings = ranges(starts, stops)
-                # An unlisted pivot is taken to stand just behind the list, so each shared one shortens the footrule.
-                later = np.maximum(posted_positions[postings], np.repeat(np.arange(listed), stops - starts))
-                footrule = listed * (listed + 1) - np.bincount(posted_rows[postings], 2 * (listed - later), len(ids))
+            for query_id, query, footrule in zip(query_ids.to_numpy(), sought, footrules):
                 ranked = np.argsort(footrule, kind="stable")
-                rows, scores = _rerank(query, vectors, ids, ranked[ids[ranked] != query_id], k, shortlist)
+                ranked = ranked[ids[ranked] != query_id]
+                rows, scores = _rerank(query, vectors, ids, ranked, footrule[ranked], k, shortlist)
                 found.append((np.full(len(rows), query_id), ids[rows], scores))
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _footrules(
+    orders: np.ndarray, n_rows: int, file_offsets: np.ndarray, posted_rows: np.ndarray, posted_positions: np.ndarray
+) -> np.ndarray:
+    """Half the footrule distance from each of the queries' ``orders`` to each row, reading every inverted file once.
+
+    An unlisted pivot is taken to stand just behind the list. So the distance starts at that of two lists
+    with nothing in common, and each shared pivot shortens it, the more the earlier it stands in both.
+    """
+    n_queries, listed = orders.shape
+    unrelated = listed * (listed + 1) // 2
+    small_int = np.min_scalar_type(unrelated)
+    query_lead = np.zeros((len(file_offsets) - 1, n_queries), small_int)
+    query_lead[orders, np.arange(n_queries)[:, None]] = listed - np.arange(listed)
+    posted_lead = (listed - posted_positions).astype(small_int)
+    distances = np.full((n_rows, n_queries), unrelated, small_int)
+    for pivot in np.unique(orders):
+        postings = slice(file_offsets[pivot], file_offsets[pivot + 1])
+        distances[posted_rows[postings]] -= np.minimum(posted_lead[postings, None], query_lead[pivot])
+    return np.ascontiguousarray(distances.T)
+
+
 def _rerank(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, ranked: np.ndarray, k: int, shortlist: int
+    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, ranked: np.ndarray, footrule: np.ndarray, k: int, n: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest rows and their distances, measuring down ``ranked`` until its latest half adds none."""
+    """The nearest rows and their distances, measuring the first ``n`` of ``ranked`` and on until a stretch adds none.
+
+    That stretch is one of ``footrule`` distance, not of rows, so a crowd of copies does not pass for it.
+    """
     scores = np.empty(0)
     while True:
-        scores = np.append(scores, np.linalg.norm(vectors[ranked[len(scores) : shortlist]] - query, axis=1))
-        measured = ids[ranked[:shortlist]]
-        by_id = np.lexsort((scores, measured))
-        distinct = by_id[changes(measured[by_id])]
+        measured = ranked[:n]
+        scores = np.append(scores, np.linalg.norm(vectors[measured[len(scores) :]] - query, axis=1))
+        by_id = np.lexsort((scores, ids[measured]))
+        distinct = by_id[changes(ids[measured[by_id]])]
         nearest = distinct[np.argsort(scores[distinct], kind="stable")[:k]]
-        if shortlist >= len(ranked) or (len(nearest) == k and nearest.max() < shortlist // 2):
+        horizon = footrule[nearest.max()] + _LOOK_AHEAD * footrule.std() if len(nearest) == k else math.inf
+        n = np.searchsorted(footrule, horizon, "right")
+        if n <= len(measured):
             return ranked[nearest], scores[nearest]
-        shortlist *= 2

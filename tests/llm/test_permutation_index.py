@@ -29,7 +29,8 @@ def recall_of(found: list, vectors: np.ndarray, query_ids: range) -> float:
 
 def test_recall_over_several_shards_and_blocks_with_a_crowd_of_copies(spark):
     vectors = np.random.default_rng(1).normal(size=(9_000, 48))
-    vectors[::3] = vectors[0]
+    vectors[::3] = vectors[0] + vectors[::3] / 20
+    vectors[::6] = vectors[0]
     table = spark.createDataFrame(pa.table({"vec_id": np.arange(9_000), "embedding": list(vectors)}))
     index, queries = build_index(table), table.where("vec_id % 100 = 0")
     recall = recall_of(search(index, queries, block_rows=32).collect(), vectors, range(0, 9_000, 100))
