@@ -30,7 +30,7 @@ _SLICE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest ``words`` with their ``counts``, in falling order. The first ``clustered`` are units of their own."""
+    """The commonest ``words`` with their ``counts``, in falling order. The first ``clustered`` are units."""
 
     words: pa.Array
     counts: np.ndarray
@@ -110,7 +110,7 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     columns are ignored; no rows give no rows.
     """
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double, rare array<string>"
-    score = partial(_score_frequent, lexicon=model.lexicon, classes=model.classes, steps=model.log_steps, ends=model.texts)
+    score = partial(_score_frequent, model.lexicon, model.classes, model.log_steps, model.texts)
     scored = docs.select(doc_id(), whole_text()).mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     # Only words that are rare in training reach this join; the hot ones are in the lexicon.
@@ -160,7 +160,7 @@ def _count_neighbours(batches: Batches, lexicon: Lexicon) -> Batches:
     return neighbour_rows(lexicon.units(words, lexicon.places(words.vocabulary)) for words in split)
 
 
-def _score_frequent(batches: Batches, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, ends: int) -> Batches:
+def _score_frequent(lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, ends: int, batches: Batches) -> Batches:
     """Sum for each text what the lexicon and the classes tell, and list the words whose counts are still needed."""
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
     for batch in slices(batches, "text", _SLICE_BYTES):

@@ -54,5 +54,5 @@ def least_count(histogram: Iterable[tuple[int, int]], room: int) -> int:
 
 def commonest(counted: DataFrame, room: int) -> DataFrame:
     """At most ``room`` rows with the highest ``count``. Rows tied at the edge all stay out, so nothing is sorted."""
-    histogram = counted.groupBy("count").agg(F.count("*")).collect()
+    histogram = counted.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(room + 1)
     return counted.where(F.col("count") >= least_count(histogram, room))

@@ -32,8 +32,8 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_rows: int) -> D
     ``members`` has a long ``group`` and ``node`` and a string or binary ``payload``. ``comparer`` prepares
     the comparisons for a batch of payloads. A block has about ``block_rows`` rows or ``BLOCK_BYTES``.
     """
-    share = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_rows))
-    members = stored(members.withColumns({"share": F.least(share, F.lit(1.0)), "row": F.monotonically_increasing_id()}), "members")
+    share = F.least(F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0))
+    members = stored(members.withColumns({"share": share, "row": F.monotonically_increasing_id()}), "members")
     members = _in_blocks(members, _block_counts(members, "blocks").where(F.col("blocks") > 1), "blocks", "block")
     later_blocks = F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1)))
     own_tiles = F.when(F.col("block") == 0, later_blocks).otherwise(F.array("block"))
@@ -43,16 +43,21 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_rows: int) -> D
     if first.where("stray").isEmpty():
         return links
 
+    # The strays are cut into lines, and each tile holds one line and, as its column, one block.
     strays = stored(members.join(first.where("stray").select("row"), "row", "left_semi"), "strays")
     lines = _block_counts(strays, "lines")
     visitors = _in_blocks(strays, lines, "lines", "line").withColumn("column", F.explode(later_blocks))
-    hosts = lookup(members.where(F.col("block") > 0), lines, ["group"], "inner", "row")
-    hosts = hosts.withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines") - 1))).withColumn("column", F.col("block"))
+    hosts = (
+        lookup(members.where(F.col("block") > 0), lines, ["group"], "inner", "row")
+        .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
+        .withColumn("column", F.col("block"))
+    )
     second = _link_tiles(visitors.unionByName(hosts), comparer, report_strays=F.lit(False))
     return links.union(second.select("node", "root"))
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
+    """How many blocks each group needs, given the ``share`` of a block that each member fills."""
     return stored(members.groupBy("group").agg(F.ceil(F.sum("share")).cast("int").alias(name)), "blocks")
 
 
@@ -69,6 +74,7 @@ def _link_tiles(seats: DataFrame, comparer: Comparer, report_strays: Column) ->
 
 
 def _forests(batches: Batches, comparer: Comparer) -> Batches:
+    """The rows of each tile that are linked to an earlier one, or that stray from the core of the first block."""
     for batch in whole_groups(slices(batches, "payload", BLOCK_BYTES), "tile"):
         similar = comparer(batch["payload"])
         nodes, blocks, report = (batch[name].to_numpy(False) for name in ("node", "block", "report"))

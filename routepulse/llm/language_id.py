@@ -111,7 +111,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages. Rows with equal or null ids each get their result; other columns are ignored.
     """
     schema = f"key {ROW_KEY_TYPE}, lang_pred string, score double"
-    return docs.select(row_key(), whole_text()).mapInArrow(partial(_predict, model=model), schema).select("key.doc_id", "*")
+    predicted = docs.select(row_key(), whole_text()).mapInArrow(partial(_predict, model=model), schema)
+    return predicted.select("key.doc_id", "*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

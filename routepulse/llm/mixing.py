@@ -27,13 +27,9 @@ class Mix(NamedTuple):
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weigher:
     """Weigh sources by name; the others, and the null source, weigh ``default``."""
-
-    def weigh(sources: DataFrame) -> DataFrame:
-        rows = [(source, float(weight)) for source, weight in weights.items()]
-        named = sources.sparkSession.createDataFrame(rows, "source string, weight double")
-        return sources.join(named, "source", "left").fillna({"weight": default})
-
-    return weigh
+    names, values = F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()])
+    weight = F.map_from_arrays(names.cast("array<string>"), values)[F.col("source")]
+    return lambda sources: sources.withColumn("weight", F.coalesce(weight, F.lit(float(default))))
 
 
 def repeating_weights(weights: Sequence[float]) -> Weigher:

@@ -81,8 +81,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_row
 
     alike = partial(_by_signature, min_agreements=method.min_agreements)
     families = star_components(spanning_links(_shared_buckets(linkable), alike, block_rows))
-    relatives = families.union(families.select("component", "component").distinct())
-    relatives = relatives.join(texts, "node").select(F.col("component").alias("group"), "node", F.col("text").alias("payload"))
+    founders = families.select("component", "component").distinct()
+    relatives = families.union(founders).join(texts, "node").toDF("node", "group", "payload")
     confirmed = spanning_links(relatives, partial(_by_shingles, method=method), block_rows)
 
     component = F.coalesce("component", "node")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routepulse.llm.arrays import Batches, changes, lists, ranges
+from routepulse.llm.arrays import Batches, changes, lists
 from routepulse.sources.scratch import stored
 
 # How far a search looks beyond its last find, in standard deviations of the shard's footrule distances.

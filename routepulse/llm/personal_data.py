@@ -33,9 +33,12 @@ _SEED_SHAPES = {
 }
 _IDENTIFIER = regex.compile(
     r"""
-      (?<![\w.]) [\w.]++ \ ?[\[(]at[\])]\ ? \w++ (?: (?: \. | \ ?[\[(]dot[\])]\ ? ) \w++ )++      # a spelled-out address
-    | (?<![\w@.:%+()-]) (?P<number> [0-9+(] [0-9().-]*+ (?![\w@:%]) ) (?: (?<!\.) \ (?&number) )*+  # groups of digits
-    | (?<![\w@.:%+-]) (?= (?: [^\W0-9] | [.:%+-] )*+ [0-9@] ) [\w@.:%+-]++                        # a word with a digit or @
+    # An address that is spelled out.
+      (?<![\w.]) [\w.]++ \ ?[\[(]at[\])]\ ? \w++ (?: (?: \. | \ ?[\[(]dot[\])]\ ? ) \w++ )++
+    # Groups of digits.
+    | (?<![\w@.:%+()-]) (?P<number> [0-9+(] [0-9().-]*+ (?![\w@:%]) ) (?: (?<!\.) \ (?&number) )*+
+    # A word that holds a digit or an @.
+    | (?<![\w@.:%+-]) (?= (?: [^\W0-9] | [.:%+-] )*+ [0-9@] ) [\w@.:%+-]++
     """,
     regex.VERBOSE,
 )
@@ -43,7 +46,7 @@ _MAY_HOLD_IDENTIFIER = r"[0-9@]|[\[(]at[\])]"
 _CONTEXT_WORD = regex.compile(r"\w+")
 
 _MENTION_TYPE = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "seed": pa.string(), "instance": pa.int64(), "patterns": pa.list_(pa.string())}
+    dict(start=pa.int64(), end=pa.int64(), seed=pa.string(), instance=pa.int64(), patterns=pa.list_(pa.string()))
 )
 _MENTIONS_SCHEMA = """doc_id long,
     mentions array<struct<start: long, end: long, seed: string, instance: long, patterns: array<string>>>"""

@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of texts that share 85% of their five-word shingles, and whether it stands for the group."""
+    """Each document's group of texts that share 85% of their five-word shingles, and whether it is kept."""
     return find_near_duplicates(_documents(spark, folder), MinHash(min_percent=85))
 
 

@@ -119,7 +119,8 @@ def _shared_pieces(stretches: DataFrame, outlines: DataFrame, width: int, max_pi
         details = (piece[name].alias(name) for name in ("anchor", "anchor_at", "crowded"))
         return _stretch(F.col("offset"), piece["start"], piece["windows"] + (width - 1), *details)
 
-    return stretches.dropDuplicates(_PLACE).join(wanted, _PLACE).select("key", F.inline(F.transform("pieces", with_bytes)))
+    sources = stretches.dropDuplicates(_PLACE).join(wanted, _PLACE)
+    return sources.select("key", F.inline(F.transform("pieces", with_bytes)))
 
 
 def _sliding(combine: Callable, values: np.ndarray, span: int) -> np.ndarray:
@@ -180,7 +181,8 @@ def _search_shards(batches: Batches, width: int) -> Batches:
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
         piece = np.searchsorted(origins, starts, "right") - 1
         shift = shard["offset"].to_numpy()[piece] - origins[piece]
-        yield pa.record_batch({"key": shard["key"].take(piece), "start": starts + shift, "end": stops + shift + width - 1})
+        spans = {"start": starts + shift, "end": stops + shift + width - 1}
+        yield pa.record_batch({"key": shard["key"].take(piece), **spans})
 
 
 def _repeated_windows(text: np.ndarray, is_window: np.ndarray, width: int, symbol_bytes: int) -> np.ndarray:

@@ -41,14 +41,16 @@ def neighbour_rows(sequences: Iterable[np.ndarray]) -> Batches:
         yield from counted(buffered)
 
 
-def cluster_units(neighbours: DataFrame, start: np.ndarray, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+def cluster_units(
+    neighbours: DataFrame, start: np.ndarray, n_classes: int, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Improve the classes in ``start``. Returns the best ones of any pass, and how often each follows each."""
-    merged = neighbours.repartition("unit").sortWithinPartitions("unit").mapInArrow(_one_row_per_unit, NEIGHBOURS_SCHEMA)
-    merged = stored(merged, "neighbours")
+    by_unit = neighbours.repartition("unit").sortWithinPartitions("unit")
+    merged = stored(by_unit.mapInArrow(_one_row_per_unit, NEIGHBOURS_SCHEMA), "neighbours")
 
     def transitions_of(classes: np.ndarray) -> np.ndarray:
-        counted = merged.mapInArrow(partial(_count_transitions, classes=classes, n_classes=n_classes), "cells array<long>")
-        cells = counted.toArrow()["cells"].combine_chunks().flatten().to_numpy()
+        count = partial(_count_transitions, classes=classes, n_classes=n_classes)
+        cells = merged.mapInArrow(count, "cells array<long>").toArrow()["cells"].combine_chunks().flatten().to_numpy()
         return cells.reshape(-1, n_classes, n_classes).sum(axis=0)
 
     tried = [(start, transitions_of(start))]

@@ -52,7 +52,9 @@ def test_random_texts_over_few_words(spark, monkeypatch, block_bytes):
 def test_longest_match_its_place_and_the_five_percent_line(spark):
     item = [f"w{n}" for n in range(30)]
     part = " ".join(item[4:17])
-    texts = [f"x y {' '.join(item[2:22])} z", part + " x" * 247, part + " x" * 248, " ".join(item[:12]), " ".join(item[12:])]
+    texts = [
+        f"x y {' '.join(item[2:22])} z", part + " x" * 247, part + " x" * 248, " ".join(item[:12]), " ".join(item[12:])
+    ]
     rows = by_id(find_contamination(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], ITEMS)))
     assert (rows[0].longest_match, [tuple(span) for span in rows[0].spans]) == (20, [(2, 22)])
     assert [rows[n].contaminated for n in range(5)] == [True, True, False, False, True]

@@ -39,7 +39,9 @@ def test_the_whole_of_a_long_text_counts(spark, model):
 
 
 def test_filter_keeps_columns_and_repeated_rows(spark, model):
-    docs = with_clashing_columns(documents(spark, ["kala", "kala", "12", None, "zuto", "qqq"], [1, 1, 1, None, None, 2]))
+    docs = with_clashing_columns(
+        documents(spark, ["kala", "kala", "12", None, "zuto", "qqq"], [1, 1, 1, None, None, 2])
+    )
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert sorted(row.text for row in kept.collect()) == ["kala", "kala", "zuto"]

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from routepulse.llm.group_links import spanning_links
 from routepulse.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates

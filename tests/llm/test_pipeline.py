@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from routepulse.llm import __main__ as command_line
 from routepulse.sources.scratch import stored
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -42,4 +43,13 @@ def test_stages_on_planted_and_odd_rows(spark, folder):
 @pytest.mark.parametrize("rows", [[], [(1, "ba ko", "bk", "web", 5), (2, "Ba ko", "bk", "web", 5)]])
 def test_run_reads_the_folder(spark, folder, rows):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    assert sorted(map(tuple, corpus_pipeline.run(spark, folder).collect())) == [(*row, n) for row in rows[:1] for n in (1, 2)]
+    assert sorted(map(tuple, corpus_pipeline.run(spark, folder).collect())) == [
+        (*row, n) for row in rows[:1] for n in (1, 2)
+    ]
+
+
+def test_a_report_can_be_written_from_the_command_line(spark, folder, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    spark.createDataFrame([(1, QUESTION, "bk", "web", 0)], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    command_line.main(["contamination", folder, f"{folder}/report"])
+    assert spark.read.parquet(f"{folder}/report").first().contaminated
