@@ -54,10 +54,11 @@ def entries(body: Column | str, name: str, entry_type: str) -> Column:
     text = F.when(~is_json_string(member(body, name, "variant")), member(body, name))
     entry_texts = parse_json(F.regexp_replace(text, r"(?s)\A\{.*", "[$0]"), "array<string>")
     variants = F.coalesce(member(body, name, "array<variant>"), F.array())
-    return F.coalesce(
-        member(body, name, f"array<{entry_type}>"),
-        F.zip_with(entry_texts, variants, lambda text, value: F.when(~is_json_string(value), parse_json(text, entry_type))),
-    )
+
+    def decoded(entry_text: Column, variant: Column) -> Column:
+        return F.when(~is_json_string(variant), parse_json(entry_text, entry_type))
+
+    return F.coalesce(member(body, name, f"array<{entry_type}>"), F.zip_with(entry_texts, variants, decoded))
 
 
 def quote_numbers(body: Column | str, fields: Iterable[str]) -> Column:

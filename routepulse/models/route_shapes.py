@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.analytics.moves import MAX_DISTANCE_FT
-from routepulse.functions.geo import FEET_PER_DEGREE, FEET_PER_MILE, FIX_ERROR_FT, feet_between, feet_from_segment, has_fix
+from routepulse.functions.geo import (
+    FEET_PER_DEGREE,
+    FEET_PER_MILE,
+    FIX_ERROR_FT,
+    feet_between,
+    feet_from_segment,
+    has_fix,
+)
 from routepulse.functions.times import POLL_INTERVAL_SEC
 from routepulse.operators.runs import Measure, find_runs
 from routepulse.operators.skew import lookup

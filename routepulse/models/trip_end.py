@@ -58,7 +58,8 @@ class TripEndModel:
             "length_ft": F.when(distance.between(0, MAX_DISTANCE_FT), F.rint(distance / 10) * 10),
         }
         trips = history.where(F.col("vehicle_timestamp") == F.col("trip_end")).withColumns(totals)
-        by_route = trips.dropna(subset="route").groupBy("route").agg(*(lower_median(name).alias(name) for name in totals))
+        medians = (lower_median(name).alias(name) for name in totals)
+        by_route = trips.dropna(subset="route").groupBy("route").agg(*medians)
         norms, seen = checkpointed(by_route, **{name: F.avg(name) for name in totals})
         rule = cls(norms, {name: seen[name] or 0.0 for name in totals})
         error = F.col("remaining_sec") - F.col("rule")

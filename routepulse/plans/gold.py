@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from routepulse import schemas
 from routepulse.functions.times import days_of_hours, in_hours
 from routepulse.operators.joins import join_null_safe
-from routepulse.operators.parallelism import side_by_side
+from routepulse.operators.parallelism import Result, side_by_side
 from routepulse.sources.logs import Added
-from routepulse.sources.scratch import Tally, checkpointed
+from routepulse.sources.scratch import checkpointed
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms import performance
 
@@ -71,19 +71,18 @@ def refresh_changed_hours(warehouse: Warehouse) -> Refreshed:
     figures = performance.detach_route_names(old.where(~in_hours("hour", hours)))
     new = performance.attach_route_names(figures.unionByName(performance.figures_for_hours(readings, hours)), routes)
     compared = join_null_safe(new, old.distinct().withColumn("known", F.lit(True)), new.columns, "left")
-    tally, rows_elsewhere = Tally(compared, known=F.count("known")), reflected["rows"] - old.count()
+    rows_elsewhere = reflected["rows"] - old.count()
 
     # Whole days are rewritten, and the null hour, which holds each bus's last reading of all.
     handover_hours = {None} | {hour // 24 * 24 + n for hour in hours - {None} for n in range(24)}
     changed_handovers = handovers.where(in_hours("next_hour", handover_hours))
     written = _write(
         warehouse,
-        lambda: gold.replace_days(tally.rows.drop("known"), gold_days),
+        lambda: gold.replace_days_and_tally(compared, gold_days, changed=F.count_if(F.col("known").isNull())),
         lambda: warehouse.handovers.replace_days(changed_handovers, days_of_hours(handover_hours)),
     )
-    changed = written - (tally.result()["known"] or 0)
-    gold.set_note("reflects", reflects | {"rows": rows_elsewhere + written, "changed": changed})
-    return Refreshed(written, hours)
+    gold.set_note("reflects", reflects | {"rows": rows_elsewhere + written["rows"], "changed": written["changed"] or 0})
+    return Refreshed(written["rows"], hours)
 
 
 def gold_counts(warehouse: Warehouse) -> tuple[int, int]:
@@ -106,10 +105,11 @@ def _handovers_with(warehouse: Warehouse, added: Added) -> tuple[DataFrame, set[
         own=F.collect_set("affects_own"),
         next=F.collect_set("affects_next"),
     )
-    return handovers.select(*schemas.HANDOVER.fieldNames()), {hour for found in seen.values() for (hour,) in found or ()}
+    hours = {hour for found in seen.values() for (hour,) in found or ()}
+    return handovers.select(*schemas.HANDOVER.fieldNames()), hours
 
 
-def _write(warehouse: Warehouse, write_gold: Callable[[], int], write_handovers: Callable[[], int]) -> int:
+def _write(warehouse: Warehouse, write_gold: Callable[[], Result], write_handovers: Callable[[], int]) -> Result:
     warehouse.performance.create()
     warehouse.performance.set_note("reflects", None)
     return side_by_side(warehouse.spark, lambda write: write(), [write_gold, write_handovers])[0]

@@ -35,8 +35,9 @@ def compact_days(table: LogTable, days: Days | None = None) -> int:
     """
     finished = table.finish_rewrite()
     rows = table.read() if days is None else table.read_days(days)
-    needed = rows.groupBy(day_of(table.time_column).alias("day")).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("needed"))
-    scattered = join_null_safe(needed, table.files_by_day(), ["day"], "inner").where(F.col("files") > F.col("needed"))
+    sizes = rows.groupBy(day_of(table.time_column).alias("day")).count()
+    too_many = F.col("files") > F.ceil(F.col("count") / ROWS_PER_FILE)
+    scattered = join_null_safe(sizes, table.files_by_day(), ["day"], "inner").where(too_many)
     return finished + table.rewrite_days(days_in(scattered.select("day").collect()))
 
 
@@ -60,8 +61,8 @@ def backfill_field(warehouse: Warehouse, field: str, column: str, source_zone: s
         return days_in(rows.agg(distinct_days("vehicle_timestamp")).first()[0])
 
     filled = F.coalesce("_value", column)
-    outdated = with_values(positions.read_days(days_of(values))).where(~filled.eqNullSafe(F.col(column)))
-    return positions.rewrite_days(days_of(outdated), lambda rows: with_values(rows).withColumn(column, filled).drop("_value"))
+    outdated = days_of(with_values(positions.read_days(days_of(values))).where(~filled.eqNullSafe(F.col(column))))
+    return positions.rewrite_days(outdated, lambda rows: with_values(rows).withColumn(column, filled).drop("_value"))
 
 
 def _scrub(table: LogTable) -> DataFrame:

@@ -84,11 +84,15 @@ class DailyTable(Table):
         Spark writes them aside and swaps the days in at the end, so they may derive from this table,
         and a write that fails leaves the old rows.
         """
+        return self.replace_days_and_tally(rows, days)["rows"]
+
+    def replace_days_and_tally(self, rows: DataFrame, days: Days, **aggregates: Column) -> dict:
+        """As ``replace_days``, returning the number of ``rows`` and ``aggregates``, which may use unstored columns."""
         self.create()
-        written = self._insert(self._arrange(rows), "dynamic", days=distinct_days(self.time_column))
-        for day in (self.days() & set(days)) - days_in(written["days"]):
+        written = self._insert(self._arrange(rows), "dynamic", days=distinct_days(self.time_column), **aggregates)
+        for day in (self.days() & set(days)) - days_in(written.pop("days")):
             self._empty_day(day)
-        return written["rows"]
+        return written
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], retired: Column, **aggregates: Column) -> dict:
         """Store ``rows`` in place of those with the same key; ``retired`` rows only remove theirs.

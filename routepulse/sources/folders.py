@@ -1,4 +1,4 @@
-"""Folders and small files on any file system that Spark can reach. PySpark has no call for this, so Hadoop's is used."""
+"""Folders and small files on any file system that Spark can reach, through Hadoop since PySpark has no call."""
 
 import json
 from typing import Any

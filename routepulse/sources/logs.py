@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from routepulse.functions.times import day_of
 from routepulse.operators.joins import without_stored_keys
 from routepulse.operators.skew import lookup
 from routepulse.sources.daily import DailyTable, Days, days_in, distinct_days
@@ -82,7 +81,7 @@ class LogTable(DailyTable):
         if not days:
             return 0
         copy = new_folder(self.spark, "rewrite")
-        change(self._scan_days(days).drop("service_day")).write.save(copy, self.namespace.file_format)
+        change(self._scan_days(days)).write.save(copy, self.namespace.file_format)
         self.set_note("rewrite", copy)
         return self.finish_rewrite()
 
@@ -91,8 +90,7 @@ class LogTable(DailyTable):
         copy = self.note("rewrite")
         if copy is None:
             return 0
-        rows = self.spark.read.load(copy, self.namespace.file_format).withColumn("service_day", day_of(self.time_column))
-        self.add_columns(rows.schema)
+        rows = self.spark.read.load(copy, self.namespace.file_format)
         files = rows.groupBy("service_day").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
         content = F.xxhash64(*rows.columns)
         packed = (
@@ -126,7 +124,8 @@ class LogTable(DailyTable):
             batches["days"] |= dict.fromkeys(map(str, days), number)
             self.set_note("batches", batches)
         appended = self._insert(self._arrange(rows.withColumn("batch_number", F.lit(number))))["rows"]
-        self.set_note("batches", {"complete": number, "days": dict.fromkeys(map(str, self.days()), number) | batches["days"]})
+        unnoted = dict.fromkeys(map(str, self.days()), number)
+        self.set_note("batches", {"complete": number, "days": unnoted | batches["days"]})
         return appended
 
 

@@ -153,7 +153,8 @@ class Table:
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         required = [field.name for field in self.schema or () if not field.nullable]
-        return rows.withColumns({name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required})
+        checked = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required}
+        return rows.withColumns(checked)
 
     def _insert(self, rows: DataFrame, overwrite: str | None = None, **aggregates: Column) -> dict:
         """Insert arranged ``rows``, matching columns by name. Returns the number of ``rows`` and the aggregates."""

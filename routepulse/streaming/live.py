@@ -103,11 +103,12 @@ def update_service_sessions(warehouse: Warehouse, batch: DataFrame, load_id: str
         retired=F.col("superseded"),
         longest_days=F.max(F.datediff(day_of("session_end"), day_of("session_start"))),
     )
-    sessions.set_note("progress", {"sightings": added.mark, "longest_days": max(longest_days, seen["longest_days"] or 0)})
+    longest_days = max(longest_days, seen["longest_days"] or 0)
+    sessions.set_note("progress", {"sightings": added.mark, "longest_days": longest_days})
 
 
 def sessions_near(sessions: DailyTable, added: Added, longest_days: int) -> DataFrame:
-    """The sessions that the ``added`` times of their bus may touch, given that none spans more than ``longest_days``."""
+    """The sessions that the ``added`` times of their bus may touch, if none spans more than ``longest_days``."""
     end_days = set().union(*(shifted_days(added.days, by) for by in range(-1, longest_days + 2)))
     reach = added.rows.groupBy("vehicle_id").agg(
         plus_seconds(F.min("vehicle_timestamp"), -MAX_SILENCE_SEC).alias("earliest"),

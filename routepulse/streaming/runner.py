@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 EVERY_POLL = "5 minutes"
 
 
-def read_folder_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+def read_folder_stream(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that appear below ``folder``, as a stream with a declared schema.
 
     With ``batch_bytes``, a backlog is worked off in batches of about that size, oldest files first.

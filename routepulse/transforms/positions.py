@@ -31,7 +31,8 @@ _SOURCE_FIELDS = {
 
 def flatten_vehicles(raw_vehicles: DataFrame, entry_type: str = schemas.VEHICLE_ENTRY) -> DataFrame:
     """One row per entry of each envelope's vehicle list: ``ingested_at``, its place ``pos`` and its ``entry``."""
-    return raw_vehicles.select("ingested_at", F.posexplode(entries("raw_json", "vehicle", entry_type)).alias("pos", "entry"))
+    vehicles = entries("raw_json", "vehicle", entry_type)
+    return raw_vehicles.select("ingested_at", F.posexplode(vehicles).alias("pos", "entry"))
 
 
 def parse_readings(raw_vehicles: DataFrame, source_zone: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def parse_readings(raw_vehicles: DataFrame, source_zone: str | None = None) -> D
 
 
 def undeclared_field_values(raw_vehicles: DataFrame, field: str, source_zone: str | None = None) -> DataFrame:
-    """The distinct typed readings whose entry holds a string under the name ``field``, with the smallest such ``value``."""
+    """The distinct typed readings whose entry holds a string named ``field``, with the smallest such ``value``."""
     if not field.isidentifier() or field.lower() in schemas.VEHICLE_FIELDS:
         raise ValueError(f"{field!r} is not the name of an undeclared field")
     value = F.col("entry")[field]
@@ -57,8 +58,11 @@ def undeclared_field_values(raw_vehicles: DataFrame, field: str, source_zone: st
 
 
 def _position_columns(source_zone: str | None) -> list[Column]:
-    sent = {name: F.col("entry")[field] for name, field in _SOURCE_FIELDS.items()}
-    typed = sent | {name: _CONVERTERS[field](sent[name]) for name, field in _SOURCE_FIELDS.items() if field in _CONVERTERS}
+    entry = F.col("entry")
+    typed = {
+        name: _CONVERTERS[field](entry[field]) if field in _CONVERTERS else entry[field]
+        for name, field in _SOURCE_FIELDS.items()
+    }
     if source_zone is not None:
         typed["vehicle_timestamp"] = wall_time_to_instant(typed["vehicle_timestamp"], source_zone)
     return [F.col("ingested_at"), *(value.alias(name) for name, value in typed.items())]

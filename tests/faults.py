@@ -38,7 +38,7 @@ def failing_in_a_task(table: Table):
 
 @contextmanager
 def crash_while_swapping(table: Table, day: str):
-    """While this is active, a write to a test's own ``table`` removes a day's old files and dies before the new are in."""
+    """While this is active, a write to a test's own ``table`` removes a day's old files and then dies."""
 
     def remove_and_crash(*args, **kwargs):
         shutil.rmtree(f"{table.folder.removeprefix('file:')}/service_day={day}")

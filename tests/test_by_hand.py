@@ -35,19 +35,22 @@ def drive(bus: str, start: str, mph: list[float], **others) -> list[dict]:
 
 def test_ingestion_summary_counts_failures_and_compares_endpoints_exactly(check):
     rows = [envelope("08:00", "{"), envelope("08:00", "{"), envelope("09:00", ""), envelope("07:00", "", "GetVehicles")]
-    check(ingest.ingestion_summary, [("getvehicles", 3, at("09:00")), ("GetVehicles", 1, at("07:00"))], raw_vehicles=rows)
+    expected = [("getvehicles", 3, at("09:00")), ("GetVehicles", 1, at("07:00"))]
+    check(ingest.ingestion_summary, expected, raw_vehicles=rows)
 
 
 def test_feed_health_puts_an_envelope_in_the_first_class_that_fits(check):
     bus = entry("A", "08:00")
     bodies = [body(vehicle=[bus, bus], error=[]), body(vehicle=bus), body(vehicle=[], error=[]), '{"error": ""}']
-    rows = [envelope("08:00", text) for text in bodies] + [envelope("08:59", text) for text in (body(error=None), "<html>")]
+    rows = [envelope("08:00", text) for text in bodies]
+    rows += [envelope("08:59", text) for text in (body(error=None), "<html>")]
     check(monitoring.feed_health_hourly, [(at("08:00"), 2, 6, 2, 1, 1, 2, 3)], raw_vehicles=rows)
 
 
 def test_poll_completeness_counts_a_retried_batch_as_answered(check):
     ids = [str(number) for number in range(21)]
-    runs = [{"run_id": run, "started_at": at("08:00"), "routes_filter": text} for run, text in enumerate([",".join(ids), " "])]
+    filters = [",".join(ids), " "]
+    runs = [{"run_id": run, "started_at": at("08:00"), "routes_filter": text} for run, text in enumerate(filters)]
     calls = [(ids[:10], None), (ids[:10], "{}"), (ids[10:20], None), (["99"], "{}")]
     call = {"run_id": 0, "requested_at": at("08:00"), "endpoint": "getvehicles"}
     responses = [call | {"requested_routes": ",".join(asked), "body": text} for asked, text in calls]
@@ -56,14 +59,16 @@ def test_poll_completeness_counts_a_retried_batch_as_answered(check):
 
 def test_api_errors_include_lone_objects_but_not_failed_calls(check):
     error = {"rt": "9", "msg": "No data"}
-    rows = [envelope("08:00", body(error=[error, {}])), envelope("23:59", body(error=error)), envelope("09:00", '{"error": 1}')]
+    rows = [envelope("08:00", body(error=[error, {}])), envelope("23:59", body(error=error))]
+    rows.append(envelope("09:00", '{"error": 1}'))
     expected = [(DAY, "9", "No data", 2, at("08:00"), at("23:59")), (DAY, None, None, 1, at("08:00"), at("08:00"))]
     check(monitoring.api_error_summary, expected, raw_vehicles=rows)
 
 
 def test_field_drift_tells_json_types_and_names_apart(check):
     rows = [envelope("08:00", body(vehicle=[{"spd": 1, "dly": None, "Spd": []}, {"spd": 1.5}, {"spd": "1"}]))]
-    found = [("spd", "number", 2, True), ("spd", "string", 1, True), ("dly", "null", 1, True), ("Spd", "array", 1, False)]
+    found = [("spd", "number", 2, True), ("spd", "string", 1, True), ("dly", "null", 1, True)]
+    found.append(("Spd", "array", 1, False))
     expected = [(*counted, at("08:00"), at("08:00"), declared) for *counted, declared in found]
     check(monitoring.payload_field_drift, expected, raw_vehicles=rows)
 
@@ -86,7 +91,8 @@ def test_quality_bounds_are_inclusive(check):
     good = reading("A", "08:00", 0, delayed=False, latitude=-90.0, longitude=180.0, heading_degrees=359)
     faults = [{"vehicle_id": None, "route": "22 "}, {"latitude": 0.0, "longitude": 0.0}, {"latitude": 90.1}]
     faults += [{"heading_degrees": 360}, *({"pattern_dist_ft": feet} for feet in (-1.0, math.nan, None))]
-    tables = {"vehicle_readings": [good, good, *(good | fault for fault in faults)], "stored_routes": [route("22", "")] * 2}
+    rows = [good, good, *(good | fault for fault in faults)]
+    tables = {"vehicle_readings": rows, "stored_routes": [route("22", "")] * 2}
     check(monitoring.position_quality_daily, [(DAY, 9, 1, 1, 2, 1, 3, 0)], **tables)
 
 
@@ -94,11 +100,13 @@ def test_merge_audit_counts_a_repeat_in_its_own_hour(check):
     entries = [entry("A", "08:00"), entry("B", "08:00"), entry(None, None)]
     raw = [envelope("08:05", body(vehicle=[*entries, entries[1]])), envelope("09:00", body(vehicle=entries[:1]))]
     expected = [(at("08:00"), 4, 1, 2, 1), (at("09:00"), 1, 1, 0, 0)]
-    check(monitoring.stage_merge_audit, expected, raw_vehicles=raw, vehicle_readings=[reading("A", "08:00"), reading(None, None)])
+    stored = [reading("A", "08:00"), reading(None, None)]
+    check(monitoring.stage_merge_audit, expected, raw_vehicles=raw, vehicle_readings=stored)
 
 
 def test_speed_sources_are_compared_where_both_exist(check):
-    rows = [row | {"speed_mph": sent} for row, sent in zip(drive("A", "08:00", [10, 10, 10, 0]), [5, 9, 13, math.inf, 0])]
+    reported = [5, 9, 13, math.inf, 0]
+    rows = [row | {"speed_mph": mph} for row, mph in zip(drive("A", "08:00", [10, 10, 10, 0]), reported)]
     check(monitoring.speed_source_comparison, [("22", 5, 3, 4, 2, -1.0, 2.0)], vehicle_readings=rows)
 
 
@@ -119,7 +127,8 @@ def test_coverage_lists_idle_and_unlisted_routes(check):
 
 def test_a_name_holds_from_its_snapshot_through_an_outage(check):
     lists = [snapshot("08:00", r22="Old"), envelope("09:00", "{}", "getroutes"), snapshot("10:00", r22="New")]
-    rows = [reading(time, "06:00", delayed=time == "10:00", ingested=time) for time in ("07:59", "08:00", "09:59", "10:00")]
+    polls = ("07:59", "08:00", "09:59", "10:00")
+    rows = [reading(time, "06:00", delayed=time == "10:00", ingested=time) for time in polls]
     expected = [(DAY, "22", None, 1, 0), (DAY, "22", "Old", 2, 0), (DAY, "22", "New", 1, 1)]
     check(routes.route_names_as_of, expected, vehicle_readings=rows, raw_routes=lists)
 
@@ -128,14 +137,15 @@ def test_pools_form_through_chains_but_not_through_unlisted_routes(check):
     served = {"A": ["9", "8"], "B": ["8", "10", "x"], "C": ["x", "7"]}
     rows = [reading(bus, f"08:0{step}", route=name) for bus, names in served.items() for step, name in enumerate(names)]
     expected = [*((name, "10", 3, 2) for name in ("8", "9", "10")), ("7", "7", 1, 1)]
-    check(routes.interlined_route_groups, expected, vehicle_readings=rows, stored_routes=[route(str(n), "") for n in range(11)])
+    listed = [route(str(number), "") for number in range(11)]
+    check(routes.interlined_route_groups, expected, vehicle_readings=rows, stored_routes=listed)
 
 
 def test_transfers_need_another_bus_within_a_quarter_mile_and_half_an_hour(check):
     def seen(bus, time, route_id, miles_north=0.0, longitude=180.0):
         return reading(bus, time, route=route_id, latitude=miles_north / MILES_PER_DEGREE, longitude=longitude)
 
-    rows = [seen("A", "23:45", "1"), seen("A", "23:50", "2", miles_north=0.2), seen("far", "23:46", "2", miles_north=0.251)]
+    rows = [seen("A", "23:45", "1"), seen("A", "23:50", "2", 0.2), seen("far", "23:46", "2", 0.251)]
     rows += [seen("B", "01-02 00:15", "2", miles_north=-0.249, longitude=-180.0), seen("late", "01-02 00:21", "3", 0.2)]
     check(routes.route_transfer_waits, [("1", "2", 1, 1800, 1800)], vehicle_readings=rows)
 
@@ -159,14 +169,16 @@ def test_rollup_counts_a_bus_once_per_level(check):
 
 def test_weekly_profile_pools_the_same_hour_of_two_weeks(check):
     rows = [*drive("A", "08:00", [10]), *drive("B", "01-08 08:00", [20], delayed=True), reading("C", "01-07 23:59")]
-    check(speeds.weekly_speed_profile, [("22", 1, 8, 2, 4, 10.0, 50.0), ("22", 7, 23, 1, 1, None, 0.0)], vehicle_readings=rows)
+    expected = [("22", 1, 8, 2, 4, 10.0, 50.0), ("22", 7, 23, 1, 1, None, 0.0)]
+    check(speeds.weekly_speed_profile, expected, vehicle_readings=rows)
 
 
 def test_speed_changes_use_exactly_that_earlier_hour(check):
     hours = {"08:00": 10, "09:00": 12.5, "11:00": 5, "01-02 09:00": 11, "01-08 08:00": 10.1}
     changes = [(None, None, None), (2.5, None, None), (None, None, None), (None, -1.5, None), (None, None, 0.1)]
     expected = [("22", at(hour), float(mph), *change) for (hour, mph), change in zip(hours.items(), changes)]
-    check(speeds.route_speed_change, expected, vehicle_readings=[r for h, mph in hours.items() for r in drive(h, h, [mph])])
+    rows = [row for hour, mph in hours.items() for row in drive(hour, hour, [mph])]
+    check(speeds.route_speed_change, expected, vehicle_readings=rows)
 
 
 def test_the_eleventh_of_tied_routes_is_not_slow_and_a_gap_ends_a_streak(check):
@@ -190,7 +202,8 @@ def test_a_move_belongs_to_the_segment_of_its_midpoint(check):
 
 
 def test_a_move_over_midnight_counts_on_the_new_day(check):
-    rows = [*drive("A", "23:59", [60], destination="Hub"), reading("A", "01-02 00:05", 6000, route="9", destination="Hub")]
+    rows = drive("A", "23:59", [60], destination="Hub")
+    rows.append(reading("A", "01-02 00:05", 6000, route="9", destination="Hub"))
     expected = [
         ("A", DAY, at("23:59"), at("23:59"), 1, 0, 0.0),
         ("A", NEXT_DAY, at("01-02 00:00"), at("01-02 00:05"), 2, 60, 1.0),
@@ -217,8 +230,10 @@ def test_loads_of_unknown_wording_are_counted(check):
 
 
 def test_scorecard_continues_a_trip_across_stored_and_merged_readings(check):
-    stored = [reading(bus, "08:00", feet, delayed=True, destination="Hub", trip_id="1") for bus, feet in [("A", 1), ("B", 2)]]
-    merged = [entry("A", "08:05", 5281, des="Hub", dly=True, tatripid="1"), entry("A", "08:10", tatripid="2", route="9")]
+    trip = {"delayed": True, "destination": "Hub", "trip_id": "1"}
+    stored = [reading(bus, "08:00", feet, **trip) for bus, feet in [("A", 1), ("B", 2)]]
+    merged = [entry("A", "08:05", 5281, des="Hub", dly=True, tatripid="1")]
+    merged.append(entry("A", "08:10", tatripid="2", route="9"))
     listed = body(routes=[{"rt": "22", "rtnm": name} for name in ("Main", "High", None)])
     check(
         operations.daily_route_scorecard,
@@ -238,7 +253,8 @@ def test_slow_cells_join_at_corners(check):
 
 
 def test_travel_from_the_hub_takes_the_cheapest_one_way_links(check):
-    hops = {(0, 1): [1, 2, 15], (1, 4): [3, 3, 3], (0, 4): [6, 6, 6], (0, 2): [1, 1, 16], (0, -5): [1] * 3, (3, 0): [1] * 3}
+    hops = {(0, 1): [1, 2, 15], (1, 4): [3, 3, 3], (0, 4): [6, 6, 6]}
+    hops |= {(0, 2): [1, 1, 16], (0, -5): [1] * 3, (3, 0): [1] * 3}
     rows = [
         reading(f"{hop}{n}", f"08:{minute:02}", latitude=10.005, longitude=(cell + 0.5) / 100)
         for hop, durations in hops.items()

@@ -48,7 +48,9 @@ def test_a_study_of_the_stored_tables_sees_what_the_refresh_added(run, spark, sm
 
 
 def test_a_second_export_of_equal_size_needs_its_own_load_id(run, warehouse, tmp_path_factory):
-    first, second = (write_exports(tmp_path_factory.mktemp(text), raw_vehicles=[envelope("08:00", text)]) for text in "ab")
+    first, second = (
+        write_exports(tmp_path_factory.mktemp(text), raw_vehicles=[envelope("08:00", text)]) for text in "ab"
+    )
     run("import", first)
     with pytest.raises(ReusedLoadError):
         run("import", second)

@@ -175,7 +175,9 @@ def test_a_detour_is_flagged_whatever_the_odometers_say(spark, tmp_path, faulty_
 
 def test_every_well_observed_route_has_a_path_and_few_of_its_fixes_are_off_it(spark, exports):
     result = models.infer_route_shapes(spark, exports).toPandas()
-    busy = run_duckdb("SELECT route, count(*) FROM vehicle_readings WHERE route <> '' GROUP BY 1 HAVING count(*) > 300", exports)
+    busy = run_duckdb(
+        "SELECT route, count(*) FROM vehicle_readings WHERE route <> '' GROUP BY 1 HAVING count(*) > 300", exports
+    )
     off_route = result[result["vehicle_id"].notna()].groupby("route")["readings"].sum()
     for route, readings in zip(*busy.to_pydict().values()):
         assert ((result["route"] == route) & (result["kind"] == "path")).sum() >= 40

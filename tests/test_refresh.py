@@ -232,7 +232,9 @@ def test_a_backfill_takes_the_smallest_quoted_value_of_the_very_reading(running)
     assert catch_up(running)["stage_positions"] == 1
     positions = running.positions.read()
     assert positions.columns == [*schemas.POSITION.fieldNames(), "passenger_load"] and positions.count() == 8
-    assert set(values(positions.dropna(subset="passenger_load"), "vehicle_id", "passenger_load")) == {("C", "FULL"), (None, "")}
+    assert set(values(positions.dropna(subset="passenger_load"), "vehicle_id", "passenger_load")) == {
+        ("C", "FULL"), (None, "")
+    }
 
 
 def test_strict_staging_quarantines_and_stages_nothing(warehouse):

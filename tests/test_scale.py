@@ -106,7 +106,9 @@ def test_the_latest_hour_of_stored_gold_opens_one_day(spark, warehouse):
 def fleet(spark):
     """Forty delayed buses on ten routes, each reporting once an hour for five days."""
     times = [f"01-0{day} {hour:02}:30" for day in range(1, 6) for hour in range(24)]
-    return frame(spark, [reading(str(bus), time, route=str(bus % 10), delayed=True) for bus in range(40) for time in times])
+    return frame(
+        spark, [reading(str(bus), time, route=str(bus % 10), delayed=True) for bus in range(40) for time in times]
+    )
 
 
 def test_one_late_flag_shuffles_only_its_own_route_and_hour(spark, warehouse, fleet):
@@ -124,5 +126,7 @@ def test_one_late_sighting_shuffles_only_the_sessions_next_to_it(spark, warehous
     sightings, mark = warehouse.sightings, warehouse.sightings.mark()
     sightings.append(frame(spark, [reading("7", "09:00")]).select(*schemas.POSITION_KEY))
     added = sightings.added_since(mark)
-    steps = executed_steps(session_changes(live.sessions_near(warehouse.service_sessions, added, 0), added.rows, "late"))
+    steps = executed_steps(
+        session_changes(live.sessions_near(warehouse.service_sessions, added, 0), added.rows, "late")
+    )
     assert max(shuffled_rows(steps)) == 3 and max(scanned_files(steps)) == 2
