@@ -119,7 +119,8 @@ def _shared_pieces(stretches: DataFrame, outlines: DataFrame, width: int, max_pi
         details = (piece[name].alias(name) for name in ("anchor", "anchor_at", "crowded"))
         return _stretch(F.col("offset"), piece["start"], piece["windows"] + (width - 1), *details)
 
-    sources = stretches.dropDuplicates(_PLACE).join(wanted, _PLACE)
+    # Storing the list first frees the shuffles of the anchors before that of the bytes begins.
+    sources = stretches.dropDuplicates(_PLACE).join(stored(wanted, "wanted-pieces"), _PLACE)
     return sources.select("key", F.inline(F.transform("pieces", with_bytes)))
 
 
