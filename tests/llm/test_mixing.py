@@ -69,9 +69,8 @@ def test_odd_rows(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z " * 200_000), (2, "a", None), (3, "blank", " \n")]
     docs = with_clashing_columns(spark.createDataFrame([*rows, (4, "unnamed", "x"), (5, None, "x")], SCHEMA))
     mix = mix_sources(docs.withColumn("repetition", F.lit(9)), named_weights({"a": 1, "blank": 5}), 9, max_epochs=2)
-    assert {row.source: row.target for row in mix.sources.collect()} == {
-        "a": 400_008, "blank": 0, "unnamed": 0, None: 0
-    }
+    targets = {row.source: row.target for row in mix.sources.collect()}
+    assert targets == {"a": 400_008, "blank": 0, "unnamed": 0, None: 0}
     assert mix.takes.count() == 7
     assert mix.documents.columns == [*docs.columns, "repetition"]
     taken = Counter((row.doc_id, row.repetition, row.size) for row in mix.documents.collect())

@@ -63,9 +63,8 @@ def test_periodic_and_very_long_texts(spark):
 
 
 def test_odd_rows(spark):
-    texts, ids = [None, "", "repeated row", "repeated row", "same id", "no id", "no id either"], [
-        1, 2, 3, 3, 3, None, None
-    ]
+    texts = [None, "", "repeated row", "repeated row", "same id", "no id", "no id either"]
+    ids = [1, 2, 3, 3, 3, None, None]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, texts, ids)), 5)
     expected = [(n, kept) for n, (_, _, kept) in zip(ids, brute_force(texts, 5))]
     assert Counter((row.doc_id, bytes(row.kept)) for row in result.collect()) == Counter(expected)
