@@ -35,15 +35,18 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return _join_by_salt(salted, table, keys, how)
 
 
-def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **aggregates: Column) -> DataFrame:
+def in_shared_groups(
+    rows: DataFrame, keys: Sequence[str], spread_by: Column | str, keep_alone: bool = False, **aggregates: Column
+) -> DataFrame:
     """The ``rows`` whose key occurs more than once, each with the given ``aggregates`` of its group.
 
-    Unlike a window, this never brings a group together: it aggregates partially and joins by salt.
+    With ``keep_alone`` the other rows stay too, with nulls. Unlike a window, this never brings a group
+    together: it aggregates partially and joins by salt.
     """
     salted = _salted(rows, spread_by)
     named = (value.alias(name) for name, value in aggregates.items())
     groups = salted.groupBy(*keys).agg(F.count("*").alias("_rows"), _salts_in_use(), *named)
-    return _join_by_salt(salted, groups.where(F.col("_rows") > 1).drop("_rows"), keys, "inner")
+    return _join_by_salt(salted, groups.where("_rows > 1").drop("_rows"), keys, "left" if keep_alone else "inner")
 
 
 def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
