@@ -109,4 +109,4 @@ def test_a_repeated_load_report_counts_once(spark):
     again = [entry("A", "08:00", load="HALF"), entry("A", "08:05", load="FULL")]
     polls = [envelope("08:01", body(vehicle=first)), envelope("08:06", body(vehicle=again))]
     raw = frame(spark, polls, schemas.ENVELOPE)
-    assert values(crowding.hourly_crowding(raw)) == [("22", at("08:00"), 1, 0, 2, pytest.approx(200 / 3))]
+    assert values(crowding.hourly_crowding(raw)) == [("22", at("08:00"), 1, 0, 2, 0, pytest.approx(200 / 3))]
