@@ -7,7 +7,7 @@ and their pairs need no look; in a group of copies that is everyone. Only the st
 every block, so no link that would join two components is lost.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -19,9 +19,10 @@ from routepulse.llm.arrays import Batches, changes, slices, whole_groups
 from routepulse.operators.skew import lookup
 from routepulse.sources.scratch import stored
 
-# Given one row of a batch and an array of others, tells which of those are similar to it.
+# Given one row of a tile and an array of others, tells which of those are similar to it.
 Similar = Callable[[int, np.ndarray], np.ndarray]
-Comparer = Callable[[pa.Array], Similar]
+# Given a batch of payloads and the slices of it that are tiles, prepares the comparisons within each.
+Comparer = Callable[[pa.Array, list[slice]], Iterable[Similar]]
 
 BLOCK_BYTES = 2 << 20
 
@@ -29,8 +30,8 @@ BLOCK_BYTES = 2 << 20
 def spanning_links(members: DataFrame, comparer: Comparer, block_rows: int) -> DataFrame:
     """Links from ``node`` to ``root`` that connect the same nodes as all similar pairs within groups would.
 
-    ``members`` has a long ``group`` and ``node`` and a string or binary ``payload``. ``comparer`` prepares
-    the comparisons for a batch of payloads. A block has about ``block_rows`` rows or ``BLOCK_BYTES``.
+    ``members`` has a long ``group`` and ``node`` and a string or binary ``payload``. A block has
+    about ``block_rows`` rows or ``BLOCK_BYTES``.
     """
     share = F.least(F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0))
     members = stored(members.withColumns({"share": share, "row": F.monotonically_increasing_id()}), "members")
@@ -76,31 +77,29 @@ def _link_tiles(seats: DataFrame, comparer: Comparer, report_strays: Column) ->
 def _forests(batches: Batches, comparer: Comparer) -> Batches:
     """The rows of each tile that are linked to an earlier one, or that stray from the core of the first block."""
     for batch in whole_groups(slices(batches, "payload", BLOCK_BYTES), "tile"):
-        similar = comparer(batch["payload"])
         nodes, blocks, report = (batch[name].to_numpy(False) for name in ("node", "block", "report"))
-        roots, stray = np.arange(batch.num_rows), np.zeros(batch.num_rows, bool)
-        edges = np.append(np.flatnonzero(changes(batch["tile"].to_numpy())), batch.num_rows).tolist()
-        for start, stop in zip(edges, edges[1:]):
-            rows, core = np.arange(start, stop), None
-            if report[start] and blocks[start] == 0:
-                shared = rows[blocks[rows] == 0]
-                _flood(shared, similar, roots)
-                core = start + np.bincount(roots[shared] - start).argmax()
-            _flood(rows, similar, roots)
-            if report[start]:
-                stray[rows] = (blocks[rows] > 0) & (core is None or roots[rows] != roots[core])
-        result = pa.record_batch({"row": batch["row"], "node": nodes, "root": nodes[roots], "stray": stray})
-        yield result.filter(stray | (nodes != nodes[roots]))
-
-
-def _flood(unreached: np.ndarray, similar: Similar, roots: np.ndarray) -> None:
-    """Give each row the first row of its component as root. Rows that have been reached are not compared again."""
+        roots, stray = nodes.copy(), report & (blocks > 0)
+        starts = np.flatnonzero(changes(batch["tile"].to_numpy())).tolist()
+        tiles = list(map(slice, starts, [*starts[1:], batch.num_rows]))
+        for tile, similar in zip(tiles, comparer(batch["payload"], tiles)):
+            components = _components(tile.stop - tile.start, similar)
+            roots[tile] = nodes[tile][components]
+            if report[tile.start] and blocks[tile.start] == 0:
+                core = np.bincount(_components(np.sum(blocks[tile] == 0), similar)).argmax()
+                stray[tile] &= components != components[core]
+        result = pa.record_batch({"row": batch["row"], "node": nodes, "root": roots, "stray": stray})
+        yield result.filter(stray | (nodes != roots))
+
+
+def _components(n_rows: int, similar: Similar) -> np.ndarray:
+    """For each of the first rows, the first row of its component. One that has been reached is not sought again."""
+    roots, unreached = np.arange(n_rows), np.arange(n_rows)
     while len(unreached):
         root, unreached = unreached[0], unreached[1:]
-        roots[root] = root
         frontier = [root]
         while frontier and len(unreached):
             reached = similar(frontier.pop(), unreached)
             roots[unreached[reached]] = root
             frontier += unreached[reached].tolist()
             unreached = unreached[~reached]
+    return roots

@@ -4,25 +4,29 @@
 2. Texts that agree on a whole band of minima share a bucket. Those of a bucket whose signatures agree
    enough are linked, and the components of these links are families of likely duplicates.
 3. Within each family, links are confirmed on the full sets. Their components are the result.
+
+Boilerplate crowds a bucket with texts that are no duplicates, and comparing them all would take
+quadratic time. Those with enough words of their own move to buckets of their rare shingles instead,
+which loses no link.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.arrays import Batches, chain_hashes, changes, flat_bytes, lists, offsets_of, ranges, slices
+from routepulse.llm.arrays import Batches, chain_hashes, flat_bytes, lists, offsets_of, slices
 from routepulse.llm.corpus import doc_id, whole_text
 from routepulse.llm.group_links import Similar, spanning_links
+from routepulse.llm.shingles import as_bits, rare_prefixes, shingle_sets
 from routepulse.llm.star_components import star_components
-from routepulse.llm.words import spaced_words, word_hashes
 from routepulse.operators.skew import in_shared_groups
 from routepulse.sources.scratch import stored
 
@@ -79,8 +83,9 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_row
     linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     copies = in_shared_groups(linkable, ["digest"], "node", original=F.min("node")).select("node", "original")
 
+    buckets = _shared_buckets(linkable, texts, method, crowd_size=2 * block_rows)
     alike = partial(_by_signature, min_agreements=method.min_agreements)
-    families = star_components(spanning_links(_shared_buckets(linkable), alike, block_rows))
+    families = star_components(spanning_links(buckets, alike, block_rows))
     founders = families.select("component", "component").distinct()
     relatives = families.union(founders).join(texts, "node").toDF("node", "group", "payload")
     confirmed = spanning_links(relatives, partial(_by_shingles, method=method), block_rows)
@@ -100,37 +105,30 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, texts: DataFrame, method: MinHash, crowd_size: int) -> DataFrame:
     """The members of every bucket that holds several distinct sets, with their signatures as payload."""
     first = F.min_by(F.struct("node", "signature", "buckets"), "node").alias("first")
     originals = sketches.groupBy("digest").agg(first).select("first.*", F.monotonically_increasing_id().alias("row"))
     originals = stored(originals, "originals")
-    shared = in_shared_groups(originals.select("row", F.explode("buckets").alias("group")), ["group"], "row")
+    banded = originals.select("row", F.explode("buckets").alias("group"))
+    shared = stored(in_shared_groups(banded, ["group"], "row", crowded=F.count("*") > crowd_size), "buckets")
+
+    if not shared.where("crowded").isEmpty():
+        crowd = originals.join(shared.where("crowded").select("row").distinct(), "row").join(texts, "node")
+        prefixes = rare_prefixes(crowd.select("row", "text"), method.shingle_words, method.min_percent, crowd_size)
+        by_prefix = in_shared_groups(prefixes.select("row", F.explode("prefix").alias("group")), ["group"], "row")
+        staying = shared.where("crowded").join(prefixes.where("mostly_common"), "row", "left_semi")
+        shared = shared.where("not crowded").unionByName(staying).drop("crowded").unionByName(by_prefix)
     return shared.join(originals, "row").select("group", "node", F.col("signature").alias("payload"))
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    words = spaced_words(texts)
-    lengths = np.diff(words.offsets)
-    # Zeros after each text fill the one shingle of a text that is too short.
-    hashed = np.insert(word_hashes(words.vocabulary)[words.codes], np.repeat(words.offsets[1:], width), 0)
-    shingles = hashed
-    for step in range(1, width):
-        shingles = chain_hashes(shingles[:-1], hashed[step:])
-    starts = offsets_of(lengths + width)[:-1]
-    stops = starts + np.maximum(lengths - width + 1, lengths > 0)
-    ordered = (np.sort(shingles[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist()))
-    return [hashes[changes(hashes)] for hashes in ordered]
-
-
 def _sketch(batches: Batches, method: MinHash) -> Batches:
     """Each hash is the upper half of a x + b in 64 bits, for 32-bit x: a strongly universal family."""
     coefficients = np.random.default_rng(method.seed).integers(1 << 64, size=(method.hashes, 2), dtype=np.uint64)
     width = method.band_width
     bands = method.hashes // width
     for batch in slices(batches, "text", _SLICE_BYTES):
-        sets = _shingle_sets(batch["text"], method.shingle_words)
+        sets = shingle_sets(batch["text"], method.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
         keys, filled = np.concatenate(sets) >> np.uint64(32), np.flatnonzero(sizes)
         starts, values = offsets_of(sizes)[filled], np.empty_like(keys)
@@ -154,24 +152,18 @@ def _sketch(batches: Batches, method: MinHash) -> Batches:
         )
 
 
-def _by_signature(payloads: pa.Array, min_agreements: int) -> Similar:
-    signatures = flat_bytes(payloads)[0].reshape(len(payloads), -1)
-    return lambda row, others: (signatures[others] == signatures[row]).sum(axis=1) >= min_agreements
+def _by_signature(payloads: pa.Array, tiles: list[slice], min_agreements: int) -> Iterator[Similar]:
+    def agree(signatures: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        return (signatures[others] == signatures[row]).sum(axis=1, dtype=np.int16) >= min_agreements
 
+    batch = flat_bytes(payloads)[0].reshape(len(payloads), -1)
+    return (partial(agree, batch[tile]) for tile in tiles)
 
-def _by_shingles(texts: pa.Array, method: MinHash) -> Similar:
-    sets = _shingle_sets(texts, method.shingle_words)
-    sizes = np.array([len(shingles) for shingles in sets])
-    offsets = offsets_of(sizes)
-    codes, distinct = pd.factorize(np.concatenate(sets))
-    in_row = np.zeros(len(distinct), bool)
 
-    def similar(row: int, others: np.ndarray) -> np.ndarray:
-        own = codes[offsets[row] : offsets[row + 1]]
-        in_row[own] = True
-        found = offsets_of(in_row[codes[ranges(offsets[others], offsets[others + 1])]])
-        in_row[own] = False
-        shared = np.diff(found[offsets_of(sizes[others])])
+def _by_shingles(texts: pa.Array, tiles: list[slice], method: MinHash) -> Iterator[Similar]:
+    def overlap(bits: np.ndarray, sizes: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        shared = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
         return (shared > 0) & (100 * shared >= method.min_percent * (sizes[row] + sizes[others] - shared))
 
-    return similar
+    sets = shingle_sets(texts, method.shingle_words)
+    return (partial(overlap, *as_bits(sets[tile])) for tile in tiles)

@@ -8,7 +8,7 @@ aggregate, so no node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.operators.skew import salted_join
+from routepulse.operators.skew import in_shared_groups
 from routepulse.sources.scratch import stored
 
 
@@ -25,22 +25,18 @@ def star_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("parent", "component")
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours to its smallest one."""
-    lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    handed = salted_join(edges, lowest, ["parent"], "left", "node")
-    return handed.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    """Every node hands its larger neighbours to the smallest among its neighbours and itself."""
+    both_ways = edges.union(edges.select("parent", "node")).toDF("centre", "neighbour")
+    around = in_shared_groups(both_ways, ["centre"], "neighbour", keep_alone=True, lowest=F.min("neighbour"))
+    return around.where("neighbour > centre").select("neighbour", F.least("centre", "lowest")).toDF(*edges.columns)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node hands itself and its smaller neighbours to its smallest one."""
-    handed = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    edges = salted_join(edges, _lowest_parents(edges), ["node"], "inner", "parent")
-    return edges.select(handed.alias("node"), F.col("lowest").alias("parent")).distinct()
+    """Every node hands itself and its smaller neighbours to the smallest of them."""
+    around = in_shared_groups(edges, ["node"], "parent", keep_alone=True, lowest=F.min("parent"))
+    handed = F.when(F.col("parent") > F.col("lowest"), F.col("parent")).otherwise(F.col("node"))
+    return around.select(handed, F.least("parent", "lowest")).toDF(*edges.columns).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

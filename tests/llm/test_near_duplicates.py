@@ -9,6 +9,7 @@ import numpy as np
 from routepulse.llm.group_links import spanning_links
 from routepulse.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from routepulse.llm.queries import near_duplicate_groups
+from routepulse.llm.shingles import rare_prefixes
 from routepulse.llm.star_components import star_components
 from tests.llm.corpora import by_id, documents, prose, table_rows, with_clashing_columns
 
@@ -46,9 +47,10 @@ def test_stars_label_chains_hubs_and_cycles(spark):
 
 
 def test_a_group_cut_into_blocks_loses_no_link(spark):
-    def within_two(payloads):
-        values = np.array(payloads.to_pylist(), int)
-        return lambda row, others: abs(values[others] - values[row]) <= 2
+    def within_two(payloads, tiles):
+        for tile in tiles:
+            values = np.array(payloads[tile].to_pylist(), int)
+            yield lambda row, others: abs(values[others] - values[row]) <= 2
 
     rng = random.Random(2)
     members = [(node % 7 > 0, node, rng.choice([5, rng.randrange(400)])) for node in range(300)]
@@ -58,6 +60,17 @@ def test_a_group_cut_into_blocks_loses_no_link(spark):
     assert smallest_reachable(range(300), found) == smallest_reachable(range(300), pairs)
 
 
+def test_similar_texts_share_a_rare_prefix_or_are_both_mostly_common(spark):
+    rng = random.Random(4)
+    sets = [{*range(rng.randint(6, 9)), *rng.sample(range(10, 60), rng.randrange(5))} for _ in range(200)]
+    texts = documents(spark, [" ".join(map(str, words)) for words in sets]).withColumnRenamed("doc_id", "row")
+    found = {row.row: row for row in rare_prefixes(texts, width=1, min_percent=80, common_above=20).collect()}
+    assert {row.mostly_common for row in found.values()} == {True, False}
+    for a, b in combinations(found.values(), 2):
+        if 100 * len(sets[a.row] & sets[b.row]) >= 80 * len(sets[a.row] | sets[b.row]):
+            assert set(a.prefix) & set(b.prefix) or (a.mostly_common and b.mostly_common)
+
+
 def test_bands_and_signature_test_follow_from_the_threshold():
     assert [MinHash(percent).band_width for percent in (80, 85, 100)] == [6, 7, 256]
     assert [MinHash(percent).min_agreements for percent in (80, 85, 100)] == [176, 191, 256]
@@ -70,6 +83,8 @@ def test_crowds_chains_and_the_exact_threshold(spark):
         texts.append(edited(rng, texts[-1], 1))
     texts += [edited(rng, original, rng.choice([1, 1, 1, 2, 3])) for _ in range(80)]
     texts += [f"{passage} {prose(rng, rng.randrange(15))}" for _ in range(40)]
+    forms = [f"{passage} {prose(rng, rng.randrange(12, 30))}" for _ in range(150)]
+    texts += forms + [f"{form} {prose(rng, rng.randrange(1, 20))}" for form in forms[:60]]
     numbered = [f"w{n}" for n in range(104)]
     texts += [" ".join(numbered), " ".join(numbered[:89]), " ".join(numbered[16:])]
     texts += ["One two", "one\tTWO ", "one two three", "É", "é", "la " * 5, "la " * 400_000, "la " * 4, "", " ", None]
