@@ -40,9 +40,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mask in place of every secret, and count ``n_chars`` again. All rows stay, and null texts stay null."""
-    masked = SecretLedger(spark, new_folder(spark, "secret-ledger")).redact(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    """Put a mask in place of every secret, and move ``n_chars`` along. All rows stay, and clean ones as they are."""
+    length = F.zeroifnull(F.length("text"))
+    ledger = SecretLedger(spark, new_folder(spark, "secret-ledger"))
+    masked = ledger.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

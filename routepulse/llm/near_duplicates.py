@@ -102,7 +102,7 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_row
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps, with all their columns; a repeated row once."""
     dropped = stored(find_near_duplicates(docs, method).where(~F.col("kept")).select("doc_id"), "duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def _shared_buckets(sketches: DataFrame, texts: DataFrame, method: MinHash, crowd_size: int) -> DataFrame:

@@ -25,7 +25,7 @@ def test_stages_on_planted_and_odd_rows(spark, folder):
     texts = {n: prose(rng, 80) for n in range(6)}
     texts |= {6: None, 7: "", 8: "12 34", 9: texts[0] + " ba", 10: texts[1].upper(), 11: f"{prose(rng, 50)} {QUESTION}"}
     texts |= {12: f"{texts[2][:99]} password=made-up ko", 13: prose(rng, 200_000), None: prose(rng, 30)}
-    rows = [(n, text, None if n == 3 else "bk", None if n == 4 else "web", None) for n, text in texts.items()]
+    rows = [(n, t, None if n == 3 else "bk", None if n == 4 else "web", len(t or "")) for n, t in texts.items()]
     docs = with_clashing_columns(spark.createDataFrame([*rows, rows[5]], SCHEMA))
     columns, ids = docs.dtypes, Counter(row.doc_id for row in docs.collect())
 
