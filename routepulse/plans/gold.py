@@ -32,7 +32,8 @@ class Refreshed(NamedTuple):
 
 def rebuild_gold(warehouse: Warehouse) -> int:
     """Replace the gold table from all staged positions, and return its number of rows."""
-    mark, positions, routes = warehouse.positions.mark(), warehouse.positions.read(), warehouse.routes.read()
+    positions, _, mark = warehouse.positions.added_since(None)
+    routes = warehouse.routes.read()
     reflects = {"positions": mark, "routes": _fingerprint(routes)}
     written = _write(
         warehouse,

@@ -40,12 +40,9 @@ class LogTable(DailyTable):
 
     bookkeeping = (StructField("batch_number", LongType()),)
 
-    def mark(self) -> int:
-        """The number of the last batch that was written to its end."""
-        return (self.note("batches") or {}).get("complete", 0)
-
     def added_since(self, mark: int | None) -> Added:
         """The rows of the complete batches after ``mark``; without one, all rows. Older files are skipped unread."""
+        self.finish_rewrite()
         batches = self.note("batches") or {"complete": mark or 0, "days": {}}
         if mark is None:
             return Added(self.read(), self.days(), batches["complete"])
@@ -75,7 +72,7 @@ class LogTable(DailyTable):
         """Store ``days`` again in few files, after a ``change`` that keeps every row and column. Returns their rows.
 
         These rows cannot be derived again, so they are first copied to the shared folder. If the
-        application dies while days are being swapped, the next write finishes the job from that copy.
+        application dies while days are being swapped, the next append or increment finishes the job.
         """
         self.finish_rewrite()
         if not days:

@@ -80,7 +80,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Of threads that overlap, only one that found another value puts it back."""
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield

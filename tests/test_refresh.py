@@ -11,7 +11,7 @@ from routepulse import schemas
 from routepulse.plans.cycles import run_cycle
 from routepulse.plans.dashboard import panel_table, publish_dashboard
 from routepulse.plans.gold import rebuild_gold, refresh_changed_hours
-from routepulse.plans.maintenance import backfill_field
+from routepulse.plans.maintenance import backfill_field, compact_days
 from routepulse.plans.refresh import catch_up, refresh
 from routepulse.plans.sql import run_sql
 from routepulse.plans.stage import StagingRules, UntypableValuesError, stage_new_envelopes
@@ -142,6 +142,14 @@ def test_a_gold_day_lost_in_the_middle_of_a_swap_comes_back(running):
     assert_gold_equals_a_rebuild(running)
 
 
+def test_a_rebuild_does_not_miss_a_day_of_positions_that_packing_left_swapped_out(running):
+    before = running.performance.read().toArrow()
+    with crash_while_swapping(running.positions, "2024-01-09"), pytest.raises(Crash):
+        compact_days(running.positions)
+    rebuild_gold(running)
+    assert_same_rows(running.performance.read(), before)
+
+
 def test_new_route_lists_rename_all_history_once_per_listing(running):
     twice = [{"rt": "22", "rtnm": "High"}, {"rt": "22", "rtnm": "High"}]
     list_routes(running, envelope("01:00", body(routes=twice)))

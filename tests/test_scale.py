@@ -114,7 +114,7 @@ def fleet(spark):
 def test_one_late_flag_shuffles_only_its_own_route_and_hour(spark, warehouse, fleet):
     flags = warehouse.delay_flags
     flags.append(fleet.select(*flags.schema.fieldNames()))
-    mark = flags.mark()
+    mark = flags.added_since(None).mark
     flags.append(frame(spark, [reading("7", "01-03 08:25", route="7")]).select(*flags.schema.fieldNames()))
     steps = executed_steps(live.recounted_windows(flags, flags.added_since(mark)))
     # Of 480 flags on that route, five are counted: in two slides, which lie in four windows.
@@ -123,7 +123,7 @@ def test_one_late_flag_shuffles_only_its_own_route_and_hour(spark, warehouse, fl
 
 def test_one_late_sighting_shuffles_only_the_sessions_next_to_it(spark, warehouse, fleet):
     live.update_service_sessions(warehouse, fleet, "history")
-    sightings, mark = warehouse.sightings, warehouse.sightings.mark()
+    sightings, mark = warehouse.sightings, warehouse.sightings.added_since(None).mark
     sightings.append(frame(spark, [reading("7", "09:00")]).select(*schemas.POSITION_KEY))
     added = sightings.added_since(mark)
     steps = executed_steps(

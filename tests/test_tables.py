@@ -146,7 +146,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
 def test_packing_that_dies_with_a_day_swapped_out_loses_and_doubles_nothing(spark, warehouse, merge_first):
     table = warehouse.positions
     table.append(frame(spark, [reading("A", "08:00"), reading("A", None)]))
-    mark = table.mark()
+    mark = table.added_since(None).mark
     table.append(frame(spark, [reading("B", "08:00"), reading("B", None)]))
     with crash_while_swapping(table, "2024-01-01"), pytest.raises(Crash):
         compact_days(table)
