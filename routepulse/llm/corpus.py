@@ -43,6 +43,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(keys) if fits_broadcast(keys) else keys, "key", "left_anti").select("row.*")
 
 
+def unpacked(packed: DataFrame, name: str, value: Column) -> DataFrame:
+    """The caller's columns, which travel in the struct ``row`` so that none can clash, with one added or replaced."""
+    return packed.select(F.col("row").withField(name, value).alias("row")).select("row.*")
+
+
 def least_count(histogram: Iterable[tuple[int, int]], room: int) -> int:
     """The lowest count that at most ``room`` entries reach, given how many entries have each count."""
     for count, entries in sorted(histogram, reverse=True):

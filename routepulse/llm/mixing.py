@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routepulse.llm.corpus import unpacked
 from routepulse.operators.joins import join_null_safe
 from routepulse.operators.skew import lookup
 from routepulse.sources.scratch import checkpointed, stored
@@ -78,11 +79,10 @@ def mix_sources(docs: DataFrame, weigh: Weigher, budget_share: float, max_epochs
     takes = lookup(sized, plan, ["source"], "inner", "draw")
     rows = lookup(docs.select(F.struct("*").alias("row"), "source", draw), plan, ["source"], "inner", "draw")
     repeated = rows.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies)).alias("repetition"))
-    passed = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "repetition")
     return Mix(
         sources,
         takes.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")),
-        repeated.select(*passed, "repetition"),
+        unpacked(repeated, "repetition", F.col("repetition")),
     )
 
 

@@ -11,7 +11,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routepulse.llm.corpus import whole_text
+from routepulse.llm.corpus import unpacked, whole_text
 from routepulse.operators.skew import fits_broadcast, lookup
 from routepulse.sources.folders import make_folder
 from routepulse.sources.scratch import stored
@@ -95,8 +95,7 @@ class SecretLedger:
         A span is a ``kind``, ``start`` and exclusive ``end`` in code points. Spans are ordered by start,
         then as the rules are listed; those of different rules may overlap.
         """
-        passed = (F.col("row")[name].alias(name) for name in versions.columns if name.lower() != "spans")
-        return self._with_findings(versions).select(*passed, F.coalesce("spans", F.array()).alias("spans"))
+        return unpacked(self._with_findings(versions), "spans", F.coalesce("spans", F.array()))
 
     def redact(self, versions: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         """Update the ledger, and return ``versions`` with ``mask`` in place of each run of overlapping spans."""
@@ -111,8 +110,7 @@ class SecretLedger:
         # Passing the characters as the one element of a list has the text split once, not once per gap.
         redacted = F.transform(F.array(F.split("row.text", "")), masked)[0]
         text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(redacted)
-        columns = ((text if name == "text" else F.col("row")[name]).alias(name) for name in versions.columns)
-        return self._with_findings(versions).select(*columns)
+        return unpacked(self._with_findings(versions), "text", text)
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
