@@ -97,18 +97,17 @@ def _paths_by_map(fixes: DataFrame) -> DataFrame:
 
     Strays end up on side branches or out of reach. The buses' headings tell which end is the start.
     """
-    feet_per_degree, max_link_ft = FEET_PER_DEGREE, MAX_PIECE_FT / 4
 
     # Defined here so that it is shipped by value and executors need not have this package installed.
     def trace(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["readings", "latitude", "longitude"], ascending=False)
         east_scale = math.cos(math.radians(cells["latitude"].iloc[0]))
-        places = (cells["longitude"] * east_scale + 1j * cells["latitude"]).to_numpy() * feet_per_degree
+        places = (cells["longitude"] * east_scale + 1j * cells["latitude"]).to_numpy() * FEET_PER_DEGREE
 
         def longest_way_from(start: int) -> list[int]:
             """Grow a minimum spanning tree, and return its way that passes the most cells, far end first."""
             link, parent, depth = np.abs(places - places[start]), np.full(len(places), start), np.full(len(places), -1)
-            while link[cell := link.argmin()] <= max_link_ft:
+            while link[cell := link.argmin()] <= MAX_PIECE_FT:
                 depth[cell], link[cell] = depth[parent[cell]] + 1, np.inf
                 offered = np.abs(places - places[cell])
                 nearer = (offered < link) & (depth < 0)

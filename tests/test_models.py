@@ -173,11 +173,12 @@ def test_a_detour_is_flagged_whatever_the_odometers_say(spark, tmp_path, faulty_
         assert path[-1][0] == pytest.approx(20_000, rel=0.1)
 
 
-def test_every_well_observed_route_has_a_path_and_few_of_its_fixes_are_off_it(spark, exports):
-    result = models.infer_route_shapes(spark, exports).toPandas()
-    busy = run_duckdb(
-        "SELECT route, count(*) FROM vehicle_readings WHERE route <> '' GROUP BY 1 HAVING count(*) > 300", exports
-    )
+@pytest.mark.parametrize("data", ["small_exports", "exports"])
+def test_every_well_observed_route_has_a_path_and_few_of_its_fixes_are_off_it(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    result = models.infer_route_shapes(spark, data_dir).toPandas()
+    sizes = "SELECT route, count(*) AS n FROM vehicle_readings WHERE route <> '' GROUP BY route HAVING n > 100"
+    busy = run_duckdb(sizes, data_dir)
     off_route = result[result["vehicle_id"].notna()].groupby("route")["readings"].sum()
     for route, readings in zip(*busy.to_pydict().values()):
         assert ((result["route"] == route) & (result["kind"] == "path")).sum() >= 40
