@@ -110,10 +110,8 @@ def test_positions_added_by_any_route_reach_gold(running):
 
 def test_a_new_application_opens_no_file_of_earlier_days_even_right_after_a_rebuild(running, tmp_path):
     rebuild_gold(running)
-    for layer in (running.raw, running.stage, running.gold):
-        layer.create()
-        for table in running.spark.catalog.listTables(layer.schema):
-            running.spark.sql(f"DROP TABLE {layer.name}.{table.name}")
+    for table in (running.positions, running.routes, running.performance, running.handovers):
+        running.spark.sql(f"DROP TABLE {table.name}")
     # The history is made unreadable on purpose.
     for file in tmp_path.glob("*/*/service_day=2024-01-*/*.parquet"):
         file.write_bytes(b"not Parquet")
