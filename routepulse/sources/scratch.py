@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,10 +71,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     This suits large results better than a checkpoint: it is compressed, and readers fetch only their
     columns. The shuffle files behind it are released at once, since nothing will read them again.
+    Any Python step on the way is fed in small batches, whose buffers lie outside the executor's heap.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"), _setting(spark, _ARROW_BATCH_SETTING, "4m"):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
