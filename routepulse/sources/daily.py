@@ -27,7 +27,6 @@ class DailyTable(Table):
     def __init__(self, namespace: Namespace, table: str, schema: StructType, time_column: str):
         super().__init__(namespace, table, schema)
         self.time_column = time_column
-        self._first_location = self.folder
         self._catalogued_days: set[date | None] = set()
 
     def exists(self) -> bool:
@@ -39,7 +38,7 @@ class DailyTable(Table):
         schema = self.schema
         if self.spark.read.load(self.folder, "binaryFile").inputFiles():
             schema = self.spark.read.load(self.folder, self.namespace.file_format, mergeSchema=True).schema
-        self._register(schema, self.folder)
+        self._define(schema)
         return True
 
     def days(self) -> set[date | None]:
@@ -75,7 +74,7 @@ class DailyTable(Table):
         if rows.dtypes != self.read().dtypes:
             rows, _ = checkpointed(rows)
             self.replace_days(self.read().limit(0), self.days())
-            self._redefine(rows.schema, self._location())
+            self._define(rows.schema)
         return self.replace_days(rows, self.days())
 
     def replace_days(self, rows: DataFrame, days: Days) -> int:

@@ -65,25 +65,31 @@ class Table:
         self.schema = schema
         self.name = f"{namespace.name}.`{plain_name(table)}`"
         self.folder = f"{namespace.folder}/{table}"
-        self._first_location = f"{self.folder}/a"
+        self._followed_definition: dict | None = None
         self._known_location: str | None = None
 
     def exists(self) -> bool:
         """Whether the table exists.
 
-        Spark's default catalog forgets its tables when the application ends, so one that an earlier
-        application made is registered again here, from its note and without a look at its files.
+        Spark's default catalog is private to an application and ends with it. So the note of the
+        table's definition decides, and the catalog is brought in line without a look at the files.
         """
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if definition := self.note("definition"):
-            self._register(StructType.fromJson(definition["schema"]), self.folder + definition["subfolder"])
-        return definition is not None
+        definition, registered = self.note("definition"), self.spark.catalog.tableExists(self.name)
+        if definition and (not registered or definition != self._followed_definition):
+            schema, subfolder = StructType.fromJson(definition["schema"]), definition["subfolder"]
+            self._known_location = None
+            if not registered or self.spark.table(self.name).schema != schema:
+                self._register(schema, self.folder + subfolder)
+            elif not self._location().endswith(subfolder):
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self.folder + subfolder)}")
+                self._known_location = self.folder + subfolder
+            self._followed_definition = definition
+        return registered or definition is not None
 
     def create(self, schema: StructType | None = None) -> None:
         """Create the table, and its namespace, if missing."""
         if not self.exists():
-            self._register(self.schema or schema, self._first_location)
+            self._define(self.schema or schema, "" if self.partitioning else "/a")
 
     def hidden_columns(self) -> list[str]:
         """The names of the stored columns that ``read`` leaves out."""
@@ -99,8 +105,8 @@ class Table:
         stored = self.spark.table(self.name).schema
         added = [field for field in self._stored_schema(schema) if field.name not in stored.names]
         if added:
-            self._note_definition(StructType([*stored, *added]), self._location())
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+            self._define(StructType([*stored, *added]), "" if self.partitioning else self._location()[-2:])
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number.
@@ -118,16 +124,10 @@ class Table:
         been written. So the new rows may derive from the old, and a failure leaves the old in place.
         """
         self.create(rows.schema)
-        self._known_location = None
-        spare = f"{self.folder}/{'b' if self._location().endswith('/a') else 'a'}"
+        spare = "/b" if self._location().endswith("/a") else "/a"
         tally = Tally(self._checked(rows), rows=F.count("*"))
-        tally.rows.write.save(spare, self.namespace.file_format, "overwrite")
-        if rows.dtypes == self.spark.table(self.name).dtypes:
-            self._note_definition(rows.schema, spare)
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(spare)}")
-            self._known_location = None
-        else:
-            self._redefine(rows.schema, spare)
+        tally.rows.write.save(self.folder + spare, self.namespace.file_format, "overwrite")
+        self._define(rows.schema, spare)
         return self._written(tally)["rows"]
 
     def note(self, key: str) -> Any:
@@ -184,27 +184,23 @@ class Table:
         fields = [StructField(field.name, field.dataType) for field in schema if field.name not in hidden]
         return StructType([*fields, *self.bookkeeping, *self.partitioning]).toNullable()
 
+    def _define(self, schema: StructType, subfolder: str = "") -> None:
+        """Note the table's columns and where its rows lie, and have the catalog follow."""
+        self.set_note("definition", {"schema": self._stored_schema(schema).jsonValue(), "subfolder": subfolder})
+        self.exists()
+
     def _register(self, schema: StructType, location: str) -> None:
         self.namespace.create()
         make_folder(self.spark, location)
-        self._note_definition(schema, location)
         layout = "".join(f" PARTITIONED BY ({field.name})" for field in self.partitioning)
+        # The table is external, so dropping an outdated entry leaves its files alone.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({self._stored_schema(schema).toDDL()}) "
+            f"CREATE TABLE {self.name} ({schema.toDDL()}) "
             f"USING {plain_name(self.namespace.file_format)}{layout} LOCATION {_quoted(location)}"
         )
         self._known_location = location
 
-    def _redefine(self, schema: StructType, location: str) -> None:
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(schema, location)
-
-    def _note_definition(self, schema: StructType, location: str) -> None:
-        subfolder = "" if self.partitioning else f"/{location.rpartition('/')[2]}"
-        definition = {"schema": self._stored_schema(schema).jsonValue(), "subfolder": subfolder}
-        if definition != self.note("definition"):
-            self.set_note("definition", definition)
-
     def _location(self) -> str:
         if self._known_location is None:
             details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()

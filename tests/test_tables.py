@@ -1,6 +1,7 @@
 """The write rules of stored tables."""
 
 import os
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from routepulse import schemas
 from routepulse.plans.ingest import land_response_files
 from routepulse.plans.maintenance import compact_days, scrub_access_keys
-from routepulse.sources.logs import ReusedLoadError
+from routepulse.sources.logs import LogTable, ReusedLoadError
 from routepulse.sources.scratch import shared_folder
+from routepulse.sources.tables import Table
 from routepulse.sources.warehouse import Warehouse
 from tests.builders import at, envelope, frame, reading, route, values
 from tests.faults import Crash, crash_while_swapping, failing_in_a_task
@@ -170,6 +172,17 @@ def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, tmp_p
     assert warehouse.positions.insert_new(frame(spark, [reading("A", "08:00"), reading("B", None)]), KEY) == 0
 
 
+def test_an_application_follows_what_another_one_does_to_the_same_tables(spark, warehouse):
+    # A second schema over the same folder stands in for the other application's private catalog.
+    elsewhere = replace(warehouse.stage, schema=f"other_{warehouse.stage.schema}")
+    routes = Table(elsewhere, "bus_routes", schemas.ROUTE)
+    positions = LogTable(elsewhere, "bus_vehicle_positions", schemas.POSITION, "vehicle_timestamp")
+    for name in ("First", "Second", "Third"):
+        warehouse.routes.replace(frame(spark, [route("9", name)], schemas.ROUTE))
+        warehouse.positions.append(frame(spark, [reading("A", "08:00")]).withColumn(name, F.lit(1)))
+        assert values(routes.read(), "route_name") == [name] and positions.read().columns[-1] == name
+
+
 def test_reading_a_missing_table_is_an_error(warehouse):
     with pytest.raises(AnalysisException):
         warehouse.positions.read()
