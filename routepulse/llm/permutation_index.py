@@ -83,9 +83,12 @@ def search(
     queries = _usable(queries).where(F.size("vector") == index.pivots.shape[1])
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
     blocks = queries.groupBy(_part(n_blocks).alias("block")).agg(F.collect_list(F.struct("*")).alias("queries"))
-    meetings = index.shards.withColumn("block", _each_of(n_blocks)).join(
-        blocks.withColumn("shard", _each_of(index.n_shards)).hint("merge"), ["shard", "block"]
-    )
+    shards = index.shards.withColumn("block", _each_of(n_blocks))
+    if n_blocks == 1:
+        # One block is of bounded size, so it goes to the index and the index stays where it lies.
+        meetings = shards.join(F.broadcast(blocks), "block")
+    else:
+        meetings = shards.join(blocks.withColumn("shard", _each_of(index.n_shards)).hint("merge"), ["shard", "block"])
     find = partial(_search_shards, pivots=index.pivots, listed=index.listed_pivots, k=k, shortlist=max(shortlist, k))
     found = meetings.mapInArrow(find, "query_id long, vec_id long, score double").repartition("query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
