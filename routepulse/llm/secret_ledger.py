@@ -79,14 +79,12 @@ class SecretLedger:
         blobs = versions.select(_address(), whole_text())
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         unseen = F.coalesce(F.array_except(self._versions(), "seen"), self._versions()).alias("rules")
-        pending = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", unseen)
-        pending = stored(pending.where(F.size("rules") > 0), "unscanned")
-        pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
+        novel = ((F.col("count") == 1) & F.col("seen").isNull()).alias("novel")
+        census = stored(blobs.groupBy("blob").count().join(seen, "blob", "left").select("blob", unseen, novel), "blobs")
+        pairs = census.agg(F.sum(F.size("rules"))).first()[0] or 0
         if pairs:
-            if fits_broadcast(pending):
-                blobs = blobs.join(F.broadcast(pending), "blob", "left_semi")
-            findings = self._scan(blobs.dropDuplicates(["blob"]).join(pending, "blob"))
-            pending.join(findings, "blob", "left").write.mode("append").parquet(self._folder)
+            findings = self._scan(self._texts_to_scan(blobs, census))
+            _pending(census).join(findings, "blob", "left").write.mode("append").parquet(self._folder)
         return pairs
 
     def scan(self, versions: DataFrame) -> DataFrame:
@@ -115,6 +113,18 @@ class SecretLedger:
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
 
+    def _texts_to_scan(self, blobs: DataFrame, census: DataFrame) -> DataFrame:
+        """Each pending blob once, with its text and the ``rules`` that it awaits.
+
+        A novel blob, which has one copy and is new to the ledger, can be scanned where it lies. That is done
+        whenever the others are few enough to name to every task, as in a deduplicated corpus of any size.
+        """
+        familiar = census.where(~F.col("novel"))
+        if not fits_broadcast(familiar.select("blob")):
+            return _one_copy(blobs, _pending(census))
+        novel = blobs.join(F.broadcast(familiar.select("blob")), "blob", "left_anti")
+        return novel.withColumn("rules", self._versions()).unionByName(_one_copy(blobs, _pending(familiar)))
+
     def _scan(self, blobs: DataFrame) -> DataFrame:
         """The ``findings`` of each blob that has any. A match ends where the gaps and matches up to it add up to."""
         matches = blobs.select("blob", F.inline(F.array(*map(_match_lengths, self._rules))))
@@ -156,6 +166,17 @@ def _address() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
 
 
+def _pending(census: DataFrame) -> DataFrame:
+    return census.where(F.size("rules") > 0).select("blob", "rules")
+
+
+def _one_copy(blobs: DataFrame, pending: DataFrame) -> DataFrame:
+    """Add its text to each ``pending`` blob. If they are few, no other text is shuffled."""
+    if fits_broadcast(pending.select("blob")):
+        blobs = blobs.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+    return blobs.dropDuplicates(["blob"]).join(pending, "blob")
+
+
 def _match_lengths(rule: Rule) -> Column:
     """For a blob that awaits ``rule``, the lengths of each match, of its secret and of the gap before it."""
     pattern = F.lit(rule.pattern)

@@ -70,6 +70,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, folder):
         assert [tuple(found) for found in edited.scan(later).where("commit = 2").first().spans] == [span]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_single_copied_and_known_blobs_each_have_one_entry(spark, folder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    known, single, copied = (f"token=made-up-{n}" for n in range(3))
+    ledger = SecretLedger(spark, folder, BASE_RULES)
+    ledger.update(documents(spark, [known]))
+    assert ledger.update(documents(spark, [known, single, copied, copied, copied])) == 2 * len(BASE_RULES)
+    assert [len(entry.findings) for entry in ledger.entries().collect()] == [1, 1, 1]
+
+
 def test_an_entry_written_twice_changes_nothing(spark, folder):
     docs, ledger = documents(spark, ["a token=made-up b"]), SecretLedger(spark, folder)
     ledger.update(docs)
