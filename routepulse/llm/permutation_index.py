@@ -8,9 +8,10 @@ footrule distance between two orders marks a likely neighbour. The method follow
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,25 +76,23 @@ def search(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact Euclidean distance as ``score``. Ties go
     to the smaller id, and an id with several vectors counts once, at its least distance.
 
-    Each block of about ``block_rows`` queries meets each shard. There the ``shortlist`` best rows by
-    footrule are measured exactly, and the list is lengthened for as long as that brings nearer neighbours.
+    The index is never shuffled: blocks of about ``block_rows`` queries are sent to it, one pass each. In every
+    shard the ``shortlist`` best rows by footrule are measured exactly, and the list is lengthened for as long
+    as that brings nearer neighbours. A task hands on ``k`` rows per query, however many shards it reads.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = _usable(queries).where(F.size("vector") == index.pivots.shape[1])
+    queries = stored(_usable(queries).where(F.size("vector") == index.pivots.shape[1]), "queries")
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
-    blocks = queries.groupBy(_part(n_blocks).alias("block")).agg(F.collect_list(F.struct("*")).alias("queries"))
-    shards = index.shards.withColumn("block", _each_of(n_blocks))
-    if n_blocks == 1:
-        # One block is of bounded size, so it goes to the index and the index stays where it lies.
-        meetings = shards.join(F.broadcast(blocks), "block")
-    else:
-        meetings = shards.join(blocks.withColumn("shard", _each_of(index.n_shards)).hint("merge"), ["shard", "block"])
     find = partial(_search_shards, pivots=index.pivots, listed=index.listed_pivots, k=k, shortlist=max(shortlist, k))
-    found = meetings.mapInArrow(find, "query_id long, vec_id long, score double").repartition("query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
-    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return nearest.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    def neighbours_of(block: int) -> DataFrame:
+        sought = queries.where(_part(n_blocks) == block).toArrow()
+        found = index.shards.mapInArrow(partial(find, queries=sought), "query_id long, vec_id long, score double")
+        return stored(_ranked(found, k), "neighbours")
+
+    # Ranking once more unites the vectors of one id that fell into different blocks.
+    return _ranked(reduce(DataFrame.union, map(neighbours_of, range(n_blocks))), k)
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int = 10, shortlist: int = 128) -> float:
@@ -111,6 +110,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & finite & nonzero).distinct()
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest distinct ids among those ``found``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
+    nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return nearest.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _row_hash() -> Column:
     return F.xxhash64("vec_id", "vector")
 
@@ -162,20 +168,27 @@ def _post(rows: pa.Table, pivots: np.ndarray, listed: int) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1], **packed})
 
 
-def _search_shards(batches: Batches, pivots: np.ndarray, listed: int, k: int, shortlist: int) -> Batches:
-    for batch in batches:
-        for meeting in batch.to_struct_array():
-            ids, vectors, *files = (meeting[name].values.to_numpy() for name in _SHARD_ARRAYS)
-            query_ids, sought = meeting["queries"].values.flatten()
-            vectors, sought = (flat.reshape(-1, pivots.shape[1]) for flat in (vectors, sought.flatten().to_numpy()))
-            footrules = _footrules(_nearest_pivots(sought, pivots, listed), len(ids), *files)
-            found = []
-            for query_id, query, footrule in zip(query_ids.to_numpy(), sought, footrules):
-                ranked = np.argsort(footrule, kind="stable")
-                ranked = ranked[ids[ranked] != query_id]
-                rows, scores = _rerank(query, vectors, ids, ranked, footrule[ranked], k, shortlist)
-                found.append((np.full(len(rows), query_id), ids[rows], scores))
-            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+def _search_shards(
+    batches: Batches, queries: pa.Table, pivots: np.ndarray, listed: int, k: int, shortlist: int
+) -> Batches:
+    """The ``k`` nearest rows that each of ``queries`` finds in all the shards of a task together."""
+    if not queries.num_rows:
+        return
+    query_ids, sought = queries["vec_id"].to_numpy(), _matrix(queries["vector"], pivots.shape[1])
+    orders, nearest = _nearest_pivots(sought, pivots, listed), None
+    for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+        ids, vectors, *files = (shard[name].values.to_numpy() for name in _SHARD_ARRAYS)
+        vectors, finds = vectors.reshape(len(ids), -1), []
+        for query_id, query, footrule in zip(query_ids, sought, _footrules(orders, len(ids), *files)):
+            ranked = np.argsort(footrule, kind="stable")
+            ranked = ranked[ids[ranked] != query_id]
+            rows, scores = _rerank(query, vectors, ids, ranked, footrule[ranked], k, shortlist)
+            finds.append((np.full(len(rows), query_id), ids[rows], scores))
+        found = pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*finds)))))
+        found = pd.concat([nearest, found]).sort_values(["score", "vec_id"]).drop_duplicates(["query_id", "vec_id"])
+        nearest = found.groupby("query_id").head(k)
+    if nearest is not None:
+        yield pa.RecordBatch.from_pandas(nearest, preserve_index=False)
 
 
 def _footrules(

@@ -1,6 +1,7 @@
 """The permutation index against measuring every distance."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,21 @@ def test_recall_over_several_shards_and_blocks_with_a_crowd_of_copies(spark):
     assert measure_recall(index, queries) == pytest.approx(recall)
 
 
+def test_the_result_does_not_depend_on_blocks_or_on_the_shards_per_task(spark):
+    # Whole coordinates give many ties, and each id has three vectors, which fall into different shards and blocks.
+    vectors, ids = np.random.default_rng(2).integers(1, 5, size=(600, 4)).astype(float), np.arange(600) // 3
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)}))
+    index, queries = build_index(table, shard_rows=50), table.where("vec_id % 100 = 0")
+    expected = []
+    for query_id in (0, 100):
+        distances = np.linalg.norm(vectors[:, None] - vectors[ids == query_id], axis=2).reshape(200, -1).min(axis=1)
+        nearest = [int(n) for n in np.argsort(distances, kind="stable") if n != query_id][:10]
+        expected += [(query_id, rank, n, distances[n]) for rank, n in enumerate(nearest, 1)]
+    in_one_task = replace(index, shards=index.shards.coalesce(1))
+    for found in (search(index, queries, block_rows=1), search(in_one_task, queries)):
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_odd_rows_and_ties(spark):
     usable = [(0, [1.0, 0.0]), (5, [1.0, 2.0]), (5, [1.0, 2.0]), (5, [9.0, 9.0]), (3, [1.0, -2.0]), (7, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
