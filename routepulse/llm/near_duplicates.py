@@ -27,7 +27,7 @@ from routepulse.llm.corpus import doc_id, whole_text
 from routepulse.llm.group_links import Similar, spanning_links
 from routepulse.llm.shingles import as_bits, rare_prefixes, shingle_sets
 from routepulse.llm.star_components import star_components
-from routepulse.operators.skew import in_shared_groups
+from routepulse.operators.skew import in_shared_groups, lookup
 from routepulse.sources.scratch import stored
 
 _SLICE_BYTES = 1 << 19
@@ -100,9 +100,17 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_row
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_duplicates` keeps, with all their columns; a repeated row once."""
-    dropped = stored(find_near_duplicates(docs, method).where(~F.col("kept")).select("doc_id"), "duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    """The rows of ``docs`` that :func:`find_near_duplicates` keeps, with all their columns.
+
+    Rows with the same id and text stay once. Only rows that share their id are shuffled to find those.
+    """
+    ids = find_near_duplicates(docs, method).groupBy("doc_id", "kept").agg((F.count("*") > 1).alias("shared"))
+    ids = stored(ids.where("shared or not kept"), "duplicates")
+    rows = docs.select(F.struct("*").alias("row"), doc_id())
+    alone = lookup(rows, ids.where("shared").select("doc_id"), ["doc_id"], "left_anti", "row.text")
+    sharing = lookup(rows, ids.where("kept").select("doc_id"), ["doc_id"], "left_semi", "row.text")
+    kept_alone = alone.join(ids.select("doc_id"), "doc_id", "left_anti")
+    return kept_alone.select("row.*").union(sharing.select("row.*").dropDuplicates(["doc_id", "text"]))
 
 
 def _shared_buckets(sketches: DataFrame, texts: DataFrame, method: MinHash, crowd_size: int) -> DataFrame:

@@ -5,12 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from routepulse.llm.group_links import spanning_links
 from routepulse.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from routepulse.llm.queries import near_duplicate_groups
 from routepulse.llm.shingles import rare_prefixes
 from routepulse.llm.star_components import star_components
+from routepulse.operators import skew
 from tests.llm.corpora import by_id, documents, prose, table_rows, with_clashing_columns
 
 
@@ -102,6 +104,14 @@ def test_odd_rows(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 1, 4: 1}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_rows_that_share_an_id_stay_once_for_each_text(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    staying = [(1, "a"), (1, "b"), (None, "c"), (None, "d"), (None, None), (2, "e"), (3, None)]
+    ids, texts = zip(*staying, *staying[:5], (4, "E"), (5, "a"), (5, "a"))
+    assert Counter(map(tuple, drop_near_duplicates(documents(spark, texts, ids)).collect())) == Counter(staying)
+
+
 def test_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
