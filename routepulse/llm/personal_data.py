@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.arrays import Batches, lists, offsets_of, slices
-from routepulse.llm.corpus import doc_id, whole_text
+from routepulse.llm.corpus import ROW_KEY_TYPE, row_key, unpacked, whole_text
 from routepulse.operators.skew import lookup
 from routepulse.sources.scratch import checkpointed, stored
 
@@ -48,12 +48,12 @@ _CONTEXT_WORD = regex.compile(r"\w+")
 _MENTION_TYPE = pa.struct(
     dict(start=pa.int64(), end=pa.int64(), seed=pa.string(), instance=pa.int64(), patterns=pa.list_(pa.string()))
 )
-_MENTIONS_SCHEMA = """doc_id long,
+_MENTIONS_SCHEMA = f"""key {ROW_KEY_TYPE},
     mentions array<struct<start: long, end: long, seed: string, instance: long, patterns: array<string>>>"""
 
 
 def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations: int = 3) -> DataFrame:
-    """Each row's ``doc_id`` and the ``spans`` of personal data in its whole ``text``.
+    """Each row's ``doc_id``, its row ``key`` and the ``spans`` of personal data in its whole ``text``.
 
     A span is a ``kind``, a ``start`` and exclusive ``end`` in code points, a ``confidence``, and whether
     it was ``learned``. Spans are ordered by kind as in ``KINDS``, then by start. The rules find email
@@ -64,7 +64,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations
     Null and empty texts have no spans. Repeats of an identifier add no weight to a pattern. Rows with
     equal or null ids each get their result. Other columns are ignored; no rows give no rows.
     """
-    scanned = docs.select(doc_id(), whole_text()).mapInArrow(_find_mentions, _MENTIONS_SCHEMA)
+    scanned = docs.select(row_key(), whole_text()).mapInArrow(_find_mentions, _MENTIONS_SCHEMA)
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "mentions")
     mentions = scanned.select("row", F.inline("mentions"))
     trusted = _bootstrap(mentions, min_confidence, generations)
@@ -77,7 +77,34 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct(_place(kind), span.alias("span"))))["span"].alias("spans"))
     )
-    return scanned.join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return scanned.join(spans, "row", "left").select("key.doc_id", "key", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def redact_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations: int = 3) -> DataFrame:
+    """``docs`` with a mask such as ``[EMAIL]`` in place of each span that :func:`find_personal_data` finds.
+
+    Overlapping spans get one mask, named for the one that starts first, or in a tie for the earlier kind.
+    All rows and columns stay, and a text without spans, be it null or empty, stays as it is.
+    """
+    found = find_personal_data(docs, min_confidence, generations).where(F.size("spans") > 0)
+    found = stored(found.select("key", "spans").dropDuplicates(["key"]), "personal-data")
+    rows = docs.select(F.struct("*").alias("row"), row_key(), whole_text()).join(found, "key", "left")
+    has_spans = F.col("spans").isNotNull()
+    masked = F.arrow_udf(_mask_spans, "string")(F.when(has_spans, F.col("text")), "spans")
+    return unpacked(rows, "text", F.when(has_spans, masked).otherwise(F.col("row.text")))
+
+
+def _mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def masked(text: str, found: list[dict]) -> str:
+        parts, covered = [], 0
+        for span in sorted(found, key=lambda span: span["start"]):
+            if span["start"] >= covered:
+                parts += [text[covered : span["start"]], f"[{span['kind'].upper()}]"]
+            covered = max(covered, span["end"])
+        return "".join(parts) + text[covered:]
+
+    rows = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([masked(text, found) if found else text for text, found in rows], pa.string())
 
 
 def _bootstrap(mentions: DataFrame, min_confidence: float, generations: int) -> DataFrame:
@@ -126,7 +153,7 @@ def _find_mentions(batches: Batches) -> Batches:
                 mentions.append((start, end, seed, instance, _patterns(text, start, end)))
                 counts[row] += 1
         found = lists(offsets_of(counts), pa.array(mentions, _MENTION_TYPE))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "mentions": found})
+        yield pa.record_batch({"key": batch["key"], "mentions": found})
 
 
 def _identifiers(text: str) -> Iterator[tuple[int, int, str | None]]:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from routepulse.llm.personal_data import find_personal_data
+from routepulse.llm.personal_data import find_personal_data, redact_personal_data
 from routepulse.llm.queries import personal_data_findings
 from routepulse.operators import skew
 from tests.llm.corpora import by_id, documents, table_rows, with_clashing_columns
@@ -75,8 +75,21 @@ def test_odd_rows(spark):
     assert kinds == {(1, "ip"): 2, (None, "email"): 1, (None,): 1, (2,): 1, (3, "email", "ip"): 1}
 
 
+def test_redaction_masks_seeds_learned_spans_and_overlaps_and_keeps_odd_rows(spark):
+    cases = [(n, f"Write to me{n}@example.com", "Write to [EMAIL]") for n in range(9)]
+    cases += [(0, "Write to jo [at] example [dot] com", "Write to [EMAIL]"), cases[1]]
+    cases += [(None, "😀 10.0.0.1 or me@10.0.0.2!", "😀 [IP] or [EMAIL]!"), (None, None, None), (9, "", "")]
+    cases += [(9, "clean", "clean"), (10, "é 10.0.0.3, " * 20_000, "é [IP], " * 20_000)]
+    ids, texts, masked = zip(*cases)
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    redacted = redact_personal_data(docs)
+    assert redacted.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text) for row in redacted.collect()) == Counter(zip(ids, masked))
+
+
 def test_no_rows(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
+    assert redact_personal_data(documents(spark, [])).collect() == []
 
 
 def test_report_on_a_whole_table(spark, exports):
