@@ -164,16 +164,18 @@ def restatements(positions: DataFrame, grace_sec: int = 2 * POLL_INTERVAL_SEC) -
     were ingested before their own hour closed.
     """
     closes = plus_seconds(hour_of(wall_time_to_instant("vehicle_timestamp")), HOUR_SEC + grace_sec)
-    compared = ["observation_count", "avg_speed_mph", "delay_rate_pct"]
+    compared, versions = ["observation_count", "avg_speed_mph", "delay_rate_pct"], ["first", "final"]
 
-    def figures(readings: DataFrame, version: str) -> DataFrame:
-        return hourly_figures(with_speed(readings)).select("hour", "route", F.struct(*compared).alias(version))
+    def shown(version: str) -> Column:
+        return F.max(F.when(F.col("version") == version, F.struct(*compared))).alias(version)
 
-    final = figures(identified(positions), "final")
-    first = figures(identified(positions).where(F.col("ingested_at") <= closes), "first")
-    pairs = (F.col(version)[name].alias(f"{version}_{name}") for name in compared for version in ("first", "final"))
+    counts_in = F.when(F.col("ingested_at") <= closes, F.lit(versions)).otherwise(F.lit(["final"]))
+    readings = identified(positions).withColumn("version", F.explode(counts_in))
+    pairs = (F.col(version)[name].alias(f"{version}_{name}") for name in compared for version in versions)
     return (
-        join_null_safe(final, first, ["hour", "route"], "left")
+        hourly_figures(with_speed(readings, within=["version"]), within=["version"])
+        .groupBy("hour", "route")
+        .agg(*map(shown, versions))
         .where(~F.col("first").eqNullSafe(F.col("final")))
         .select("hour", "route", *pairs)
         .fillna(0, ["first_observation_count"])

@@ -1,6 +1,6 @@
 """Hourly speed, delay and vehicle figures per route: the content of the gold table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +20,13 @@ def route_performance(positions: DataFrame, routes: DataFrame) -> DataFrame:
     return attach_route_names(hourly_figures(with_speed(positions)), routes)
 
 
-def hourly_figures(speeds: DataFrame) -> DataFrame:
+def hourly_figures(speeds: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per hour and route. Readings without a time or route form groups of their own.
 
     A speed counts in the hour and on the route of the later of its two readings. A missing delay
-    flag counts as not delayed.
+    flag counts as not delayed. ``within`` names further columns to group by.
     """
-    return speeds.groupBy(hour_of("vehicle_timestamp").alias("hour"), "route").agg(
+    return speeds.groupBy(hour_of("vehicle_timestamp").alias("hour"), "route", *within).agg(
         F.count("*").alias("observation_count"),
         F.count_distinct("vehicle_id").alias("unique_vehicles"),
         mean_of_tenths("derived_speed_mph").alias("avg_speed_mph"),

@@ -1,5 +1,7 @@
 """Speed from the distance a bus gains along its route, since most buses report none themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +10,19 @@ from routepulse.functions.times import DAY_SEC, FEED_TIME_ZONE, seconds_between,
 from routepulse.operators.neighbours import with_previous
 
 
-def with_speed(positions: DataFrame, block_sec: int | None = DAY_SEC, only: Column | None = None) -> DataFrame:
+def with_speed(
+    positions: DataFrame, block_sec: int | None = DAY_SEC, only: Column | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``derived_speed_mph`` and the figures behind it to deduplicated positions.
 
     A reading is compared with the same bus's previous one, across routes, trips and gaps of any
     length. Without a gain in distance the speed is null, not 0: the distance also falls back at
     the start of each trip. Averages of this speed are therefore speeds while moving.
-    See ``with_previous`` for the options.
+    Readings that differ in a column named by ``within`` are never compared. See ``with_previous``
+    for the other options.
     """
-    time = "vehicle_timestamp"
-    paired = with_previous(positions, ["vehicle_id"], time, ["pattern_dist_ft"], block_sec=block_sec, only=only)
+    time, keys = "vehicle_timestamp", ["vehicle_id", *within]
+    paired = with_previous(positions, keys, time, ["pattern_dist_ft"], block_sec=block_sec, only=only)
     return _measured(paired, time)
 
 
