@@ -82,6 +82,18 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed_numbers(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Lists of numbers as a binary column, which Spark copies whole rather than number by number."""
+    ends = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(values.tobytes())])
+
+
+def flat_numbers(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a ``column`` made by :func:`packed_numbers`, and the offsets of its lists in them."""
+    data, offsets = flat_bytes(column)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

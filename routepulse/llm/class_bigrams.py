@@ -2,7 +2,7 @@
 
 A token's probability is that of its class after the previous token's class, times that of the token
 within its class. Tokens are the words between ASCII white space, with A to Z in lower case, and one
-end of text. Frequent words are clustered one by one; the rest, and unseen words, by their endings.
+end of text. Every word used ten times or more is clustered on its own; rarer and unseen words by their endings.
 """
 
 import math
@@ -12,13 +12,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.arrays import Batches, chain_hashes, flat_bytes, lists, offsets_of, slices
+from routepulse.llm.arrays import (
+    Batches,
+    chain_hashes,
+    flat_bytes,
+    flat_numbers,
+    lists,
+    offsets_of,
+    packed_numbers,
+    slices,
+)
 from routepulse.llm.corpus import commonest, doc_id, whole_text
 from routepulse.llm.word_classes import NEIGHBOURS_SCHEMA, cluster_units, neighbour_rows
 from routepulse.llm.words import Words, spaced_words
+from routepulse.operators.skew import fits_broadcast
 from routepulse.sources.scratch import stored
 
 ENDING_GROUPS = 512
@@ -38,10 +48,17 @@ class Lexicon:
 
     def places(self, vocabulary: pa.Array) -> np.ndarray:
         """Where each word stands in the lexicon, or -1."""
-        return pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy()
+        # Arrow builds a hash table of the second argument at every call, so that is the smaller one.
+        found = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return places
 
     def units(self, words: Words, places: np.ndarray) -> np.ndarray:
-        """The units of all texts in a row, with a boundary before, between and after them."""
+        """The units of all texts in a row, with a boundary before, between and after them.
+
+        A word beyond the lexicon gets the unit of its ending here, even if it has one of its own.
+        """
         is_unit = (places >= 0) & (places < self.clustered)
         units = np.where(is_unit, _FIRST_WORD_UNIT + places, _ending_units(words.vocabulary))
         return np.insert(units[words.codes], words.offsets, 0)
@@ -49,7 +66,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """The count of every word stays in ``word_counts``, a table. All else is of bounded size."""
+    """Each ``word`` and its ``count`` stay in the table ``word_counts``, with its ``unit`` if the lexicon lacks that.
+
+    ``classes`` grows by a byte for each clustered word. All else is of bounded size.
+    """
 
     word_counts: DataFrame
     lexicon: Lexicon
@@ -61,14 +81,14 @@ class ClassBigramModel:
 
 
 def train_class_model(
-    docs: DataFrame, n_classes: int = 64, clustered_words: int = 8_192, lexicon_words: int = 200_000, passes: int = 8
+    docs: DataFrame, n_classes: int = 64, lexicon_words: int = 200_000, passes: int = 8
 ) -> ClassBigramModel:
     """Count all words and word pairs in the ``text`` of ``docs``, and find classes in ``passes`` of exchanges.
 
-    Up to ``clustered_words`` words get a class by their own neighbours. Up to ``lexicon_words`` counts
-    are sent to the tasks, which spares those words a join. Words are smoothed within their class by
-    adding one to each count, with one unseen word for each group of endings; transitions are smoothed
-    towards the shares of the classes.
+    Every word used ten times or more gets a class by its own neighbours. Up to ``lexicon_words`` words
+    are sent to the tasks, which spares them a join and changes no result. Words are smoothed within their
+    class by adding one to each count, with one unseen word for each group of endings; transitions are
+    smoothed towards the shares of the classes.
 
     A null text is empty and counts as one end token. Repeated rows count again, words of equal count
     are ordered by their bytes, and other columns are ignored. No rows give a model that knows no token.
@@ -81,23 +101,36 @@ def train_class_model(
     frequent = commonest(word_counts.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES), lexicon_words)
     frequent = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = frequent["count"].to_numpy()
-    clustered = min(clustered_words, int(np.sum(counts >= _MIN_CLUSTERED_COUNT)))
-    lexicon = Lexicon(frequent["word"].combine_chunks(), counts, clustered)
-
-    n_texts = docs.count()
-    endings = word_counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
-    ending, tokens, words = (column.to_numpy() for column in endings.columns)
-    smoothed = np.concatenate([[n_texts + 1], np.ones(ENDING_GROUPS), counts[:clustered] + 1])
-    smoothed[ending] += tokens + words
-    np.subtract.at(smoothed, frequent["ending"].to_numpy()[:clustered], counts[:clustered] + 1)
+    lexicon = Lexicon(frequent["word"].combine_chunks(), counts, int(np.sum(counts >= _MIN_CLUSTERED_COUNT)))
+
+    is_clustered, is_long = F.col("count") >= _MIN_CLUSTERED_COUNT, F.octet_length("word") > MAX_LEXICON_WORD_BYTES
+    is_joined = is_clustered & (is_long | (F.col("count") < int(counts[-1]))) if len(counts) else is_clustered
+    # This order continues that of the lexicon, so a word has the same unit wherever the lexicon ends.
+    ordered = word_counts.where(is_joined).orderBy(is_long, F.desc("count"), "word")
+    joined, n_joined = _with_units(ordered, _FIRST_WORD_UNIT + lexicon.clustered)
+    clustered = lexicon.clustered + n_joined
+    n_units = _FIRST_WORD_UNIT + clustered
+    if fits_broadcast(joined.select("word", "unit")):
+        units = pa.concat_tables([frequent[: lexicon.clustered], joined.toArrow().sort_by("unit").drop_columns("unit")])
+        whole = Lexicon(units["word"].combine_chunks(), units["count"].to_numpy(), clustered)
+        neighbours = texts.mapInArrow(partial(_count_neighbours, lexicon=whole, n_units=n_units), NEIGHBOURS_SCHEMA)
+    else:
+        paths = _with_found_units(_encoded(texts, lexicon), joined).select("units", "found")
+        neighbours = paths.mapInArrow(partial(_count_joined_neighbours, n_units=n_units), NEIGHBOURS_SCHEMA)
 
     # The commonest words each start in a class of their own, and all other units together in the last.
     start = np.concatenate([[0], np.full(ENDING_GROUPS, n_classes), 1 + np.arange(clustered)]).clip(max=n_classes - 1)
-    neighbours = texts.mapInArrow(partial(_count_neighbours, lexicon=lexicon), NEIGHBOURS_SCHEMA)
     classes, transitions = cluster_units(neighbours, start, n_classes, passes)
-    log_steps = _log_steps(transitions, np.bincount(classes, smoothed, n_classes))
-    totals = n_texts, n_texts + int(tokens.sum()), min(n_texts, 1) + int(words.sum())
-    return ClassBigramModel(word_counts.drop("ending"), lexicon, classes, log_steps, *totals)
+
+    # A class's smoothed count is that of its tokens, and one more for each unit and for each word under an ending.
+    pooled = word_counts.where(~is_clustered).groupBy("ending").count().toArrow()
+    ending, words = (column.to_numpy() for column in pooled.columns)
+    tokens = transitions.sum(axis=1)
+    smoothed = tokens + np.bincount(classes, minlength=n_classes) + np.bincount(classes[ending], words, n_classes)
+    n_texts = int(tokens[0])
+    totals = n_texts, int(tokens.sum()), min(n_texts, 1) + clustered + int(words.sum())
+    word_counts = word_counts.where(~is_joined).unionByName(joined, allowMissingColumns=True)
+    return ClassBigramModel(word_counts.drop("ending"), lexicon, classes, _log_steps(transitions, smoothed), *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
@@ -109,25 +142,21 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     A null or empty text is one end token. Rows with equal or null ids each get their result. Other
     columns are ignored; no rows give no rows.
     """
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double, rare array<string>"
-    score = partial(_score_frequent, model.lexicon, model.classes, model.log_steps, model.texts)
-    scored = docs.select(doc_id(), whole_text()).mapInArrow(score, schema)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # Only words that are rare in training reach this join; the hot ones are in the lexicon.
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.word_counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+    paths = _with_found_units(
+        _encoded(docs.select(doc_id(), whole_text()), model.lexicon),
+        model.word_counts,
+        rare_known=F.count("*"),
+        rare_log_counts=F.sum(F.log10(F.col("count") + 1)),
     )
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+    schema = paths.drop("units", "found").schema.toDDL() + ", log_steps double"
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(model.texts + 1)
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     return (
-        scored.join(rare, "row", "left")
+        paths.mapInArrow(partial(_sum_steps, classes=model.classes, steps=model.log_steps), schema)
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+            (F.col("n_listed") + F.zeroifnull("rare_known") + min(model.texts, 1)).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
             (log_counts + F.col("log_steps")).alias("score"),
         )
@@ -135,6 +164,36 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     )
 
 
+def _with_units(ordered: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Number the ``ordered`` words from ``first`` on without bringing them together. Also tells how many they are."""
+    placed = ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+    placed = stored(placed, "word-units")
+    parts = sorted(placed.groupBy("part").agg(F.min("id"), F.count("*")).collect())
+    shifts, total = [0] * (parts[-1].part + 1 if parts else 1), 0
+    for part, least_id, size in parts:
+        shifts[part] = first + total - least_id
+        total += size
+    unit = F.col("id") + F.lit(shifts)[F.col("part")]
+    return placed.withColumn("unit", unit.cast("int")).drop("part", "id"), total
+
+
+def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace each ``text`` by what the lexicon tells about it, and number the rows."""
+    kept = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
+    schema = ", ".join([*kept, "n_tokens long, n_listed long, log_counts double, units binary, rare array<string>"])
+    encoded = texts.mapInArrow(partial(_encode, lexicon=lexicon), schema)
+    return stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+
+
+def _with_found_units(encoded: DataFrame, words: DataFrame, **aggregates: Column) -> DataFrame:
+    """Replace each text's ``rare`` words by the units ``found`` in ``words``, and by ``aggregates`` of its matches."""
+    found = F.collect_list(F.shiftleft(F.col("pos").cast("long"), 32) + F.col("unit")).alias("found")
+    # Only words that are long, or rare in training, reach this join; the hot ones are in the lexicon.
+    matches = encoded.select("row", F.posexplode("rare").alias("pos", "word")).join(words, "word")
+    by_row = matches.repartition("row").groupBy("row").agg(found, *(v.alias(name) for name, v in aggregates.items()))
+    return encoded.drop("rare").join(by_row, "row", "left")
+
+
 def _log_steps(transitions: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
     n_classes = len(class_counts)
     smoothed = transitions + n_classes * class_counts / class_counts.sum()
@@ -155,30 +214,52 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": vocabulary, "ending": _ending_units(vocabulary), "count": np.bincount(codes)})
 
 
-def _count_neighbours(batches: Batches, lexicon: Lexicon) -> Batches:
+def _count_neighbours(batches: Batches, lexicon: Lexicon, n_units: int) -> Batches:
     split = (spaced_words(batch["text"]) for batch in slices(batches, "text", _SLICE_BYTES))
-    return neighbour_rows(lexicon.units(words, lexicon.places(words.vocabulary)) for words in split)
+    return neighbour_rows((lexicon.units(words, lexicon.places(words.vocabulary)) for words in split), n_units)
+
+
+def _count_joined_neighbours(batches: Batches, n_units: int) -> Batches:
+    return neighbour_rows((_whole_path(batch)[0] for batch in slices(batches, "units", _SLICE_BYTES)), n_units)
 
 
-def _score_frequent(lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, ends: int, batches: Batches) -> Batches:
-    """Sum for each text what the lexicon and the classes tell, and list the words whose counts are still needed."""
+def _encode(batches: Batches, lexicon: Lexicon) -> Batches:
+    """Sum for each text what the lexicon tells, and list the words beyond it. Those have negative ``units``."""
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
     for batch in slices(batches, "text", _SLICE_BYTES):
         words = spaced_words(batch["text"])
         places = lexicon.places(words.vocabulary)
-        path, place = classes[lexicon.units(words, places)], places[words.codes]
+        units, place = lexicon.units(words, places)[1:].astype(np.int32), places[words.codes]
+        units[np.insert(place < 0, words.offsets[1:], False)] *= -1
         n_tokens = np.diff(words.offsets) + 1
-        first_token = offsets_of(n_tokens)[:-1]
+        offsets = offsets_of(n_tokens)
         rare = np.flatnonzero(place < 0)
         rare_offsets = np.searchsorted(rare, words.offsets)
-        token_logs = np.insert(log_counts[place], words.offsets[1:], math.log10(ends + 1))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in batch.schema.names if name != "text"},
                 "n_tokens": n_tokens,
-                "n_known": n_tokens - np.diff(rare_offsets) - (ends == 0),
-                "log_counts": np.add.reduceat(token_logs, first_token),
-                "log_steps": np.add.reduceat(steps[path[:-1], path[1:]], first_token),
+                "n_listed": np.diff(words.offsets) - np.diff(rare_offsets),
+                "log_counts": np.add.reduceat(np.insert(log_counts[place], words.offsets[1:], 0), offsets[:-1]),
+                "units": packed_numbers(offsets, units),
                 "rare": lists(rare_offsets, words.vocabulary.take(words.codes[rare])),
             }
         )
+
+
+def _whole_path(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The units of all texts between their boundaries, the ``found`` ones filled in, and where each text begins."""
+    units, offsets = flat_numbers(batch["units"], np.int32)
+    rare, path = np.flatnonzero(units < 0), np.insert(np.abs(units), 0, 0)
+    n_found = pc.list_value_length(batch["found"]).fill_null(0).to_numpy()
+    place, unit = np.divmod(batch["found"].flatten().to_numpy(), 1 << 32)
+    path[1 + rare[np.repeat(np.searchsorted(rare, offsets[:-1]), n_found) + place]] = unit
+    return path, offsets[:-1]
+
+
+def _sum_steps(batches: Batches, classes: np.ndarray, steps: np.ndarray) -> Batches:
+    for batch in slices(batches, "units", _SLICE_BYTES):
+        units, first_token = _whole_path(batch)
+        path = classes[units]
+        log_steps = np.add.reduceat(steps[path[:-1], path[1:]], first_token)
+        yield batch.drop_columns(["units", "found"]).append_column("log_steps", pa.array(log_steps))

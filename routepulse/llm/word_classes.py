@@ -5,63 +5,81 @@ clustering" (1998). As in Uszkoreit and Brants (2008), tasks weigh the moves of
 class counts that are held fixed for a pass, and only some words may move in each pass.
 
 What is clustered are units, numbered from 0. Unit 0 is the boundary of texts and has class 0 to itself.
+Every task holds the class of every unit: one byte each, for up to 256 classes.
 """
 
 from collections.abc import Iterable
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routepulse.llm.arrays import Batches, changes, lists, owners
+from routepulse.llm.arrays import Batches, changes, lists, packed_numbers, structs
 from routepulse.sources.scratch import stored
 
-# A neighbour is twice a unit's number if that unit comes next, and one more if it comes before.
-NEIGHBOURS_SCHEMA = "unit long, neighbours array<int>, counts array<long>"
+# Units are dealt to blocks in turn, which spreads the common ones. A key holds a block, a side (0 for what comes
+# after a unit, 1 for what comes before), the unit's place in the block and, in its low 32 bits, the neighbour.
+NEIGHBOURS_SCHEMA = "block long, keys binary, counts binary"
+_SIDE_TYPE = "struct<sizes: binary, neighbours: binary, counts: binary, count_bytes: long>"
+_BLOCKS_SCHEMA = f"block long, after {_SIDE_TYPE}, before {_SIDE_TYPE}"
+_BLOCK_UNITS = 256
 _BUFFERED_PAIRS = 1 << 21
 
 
-def neighbour_rows(sequences: Iterable[np.ndarray]) -> Batches:
-    """Count adjacent units in ``sequences``, as rows of ``NEIGHBOURS_SCHEMA``. A unit may get several rows."""
+def neighbour_rows(sequences: Iterable[np.ndarray], n_units: int) -> Batches:
+    """Count adjacent units in ``sequences``, as rows of ``NEIGHBOURS_SCHEMA``. A block may get several rows."""
 
-    def counted(buffered: list[np.ndarray]) -> Batches:
-        pairs, counts = np.unique(np.concatenate(buffered), return_counts=True)
-        first, second = np.divmod(pairs, 1 << 32)
-        yield _rows(first << 32 | 2 * second, counts)
-        yield _rows(*_summed(second << 32 | 2 * first + 1, counts))
+    def keys_of(unit: np.ndarray, side: int, neighbour: np.ndarray) -> np.ndarray:
+        place, block = np.divmod(unit, _n_blocks(n_units))
+        return ((2 * block + side) * _BLOCK_UNITS + place).astype(np.int64) << 32 | neighbour
+
+    def counted(buffered: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(buffered), return_counts=True)
+        block = keys // (2 * _BLOCK_UNITS << 32)
+        offsets = np.append(np.flatnonzero(changes(block)), len(block))
+        keys, counts = packed_numbers(offsets, keys), packed_numbers(offsets, counts)
+        return pa.record_batch({"block": block[offsets[:-1]], "keys": keys, "counts": counts})
 
     buffered = []
     for units in sequences:
-        buffered.append(units[:-1].astype(np.int64) << 32 | units[1:])
+        buffered += [keys_of(units[:-1], 0, units[1:]), keys_of(units[1:], 1, units[:-1])]
         if sum(map(len, buffered)) >= _BUFFERED_PAIRS:
-            yield from counted(buffered)
+            yield counted(buffered)
             buffered = []
     if buffered:
-        yield from counted(buffered)
+        yield counted(buffered)
 
 
 def cluster_units(
     neighbours: DataFrame, start: np.ndarray, n_classes: int, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Improve the classes in ``start``. Returns the best ones of any pass, and how often each follows each."""
-    by_unit = neighbours.repartition("unit").sortWithinPartitions("unit")
-    merged = stored(by_unit.mapInArrow(_one_row_per_unit, NEIGHBOURS_SCHEMA), "neighbours")
+    by_block = neighbours.repartition("block").sortWithinPartitions("block")
+    merged = stored(by_block.mapInArrow(_one_row_per_block, _BLOCKS_SCHEMA), "neighbours")
 
     def transitions_of(classes: np.ndarray) -> np.ndarray:
         count = partial(_count_transitions, classes=classes, n_classes=n_classes)
-        cells = merged.mapInArrow(count, "cells array<long>").toArrow()["cells"].combine_chunks().flatten().to_numpy()
-        return cells.reshape(-1, n_classes, n_classes).sum(axis=0)
+        cells = merged.drop("before").mapInArrow(count, "cells array<long>").toArrow()["cells"]
+        return cells.combine_chunks().flatten().to_numpy().reshape(-1, n_classes, n_classes).sum(axis=0)
 
-    tried = [(start, transitions_of(start))]
+    classes = start.astype(np.min_scalar_type(n_classes - 1))
+    transitions = transitions_of(classes)
+    best, waiting = (classes, transitions), np.ones(len(classes), bool)
     for turn in range(passes):
-        classes, transitions = tried[-1]
-        weigh = partial(_best_moves, classes=classes, transitions=transitions, turn=turn)
-        moves = merged.mapInArrow(weigh, "unit long, class long").toArrow()
-        classes = classes.copy()
-        classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-        tried.append((classes, transitions_of(classes) if moves.num_rows else transitions))
-    return max(tried, key=lambda attempt: log_likelihood(attempt[1]))
+        # The last pass also takes the units that were never drawn, so that each is weighed at least once.
+        may_move = (np.random.default_rng(turn).random(len(classes)) < 0.6) | (waiting & (turn == passes - 1))
+        may_move[0] = False
+        waiting &= ~may_move
+        weigh = partial(_best_moves, classes=classes, transitions=transitions, may_move=may_move)
+        moves = merged.mapInArrow(weigh, "unit int, class int").toArrow()
+        if moves.num_rows:
+            classes = classes.copy()
+            classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+            transitions = transitions_of(classes)
+            best = max(best, (classes, transitions), key=lambda attempt: log_likelihood(attempt[1]))
+    return best
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -69,23 +87,48 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum()
 
 
-def exchange_gains(transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: int) -> np.ndarray:
+def exchange_gains(
+    transitions: np.ndarray, own: int | np.ndarray, after: np.ndarray, before: np.ndarray, loops: int | np.ndarray
+) -> np.ndarray:
     """The log likelihood, up to a constant, with one unit moved from its ``own`` class to each class.
 
     ``after`` and ``before`` count its neighbours by class, without the ``loops`` where it follows itself.
+    Given a row of arguments for each of several units, it returns a row for each, as if that one moved alone.
     """
-    rest = transitions.astype(np.float64)
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= loops
-    uses, sizes, within = after.sum() + loops, transitions.sum(axis=1, dtype=np.float64), rest.diagonal()
-    sizes[own] -= uses
+    shape, transitions = after.shape, transitions.astype(np.float64)
+    (own, loops), (after, before) = np.atleast_1d(own, loops), np.atleast_2d(after, before)
+    at_own, uses = (np.arange(len(own)), own), after.sum(axis=1) + loops
+    # Taking a unit out changes only the row and the column of its own class.
+    row, column = transitions[own] - after, transitions.T[own] - before
+    within, sizes = (np.tile(counts, (len(own), 1)) for counts in (transitions.diagonal(), transitions.sum(axis=1)))
+    row[at_own] = column[at_own] = within[at_own] = row[at_own] - before[at_own] - loops
+    sizes[at_own] -= uses
     return (
-        _growth(rest[:, after > 0], after[after > 0]).sum(axis=1)
-        + _growth(rest[before > 0].T, before[before > 0]).sum(axis=1)
-        + (_growth(within, after + before + loops) - _growth(within, after) - _growth(within, before))
-        - 2 * _growth(sizes, uses)
-    )
+        _side_gains(transitions.T, own, after, row, column)
+        + _side_gains(transitions, own, before, column, row)
+        + (_growth(within + after, before + loops[:, None]) - _growth(within, before))
+        - 2 * _growth(sizes, uses[:, None])
+    ).reshape(shape)
+
+
+def _side_gains(
+    lines: np.ndarray, own: np.ndarray, added: np.ndarray, if_staying: np.ndarray, own_line: np.ndarray
+) -> np.ndarray:
+    """For each unit and class, the growth from the neighbours on one side, which ``added`` counts by class.
+
+    Neighbours of class ``c`` add to ``lines[c]``, and those of the unit's class to its ``own_line``. If the
+    unit goes back to its class, they add to ``if_staying``.
+    """
+    n_classes, at_own = len(lines), (np.arange(len(own)), own)
+    gains = _growth(own_line, added[at_own][:, None])
+    unit, other = np.nonzero((added > 0) & (np.arange(n_classes) != own[:, None]))
+    # Most units have the same few small counts, so each case is worked out once.
+    cases, case = np.unique(added[unit, other].astype(np.int64) * n_classes + other, return_inverse=True)
+    grown = _growth(lines[cases % n_classes], cases[:, None] // n_classes)
+    firsts = np.flatnonzero(changes(unit))
+    gains[unit[firsts]] += np.add.reduceat(grown[case], firsts)
+    gains[at_own] = _growth(if_staying, added).sum(axis=1)
+    return gains
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -96,60 +139,77 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _n_blocks(n_units: int) -> int:
+    return -(-n_units // _BLOCK_UNITS)
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
     firsts = np.flatnonzero(changes(keys[order]))
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    unit, neighbours = keys >> 32, keys.astype(np.int32)
-    offsets = np.append(np.flatnonzero(changes(unit)), len(unit))
-    columns = {"unit": unit[offsets[:-1]], "neighbours": lists(offsets, neighbours), "counts": lists(offsets, counts)}
-    return pa.record_batch(columns)
-
-
-def _entries(batches: Batches, rows_at_once: int = 256) -> Iterable[tuple[np.ndarray, ...]]:
-    """The units of a few rows at a time, and for each of their entries its row, neighbour and count."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows_at_once):
-            unit, neighbours, counts = batch.slice(start, rows_at_once).columns
-            row = owners(neighbours.offsets.to_numpy())
-            yield unit.to_numpy(), row, neighbours.flatten().to_numpy(), counts.flatten().to_numpy()
+def _rows(batches: Batches) -> Iterable[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+
+
+def _one_row_per_block(batches: Batches) -> Batches:
+    """Add up rows that arrive sorted by block, holding only one block's sums and a buffer."""
+    for block, rows in groupby(_rows(batches), lambda row: row["block"]):
+        parts, buffered = [], 0
+        for row in rows:
+            parts.append((np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)))
+            buffered += len(parts[-1][0])
+            if buffered >= _BUFFERED_PAIRS:
+                parts, buffered = [_summed(parts)], 0
+        keys, counts = _summed(parts)
+        cut = np.searchsorted(keys, (2 * block + 1) * _BLOCK_UNITS << 32)
+        after, before = _side(keys[:cut], counts[:cut]), _side(keys[cut:], counts[cut:])
+        yield pa.record_batch({"block": [block], "after": after, "before": before})
+
+
+def _side(keys: np.ndarray, counts: np.ndarray) -> pa.StructArray:
+    """One side of a block, in as few bytes as hold it, since every pass reads it again."""
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return structs(
+        sizes=[np.bincount((keys >> 32) % _BLOCK_UNITS).tobytes()],
+        neighbours=[keys.astype(np.int32).tobytes()],
+        counts=[counts.tobytes()],
+        count_bytes=[counts.itemsize],
+    )
 
 
-def _one_row_per_unit(batches: Batches) -> Batches:
-    """Add up rows that arrive sorted by unit, holding back only the sums of the latest unit."""
-    keys = sums = np.empty(0, np.int64)
-    for unit, row, neighbours, counts in _entries(batches):
-        keys, sums = _summed(np.append(keys, unit[row] << 32 | neighbours), np.append(sums, counts))
-        finished = np.searchsorted(keys, unit[-1] << 32)
-        yield _rows(keys[:finished], sums[:finished])
-        keys, sums = keys[finished:], sums[finished:]
-    yield _rows(keys, sums)
+def _entries(side: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each entry on one side of a block, the place of its unit, its neighbour and its count."""
+    sizes, counts = np.frombuffer(side["sizes"], np.int64), np.frombuffer(side["counts"], f"u{side['count_bytes']}")
+    return np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(side["neighbours"], np.int32), counts
 
 
 def _count_transitions(batches: Batches, classes: np.ndarray, n_classes: int) -> Batches:
     cells = np.zeros(n_classes**2, np.int64)
-    for unit, row, neighbours, counts in _entries(batches):
-        np.add.at(cells, classes[unit][row] * n_classes + classes[neighbours >> 1], counts * (~neighbours & 1))
+    for row in _rows(batches):
+        place, neighbours, counts = _entries(row["after"])
+        first_cell = classes[row["block"] :: _n_blocks(len(classes))].astype(np.int64) * n_classes
+        np.add.at(cells, first_cell[place] + classes.take(neighbours), counts.astype(np.int64))
     yield pa.record_batch({"cells": lists([0, len(cells)], cells)})
 
 
-def _best_moves(batches: Batches, classes: np.ndarray, transitions: np.ndarray, turn: int) -> Batches:
+def _best_moves(batches: Batches, classes: np.ndarray, transitions: np.ndarray, may_move: np.ndarray) -> Batches:
     n_classes = len(transitions)
-    may_move = np.random.default_rng(turn).random(len(classes)) < 0.6
-    may_move[0] = False
-    moves = {}
-    for unit, row, neighbours, counts in _entries(batches):
-        is_loop = neighbours >> 1 == unit[row]
-        cell = (2 * row + (neighbours & 1)) * n_classes + classes[neighbours >> 1]
-        contexts = np.bincount(cell, counts * ~is_loop, len(unit) * 2 * n_classes).reshape(-1, 2, n_classes)
-        loops = np.bincount(row[is_loop], counts[is_loop], len(unit)) // 2
-        for at in np.flatnonzero(may_move[unit]):
-            own = classes[unit[at]]
-            gains = exchange_gains(transitions, own, *contexts[at], loops[at])
-            best = 1 + gains[1:].argmax()
-            if gains[best] > gains[own] + 1e-6:
-                moves[unit[at]] = best
-    yield pa.record_batch({"unit": pa.array(moves, pa.int64()), "class": pa.array(moves.values(), pa.int64())})
+
+    def context(side: dict, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place, neighbours, counts = _entries(side)
+        is_loop, cell = neighbours == unit[place], place * n_classes + classes.take(neighbours)
+        by_class = np.bincount(cell, counts * ~is_loop, len(unit) * n_classes).reshape(-1, n_classes)
+        return by_class, np.bincount(place[is_loop], counts[is_loop], len(unit))
+
+    for row in _rows(batches):
+        unit = np.arange(row["block"], len(classes), _n_blocks(len(classes)))
+        (after, loops), (before, _) = context(row["after"], unit), context(row["before"], unit)
+        at = np.flatnonzero(may_move[unit])
+        own = classes[unit[at]]
+        gains = exchange_gains(transitions, own, after[at], before[at], loops[at])
+        best = 1 + gains[:, 1:].argmax(axis=1)
+        moves = gains[:, 1:].max(axis=1) > gains[np.arange(len(at)), own] + 1e-6
+        yield pa.record_batch({"unit": unit[at[moves]].astype(np.int32), "class": best[moves].astype(np.int32)})

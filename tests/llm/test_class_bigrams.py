@@ -14,6 +14,7 @@ from routepulse.llm.class_bigrams import score_texts, train_class_model
 from routepulse.llm.queries import class_model_scores
 from routepulse.llm.word_classes import exchange_gains, log_likelihood
 from routepulse.llm.words import spaced_words
+from routepulse.operators import skew
 from tests.llm.corpora import by_id, documents, table_rows, with_clashing_columns
 
 PARTS_OF_SPEECH = [["the", "a", "one"], ["cat", "dog", "bus", "tram"], ["runs", "waits", "turns"]]
@@ -90,6 +91,33 @@ def test_training_does_not_depend_on_partitioning(spark, model, training):
     assert np.array_equal(again.classes, model.classes)
 
 
+def test_every_word_used_ten_times_is_classed_by_its_neighbours(spark):
+    # All 9,000 words end alike, so only their neighbours tell the two kinds apart.
+    texts = [f"the {n}xx runs" if n % 2 else f"runs {n}xx the" for n in range(9_000)]
+    model = train_class_model(documents(spark, texts * 10), n_classes=8)
+    probes = [f"the {n}xx runs" for n in range(9_000)]
+    rows = by_id(score_texts(documents(spark, probes), model))
+    assert min(rows[n].score for n in range(1, 9_000, 2)) > max(rows[n].score for n in range(0, 9_000, 2)) + 1
+
+
+@pytest.mark.parametrize("lexicon_words, broadcast_bytes", [(0, skew.MAX_BROADCAST_BYTES), (4, -1)])
+def test_the_size_of_the_lexicon_changes_no_result(spark, monkeypatch, model, training, lexicon_words, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    joined = train_class_model(documents(spark, training).repartition(5), n_classes=4, lexicon_words=lexicon_words)
+    assert np.array_equal(joined.classes, model.classes)
+    docs = documents(spark, [*training, "cat cat unseen dog rare tram", ""])
+    rows, expected = (by_id(score_texts(docs, each)) for each in (joined, model))
+    assert all(tuple(rows[n]) == pytest.approx(tuple(row)) for n, row in expected.items())
+
+
+def test_a_word_too_long_for_the_lexicon_is_clustered(spark):
+    noun, verb = (letter * class_bigrams.MAX_LEXICON_WORD_BYTES + "xx" for letter in "nv")
+    texts = [text.replace("tram", noun).replace("turns", verb) for text in sentences(400)]
+    model = train_class_model(documents(spark, texts), n_classes=4)
+    rows = by_id(score_texts(documents(spark, [f"the {noun} {verb}", f"the {verb} {noun}"]), model))
+    assert rows[0].score > rows[1].score + 3
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ["rare", "rare", "ferry x", None], [1, 1, None, None]))
     found = Counter((row.doc_id, row.n_tokens, row.n_known) for row in score_texts(docs, model).collect())
