@@ -30,8 +30,9 @@ _PADDING_WORDS = 8
 # The savings per window, in bytes, among which calibration chooses the least that counts.
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12)
 _FEATURES = 4
-# The log-likelihood ratio by which a word must belong to one class to enter its dictionary.
-_MIN_EVIDENCE = 9.0
+# The log-likelihood ratios among which calibration chooses how surely a word must belong to one class to enter
+# its dictionary. The strictest come first, and win ties.
+_EVIDENCE_BARS = (18.0, 13.0, 9.0, 6.0, 4.0, 3.0, 2.0)
 # It stays there only if it is among this many of the most telling words of some text.
 _WORDS_PER_TEXT = 3
 
@@ -45,11 +46,15 @@ class Dictionaries(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the saving from which a window counts as toxic, and the weights that give a probability."""
+    """The dictionaries, the saving from which a window counts as toxic, and the weights that give a probability.
+
+    ``min_evidence`` is the bar that the words of the dictionaries had to reach.
+    """
 
     dictionaries: Dictionaries
     threshold: int
     weights: np.ndarray
+    min_evidence: float
 
 
 def train_toxicity_model(
@@ -59,8 +64,9 @@ def train_toxicity_model(
 
     At most ``examples_per_class`` ids of each class are used, drawn by hash, with their whole texts.
     Each dictionary gets up to ``dictionary_words`` words that are typical of its class and not of the
-    other. The threshold and the weights are calibrated on texts that the dictionaries have not seen,
-    by leaving out each quarter of the sample in turn, and for the class shares of all the labels.
+    other. How typical they must be, the threshold and the weights are calibrated on texts that the
+    dictionaries have not seen, by leaving out each quarter of the sample in turn, and for the class
+    shares of all the labels.
 
     Null labels and ids teach nothing, an id with both labels is toxic, and equal texts count once.
     Other columns are ignored. Without any examples, every text scores below one half.
@@ -75,18 +81,22 @@ def train_toxicity_model(
     sample = stored(sample.select("text", "toxic", (F.crc32("text") % _FOLDS).alias("fold")).distinct(), "examples")
 
     codes, uses = _document_frequencies(sample)
-    drafts = [_choose_words(codes, uses.sum(axis=0) - left_out, dictionary_words) for left_out in (*uses, 0)]
-    *without_fold, dictionaries = _without_passengers(sample, drafts)
+    taught = [uses.sum(axis=0) - left_out for left_out in (*uses, 0)]
+    # A stricter bar only drops a text's least telling words, so passengers need finding at the lowest bar alone.
+    drafts = _without_passengers(sample, [_choose_words(codes, seen, dictionary_words) for seen in taught])
+    *without_fold, dictionaries = (_at_each_bar(draft, codes, seen) for draft, seen in zip(drafts, taught))
     measure = partial(_measure_folds, without_fold=without_fold)
     measured = sample.mapInArrow(measure, "toxic int, features array<double>").toArrow()
     is_toxic = measured["toxic"].to_numpy()
-    features = measured["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(_THRESHOLDS), _FEATURES)
+    choices = list(np.ndindex(len(_EVIDENCE_BARS), len(_THRESHOLDS)))
+    features = measured["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(choices), _FEATURES)
 
     class_sizes = np.array(labels.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
     importance = class_sizes[is_toxic] / np.bincount(is_toxic)[is_toxic] * len(is_toxic) / max(class_sizes.sum(), 1)
-    fits = [_fit_logistic(features[:, choice], is_toxic, importance) for choice in range(len(_THRESHOLDS))]
+    fits = [_fit_logistic(features[:, choice], is_toxic, importance) for choice in range(len(choices))]
     best = int(np.argmin([loss for loss, _ in fits]))
-    return ToxicityModel(dictionaries, _THRESHOLDS[best], fits[best][1])
+    bar, threshold = choices[best]
+    return ToxicityModel(dictionaries[bar], _THRESHOLDS[threshold], fits[best][1], _EVIDENCE_BARS[bar])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,16 +135,32 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"code": codes[word], "cell": cell, "texts": texts})
 
 
-def _choose_words(codes: np.ndarray, uses: np.ndarray, room: int) -> Dictionaries:
-    """Give each class the words that it uses significantly more than its share, the most telling last."""
+def _evidence(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood ratio of each word's uses against the classes' shares, and the uses that those predict."""
     shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
     expected = shares * np.maximum(uses.sum(axis=0), 1)
-    evidence = (uses * np.log(np.maximum(uses, 1) / expected)).sum(axis=0)
+    return (uses * np.log(np.maximum(uses, 1) / expected)).sum(axis=0), expected
+
+
+def _choose_words(codes: np.ndarray, uses: np.ndarray, room: int) -> Dictionaries:
+    """Give each class the words that it uses more than its share, by the lowest bar, the most telling last."""
+    evidence, expected = _evidence(uses)
     ranked = np.argsort(evidence, kind="stable")
-    typical = ((uses > 2 * expected) | (2 * uses[::-1] < expected[::-1])) & (evidence >= _MIN_EVIDENCE)
+    # A word with a single use is a candidate only because the fold that is left out holds it too.
+    proven = (evidence >= min(_EVIDENCE_BARS)) & (uses.sum(axis=0) > 1)
+    typical = ((uses > 2 * expected) | (2 * uses[::-1] < expected[::-1])) & proven
     return Dictionaries(*(codes[ranked[chosen[ranked]][-room:]] for chosen in typical))
 
 
+def _at_each_bar(draft: Dictionaries, codes: np.ndarray, uses: np.ndarray) -> list[Dictionaries]:
+    """What each of the evidence bars leaves of the ``draft``."""
+    evidence, _ = _evidence(uses)
+    return [
+        Dictionaries(*(words[evidence[np.searchsorted(codes, words)] >= bar] for words in draft))
+        for bar in _EVIDENCE_BARS
+    ]
+
+
 def _without_passengers(sample: DataFrame, drafts: list[Dictionaries]) -> list[Dictionaries]:
     """Drop the words that only ever accompany more telling ones, such as the harmless rest of a much copied text."""
     needed = sample.mapInArrow(partial(_most_telling, drafts=drafts), "draft long, toxic long, code long")
@@ -168,24 +194,27 @@ def _compressed_lengths(windows: np.ndarray, content: np.ndarray) -> np.ndarray:
     return np.fromiter(map(len, map(compress, windows)), np.int64)
 
 
-def _measure(texts: pa.Array, dictionaries: Dictionaries, thresholds: Sequence[int]) -> np.ndarray:
-    """For each text and threshold: 1, and the logs of its words, of its toxic windows' savings and of the largest."""
+def _measure(texts: pa.Array, candidates: Sequence[Dictionaries], thresholds: Sequence[int]) -> np.ndarray:
+    """For each text, and each threshold of one candidate after the other, the features.
+
+    These are 1, and the logs of the text's words, of its toxic windows' savings and of the largest.
+    """
     words = letter_words(texts)
     lengths = np.diff(words.offsets)
     first_window = offsets_of(-(-lengths // WINDOW_WORDS))
     coded, origins = np.zeros(first_window[-1] * WINDOW_WORDS, np.uint64), first_window[:-1] * WINDOW_WORDS
     coded[ranges(origins, origins + lengths)] = word_hashes(words.vocabulary)[words.codes]
     windows = np.pad(coded.reshape(-1, WINDOW_WORDS), [(0, 0), (0, _PADDING_WORDS)])
-    savings = _compressed_lengths(windows, dictionaries.ordinary) - _compressed_lengths(windows, dictionaries.toxic)
+    savings = (_compressed_lengths(windows, plain) - _compressed_lengths(windows, toxic) for plain, toxic in candidates)
 
-    counted = savings[:, None] * (savings[:, None] >= thresholds)
-    total, largest = np.zeros((2, len(texts), len(thresholds)), np.int64)
+    counted = np.hstack([saved[:, None] * (saved[:, None] >= thresholds) for saved in savings])
+    total, largest = np.zeros((2, len(texts), counted.shape[1]), np.int64)
     np.add.at(total, owners(first_window), counted)
     np.maximum.at(largest, owners(first_window), counted)
     return np.stack(np.broadcast_arrays(1.0, np.log1p(lengths)[:, None], np.log1p(total), np.log1p(largest)), axis=-1)
 
 
-def _measure_folds(batches: Batches, without_fold: list[Dictionaries]) -> Batches:
+def _measure_folds(batches: Batches, without_fold: list[list[Dictionaries]]) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
@@ -221,6 +250,6 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def _score(batches: Batches, model: ToxicityModel) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
-        features = _measure(batch["text"], model.dictionaries, [model.threshold])[:, 0]
+        features = _measure(batch["text"], [model.dictionaries], [model.threshold])[:, 0]
         has_words = features[:, 1] > 0
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": _logistic(features @ model.weights) * has_words})

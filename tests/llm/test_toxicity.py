@@ -52,6 +52,17 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert score_toxicity(documents(spark, [harmless]), model).first().predicted == 0
 
 
+def test_words_that_only_four_toxic_texts_hold_are_learned(spark):
+    rng = random.Random(5)
+    rude = [f"zû{first}{second}" for first in "bcdfg" for second in "hjklm"]
+    texts = [f"{prose(rng, 30, 'ba ko')} {rude[n % 25] if n < 100 else ''}" for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n < 100)) for n in range(400)], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    new = [f"{prose(rng, 30, 'ba ko')} {word}" for word in [*rude, *[""] * 25]]
+    rows = by_id(score_toxicity(documents(spark, new), model))
+    assert [rows[n].predicted for n in range(50)] == [1] * 25 + [0] * 25
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ["GROK blarg zûrp"] * 2 + [None, "", "123"], [1, 1, None, None, 2]))
     rows = score_toxicity(docs, model).collect()
