@@ -6,6 +6,7 @@ it frames are, and an identifier as far as its best pattern.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +53,16 @@ _MENTIONS_SCHEMA = f"""key {ROW_KEY_TYPE},
     mentions array<struct<start: long, end: long, seed: string, instance: long, patterns: array<string>>>"""
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations: int | None = None) -> DataFrame:
     """Each row's ``doc_id``, its row ``key`` and the ``spans`` of personal data in its whole ``text``.
 
     A span is a ``kind``, a ``start`` and exclusive ``end`` in code points, a ``confidence``, and whether
     it was ``learned``. Spans are ordered by kind as in ``KINDS``, then by start. The rules find email
     addresses, IPv4 addresses, card numbers that pass Luhn's test and international phone numbers. A
     learned identifier takes the kind of the seeds that led to it, the earlier kind in a tie, and is
-    marked wherever it occurs. It may lead to more patterns, for up to ``generations`` steps from the seeds.
+    marked wherever it occurs. It may lead to more patterns, until no identifier is added and none gains
+    confidence. Confidence falls with each step from the seeds, so ``min_confidence`` limits the drift.
+    Give ``generations`` to stop after that many steps instead.
 
     Null and empty texts have no spans. Repeats of an identifier add no weight to a pattern. Rows with
     equal or null ids each get their result. Other columns are ignored; no rows give no rows.
@@ -80,7 +83,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations
     return scanned.join(spans, "row", "left").select("key.doc_id", "key", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations: int = 3) -> DataFrame:
+def redact_personal_data(docs: DataFrame, min_confidence: float = 0.7, generations: int | None = None) -> DataFrame:
     """``docs`` with a mask such as ``[EMAIL]`` in place of each span that :func:`find_personal_data` finds.
 
     Overlapping spans get one mask, named for the one that starts first, or in a tie for the earlier kind.
@@ -107,12 +110,12 @@ def _mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([masked(text, found) if found else text for text, found in rows], pa.string())
 
 
-def _bootstrap(mentions: DataFrame, min_confidence: float, generations: int) -> DataFrame:
+def _bootstrap(mentions: DataFrame, min_confidence: float, generations: int | None) -> DataFrame:
     """The ``kind`` and ``confidence`` of each ``instance`` that is a seed or is reached from them."""
     edges = stored(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
     seeds = mentions.where(F.col("seed").isNotNull()).select("instance", F.col("seed").alias("kind"))
     trusted, total = _most_confident(seeds.withColumn("confidence", F.lit(1.0)))
-    for _ in range(generations):
+    for _ in count() if generations is None else range(generations):
         # One imagined miss per pattern keeps those with few instances from being trusted.
         shares = (F.sum(F.when(F.col("kind") == kind, F.col("confidence"))) / (F.count("*") + 1) for kind in KINDS)
         patterns, _ = checkpointed(

@@ -63,6 +63,15 @@ def test_seeds_lead_to_patterns_and_those_to_further_patterns(spark, monkeypatch
     assert learned(spark, texts) == first | {("phone", "555-0199")}
 
 
+def test_identifiers_five_steps_from_the_seeds_are_found(spark):
+    # Two seeds leave a pattern at 2 / 5. It passes one half only once the identifier before it is trusted.
+    texts, chain = [], ["first@example.com", *(f"unit470{n}" for n in range(5))]
+    for step, word in enumerate(["Ask", "Tell", "Reach", "Invite", "Remind"]):
+        texts += [f"{word} {value}" for value in ["a@example.com", "b@example.com", *chain[step : step + 2]]]
+    texts += [f"Order {value}" for value in [chain[-1], "part9001"]]
+    assert learned(spark, texts, min_confidence=0.5) == {("email", value) for value in chain[1:]}
+
+
 def test_copies_of_one_seed_prove_no_pattern(spark):
     assert learned(spark, ["Sent by me@example.com"] * 50 + ["Sent by unit4711"]) == set()
 
