@@ -1,66 +1,142 @@
 """Where riders can change between routes, and how long they wait."""
 
 import math
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.functions.geo import EARTH_RADIUS_MILES, has_fix
-from routepulse.functions.numbers import ranked_value
 from routepulse.functions.times import MINUTE_SEC
 from routepulse.transforms.positions import identified
 
+# The search within a tile travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MICROS = 1_000_000
 _AXES = ("x", "y", "z")
+_PAIR = ("from_route", "to_route")
+# A tile's size in multiples of a reading's reach: by default four miles and a day.
+_TILE_WIDTH, _TILE_LENGTH = 16, 48
+# Added to a reach on the unit sphere, so that rounding cannot hide a bus at its very edge.
+_SLACK = 1e-12
+_RIDERS_AT_ONCE, _PAIRS_AT_ONCE, _WAITS_AT_ONCE = 1 << 15, 1 << 16, 1 << 22
 
 
 def transfer_waits(positions: DataFrame, within_miles: float = 0.25, within_sec: int = 30 * MINUTE_SEC) -> DataFrame:
     """Per ordered pair of routes, the readings of the first that a bus of the second follows nearby, and how soon.
 
-    Readings are sorted into boxes of space and time so large that a reading's reach touches at most
-    two along each axis. Space is that of the globe in three dimensions, which has no seam at the poles
-    or the date line. A reading meets each route of a box once, as a list that holds that route's buses
-    at one spot during one span of ``within_sec``; pairs of readings never become rows.
+    Readings are dealt into tiles of space and time, and those near a border also go to the tile beyond
+    as guests. Space is that of the globe in three dimensions, which has no seam at the poles or the
+    date line. A tile settles the waits of its own readings and reports only how often each occurs per
+    pair of routes, so neither pairs of readings nor single connections become rows.
     """
     chord, span = 2 * math.sin(within_miles / EARTH_RADIUS_MILES / 2), within_sec * _MICROS
-    latitude, longitude, micros = F.radians("latitude"), F.radians("longitude"), F.col("micros")
-    placed = identified(positions).where(has_fix() & F.col("route").isNotNull()).select(
-        F.unix_micros("vehicle_timestamp").alias("micros"),
-        "vehicle_id",
-        "route",
-        (F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (F.cos(latitude) * F.sin(longitude)).alias("y"),
-        F.sin(latitude).alias("z"),
+    latitude, longitude, reach = F.radians("latitude"), F.radians("longitude"), chord + _SLACK
+    placed = identified(positions).where(has_fix() & F.col("route").isNotNull())
+    placed = placed.withColumn("micros", F.unix_micros("vehicle_timestamp")).withColumns(
+        {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
     )
 
-    def box(shift: float, later: int) -> dict[str, Column]:
-        sides = {f"box_{axis}": F.floor((F.col(axis) + shift) / (2 * chord)) for axis in _AXES}
-        return sides | {"box_time": F.floor((micros + later) / span)}
+    def tile(shift: float, earlier: int) -> dict[str, Column]:
+        sides = {f"tile_{axis}": F.floor((F.col(axis) + shift) / (_TILE_WIDTH * reach)) for axis in _AXES}
+        return sides | {"tile_time": F.floor((F.col("micros") - earlier) / (_TILE_LENGTH * span))}
+
+    own, lowest, highest = tile(0, 0), tile(-reach, span), tile(reach, 0)
+    sides, at_home = list(own), F.lit(True)
+    for side in sides:
+        placed = placed.withColumn(side, F.explode(F.sequence(lowest[side], highest[side])))
+        at_home &= F.col(side) == own[side]
+
+    def count_waits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _wait_counts(pa.Table.from_batches(batch.drop_columns(sides) for batch in batches), chord, span)
 
-    own, lowest, highest = box(0, 0), box(-chord, 0), box(chord, span)
-    arrivals = (
-        placed.withColumns(own)
-        .groupBy(*own, F.col("route").alias("to_route"))
-        .agg(F.collect_list(F.struct("micros", "vehicle_id", *_AXES)).alias("buses"))
+    counts = (
+        placed.select(*sides, at_home.alias("at_home"), "micros", "vehicle_id", "route", *_AXES)
+        .groupBy(*sides)
+        .applyInArrow(count_waits, "from_route string, to_route string, wait array<int>, riders array<int>")
+        .repartition(*_PAIR)
+        .select(*_PAIR, F.inline(F.arrays_zip("wait", "riders")))
+        .groupBy(*_PAIR, "wait")
+        .agg(F.sum("riders").alias("riders"))
     )
-    riders = placed.withColumnRenamed("route", "from_route")
-    for side in own:
-        riders = riders.withColumn(side, F.explode(F.sequence(lowest[side], highest[side])))
 
-    def wait_for(bus: Column) -> Column:
-        wait, near = bus["micros"] - micros, sum((bus[axis] - F.col(axis)) ** 2 for axis in _AXES) <= chord**2
-        return F.when(wait.between(0, span) & (bus["vehicle_id"] != F.col("vehicle_id")) & near, wait)
+    def wait_at(tenths: int) -> Column:
+        return F.min(F.when(10 * F.col("place") >= tenths * F.col("total"), F.col("wait"))).cast("long")
 
+    pair, riders = Window.partitionBy(*_PAIR), F.sum("riders")
     return (
-        riders.join(arrivals, list(own))
-        .where(F.col("from_route") != F.col("to_route"))
-        .groupBy("from_route", "to_route", "vehicle_id", "micros")
-        .agg(F.floor(F.min(F.array_min(F.transform("buses", wait_for))) / _MICROS).alias("wait"))
-        .where(F.col("wait").isNotNull())
-        .groupBy("from_route", "to_route")
-        .agg(
-            F.count("*").alias("connections"),
-            ranked_value("wait", 0.5).cast("long").alias("median_wait_sec"),
-            ranked_value("wait", 0.9).cast("long").alias("p90_wait_sec"),
-        )
+        counts.withColumns({"place": riders.over(pair.orderBy("wait")), "total": riders.over(pair)})
+        .groupBy(*_PAIR)
+        .agg(riders.alias("connections"), wait_at(5).alias("median_wait_sec"), wait_at(9).alias("p90_wait_sec"))
     )
+
+
+def _wait_counts(tile: pa.Table, chord: float, span: int) -> Iterator[pa.RecordBatch]:
+    """Per pair of routes, each ``wait`` that the tile's own readings have and its number of ``riders``."""
+    routes, vehicles = (tile[name].combine_chunks().dictionary_encode() for name in ("route", "vehicle_id"))
+    names, seconds = routes.dictionary, span // _MICROS + 1
+    if len(names) < 2:
+        return
+    points, micros = np.stack([tile[axis].to_numpy() for axis in _AXES]), tile["micros"].to_numpy()
+    route, vehicle = routes.indices.to_numpy().astype(np.int64), vehicles.indices.to_numpy()
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        codes, riders = np.unique(np.concatenate(found), return_counts=True)
+        pairs, waits = np.divmod(codes, seconds)
+        starts = _run_starts(pairs)
+        offsets = pa.array(np.append(starts, len(codes)), pa.int32())
+        ends = [names.take(end) for end in np.divmod(pairs[starts], len(names))]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(items, pa.int32())) for items in (waits, riders)]
+        return pa.record_batch([*ends, *lists], [*_PAIR, "wait", "riders"])
+
+    found, held = [], 0
+    for rider, bus in _within_reach(points, micros, tile["at_home"].to_numpy(), chord, span):
+        codes = (rider * len(names) + route[bus]) * seconds + (micros[bus] - micros[rider]) // _MICROS
+        codes = np.sort(codes[(route[bus] != route[rider]) & (vehicle[bus] != vehicle[rider])])
+        rider, route_and_wait = np.divmod(codes[_run_starts(codes // seconds)], len(names) * seconds)
+        found.append(route[rider] * len(names) * seconds + route_and_wait)
+        held += len(rider)
+        if held >= _WAITS_AT_ONCE:
+            yield counted(found)
+            found, held = [], 0
+    if held:
+        yield counted(found)
+
+
+def _within_reach(
+    points: np.ndarray, micros: np.ndarray, is_rider: np.ndarray, chord: float, span: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of riders and of the readings in their reach, in small portions that never part a rider's."""
+    # Flattening never lengthens a distance, so a rider's reach lies in the nine cells around it.
+    tangents = np.linalg.svd(points[:, :1].T)[2][1:]
+    cells = np.floor(np.einsum("ij,jk->ik", tangents, points) / (chord + _SLACK)).astype(np.int64)
+    row, column = cells - cells.min(axis=1, keepdims=True)
+    width = column.max() + 3
+    cell, around = row * width + column, np.add.outer([-width, 0, width], [-1, 0, 1]).reshape(-1, 1)
+    times, since = np.unique(micros, return_inverse=True)
+    until = np.searchsorted(times, times + span, "right")[since]
+
+    places = cell * len(times) + since
+    order = np.argsort(places)
+    places, axes, riders = places[order], [axis[order] for axis in points], np.flatnonzero(is_rider[order])
+    for begin in range(0, len(riders), _RIDERS_AT_ONCE):
+        some = riders[begin : begin + _RIDERS_AT_ONCE]
+        nearby = (cell[order[some]] + around) * len(times)
+        firsts, ends = (np.searchsorted(places, nearby + edge[order[some]]).T for edge in (since, until))
+        lengths = ends - firsts
+        totals = lengths.sum(axis=1)
+        cuts = [*_run_starts(np.cumsum(totals) // _PAIRS_AT_ONCE), len(some)]
+        for part in map(slice, cuts, cuts[1:]):
+            length, rider = lengths[part].ravel(), np.repeat(some[part], totals[part])
+            bus = np.repeat(ends[part].ravel() - np.cumsum(length), length) + np.arange(len(rider))
+            near = np.flatnonzero(sum((axis[bus] - axis[rider]) ** 2 for axis in axes) <= chord**2)
+            yield order[rider[near]], order[bus[near]]
+
+
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
