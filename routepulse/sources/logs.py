@@ -143,7 +143,17 @@ class LoadTable(LogTable):
         days, load = self._days_of(rows), F.lit(plain_name(load_id))
         landed = self._scan_days(days).where(F.col("load_id") == load).select(*rows.columns)
         if days & self.days() and landed.count():
-            if not landed.exceptAll(rows).isEmpty():
+            fewest, most = _copies_lacking(rows, landed)
+            if fewest < 0:
                 raise ReusedLoadError(f"{self.name} holds other rows under the load id {load_id}; choose a new id")
-            rows = rows.exceptAll(landed)
+            rows = rows.exceptAll(landed) if most else rows.limit(0)
         return self._append_batch(rows.withColumn("load_id", load), days)
+
+
+def _copies_lacking(rows: DataFrame, landed: DataFrame) -> tuple[int, int]:
+    """The fewest and the most copies that ``landed`` lacks of any row; a surplus is negative. Only digests move."""
+    # The JSON text tells which columns are null, and the second hash sees the microseconds that it drops.
+    digests = [F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("text"), F.xxhash64(*rows.columns).alias("bits")]
+    signed = rows.select(*digests, F.lit(1).alias("copies")).union(landed.select(*digests, F.lit(-1)))
+    lacking = signed.groupBy("text", "bits").agg(F.sum("copies").alias("copies"))
+    return tuple(lacking.agg(F.min("copies"), F.max("copies")).first())

@@ -3,13 +3,30 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from routepulse.analytics import transfers
 from routepulse.queries import routes
+from routepulse.sources import logs
+from routepulse.sources.tables import Table
 from tests.builders import at, reading, write_exports
 from tests.compare import assert_same_rows, run_duckdb
 from tests.test_scale import executed_steps, shuffled_rows
+from tests.test_tables import envelopes
+
+
+@pytest.fixture
+def inserts(monkeypatch):
+    """The executed steps behind each insert into a table."""
+    plans, insert = [], Table._insert
+
+    def watched(table, rows, *args, **kwargs):
+        plans.append(executed_steps(rows))
+        return insert(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "_insert", watched)
+    return plans
 
 
 def test_connections_at_a_busy_hub_are_counted_before_they_are_shuffled(spark):
@@ -42,3 +59,11 @@ def test_transfers_are_found_across_tiles_and_portions(spark, tmp_path, monkeypa
     ]
     data_dir = write_exports(tmp_path, vehicle_readings=rows)
     assert_same_rows(routes.route_transfer_waits(spark, data_dir), run_duckdb(routes.TRANSFER_WAITS_SQL, data_dir))
+
+
+def test_repeating_a_complete_load_shuffles_no_bodies(spark, warehouse, inserts):
+    raw, rows = warehouse.raw_vehicles, envelopes(spark, "a", "a", "b")
+    assert [raw.append_once(rows, "first") for _ in range(2)] == [3, 0]
+    assert "Union" not in inserts[-1][0].toString() and shuffled_rows(inserts[-1]) == []
+    with pytest.raises(logs.ReusedLoadError):
+        raw.append_once(envelopes(spark, "a", "a", "b", time="08:00:00.000001"), "first")
