@@ -1,10 +1,17 @@
 """Choosing one row per key, the same one on every run."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Reduction = Callable[[DataFrame], DataFrame]
+
+ROWS_PER_TASK = 500_000
+# How often a sample shows a key that has a tenth of a task's rows.
+_SIGHTINGS_OF_A_CROWD = 50
+
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Column | None = None) -> DataFrame:
     """Keep each key's smallest row, whole. Null keys match each other.
@@ -17,3 +24,27 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Column | No
     leading = [] if first_by is None else [first_by.alias("_first_by")]
     smallest = rows.groupBy(*keys).agg(F.min(F.struct(*leading, *others)).alias("_row"))
     return smallest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+
+
+def without_crowds(rows: DataFrame, size: int, keys: Sequence[str], reduction: Reduction) -> DataFrame:
+    """``rows``, which number ``size``, with ``reduction`` applied early to any key that could fill much of a task.
+
+    The reduction must also work on its own results, as ``smallest_per_key`` does. A sample finds the
+    crowded keys, about one in 50,000 rows at most; it decides only where rows are reduced, never which stay.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows
+    key = F.xxhash64(*keys)
+    sample = rows.select(key.alias("key")).sample(min(1.0, 10 * _SIGHTINGS_OF_A_CROWD / ROWS_PER_TASK), seed=0)
+    crowded = sample.groupBy("key").count().where(F.col("count") >= _SIGHTINGS_OF_A_CROWD).collect()
+    in_crowd = key.isin([row.key for row in crowded])
+    return rows.where(~in_crowd).unionByName(reduction(rows.where(in_crowd))) if crowded else rows
+
+
+def in_key_ranges(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+    """Deal at most ``size`` rows out by ranges of ``keys``, about ``ROWS_PER_TASK`` to a task, or fewer if cores idle.
+
+    Grouping by those keys then takes no further shuffle, and sorts these portions rather than whole input splits.
+    """
+    tasks, cores = size / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(math.ceil(max(tasks, min(10 * tasks, cores), 1)), *keys)

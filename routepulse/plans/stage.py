@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from routepulse import schemas
 from routepulse.operators.parallelism import spread
+from routepulse.sources.scratch import stored_meanwhile
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms.positions import first_readings, parse_readings, untypable_values
 from routepulse.transforms.routes import current_routes, route_versions
@@ -39,7 +40,8 @@ def stage_positions(
     envelopes = spread(warehouse.raw_vehicles.read() if envelopes is None else envelopes)
     if strict and (rejected := warehouse.quarantine.replace(untypable_values(envelopes))):
         raise UntypableValuesError(f"{rejected} values cannot be typed; see {warehouse.quarantine.name}")
-    return warehouse.positions.insert_new(first_readings(parse_readings(envelopes, source_zone)), schemas.POSITION_KEY)
+    with stored_meanwhile(parse_readings(envelopes, source_zone)) as readings:
+        return warehouse.positions.insert_new(readings, schemas.POSITION_KEY, first_readings)
 
 
 def stage_new_envelopes(warehouse: Warehouse, strict: bool = False, source_zone: str | None = None) -> int:

@@ -33,7 +33,7 @@ def import_exports(warehouse: Warehouse, data_dir: str, *exports: str, load_id:
     stores = {
         "raw_vehicles": lambda rows: warehouse.raw_vehicles.append_once(rows, load_id),
         "raw_routes": lambda rows: warehouse.raw_routes.append_once(rows, load_id),
-        "vehicle_readings": lambda rows: warehouse.positions.insert_new(first_readings(rows), schemas.POSITION_KEY),
+        "vehicle_readings": lambda rows: warehouse.positions.insert_new(rows, schemas.POSITION_KEY, first_readings),
         "stored_routes": warehouse.routes.replace,
     }
     spark = warehouse.spark

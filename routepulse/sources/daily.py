@@ -119,8 +119,10 @@ class DailyTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small days and splits large ones, so files come out evenly sized.
-        dated = rows.withColumn("service_day", day_of(self.time_column))
-        return dated.hint("rebalance", "service_day")
+        return self._dated(rows).hint("rebalance", "service_day")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("service_day", day_of(self.time_column))
 
     def _empty_day(self, day: date | None) -> None:
         columns = self.spark.table(self.name).drop("service_day").schema

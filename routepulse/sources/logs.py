@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
+from routepulse.functions.times import day_of
+from routepulse.operators.dedupe import Reduction, in_key_ranges, without_crowds
 from routepulse.operators.joins import without_stored_keys
 from routepulse.operators.skew import lookup
 from routepulse.sources.daily import DailyTable, Days, days_in, distinct_days
@@ -53,20 +55,30 @@ class LogTable(DailyTable):
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as one batch and return their number. New columns widen the table."""
         self._open(rows)
-        return self._append_batch(rows, self._days_of(rows))
+        return self._append_batch(self._arrange(rows), self._days_of(rows))
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], one_per_key: Reduction | None = None) -> int:
         """Insert the rows whose key is not stored yet, and return their number. Null matches null.
 
-        ``rows`` hold each key once, and ``keys`` include the time column, so only the days of
-        ``rows`` need to be searched.
+        ``keys`` include the time column, so only the days of ``rows`` need to be searched. ``rows`` hold
+        each key once, unless ``one_per_key`` is given to reduce them. That happens in the shuffle which
+        lays out the files. Such rows are read several times, and should come straight from files.
         """
         self._open(rows)
-        if not self.days():
-            return self._append_batch(rows, set())
-        rows, offered = checkpointed(rows, rows=F.count("*"), days=distinct_days(self.time_column))
-        days = days_in(offered["days"])
-        return self._append_batch(without_stored_keys(rows, offered["rows"] or 0, self.read_days(days), keys), days)
+        if one_per_key is None:
+            rows, one_per_key = checkpointed(rows)[0], lambda unique: unique
+        sizes = self.rows_by_day(rows)
+        size, days = sum(sizes.values()), set(sizes)
+        rows = without_crowds(rows, size, keys, one_per_key)
+        if self.days():
+            rows = without_stored_keys(rows, size, self.read_days(days), keys)
+        series = [key for key in keys if key != self.time_column]
+        unique = one_per_key(in_key_ranges(rows, size, [self.time_column, *series]))
+        return self._append_batch(self._dated(unique), days)
+
+    def rows_by_day(self, rows: DataFrame) -> dict[date | None, int]:
+        """How many of ``rows`` belong to each day. The calendar bounds the result."""
+        return dict(rows.groupBy(day_of(self.time_column)).count().collect())
 
     def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
         """Store ``days`` again in few files, after a ``change`` that keeps every row and column. Returns their rows.
@@ -113,14 +125,14 @@ class LogTable(DailyTable):
         return days_in(rows.agg(distinct_days(self.time_column)).first()[0])
 
     def _append_batch(self, rows: DataFrame, days: set[date | None]) -> int:
-        """Append ``rows``, which lie on ``days`` or on days that the table does not have yet."""
+        """Append arranged ``rows``, which lie on ``days`` or on days that the table does not have yet."""
         batches = self.note("batches") or {"complete": 0, "days": {}}
         # Following the clock keeps the numbers rising even if the note is lost.
         number = max(time.time_ns(), batches["complete"], *batches["days"].values()) + 1
         if days:
             batches["days"] |= dict.fromkeys(map(str, days), number)
             self.set_note("batches", batches)
-        appended = self._insert(self._arrange(rows.withColumn("batch_number", F.lit(number))))["rows"]
+        appended = self._insert(rows.withColumn("batch_number", F.lit(number)))["rows"]
         unnoted = dict.fromkeys(map(str, self.days()), number)
         self.set_note("batches", {"complete": number, "days": unnoted | batches["days"]})
         return appended
@@ -147,7 +159,7 @@ class LoadTable(LogTable):
             if fewest < 0:
                 raise ReusedLoadError(f"{self.name} holds other rows under the load id {load_id}; choose a new id")
             rows = rows.exceptAll(landed) if most else rows.limit(0)
-        return self._append_batch(rows.withColumn("load_id", load), days)
+        return self._append_batch(self._arrange(rows).withColumn("load_id", load), days)
 
 
 def _copies_lacking(rows: DataFrame, landed: DataFrame) -> tuple[int, int]:

@@ -6,11 +6,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from routepulse import schemas
 from routepulse.analytics import transfers
+from routepulse.operators import dedupe
+from routepulse.plans.stage import stage_positions
 from routepulse.queries import routes
+from routepulse.queries.inputs import scratch_warehouse
 from routepulse.sources import logs
+from routepulse.sources.folders import names_in
+from routepulse.sources.scratch import shared_folder
 from routepulse.sources.tables import Table
-from tests.builders import at, reading, write_exports
+from tests.builders import at, body, entry, envelope, frame, reading, values, write_exports
 from tests.compare import assert_same_rows, run_duckdb
 from tests.test_scale import executed_steps, shuffled_rows
 from tests.test_tables import envelopes
@@ -29,6 +35,19 @@ def inserts(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def many_readings(tmp_path, monkeypatch):
+    """Exports in one split that would fill eight tasks: 4,000 positions, and 4,000 readings without bus or time."""
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1_000)
+    times = [at("00:00") + timedelta(minutes=10 * step) for step in range(400)]
+    rows = [
+        reading(str(bus), time, 900 * step, str(step // 7 % 3), step % 3 == bus % 3, trip_id=str(step // 7))
+        for step, time in enumerate(times)
+        for bus in range(10)
+    ]
+    return write_exports(tmp_path, vehicle_readings=rows + [reading(None, None, -feet) for feet in range(4_000)])
+
+
 def test_connections_at_a_busy_hub_are_counted_before_they_are_shuffled(spark):
     hub = spark.range(6_000).select(
         (F.col("id") % 30).cast("string").alias("vehicle_id"),
@@ -67,3 +86,16 @@ def test_repeating_a_complete_load_shuffles_no_bodies(spark, warehouse, inserts)
     assert "Union" not in inserts[-1][0].toString() and shuffled_rows(inserts[-1]) == []
     with pytest.raises(logs.ReusedLoadError):
         raw.append_once(envelopes(spark, "a", "a", "b", time="08:00:00.000001"), "first")
+
+
+def test_readings_are_reduced_and_laid_out_in_one_shuffle_that_a_crowd_does_not_enter(spark, many_readings, inserts):
+    positions = scratch_warehouse(spark, many_readings, "vehicle_readings").positions
+    assert sorted(shuffled_rows(inserts[-1])) == [1, 4_001]
+    assert values(positions.read_days([None]), "pattern_dist_ft") == [-3_999]
+
+
+def test_staging_leaves_no_copy_of_the_readings_behind(spark, warehouse):
+    polls = [envelope(f"08:0{feet}", body(vehicle=[entry("A", "08:00", feet)])) for feet in (2, 1)]
+    assert stage_positions(warehouse, frame(spark, polls, schemas.ENVELOPE)) == 1
+    assert values(warehouse.positions.read(), "pattern_dist_ft") == [1]
+    assert not any(name.startswith("temporary") for name in names_in(spark, shared_folder(spark)))
