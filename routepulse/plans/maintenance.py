@@ -11,9 +11,9 @@ from routepulse.operators.joins import join_null_safe
 from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.sources.daily import Days, days_in, distinct_days
 from routepulse.sources.logs import ROWS_PER_FILE, LogTable
-from routepulse.sources.scratch import checkpointed, stored
+from routepulse.sources.scratch import checkpointed, stored_meanwhile
 from routepulse.sources.warehouse import Warehouse
-from routepulse.transforms.positions import undeclared_field_values
+from routepulse.transforms.positions import undeclared_field_values, with_field_value
 
 
 def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
@@ -52,17 +52,15 @@ def backfill_field(warehouse: Warehouse, field: str, column: str, source_zone: s
         raise ValueError(f"{column!r} cannot be the name of a new position column")
     positions.finish_rewrite()
     positions.add_columns(StructType().add(column, "string"))
-    values = stored(undeclared_field_values(spread(warehouse.raw_vehicles.read()), field, source_zone), "field-values")
-
-    def with_values(rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, values.withColumnRenamed("value", "_value"), declared, "left")
-
-    def days_of(rows: DataFrame) -> Days:
-        return days_in(rows.agg(distinct_days("vehicle_timestamp")).first()[0])
-
+    sent = undeclared_field_values(spread(warehouse.raw_vehicles.read()), field, source_zone)
     filled = F.coalesce("_value", column)
-    outdated = days_of(with_values(positions.read_days(days_of(values))).where(~filled.eqNullSafe(F.col(column))))
-    return positions.rewrite_days(outdated, lambda rows: with_values(rows).withColumn(column, filled).drop("_value"))
+    updates = {column: filled, "_changed": ~filled.eqNullSafe(F.col(column))}
+    with stored_meanwhile(sent) as values:
+        return positions.rewrite_days(
+            positions.rows_by_day(values),
+            lambda rows: with_field_value(rows, values, "_value").withColumns(updates).drop("_value"),
+            outdated=lambda rows: positions.rows_by_day(rows.where("_changed")),
+        )
 
 
 def _scrub(table: LogTable) -> DataFrame:

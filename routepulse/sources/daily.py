@@ -110,8 +110,7 @@ class DailyTable(Table):
         return super()._scan()
 
     def _scan_days(self, days: Days) -> DataFrame:
-        listed = F.col("service_day").isin([date_literal(day) for day in days if day is not None])
-        return self._scan().where(listed | F.col("service_day").isNull() if None in days else listed)
+        return self._scan().where(among_days(F.col("service_day"), days))
 
     def _register(self, schema: StructType, location: str) -> None:
         super()._register(schema, location)
@@ -132,6 +131,12 @@ class DailyTable(Table):
         self._catalogued_days.discard(day)
 
 
+def among_days(day: Column, days: Days) -> Column:
+    """Whether ``day`` is one of ``days``, where None stands for null. Never null."""
+    listed = day.isin([date_literal(one) for one in days if one is not None])
+    return listed | day.isNull() if None in days else listed & day.isNotNull()
+
+
 def distinct_days(time: Column | str) -> Column:
     """Aggregate: the dates that ``time`` falls on, for ``days_in``. The calendar bounds their number."""
     # Wrapped in a struct because collect_set skips nulls.

@@ -18,7 +18,8 @@ from routepulse.functions.times import day_of
 from routepulse.operators.dedupe import Reduction, in_key_ranges, without_crowds
 from routepulse.operators.joins import without_stored_keys
 from routepulse.operators.skew import lookup
-from routepulse.sources.daily import DailyTable, Days, days_in, distinct_days
+from routepulse.sources.daily import DailyTable, Days, among_days, days_in, distinct_days
+from routepulse.sources.folders import read_json, write_json
 from routepulse.sources.scratch import checkpointed, new_folder
 from routepulse.sources.tables import SMALL_ROW_GROUPS, plain_name
 
@@ -80,17 +81,29 @@ class LogTable(DailyTable):
         """How many of ``rows`` belong to each day. The calendar bounds the result."""
         return dict(rows.groupBy(day_of(self.time_column)).count().collect())
 
-    def rewrite_days(self, days: Days, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+    def rewrite_days(
+        self,
+        days: Days,
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        outdated: Callable[[DataFrame], Days] | None = None,
+    ) -> int:
         """Store ``days`` again in few files, after a ``change`` that keeps every row and column. Returns their rows.
 
         These rows cannot be derived again, so they are first copied to the shared folder. If the
         application dies while days are being swapped, the next append or increment finishes the job.
+
+        If given, ``outdated`` tells from that copy which days to swap, and the others keep their files.
+        It may use columns that ``change`` adds for it; those are not stored.
         """
         self.finish_rewrite()
         if not days:
             return 0
-        copy = new_folder(self.spark, "rewrite")
-        change(self._scan_days(days)).write.save(copy, self.namespace.file_format)
+        copy, file_format = new_folder(self.spark, "rewrite"), self.namespace.file_format
+        change(self._scan_days(days)).write.save(copy, file_format)
+        if outdated is not None:
+            if not (days := outdated(self.spark.read.load(copy, file_format))):
+                return 0
+            write_json(self.spark, f"{copy}/_days.json", [day and day.isoformat() for day in days])
         self.set_note("rewrite", copy)
         return self.finish_rewrite()
 
@@ -100,6 +113,8 @@ class LogTable(DailyTable):
         if copy is None:
             return 0
         rows = self.spark.read.load(copy, self.namespace.file_format)
+        if days := read_json(self.spark, f"{copy}/_days.json"):
+            rows = rows.where(among_days(F.col("service_day"), [day and date.fromisoformat(day) for day in days]))
         files = rows.groupBy("service_day").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
         content = F.xxhash64(*rows.columns)
         packed = (

@@ -1,12 +1,12 @@
 """From raw vehicle envelopes to typed readings, and from readings to one position per bus and time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse import schemas
 from routepulse.functions.payloads import entries, is_json_string, quote_numbers, to_integer, to_number, to_reading_time
 from routepulse.functions.times import wall_time_to_instant
-from routepulse.operators.dedupe import smallest_per_key
+from routepulse.operators.dedupe import in_key_ranges, smallest_per_key, without_crowds
 
 # The fields that the feed sends as text although they are not, and how each is typed.
 _CONVERTERS = {"tmstmp": to_reading_time, "lat": to_number, "lon": to_number, "hdg": to_integer}
@@ -45,15 +45,31 @@ def parse_readings(raw_vehicles: DataFrame, source_zone: str | None = None) -> D
 
 
 def undeclared_field_values(raw_vehicles: DataFrame, field: str, source_zone: str | None = None) -> DataFrame:
-    """The distinct typed readings whose entry holds a string named ``field``, with the smallest such ``value``."""
+    """The typed readings whose entry holds a string named ``field``, each with that ``value``."""
     if not field.isidentifier() or field.lower() in schemas.VEHICLE_FIELDS:
         raise ValueError(f"{field!r} is not the name of an undeclared field")
     value = F.col("entry")[field]
     return (
         flatten_vehicles(raw_vehicles, f"{schemas.VEHICLE_ENTRY.removesuffix('>')}, `{field}`: variant>")
         .where(is_json_string(value))
-        .groupBy(*_position_columns(source_zone))
-        .agg(F.min(value.cast("string")).alias("value"))
+        .select(*_position_columns(source_zone), value.cast("string").alias("value"))
+    )
+
+
+def with_field_value(positions: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Add as ``column`` the smallest of the ``undeclared_field_values`` whose reading equals the position, or null.
+
+    Both sides are read more than once, but are sorted together in a single shuffle.
+    """
+    declared, size = schemas.POSITION.fieldNames(), values.count()
+    values = without_crowds(values, size, declared, lambda copies: smallest_per_key(copies, declared))
+    both = positions.unionByName(values.withColumnRenamed("value", "_sent"), allowMissingColumns=True)
+    same_reading = Window.partitionBy(*dict.fromkeys([*schemas.POSITION_KEY, *declared]))
+    return (
+        in_key_ranges(both, size + positions.count(), ["vehicle_timestamp", "vehicle_id", "ingested_at"])
+        .withColumn(column, F.min("_sent").over(same_reading))
+        .where(F.col("_sent").isNull())
+        .drop("_sent")
     )
 
 

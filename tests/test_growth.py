@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from routepulse import schemas
 from routepulse.analytics import transfers
 from routepulse.operators import dedupe
+from routepulse.plans import maintenance
 from routepulse.plans.stage import stage_positions
 from routepulse.queries import routes
 from routepulse.queries.inputs import scratch_warehouse
@@ -99,3 +101,19 @@ def test_staging_leaves_no_copy_of_the_readings_behind(spark, warehouse):
     assert stage_positions(warehouse, frame(spark, polls, schemas.ENVELOPE)) == 1
     assert values(warehouse.positions.read(), "pattern_dist_ft") == [1]
     assert not any(name.startswith("temporary") for name in names_in(spark, shared_folder(spark)))
+
+
+def test_a_backfill_matches_positions_once_and_swaps_only_the_days_that_change(spark, warehouse):
+    positions = warehouse.positions
+
+    def poll(day):
+        entries = [entry("A", f"01-0{day} 08:00", lat="-0.0", load=load) for load in ("LOW", "HALF")]
+        warehouse.raw_vehicles.append_once(envelopes(spark, body(vehicle=entries)), f"day-{day}")
+        stage_positions(warehouse)
+        with patch.object(positions, "_scan_days", wraps=positions._scan_days) as scans:
+            assert maintenance.backfill_field(warehouse, "load", "value") == 1
+        assert scans.call_count == 1
+        return set(positions.read().inputFiles())
+
+    assert poll(1) < poll(2)
+    assert repr(values(positions.read(), "latitude", "value")) == repr([(-0.0, "HALF")] * 2)
