@@ -65,23 +65,23 @@ def bunching(positions: DataFrame, within_ft: int = FEET_PER_MILE // 4) -> DataF
     """Per route and hour, how many pairs of neighbouring buses there were at each poll, and how many were close.
 
     Only buses next to each other along the route are paired. A window holds one row for each bus
-    on one direction of one route during one poll.
+    on one direction of one route during one poll. All steps stay within an hour, so they share one shuffle.
     """
     distance = F.col("pattern_dist_ft")
     placed = identified(positions).dropna(subset=["route", "destination"]).where((distance > 0) & is_finite(distance))
     latest = smallest_per_key(
-        placed.select(
-            slot_start("vehicle_timestamp", POLL_INTERVAL_SEC).alias("slot"),
-            *("vehicle_id", "vehicle_timestamp", "route", "destination", "pattern_dist_ft"),
-        ),
-        ["slot", "vehicle_id"],
+        placed.select("vehicle_id", "vehicle_timestamp", "route", "destination", "pattern_dist_ft")
+        .withColumn("hour", hour_of("vehicle_timestamp"))
+        .repartition("hour")
+        .withColumn("slot", slot_start("vehicle_timestamp", POLL_INTERVAL_SEC)),
+        ["slot", "hour", "vehicle_id"],
         first_by=-F.unix_micros("vehicle_timestamp"),
     )
-    along_route = Window.partitionBy("slot", "route", "destination").orderBy(distance)
+    along_route = Window.partitionBy("slot", "hour", "route", "destination").orderBy(distance)
     return (
         latest.withColumn("gap", distance - F.lag(distance).over(along_route))
         .where(F.col("gap").isNotNull())
-        .groupBy("route", hour_of("slot").alias("hour"))
+        .groupBy("route", "hour")
         .agg(
             F.count("*").alias("pairs"),
             F.count_if(F.col("gap") <= within_ft).alias("bunched_pairs"),

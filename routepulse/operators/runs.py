@@ -51,10 +51,12 @@ def find_runs(
         numbered = marked.withColumn("_run", F.sum("_opens").over(so_far))
         return numbered.groupBy(*keys, "_block", "_run", label).agg(*totals, *others)
 
-    single_rows = rows.select(
+    # Measures repeat their columns, the time above all, so they are formed after the shuffle.
+    blocks = rows.withColumn("_block", slot_number(time, block_sec)).repartition(*keys, "_block")
+    single_rows = blocks.select(
         *keys,
         label,
-        slot_number(time, block_sec).alias("_block"),
+        "_block",
         *(measure.value.alias(name) for name, measure in measures.items()),
     )
     in_blocks = joined(single_rows, continues).withColumn("next_run", following)

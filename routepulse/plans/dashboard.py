@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routepulse.analytics.scorecard import daily_scorecard
 from routepulse.operators.parallelism import side_by_side
-from routepulse.sources.scratch import checkpointed
+from routepulse.sources.scratch import checkpointed, small_tasks
 from routepulse.sources.tables import Table
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms import reports
@@ -40,5 +40,6 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def publish_scorecard(warehouse: Warehouse) -> DataFrame:
     """Replace the table of daily route reports from the stored positions and routes, and return it."""
-    warehouse.scorecard.replace(daily_scorecard(warehouse.positions.read(), warehouse.routes.read()))
+    with small_tasks(warehouse.spark):
+        warehouse.scorecard.replace(daily_scorecard(warehouse.positions.read(), warehouse.routes.read()))
     return warehouse.scorecard.read()

@@ -75,7 +75,9 @@ class LogTable(DailyTable):
             rows = without_stored_keys(rows, size, self.read_days(days), keys)
         series = [key for key in keys if key != self.time_column]
         unique = one_per_key(in_key_ranges(rows, size, [self.time_column, *series]))
-        return self._append_batch(self._dated(unique), days)
+        # Rows of one series resemble each other, so side by side they compress well in files and in later shuffles.
+        arranged = self._dated(unique).sortWithinPartitions("service_day", *series, self.time_column)
+        return self._append_batch(arranged, days)
 
     def rows_by_day(self, rows: DataFrame) -> dict[date | None, int]:
         """How many of ``rows`` belong to each day. The calendar bounds the result."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routepulse import schemas
-from routepulse.analytics import transfers
+from routepulse.analytics import service, transfers
 from routepulse.operators import dedupe
 from routepulse.plans import maintenance
 from routepulse.plans.stage import stage_positions
@@ -117,3 +117,16 @@ def test_a_backfill_matches_positions_once_and_swaps_only_the_days_that_change(s
 
     assert poll(1) < poll(2)
     assert repr(values(positions.read(), "latitude", "value")) == repr([(-0.0, "HALF")] * 2)
+
+
+def test_bunching_takes_one_shuffle(spark):
+    buses = frame(spark, [reading(str(bus), "08:00", 500 * bus**2, destination="North") for bus in (1, 2, 3)])
+    pairs = service.bunching(buses, within_ft=2_000)
+    assert shuffled_rows(executed_steps(pairs)) == [3]
+    assert values(pairs) == [("22", at("08:00"), 2, 1, 1_500)]
+
+
+def test_a_merge_stores_the_readings_of_a_bus_side_by_side(spark, warehouse):
+    rows = frame(spark, [reading(bus, time) for time in ("08:00", "08:05") for bus in "AB"])
+    warehouse.positions.insert_new(rows, schemas.POSITION_KEY)
+    assert values(warehouse.positions.read(), "vehicle_id") == [*"AABB"]
