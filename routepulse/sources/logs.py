@@ -24,6 +24,8 @@ from routepulse.sources.scratch import checkpointed, new_folder
 from routepulse.sources.tables import SMALL_ROW_GROUPS, plain_name
 
 ROWS_PER_FILE = 500_000
+# With bodies of some kilobytes, this many envelopes fill one of a raw table's row groups.
+BULK_ROWS_PER_FILE = 1_000
 
 
 class ReusedLoadError(ValueError):
@@ -167,16 +169,27 @@ class LoadTable(LogTable):
         If the load was attempted before, only the rows that it still lacks are added, counting
         repeats. If it has stored rows on the days of ``rows`` that are not among them, nothing is
         added and ``ReusedLoadError`` is raised. Stored rows are never touched.
+
+        A large load whose tasks each hold long stretches of a day, as one in order of time does, is
+        written from where it lies. Any other is first shuffled by day.
         """
         self._open(rows)
-        days, load = self._days_of(rows), F.lit(plain_name(load_id))
+        (days, rows_per_file), load = self._layout_of(rows), F.lit(plain_name(load_id))
         landed = self._scan_days(days).where(F.col("load_id") == load).select(*rows.columns)
         if days & self.days() and landed.count():
             fewest, most = _copies_lacking(rows, landed)
             if fewest < 0:
                 raise ReusedLoadError(f"{self.name} holds other rows under the load id {load_id}; choose a new id")
-            rows = rows.exceptAll(landed) if most else rows.limit(0)
-        return self._append_batch(self._arrange(rows).withColumn("load_id", load), days)
+            rows, rows_per_file = rows.exceptAll(landed) if most else rows.limit(0), 0
+        arranged = self._dated(rows) if rows_per_file >= BULK_ROWS_PER_FILE else self._arrange(rows)
+        return self._append_batch(arranged.withColumn("load_id", load), days)
+
+    def _layout_of(self, rows: DataFrame) -> tuple[set[date | None], float]:
+        """The days of ``rows``, and how many rows a file would get on average if they were written unshuffled."""
+        placed = rows.select(F.spark_partition_id().alias("task"), day_of(self.time_column).alias("day"))
+        files = placed.groupBy("task", "day").count()
+        days, rows_per_file = files.agg(F.collect_set(F.struct("day")), F.avg("count")).first()
+        return days_in(days), rows_per_file or 0
 
 
 def _copies_lacking(rows: DataFrame, landed: DataFrame) -> tuple[int, int]:

@@ -130,3 +130,15 @@ def test_a_merge_stores_the_readings_of_a_bus_side_by_side(spark, warehouse):
     rows = frame(spark, [reading(bus, time) for time in ("08:00", "08:05") for bus in "AB"])
     warehouse.positions.insert_new(rows, schemas.POSITION_KEY)
     assert values(warehouse.positions.read(), "vehicle_id") == [*"AABB"]
+
+
+@pytest.mark.parametrize(("day", "shuffled"), [("id div 1500", []), ("id % 4", [6_000])])
+def test_a_bulk_load_is_shuffled_only_if_its_days_are_mixed(spark, warehouse, inserts, day, shuffled):
+    rows = spark.range(6_000, numPartitions=4).select(
+        F.timestamp_seconds(F.expr(day) * 86_400).alias("ingested_at"),
+        F.lit(schemas.VEHICLES_ENDPOINT).alias("endpoint"),
+        F.col("id").cast("string").alias("raw_json"),
+    )
+    assert warehouse.raw_vehicles.append_once(rows, "bulk") == 6_000
+    assert shuffled_rows(inserts[-1]) == shuffled
+    assert len(warehouse.raw_vehicles.read().inputFiles()) == 4
