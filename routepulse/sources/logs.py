@@ -21,7 +21,7 @@ from routepulse.operators.skew import lookup
 from routepulse.sources.daily import DailyTable, Days, among_days, days_in, distinct_days
 from routepulse.sources.folders import read_json, write_json
 from routepulse.sources.scratch import checkpointed, new_folder
-from routepulse.sources.tables import SMALL_ROW_GROUPS, plain_name
+from routepulse.sources.tables import COMPRESSED, SMALL_ROW_GROUPS, plain_name
 
 ROWS_PER_FILE = 500_000
 # With bodies of some kilobytes, this many envelopes fill one of a raw table's row groups.
@@ -103,7 +103,7 @@ class LogTable(DailyTable):
         if not days:
             return 0
         copy, file_format = new_folder(self.spark, "rewrite"), self.namespace.file_format
-        change(self._scan_days(days)).write.save(copy, file_format)
+        change(self._scan_days(days)).write.save(copy, file_format, **COMPRESSED)
         if outdated is not None:
             if not (days := outdated(self.spark.read.load(copy, file_format))):
                 return 0
@@ -161,7 +161,7 @@ class LoadTable(LogTable):
     """A log of rows that have no key and may repeat, so only the caller's name for a delivery tells a retry."""
 
     bookkeeping = (*LogTable.bookkeeping, StructField("load_id", StringType()))
-    write_options = SMALL_ROW_GROUPS
+    write_options = COMPRESSED | SMALL_ROW_GROUPS
 
     def append_once(self, rows: DataFrame, load_id: str) -> int:
         """Append ``rows`` as one load and return how many were added.

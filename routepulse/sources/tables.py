@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # A row group is the least that one task can read. These suit files that cost far more to process than to scan.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+# Response bodies take about half the space that they do with Snappy. Other file formats ignore the option.
+COMPRESSED = {"parquet.compression": "zstd"}
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_][A-Za-z0-9_.-]*")
 
@@ -57,7 +59,7 @@ class Table:
     # Stored columns that readers do not see.
     partitioning: tuple[StructField, ...] = ()
     bookkeeping: tuple[StructField, ...] = ()
-    write_options: Mapping[str, str] = {}
+    write_options: Mapping[str, str] = COMPRESSED
 
     def __init__(self, namespace: Namespace, table: str, schema: StructType | None = None):
         self.namespace = namespace

@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,11 @@ def test_a_bulk_load_is_shuffled_only_if_its_days_are_mixed(spark, warehouse, in
     assert warehouse.raw_vehicles.append_once(rows, "bulk") == 6_000
     assert shuffled_rows(inserts[-1]) == shuffled
     assert len(warehouse.raw_vehicles.read().inputFiles()) == 4
+
+
+def test_envelopes_and_positions_are_stored_with_zstandard(spark, warehouse):
+    warehouse.raw_vehicles.append_once(envelopes(spark, body(vehicle=[entry("A", "08:00")])), "first")
+    stage_positions(warehouse)
+    for table in (warehouse.raw_vehicles, warehouse.positions):
+        (file,) = table.read().inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
