@@ -26,6 +26,17 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Column | No
     return smallest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def reduce_in_portions(scan: DataFrame, keys: Sequence[str], reduction: Reduction) -> DataFrame:
+    """Apply a ``reduction`` by ``keys`` to the rows of some files, with no task sorting much over ``ROWS_PER_TASK``.
+
+    On its own it would sort each input split whole, and a split of compressed files can hold many millions of rows.
+    """
+    size = scan.count()
+    if size > ROWS_PER_TASK:
+        scan = in_key_ranges(without_crowds(scan, size, keys, reduction), size, keys)
+    return reduction(scan)
+
+
 def without_crowds(rows: DataFrame, size: int, keys: Sequence[str], reduction: Reduction) -> DataFrame:
     """``rows``, which number ``size``, with ``reduction`` applied early to any key that could fill much of a task.
 

@@ -1,8 +1,11 @@
 """The starting points that the ready-made jobs share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import schemas
+from routepulse.operators.dedupe import reduce_in_portions
 from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.sources.feed import read_feed
 from routepulse.sources.warehouse import Warehouse
@@ -17,10 +20,10 @@ IMPORTABLE = ("raw_vehicles", "raw_routes", "vehicle_readings", "stored_routes")
 
 def read_positions(spark: SparkSession, data_dir: str | Warehouse, through: str | None = None) -> DataFrame:
     """One reading per bus and time, with the columns up to and including ``through``."""
-    readings = read_feed(spark, data_dir, "vehicle_readings")
+    readings = read_feed(spark, data_dir, "vehicle_readings").select(*columns_through(through))
     if isinstance(data_dir, Warehouse):
-        return readings.select(*columns_through(through))
-    return first_readings(readings, through)
+        return readings
+    return reduce_in_portions(readings, ["vehicle_timestamp", "vehicle_id"], partial(first_readings, through=through))
 
 
 def read_vehicle_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from routepulse.analytics import service, transfers
 from routepulse.operators import dedupe
 from routepulse.plans import maintenance
 from routepulse.plans.stage import stage_positions
-from routepulse.queries import routes
+from routepulse.queries import routes, stage
 from routepulse.queries.inputs import scratch_warehouse
 from routepulse.sources import logs
 from routepulse.sources.folders import names_in
@@ -25,6 +25,15 @@ from tests.test_scale import executed_steps, shuffled_rows
 from tests.test_tables import envelopes
 
 
+def largest_portion(steps: list) -> float:
+    """The most rows that a task gets on average from a shuffle by ranges of keys."""
+    return max(
+        shuffled_rows([step])[0] / step.numPartitions()
+        for step in steps
+        if step.nodeName() == "Exchange" and "rangepartitioning" in step.outputPartitioning().toString()
+    )
+
+
 @pytest.fixture
 def inserts(monkeypatch):
     """The executed steps behind each insert into a table."""
@@ -151,3 +160,9 @@ def test_envelopes_and_positions_are_stored_with_zstandard(spark, warehouse):
     for table in (warehouse.raw_vehicles, warehouse.positions):
         (file,) = table.read().inputFiles()
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_many_readings_are_deduplicated_in_bounded_portions(spark, many_readings):
+    positions = stage.dedupe_positions(spark, many_readings)
+    assert max(values(positions.groupBy(F.spark_partition_id()).count(), "count")) <= 1_000
+    assert_same_rows(positions, run_duckdb(stage.POSITIONS_SQL, many_readings))
