@@ -73,8 +73,11 @@ class LogTable(DailyTable):
         sizes = self.rows_by_day(rows)
         size, days = sum(sizes.values()), set(sizes)
         rows = without_crowds(rows, size, keys, one_per_key)
-        if self.days():
-            rows = without_stored_keys(rows, size, self.read_days(days), keys)
+        if known := days & self.days():
+            # Rows of days that the table does not have yet are new, and need not pass through the join.
+            in_doubt, count = among_days(day_of(self.time_column), known), sum(sizes[day] for day in known)
+            unseen = without_stored_keys(rows.where(in_doubt), count, self.read_days(known), keys)
+            rows = rows.where(~in_doubt).unionByName(unseen)
         series = [key for key in keys if key != self.time_column]
         unique = one_per_key(in_key_ranges(rows, size, [self.time_column, *series]))
         # Rows of one series resemble each other, so side by side they compress well in files and in later shuffles.

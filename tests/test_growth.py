@@ -166,3 +166,11 @@ def test_many_readings_are_deduplicated_in_bounded_portions(spark, many_readings
     positions = stage.dedupe_positions(spark, many_readings)
     assert max(values(positions.groupBy(F.spark_partition_id()).count(), "count")) <= 1_000
     assert_same_rows(positions, run_duckdb(stage.POSITIONS_SQL, many_readings))
+
+
+def test_only_readings_of_stored_days_are_looked_up(spark, warehouse):
+    warehouse.positions.append(frame(spark, [reading("A", "08:00")]))
+    rows = frame(spark, [reading("A", time) for time in ("08:00", "09:00", "01-02 08:00", None)])
+    with patch.object(logs, "without_stored_keys", wraps=logs.without_stored_keys) as join:
+        assert warehouse.positions.insert_new(rows, schemas.POSITION_KEY) == 3
+    assert join.call_args.args[0].count() == 2
