@@ -13,7 +13,7 @@ from routepulse.analytics import service, transfers
 from routepulse.operators import dedupe
 from routepulse.plans import maintenance
 from routepulse.plans.stage import stage_positions
-from routepulse.queries import routes, stage
+from routepulse.queries import gold, routes, stage
 from routepulse.queries.inputs import scratch_warehouse
 from routepulse.sources import logs
 from routepulse.sources.folders import names_in
@@ -174,3 +174,9 @@ def test_only_readings_of_stored_days_are_looked_up(spark, warehouse):
     with patch.object(logs, "without_stored_keys", wraps=logs.without_stored_keys) as join:
         assert warehouse.positions.insert_new(rows, schemas.POSITION_KEY) == 3
     assert join.call_args.args[0].count() == 2
+
+
+def test_gold_is_built_from_readings_that_were_stored_in_bounded_portions(spark, many_readings, inserts):
+    rebuilt = gold.gold_route_performance(spark, many_readings)
+    assert largest_portion(inserts[0]) <= 1_000
+    assert_same_rows(rebuilt, run_duckdb(gold.ROUTE_PERFORMANCE_SQL, many_readings))
