@@ -1,13 +1,13 @@
 """Housekeeping on stored tables. Each job rewrites only the days that need it, and is safe to repeat."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routepulse import schemas
 from routepulse.functions.payloads import redact_keys
-from routepulse.functions.times import day_of
-from routepulse.operators.joins import join_null_safe
 from routepulse.operators.parallelism import side_by_side, spread
 from routepulse.sources.daily import Days, days_in, distinct_days
 from routepulse.sources.logs import ROWS_PER_FILE, LogTable
@@ -15,6 +15,9 @@ from routepulse.sources.scratch import checkpointed, stored_meanwhile
 from routepulse.sources.warehouse import Warehouse
 from routepulse.transforms.positions import undeclared_field_values, with_field_value
 
+# A day with more files than this is hardly ever packed already.
+_MANY_FILES = 64
+
 
 def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
     """Remove access keys from both raw tables, and return the envelopes that changed, as now stored.
@@ -31,14 +34,19 @@ def scrub_access_keys(warehouse: Warehouse) -> DataFrame:
 def compact_days(table: LogTable, days: Days | None = None) -> int:
     """Pack those of ``days``, by default all, that have more files than their rows need. Returns the rows rewritten.
 
-    A merge every five minutes leaves hundreds of small files in a day.
+    A merge every five minutes leaves hundreds of small files in a day. Opening them is most of the
+    work, so the rows of such a day are counted in the copy that packing makes anyway.
     """
     finished = table.finish_rewrite()
-    rows = table.read() if days is None else table.read_days(days)
-    sizes = rows.groupBy(day_of(table.time_column).alias("day")).count()
-    too_many = F.col("files") > F.ceil(F.col("count") / ROWS_PER_FILE)
-    scattered = join_null_safe(sizes, table.files_by_day(), ["day"], "inner").where(too_many)
-    return finished + table.rewrite_days(days_in(scattered.select("day").collect()))
+    files = {day: count for day, count in table.file_counts().items() if count > 1 and (days is None or day in days)}
+
+    def scattered(rows: DataFrame) -> Days:
+        needed = {day: math.ceil(size / ROWS_PER_FILE) for day, size in table.rows_by_day(rows).items()}
+        return {day for day in files.keys() & needed if files[day] > needed[day]}
+
+    likely = {day for day, count in files.items() if count > _MANY_FILES}
+    certain = scattered(table.read_days(files.keys() - likely))
+    return finished + table.rewrite_days(likely.union(certain), outdated=scattered)
 
 
 def backfill_field(warehouse: Warehouse, field: str, column: str, source_zone: str | None = None) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from routepulse.functions.times import date_literal, day_of, days_of_hours, in_hours
 from routepulse.operators.joins import join_null_safe
-from routepulse.sources.folders import folder_exists, names_in
+from routepulse.sources.folders import count_data_files, folder_exists, names_in
 from routepulse.sources.scratch import checkpointed
 from routepulse.sources.tables import Namespace, Table
 
@@ -56,6 +56,11 @@ class DailyTable(Table):
         self._catalogued_days = set(days)
         return days
 
+    def file_counts(self) -> dict[date | None, int]:
+        """The number of data files of each day that has any. Folders are listed one by one, and no file is opened."""
+        folders = {day: f"{self._location()}/{_DAY_FOLDER}{day or _NULL_DAY}" for day in self.days()}
+        return {day: files for day, folder in folders.items() if (files := count_data_files(self.spark, folder))}
+
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days; the files of other days are not opened."""
         return self._visible(self._scan_days(days))

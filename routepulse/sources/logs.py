@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
@@ -135,9 +136,9 @@ class LogTable(DailyTable):
 
     def files_by_day(self) -> DataFrame:
         """The number of data ``files`` of each ``day``."""
-        files = self.spark.read.load(self._location(), "binaryFile", recursiveFileLookup=True)
-        day = F.regexp_extract("path", "service_day=([^/]+)/[^/]+$", 1).try_cast("date").alias("day")
-        return files.groupBy(day).agg(F.count("*").alias("files"))
+        counts = self.file_counts()
+        days, files = pa.array(counts.keys(), pa.date32()), pa.array(counts.values(), pa.int64())
+        return self.spark.createDataFrame(pa.table({"day": days, "files": files}))
 
     def _open(self, rows: DataFrame) -> None:
         self.add_columns(rows.schema)

@@ -180,3 +180,18 @@ def test_gold_is_built_from_readings_that_were_stored_in_bounded_portions(spark,
     rebuilt = gold.gold_route_performance(spark, many_readings)
     assert largest_portion(inserts[0]) <= 1_000
     assert_same_rows(rebuilt, run_duckdb(gold.ROUTE_PERFORMANCE_SQL, many_readings))
+
+
+def test_packing_opens_many_small_files_once_and_leaves_a_packed_day_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "_MANY_FILES", 2)
+    table = warehouse.positions
+    for bus in "ABC":
+        table.append(frame(spark, [reading(bus, "08:00"), reading(bus, None)]))
+    files = set(table.read().inputFiles())
+    with patch.object(maintenance, "ROWS_PER_FILE", 1):
+        assert maintenance.compact_days(table) == 0 and set(table.read().inputFiles()) == files
+    with patch.object(table, "rows_by_day", wraps=table.rows_by_day) as counts:
+        assert maintenance.compact_days(table) == 6
+    before_copying, in_copy = (call.args[0] for call in counts.call_args_list)
+    assert before_copying.isEmpty() and files.isdisjoint(in_copy.inputFiles())
+    assert set(values(table.files_by_day())) == {(at("08:00").date(), 1), (None, 1)}
