@@ -13,7 +13,7 @@ from routepulse.analytics import service, transfers
 from routepulse.operators import dedupe
 from routepulse.plans import maintenance
 from routepulse.plans.stage import stage_positions
-from routepulse.queries import gold, routes, stage
+from routepulse.queries import gold, operations, routes, stage
 from routepulse.queries.inputs import scratch_warehouse
 from routepulse.sources import logs
 from routepulse.sources.folders import names_in
@@ -108,9 +108,10 @@ def test_readings_are_reduced_and_laid_out_in_one_shuffle_that_a_crowd_does_not_
 
 def test_staging_leaves_no_copy_of_the_readings_behind(spark, warehouse):
     polls = [envelope(f"08:0{feet}", body(vehicle=[entry("A", "08:00", feet)])) for feet in (2, 1)]
+    before = set(names_in(spark, shared_folder(spark)))
     assert stage_positions(warehouse, frame(spark, polls, schemas.ENVELOPE)) == 1
     assert values(warehouse.positions.read(), "pattern_dist_ft") == [1]
-    assert not any(name.startswith("temporary") for name in names_in(spark, shared_folder(spark)))
+    assert set(names_in(spark, shared_folder(spark))) - before <= {warehouse.root.rpartition("/")[2]}
 
 
 def test_a_backfill_matches_positions_once_and_swaps_only_the_days_that_change(spark, warehouse):
@@ -195,3 +196,9 @@ def test_packing_opens_many_small_files_once_and_leaves_a_packed_day_alone(spark
     before_copying, in_copy = (call.args[0] for call in counts.call_args_list)
     assert before_copying.isEmpty() and files.isdisjoint(in_copy.inputFiles())
     assert set(values(table.files_by_day())) == {(at("08:00").date(), 1), (None, 1)}
+
+
+def test_delay_carries_over_between_readings_of_different_portions(spark, many_readings):
+    carryover = operations.delay_carryover(spark, many_readings)
+    assert largest_portion(executed_steps(carryover)) <= 1_000
+    assert_same_rows(carryover, run_duckdb(operations.DELAY_CARRYOVER_SQL, many_readings))
