@@ -57,5 +57,18 @@ def in_key_ranges(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
 
     Grouping by those keys then takes no further shuffle, and sorts these portions rather than whole input splits.
     """
+    return rows.repartitionByRange(_portions(rows, size), *keys)
+
+
+def in_key_groups(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+    """As ``in_key_ranges``, but by a hash of ``keys``, which needs no sample. Rows that fit one task are left alone.
+
+    A window over those keys then sorts these portions. Spark's own shuffle has a set number of partitions
+    and merges them by their compressed size, so its tasks grow with the input.
+    """
+    return rows.repartition(_portions(rows, size), *keys) if size > ROWS_PER_TASK else rows
+
+
+def _portions(rows: DataFrame, size: int) -> int:
     tasks, cores = size / ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(math.ceil(max(tasks, min(10 * tasks, cores), 1)), *keys)
+    return math.ceil(max(tasks, min(10 * tasks, cores), 1))

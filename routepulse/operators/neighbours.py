@@ -1,7 +1,8 @@
 """``lag`` and ``lead`` over a time series without sending a whole series to one task.
 
 Each series is cut into blocks of time that are sorted independently. The few rows that a block
-needs from outside are copied into it as guests, and dropped again after the window.
+needs from outside are copied into it as guests, and dropped again after the window. The blocks
+are dealt out to more tasks as the input grows, so that each task sorts about as many rows at any size.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routepulse.functions.times import DAY_SEC, plus_seconds, seconds_between, slot_number
+from routepulse.operators.dedupe import in_key_groups
+from routepulse.operators.parallelism import rough_size
 
 
 def with_previous(
@@ -48,9 +51,9 @@ def with_previous(
         .withColumns({"_block": F.lead("_block").over(by_key.orderBy("_block")), "_guest": F.lit(True)})
         .where(F.col("_block").isNotNull())
     )
+    with_guests = blocks.where(only).unionByName(guests, allowMissingColumns=True)
     return (
-        blocks.where(only)
-        .unionByName(guests, allowMissingColumns=True)
+        in_key_groups(with_guests, rough_size(rows), [*keys, "_block"])
         .withColumn("previous", _shifted([time, *carry], 1, Window.partitionBy(*keys, "_block").orderBy(*order)))
         .where(F.col("_guest").isNull())
         .drop("_block", "_guest")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routepulse import schemas
 from routepulse.analytics import service, transfers
-from routepulse.operators import dedupe
+from routepulse.operators import dedupe, parallelism
 from routepulse.plans import maintenance
 from routepulse.plans.stage import stage_positions
 from routepulse.queries import gold, operations, routes, stage
@@ -34,6 +34,15 @@ def largest_portion(steps: list) -> float:
     )
 
 
+def rows_per_block_task(steps: list) -> float:
+    """The rows that a task of the window over blocks of time gets on average, once Spark has merged partitions."""
+    (step,) = [step for step in steps if step.nodeName() == "Window" and "_block" in step.partitionSpec().toString()]
+    tasks = step.execute().getNumPartitions()
+    while step.nodeName() != "ShuffleQueryStage":
+        step = step.children().head()
+    return shuffled_rows([step.plan()])[0] / tasks
+
+
 @pytest.fixture
 def inserts(monkeypatch):
     """The executed steps behind each insert into a table."""
@@ -202,3 +211,21 @@ def test_delay_carries_over_between_readings_of_different_portions(spark, many_r
     carryover = operations.delay_carryover(spark, many_readings)
     assert largest_portion(executed_steps(carryover)) <= 1_000
     assert_same_rows(carryover, run_duckdb(operations.DELAY_CARRYOVER_SQL, many_readings))
+
+
+def test_gold_derives_its_speeds_in_bounded_portions(spark, many_readings, inserts):
+    gold.gold_route_performance(spark, many_readings)
+    (steps,) = [steps for steps in inserts if "avg_speed_mph" in steps[0].schema().simpleString()]
+    assert rows_per_block_task(steps) <= 1_000
+
+
+@pytest.mark.parametrize("folder", ["plain", "día 1+2 100%25", "[a]{b,c}"])
+def test_rows_from_parquet_files_are_sized_without_being_computed(spark, tmp_path, folder):
+    spark.range(30, numPartitions=3).write.parquet(str(tmp_path / folder))
+    failing = spark.read.parquet(f"{tmp_path}/*").where(F.assert_true(F.col("id") < 0).isNull())
+    assert parallelism.rough_size(failing) == 30
+
+
+def test_other_rows_are_sized_by_counting(spark, tmp_path):
+    spark.range(30).write.orc(folder := str(tmp_path / "rows"))
+    assert [parallelism.rough_size(rows) for rows in (spark.read.orc(folder), spark.range(7))] == [30, 7]
