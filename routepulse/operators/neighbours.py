@@ -80,8 +80,9 @@ def with_close_neighbours(
         close = F.abs(seconds_between(F.lag(time, rows_back).over(in_block), time)) <= within_sec
         return F.when(close, _shifted([time, *carry], rows_back, in_block))
 
+    with_guests = rows.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
     return (
-        rows.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+        in_key_groups(with_guests, rough_size(rows), [*keys, "_block"])
         .withColumns({"previous": neighbour(1), "next": neighbour(-1)})
         .where(F.col("_block") == slot_number(time, block_sec))
         .drop("_block")

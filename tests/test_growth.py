@@ -229,3 +229,7 @@ def test_rows_from_parquet_files_are_sized_without_being_computed(spark, tmp_pat
 def test_other_rows_are_sized_by_counting(spark, tmp_path):
     spark.range(30).write.orc(folder := str(tmp_path / "rows"))
     assert [parallelism.rough_size(rows) for rows in (spark.read.orc(folder), spark.range(7))] == [30, 7]
+
+
+def test_turnarounds_are_found_in_bounded_portions(spark, many_readings):
+    assert rows_per_block_task(executed_steps(operations.delay_carryover(spark, many_readings))) <= 1_000
